@@ -1,3 +1,31 @@
+"""Map messy free-text labels onto dictionaries of canonical labels, on Apache Spark."""
+
 import sys
+
 from pyspark import cloudpickle
+
+from labelwright.operators.forest import ForestSettings
+from labelwright.operators.mapper import Mapper, TrainingSettings, train_mapper, training_status
+from labelwright.session import build_session
+from labelwright.sources.bundles import BundleStore
+from labelwright.sources.csv_files import read_labels, read_targets
+from labelwright.sources.stored import StoredTable
+from labelwright.training import single_scope, train_from_files
+
+__all__ = [
+    "BundleStore",
+    "ForestSettings",
+    "Mapper",
+    "StoredTable",
+    "TrainingSettings",
+    "build_session",
+    "read_labels",
+    "read_targets",
+    "single_scope",
+    "train_from_files",
+    "train_mapper",
+    "training_status",
+]
+
+# Tasks carry the little Python they run with them, so executors do not need this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -1,11 +1,13 @@
 """Find the best dictionary keys for one tile of input keys, scoring as few pairs as possible.
 
-Every measure has a *ceiling*, an upper bound that one matrix product of character counts gives for
-the whole tile, and an exact *score*. The entries with the highest ceilings are scored first; after
-that only entries whose ceiling reaches the score to beat need a look. The result is exact.
+Every measure has a *ceiling*, an upper bound that a few array operations give for
+the whole tile, and an exact *score*. The entries with the highest ceilings are scored first, and an
+entry is dropped as soon as its ceiling falls short of the score to beat. The result is exact.
 """
 
+import string
 from collections.abc import Callable
+from functools import cached_property
 from typing import NamedTuple
 
 import numpy as np
@@ -23,54 +25,107 @@ EDIT_RATIO = "EditRatio"
 # Scores that agree to this many decimals are tied.
 SCORE_DECIMALS = 9
 
-KEY_ALPHABET = np.frombuffer(b"0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz", np.uint8)
+KEY_ALPHABET = np.frombuffer((string.digits + string.ascii_letters).encode(), np.uint8)
 TRACKED_REPEATS = 3
+TRACKED_PLACES = 32
+TRIGRAM_BUCKETS = 251
 CEILING_SLACK = 1e-4
+PAIRS_SCORED_AT_ONCE = 1 << 13
+PAIRS_IN_CACHE = 1 << 15
 
 
 class Keys:
-    """A batch of keys with the character counts that the ceilings need."""
+    """A batch of keys, with the summaries of their characters that the ceilings need."""
 
     def __init__(self, text: np.ndarray):
         self.text = text
         self.length = distances.key_lengths(text)
-        cells = 128 * np.repeat(np.arange(len(text)), self.length) + np.frombuffer("".join(text).encode(), np.uint8)
-        self.counts = np.bincount(cells, minlength=128 * len(text)).reshape(-1, 128)[:, KEY_ALPHABET]
-        self.present = (self.counts > 0).astype(np.float32)
-        self.repeats = np.hstack([self.counts > seen for seen in range(TRACKED_REPEATS)]).astype(np.float32)
-        self.untracked = self.length.astype(np.float32) - self.repeats.sum(axis=1)
         self.per_character = (1 / np.maximum(self.length, 1)).astype(np.float32)
-        self.squares = np.maximum((self.counts**2).sum(axis=1), 1).astype(float)
-        self.initial = distances.character_grid(text, 1)[0]
+        self.places = distances.character_grid(text, TRACKED_PLACES)
+        self._characters = np.frombuffer("".join(text).encode(), np.uint8).astype(int)
+        self.counts = self._tally(self._characters, 128)[:, KEY_ALPHABET]
 
+    def _tally(self, codes: np.ndarray, size: int) -> np.ndarray:
+        cells = size * np.repeat(np.arange(len(self.text)), self.length) + codes
+        return np.bincount(cells, minlength=size * len(self.text)).reshape(-1, size).astype(np.float32)
 
-def _shared_characters(a: Keys, b: Keys) -> np.ndarray:
-    """At least the number of characters that two keys share, repeats counted."""
-    return a.repeats @ b.repeats.T + np.minimum.outer(a.untracked, b.untracked)
+    @cached_property
+    def repeats(self) -> np.ndarray:
+        """Per character, whether it occurs at least once, twice and so on."""
+        return np.hstack([self.counts > seen for seen in range(TRACKED_REPEATS)]).astype(np.float32)
+
+    @cached_property
+    def squares(self) -> np.ndarray:
+        return np.maximum(np.square(self.counts, dtype=float).sum(axis=1), 1)
+
+    @cached_property
+    def trigrams(self) -> np.ndarray:
+        """Counts of hashed trigrams. Those that run past the end of a key only loosen the ceiling."""
+        codes = sum(np.roll(self._characters, -step) * 31**step for step in range(3))
+        return self._tally(codes % TRIGRAM_BUCKETS, TRIGRAM_BUCKETS)
+
+
+def _of_longer(a: Keys, b: Keys, characters: np.ndarray) -> np.ndarray:
+    return characters * np.minimum.outer(a.per_character, b.per_character)
 
 
-def _overlap_ceiling(a, b):
-    return _shared_characters(a, b) * np.minimum.outer(a.per_character, b.per_character)
+def _shared_characters(a: Keys, b: Keys) -> np.ndarray:
+    """No less than the number of characters that two keys share, repeats counted."""
+    untracked = (keys.length.astype(np.float32) - keys.repeats.sum(axis=1) for keys in (a, b))
+    return a.repeats @ b.repeats.T + np.minimum.outer(*untracked)
+
+
+def _shared_in_order(a: Keys, b: Keys) -> np.ndarray:
+    """No less than the length of the longest common subsequence, by bit vectors (Hyyro 2004).
+
+    Characters beyond the tracked places all count as shared.
+    """
+    where = np.zeros((128, len(a.text)), np.uint32)
+    for place, characters in enumerate(a.places):
+        where[characters, np.arange(len(a.text))] |= np.uint32(1 << place)
+    where[0] = 0
+    shared = np.empty((len(b.text), len(a.text)), np.uint8)
+    for entries in np.array_split(np.argsort(b.length), -(-shared.size // PAIRS_IN_CACHE)):
+        unmatched = ~np.zeros((len(entries), len(a.text)), np.uint32)
+        for characters in b.places[: b.length[entries].max(initial=0), entries]:
+            hits = where.take(characters, axis=0) & unmatched
+            unmatched = (unmatched + hits) | (unmatched ^ hits)
+        shared[entries] = np.bitwise_count(~unmatched)
+    untracked = (np.maximum(keys.length - TRACKED_PLACES, 0).astype(np.float32) for keys in (a, b))
+    return shared.T + np.add.outer(*untracked)
 
 
 def _jaro_winkler_ceiling(a, b):
     jaro = (_shared_characters(a, b) * np.add.outer(a.per_character, b.per_character) + 1) / 3
-    most_bonus = np.float32(distances.WINKLER_SCALE * distances.WINKLER_PREFIX)
-    return jaro + np.equal.outer(a.initial, b.initial) * most_bonus * (1 - jaro)
+    prefix = np.zeros(jaro.shape, np.uint8)
+    for place in reversed(range(distances.WINKLER_PREFIX)):
+        prefix = (prefix + 1) * np.equal.outer(a.places[place], b.places[place])
+    return jaro + prefix * np.float32(distances.WINKLER_SCALE) * (1 - jaro)
+
+
+def _damerau_ceiling(a, b):
+    """Each edit, even a swap, costs the common subsequence at most one character."""
+    return _of_longer(a, b, np.minimum(_shared_in_order(a, b), _shared_characters(a, b)))
+
+
+def _common_substring_ceiling(a, b):
+    return _of_longer(a, b, np.minimum(_shared_in_order(a, b), a.trigrams @ np.sign(b.trigrams).T + 2))
 
 
 def _jaccard_ceiling(a, b):
-    both = a.present @ b.present.T
-    return both / np.maximum(np.add.outer(a.present.sum(axis=1), b.present.sum(axis=1)) - both, 1)
+    left, right = np.sign(a.counts), np.sign(b.counts)
+    both = left @ right.T
+    return both / np.maximum(np.add.outer(left.sum(axis=1), right.sum(axis=1)) - both, 1)
 
 
 def _cosine_ceiling(a, b):
-    return (a.counts / np.sqrt(a.squares)[:, None]) @ (b.counts / np.sqrt(b.squares)[:, None]).T
+    left, right = (keys.counts / np.sqrt(keys.squares, dtype=np.float32)[:, None] for keys in (a, b))
+    return left @ right.T
 
 
 def _edit_ratio_ceiling(a, b):
     """Any pair may reach 1; the excess only puts the pairs that share the least first."""
-    return 2 - _overlap_ceiling(a, b)
+    return 1 + 1 / (1 + _shared_characters(a, b)) ** 2
 
 
 def _jaro_winkler(a, b, i, j):
@@ -92,7 +147,7 @@ def _jaccard(a, b, i, j):
 
 
 def _cosine(a, b, i, j):
-    return (a.counts[i] * b.counts[j]).sum(axis=1) / np.sqrt(a.squares[i] * b.squares[j])
+    return np.multiply(a.counts[i], b.counts[j], dtype=float).sum(axis=1) / np.sqrt(a.squares[i] * b.squares[j])
 
 
 def _common_substring(a, b, i, j):
@@ -106,33 +161,43 @@ class Measure(NamedTuple):
 
 MEASURES = {
     JARO_WINKLER: Measure(_jaro_winkler_ceiling, _jaro_winkler),
-    DAMERAU: Measure(_overlap_ceiling, _damerau),
+    DAMERAU: Measure(_damerau_ceiling, _damerau),
     JACCARD: Measure(_jaccard_ceiling, _jaccard),
     COSINE: Measure(_cosine_ceiling, _cosine),
-    COMMON_SUBSTRING: Measure(_overlap_ceiling, _common_substring),
+    COMMON_SUBSTRING: Measure(_common_substring_ceiling, _common_substring),
     EDIT_RATIO: Measure(_edit_ratio_ceiling, _edit_ratio),
 }
 
 
-def best_entries(measure: Measure, keys: Keys, entries: Keys, count: int) -> tuple[np.ndarray, ...]:
-    """Key index, entry index and score of each key's ``count`` best entries; earlier entries win ties."""
-    ceiling = measure.ceiling(keys, entries)
-    every_key, count = np.arange(len(ceiling)), min(count, ceiling.shape[1])
-    favourites = np.empty((count, len(ceiling)), int)
-    for favourite in favourites:
-        favourite[:] = ceiling.argmax(axis=1)
-        ceiling[every_key, favourite] = -1
-    tried = np.tile(every_key, count), favourites.ravel()
-    first_scores = measure.score(keys, entries, *tried)
-
-    to_beat = first_scores.reshape(count, -1).min(axis=0)
-    i, j = np.nonzero(ceiling >= (to_beat - CEILING_SLACK).astype(ceiling.dtype)[:, None])
-    can_win = (to_beat[i] < 1) | (j < favourites.max(axis=0)[i])
-    rivals = i[can_win], j[can_win]
-
-    i, j = np.hstack([tried, rivals])
-    score = np.concatenate([first_scores, measure.score(keys, entries, *rivals)])
-    order = np.flatnonzero(score >= to_beat[i] - CEILING_SLACK)
-    order = order[np.lexsort((j[order], -score[order].round(SCORE_DECIMALS), i[order]))]
-    best = order[(np.searchsorted(i[order], every_key)[:, None] + np.arange(count)).ravel()]
-    return i[best], j[best], score[best]
+def best_entries(measure: Measure, keys: Keys, entries: Keys, count: int) -> tuple[np.ndarray, np.ndarray]:
+    """Entry index and score of each key's ``count`` best entries, one row per key; earlier entries win ties."""
+    ceilings = measure.ceiling(keys, entries)
+    every_key, count = np.arange(len(ceilings)), min(count, ceilings.shape[1])
+    owner, best = np.repeat(every_key, count), np.empty((len(ceilings), count), int)
+    for favourite in best.T:
+        favourite[:] = ceilings.argmax(axis=1)
+        ceilings[every_key, favourite] = -1
+    scores = measure.score(keys, entries, owner, best.ravel()).reshape(best.shape)
+
+    rivals = np.flatnonzero(ceilings >= (scores.min(axis=1, keepdims=True) - CEILING_SLACK).astype(ceilings.dtype))
+    (key, entry), ceiling = np.divmod(rivals, ceilings.shape[1]), ceilings.take(rivals)
+    done = np.zeros(len(key), bool)
+    while True:
+        to_beat = scores.min(axis=1)
+        last_useful = np.where(to_beat < 1, ceilings.shape[1], best.max(axis=1))
+        can_win = ~done & (ceiling >= (to_beat - CEILING_SLACK)[key]) & (entry < last_useful[key])
+        if not can_win.any():
+            order = np.lexsort((best, -scores.round(SCORE_DECIMALS)))
+            return np.take_along_axis(best, order, axis=1), np.take_along_axis(scores, order, axis=1)
+        key, entry, ceiling = key[can_win], entry[can_win], ceiling[can_win]
+
+        highest = np.zeros(len(best), ceiling.dtype)
+        np.maximum.at(highest, key, ceiling)
+        promising = np.minimum((highest + to_beat) / 2, highest)
+        done = (ceiling >= promising[key]) | (len(key) <= PAIRS_SCORED_AT_ONCE)
+        i, j = np.append(owner, key[done]), np.append(best, entry[done])
+        score = np.append(scores, measure.score(keys, entries, key[done], entry[done]))
+        order = np.flatnonzero(score >= to_beat[i] - CEILING_SLACK)
+        order = order[np.lexsort((j[order], -score[order].round(SCORE_DECIMALS), i[order]))]
+        top = order[np.searchsorted(i[order], every_key)[:, None] + np.arange(count)]
+        best, scores = j[top], score[top]

@@ -15,7 +15,8 @@ def _batched(measure: Callable, left: Column | str, right: Column | str) -> Colu
         return pd.Series(measure(a.fillna("").to_numpy(object), b.fillna("").to_numpy(object)))
 
     score.__name__ = measure.__name__
-    return F.pandas_udf(score, "double")(left, right)
+    # Spark would otherwise copy the call into any filter on its result, and push that below a distinct.
+    return F.pandas_udf(score, "double").asNondeterministic()(left, right)
 
 
 def jaro_winkler(left: Column | str, right: Column | str) -> Column:

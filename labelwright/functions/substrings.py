@@ -35,16 +35,20 @@ def mined_tokens(keys: Sequence[str], min_length: int) -> Iterator[tuple[str, st
     A key goes through its repeats, longest and then earliest first, and mines those that reach a
     key which no earlier repeat reached. Sets of keys are the bits of an integer.
     """
-    offers = []
+    repeats_of = [[] for _ in keys]
     for length, places in _maximal_repeats(keys, min_length):
-        holders = sum(1 << number for number in {number for number, _ in places})
-        offers += [(-length, offset, number, holders) for number, offset in places]
-    reached = [1 << number for number in range(len(keys))]
-    for minus_length, offset, number, holders in sorted(offers):
-        wider = reached[number] | holders
-        if wider != reached[number]:
-            reached[number] = wider
-            yield keys[number], keys[number][offset : offset - minus_length]
+        first_offsets, bits = dict(reversed(places)), bytearray(places[-1][0] // 8 + 1)
+        for number in first_offsets:
+            bits[number >> 3] |= 1 << (number & 7)
+        holders = int.from_bytes(bits, "little")
+        for number, offset in first_offsets.items():
+            repeats_of[number].append((-length, offset, holders))
+    for number, (key, repeats) in enumerate(zip(keys, repeats_of)):
+        reached = 1 << number
+        for minus_length, offset, holders in sorted(repeats):
+            narrower, reached = reached, reached | holders
+            if reached != narrower:
+                yield key, key[offset : offset - minus_length]
 
 
 def common_prefix(left: Column | str, right: Column | str) -> Column:

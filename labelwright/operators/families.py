@@ -6,79 +6,132 @@ the results. A scope that fits one block is done in one pass, however long its c
 
 import heapq
 from collections import defaultdict
+from collections.abc import Callable
 from itertools import count
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from labelwright.operators.labels import consensus_labels, distinct_keys, normalize_labels
-from labelwright.operators.neighbours import near_keys
+from labelwright.operators.neighbours import NODE, LinkFinder
 from labelwright.operators.scaling import apply_per_block, blocks_for, lookup, materialize, own_block
 
-LINKS_PER_BLOCK = 500_000
+UNREACHED = 2**62
+LEAGUES_PER_STEP = 2
 
-NODE = ["scope_id", "key"]
 
+class GraphLimits(NamedTuple):
+    """The links in one block, and the keys that may share a piece before they count as a crowd."""
 
-def spelling_families(rows: DataFrame, links_per_block: int = LINKS_PER_BLOCK) -> DataFrame:
+    links_per_block: int = 250_000
+    crowd: int = 1024
+
+
+def spelling_families(rows: DataFrame, limits: GraphLimits = GraphLimits()) -> DataFrame:
     """Per non-empty key: its family's least key, number of keys and number of rows."""
-    keys = normalize_labels(rows, key="key").where(F.col("key") != "").groupBy(*NODE).count()
-    members = materialize(_components(keys, near_keys(keys), links_per_block))
-    families = members.groupBy("scope_id", "component").agg(
-        F.min("key").alias("family_key"), F.count("*").alias("family_keys"), F.sum("count").alias("family_rows")
-    )
-    return lookup(members, families, ["scope_id", "component"]).select(
-        "scope_id", F.col("key").alias("input_key"), "family_key", "family_keys", "family_rows"
+    keys = materialize(normalize_labels(rows, key="key").groupBy(*NODE).count()).where(F.col("key") != "")
+
+    def merge(members: DataFrame, links: DataFrame) -> DataFrame:
+        return _components(members, links, limits.links_per_block)
+
+    alone = keys.withColumns({"cost": F.lit(0).cast("long"), "origin": F.col("key")})
+    members = _follow_links(alone, merge, 0, limits.crowd)
+    families = members.groupBy("scope_id", "origin").agg(F.count("*").alias("family_keys"), F.sum("count").alias("family_rows"))
+    return lookup(members, families, ["scope_id", "origin"]).select(
+        "scope_id", F.col("key").alias("input_key"), F.col("origin").alias("family_key"), "family_keys", "family_rows"
     )
 
 
-def propagate_labels(known_rows: DataFrame, other_rows: DataFrame, links_per_block: int = LINKS_PER_BLOCK) -> DataFrame:
+def propagate_labels(known_rows: DataFrame, other_rows: DataFrame, limits: GraphLimits = GraphLimits()) -> DataFrame:
     """Give each non-empty key of both tables the label of the nearest manually mapped key.
 
     Adds ``source_key`` (the least among equally near ones), the ``hops`` to it and its
     ``mapped_label``; all are null if no chain leads to a mapped key.
     """
     columns = ["scope_id", "input_label"]
-    keys = distinct_keys(known_rows.select(*columns).union(other_rows.select(*columns))).toDF(*NODE).where(F.col("key") != "")
-    sources = materialize(consensus_labels(known_rows).withColumnRenamed("input_key", "origin"))
-    reached = sources.select("scope_id", F.col("origin").alias("key"), F.lit(0).cast("long").alias("cost"), "origin")
+    keys = distinct_keys(known_rows.select(*columns).union(other_rows.select(*columns))).toDF(*NODE)
+    sources = consensus_labels(known_rows).toDF(*NODE, "mapped_label")
+    nodes = materialize(keys.join(sources, NODE, "left")).where(F.col("key") != "")
+    is_source = F.col("mapped_label").isNotNull()
+    start = nodes.select(*NODE, F.when(is_source, 0).otherwise(UNREACHED).alias("cost"), F.when(is_source, F.col("key")).alias("origin"))
+
+    def walk(reached: DataFrame, links: DataFrame) -> DataFrame:
+        return _nearest_sources(reached, links, limits.links_per_block)
+
+    reached = _follow_links(start, walk, 1, limits.crowd)
+    return lookup(reached, nodes.withColumnRenamed("key", "origin"), ["scope_id", "origin"], "left").select(
+        "scope_id",
+        F.col("key").alias("input_key"),
+        F.col("origin").alias("source_key"),
+        F.nullif("cost", F.lit(UNREACHED)).alias("hops"),
+        "mapped_label",
+    )
+
+
+def _follow_links(start: DataFrame, settle: Callable[[DataFrame, DataFrame], DataFrame], step: int, crowd: int) -> DataFrame:
+    """Each key's ``cost`` and ``origin`` once no link can improve them; a link adds ``step`` to the cost.
 
-    links = _in_blocks(near_keys(keys), links_per_block)
-    split_scopes = links.where(F.col("block") > 0).select("scope_id").distinct()
+    ``settle`` works that out for the links known so far. Crowds are then searched for links that
+    would still improve a key: among their best offers while that pays off, then among all, and
+    after that among the offers that have changed, until none has.
+    """
+    finder = LinkFinder(start, crowd)
+    links = materialize(finder.links_outside_crowds())
+    nodes = settle(start, links)
+    if finder.crowds.isEmpty():
+        return nodes
+    offering, leagues = nodes, LEAGUES_PER_STEP
     while True:
-        earlier, reached = reached, materialize(_cheapest(reached.unionByName(_flood(lookup(links, reached, NODE, "left"), 1))))
-        improved = lookup(reached, split_scopes, "scope_id", "left_semi").join(earlier, reached.columns, "left_anti")
-        unsettled = materialize(improved.select("scope_id").distinct())
+        offer = F.struct((F.col("cost") + step).alias("cost"), "origin").alias("offer")
+        offers = offering.where(F.col("origin").isNotNull()).select(*NODE, offer)
+        standings = nodes.select(*NODE, F.struct("cost", "origin").alias("standing"))
+        links = links.union(materialize(finder.improving_links(offers, standings, leagues)))
+        earlier, nodes = nodes, settle(start, links)
+        changed = nodes.join(earlier, [*NODE, "cost", "origin"], "left_anti").where(F.col("origin").isNotNull())
+        if leagues is not None:
+            offering, leagues = nodes, None if changed.isEmpty() else leagues + LEAGUES_PER_STEP
+        elif changed.isEmpty():
+            return nodes
+        else:
+            offering = changed
+
+
+def _nearest_sources(nodes: DataFrame, links: DataFrame, links_per_block: int) -> DataFrame:
+    """Breadth-first search from all keys with an ``origin``. Only scopes of several blocks need a second pass."""
+    links = _in_blocks(links, links_per_block)
+    unsettled = links.where(F.col("block") > 0).select("scope_id").distinct()
+    while True:
+        earlier, nodes = nodes, materialize(_cheapest(nodes.unionByName(_flood(lookup(links, nodes, NODE), 1))))
+        improved = nodes.join(earlier, nodes.columns, "left_anti").where(F.col("origin").isNotNull())
+        unsettled = materialize(lookup(improved, unsettled, "scope_id", "left_semi").select("scope_id").distinct())
         if unsettled.isEmpty():
-            break
+            return nodes
         links = lookup(links, unsettled, "scope_id", "left_semi")
 
-    return lookup(keys.join(reached, NODE, "left"), sources, ["scope_id", "origin"], "left").select(
-        "scope_id", F.col("key").alias("input_key"), F.col("origin").alias("source_key"), F.col("cost").alias("hops"), "mapped_label"
-    )
-
 
 def _components(nodes: DataFrame, links: DataFrame, links_per_block: int) -> DataFrame:
-    """Add ``component``, one key that stands for all the keys a node is connected to.
+    """Set each key's ``origin`` to the least key that it is connected to.
 
     Each pass merges every key into the luckiest key it can see, by a fresh lot, which shrinks the
     graph by a constant factor (Lacki et al., "Connected components at scale via local contractions").
     """
-    nodes = nodes.withColumn("component", F.col("key"))
     for attempt in count():
         if links.isEmpty():
-            return nodes
+            break
         lots = {"cost": F.xxhash64(F.lit(attempt), "key"), "origin": F.col("key")}
         merged = materialize(_cheapest(_flood(_in_blocks(links, links_per_block).withColumns(lots), 0)))
 
         def renamed(frame: DataFrame, name: str) -> DataFrame:
-            moves = merged.select("scope_id", F.col("key").alias(name), "origin")
-            return lookup(frame, moves, ["scope_id", name], "left").withColumn(name, F.coalesce("origin", name)).drop("origin")
+            moves = merged.select(*NODE, "origin").toDF("scope_id", name, "into")
+            return lookup(frame, moves, ["scope_id", name], "left").withColumn(name, F.coalesce("into", name)).drop("into")
 
-        nodes = renamed(nodes, "component")
+        nodes = renamed(nodes, "origin")
         links = renamed(renamed(links, "key"), "other_key").where(F.col("key") != F.col("other_key"))
         links = materialize(links.select(*NODE, "other_key").distinct())
+    least = nodes.groupBy("scope_id", "origin").agg(F.min("key").alias("least"))
+    return materialize(lookup(nodes, least, ["scope_id", "origin"]).drop("origin").withColumnRenamed("least", "origin"))
 
 
 def _in_blocks(links: DataFrame, links_per_block: int) -> DataFrame:
@@ -93,7 +146,7 @@ def _flood(links: DataFrame, step: int) -> DataFrame:
 
     def settle(block: pa.Table) -> dict:
         neighbours, starts, settled = defaultdict(list), set(), {}
-        for key, other, cost, origin in zip(*(block[name].to_pylist() for name in ("key", "other_key", "cost", "origin"))):
+        for key, other, cost, origin in zip(*(block[name].to_numpy().tolist() for name in ("key", "other_key", "cost", "origin"))):
             neighbours[key].append(other)
             if origin is not None:
                 starts.add((cost, origin, key))

@@ -8,8 +8,8 @@ A feature vector is two columns: ``flags``, the names of the sparse 0/1 features
 ``numbers``, an array of at least one numeric feature.
 
 No task sees more than a bounded number of vectors. In a scope that has more, each tree starts with
-a random split into *parts*, and a task grows the subtrees below one part. Every tree still learns
-from all rows, and scoring sends a vector down the same split.
+a random split into *parts* that keeps vectors with common flags together, and a task grows the
+subtrees below one part. Every tree still learns from all rows, and scoring follows the same split.
 """
 
 from collections.abc import Sequence
@@ -18,7 +18,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from labelwright.functions import trees
@@ -28,10 +28,12 @@ from labelwright.operators.scaling import apply_per_block, blocks_for, every_blo
 VECTORS_PER_SCORING_BLOCK = 16_384
 BOOTSTRAP_CELLS_PER_TASK = 500_000
 MIN_TREES_PER_BATCH = 100
+SAMPLES_PER_PART = 32
+POSITION_BITS = 20
 
 SUBTREES = ["scope_id", "batch", "part"]
 SUBTREES_SCHEMA = (
-    "parts int, trees int, flag_names array<string>, cuts array<array<double>>, nodes array<int>,"
+    "part_start long, trees int, flag_names array<string>, cuts array<array<double>>, nodes array<int>,"
     " flag_gains array<double>, number_gains array<double>"
 )
 
@@ -75,15 +77,18 @@ def fit_forests(rows: DataFrame, label: str, settings: ForestSettings, row_count
     layouts = vectors.groupBy("scope_id").agg(
         class_weight("rows_0").alias("weight_0"),
         class_weight("rows_1").alias("weight_1"),
-        blocks_for(F.count("*"), settings.vectors_per_part).alias("parts"),
+        (F.count("*") > settings.vectors_per_part).alias("needs_parts"),
         F.least(blocks_for(F.count("*") * settings.trees, BOOTSTRAP_CELLS_PER_TASK), F.lit(most_batches)).alias("batches"),
     )
     dealt = (
         lookup(vectors, layouts, "scope_id")
         .withColumn("batch", every_block("batches"))
-        .withColumns({"part": _part(), "order": F.xxhash64("flags", "numbers")})
+        .withColumn("order", F.xxhash64("flags", "numbers"))
     )
-    return materialize(apply_per_block([dealt], SUBTREES, lambda table: _grow_subtrees(table, settings), SUBTREES_SCHEMA))
+    dealt = lookup(dealt, _part_starts(dealt.where("needs_parts"), settings.vectors_per_part), ["scope_id", "batch"], "left")
+    dealt = _into_parts(dealt.withColumn("starts", F.coalesce("starts", F.array(F.lit(0).cast("long")))))
+    grown = apply_per_block([dealt], SUBTREES, lambda table: _grow_subtrees(table, settings), SUBTREES_SCHEMA, tasks_per_core=2)
+    return materialize(grown)
 
 
 def predict(forests: DataFrame, vectors: DataFrame, identity: Sequence[str], probability: str) -> DataFrame:
@@ -93,25 +98,15 @@ def predict(forests: DataFrame, vectors: DataFrame, identity: Sequence[str], pro
     vectors are scored with a row.
     """
     vectors = materialize(vectors.select(*dict.fromkeys(["scope_id", *identity, "flags", "numbers"])))
-    layouts = (
-        forests.groupBy("scope_id", "parts")
-        .agg((F.max("batch") + 1).alias("batches"))
-        .join(vectors.groupBy("scope_id").count(), "scope_id")
-        .withColumn("blocks", blocks_for(F.col("count") / F.col("parts"), VECTORS_PER_SCORING_BLOCK))
-    )
-    routed = (
-        lookup(vectors, layouts, "scope_id")
-        .withColumn("batch", every_block("batches"))
-        .select(*vectors.columns, "batch", _part().alias("part"), own_block("blocks", *identity).alias("block"))
-    )
-    subtrees = (
-        lookup(forests, layouts.select("scope_id", "blocks"), "scope_id")
-        .select(*SUBTREES, "trees", "flag_names", "cuts", "nodes", every_block("blocks").alias("block"))
+    batches = forests.groupBy("scope_id", "batch").agg(F.sort_array(F.collect_list("part_start")).alias("starts"))
+    routed = _into_parts(lookup(vectors, batches, "scope_id"))
+    blocks = routed.groupBy(*SUBTREES).agg(blocks_for(F.count("*"), VECTORS_PER_SCORING_BLOCK).alias("blocks"))
+    routed = lookup(routed, blocks, SUBTREES).select(*vectors.columns, "batch", "part", own_block("blocks", *identity).alias("block"))
+    subtrees = lookup(forests, blocks, SUBTREES).select(
+        *SUBTREES, "trees", "flag_names", "cuts", "nodes", every_block("blocks").alias("block")
     )
 
     def count_votes(block: pa.Table, stored: pa.Table) -> dict:
-        if not len(block) or not len(stored):
-            return {name: [] for name in (*identity, "votes", "trees")}
         examples = _examples(block, stored["flag_names"][0].values, stored["cuts"][0].as_py())
         voters = stored["trees"][0].as_py()
         votes = trees.vote(examples, stored["nodes"][0].values.to_numpy(), voters)
@@ -136,8 +131,30 @@ def feature_importances(forests: DataFrame, number_names: Sequence[str]) -> Data
     return lookup(gains, totals, "scope_id").select("scope_id", "feature_name", share.alias("importance"))
 
 
-def _part() -> Column:
-    return own_block("parts", "batch", "flags", "numbers")
+def _position() -> Column:
+    """A vector's place on the line that a batch cuts into parts: the MinHash of its flags, then its own hash."""
+    flag_hash = F.array_min(F.transform("flags", lambda flag: F.hash("batch", flag).cast("long") + 2**31))
+    own_hash = F.pmod(F.xxhash64("batch", "flags", "numbers"), 2**POSITION_BITS)
+    return F.shiftleft(F.coalesce(flag_hash, F.lit(0)), POSITION_BITS) + own_hash
+
+
+def _part_starts(dealt: DataFrame, vectors_per_part: int) -> DataFrame:
+    """Per scope and batch, the positions that cut its vectors into even parts, read off a hash sample."""
+    samples = min(SAMPLES_PER_PART, vectors_per_part)
+    sampled = dealt.where(F.pmod("order", vectors_per_part // samples) == 0).withColumn("position", _position())
+    place = F.row_number().over(Window.partitionBy("scope_id", "batch").orderBy("position"))
+    starts = sampled.withColumn("place", place).where(F.col("place") % samples == 1 % samples)
+    # The first part reaches down to 0, so that every position has a part and every part has vectors.
+    later_starts = F.array_remove(F.collect_set("position"), F.min("position"))
+    return starts.groupBy("scope_id", "batch").agg(F.sort_array(F.array_append(later_starts, 0)).alias("starts"))
+
+
+def _into_parts(vectors: DataFrame) -> DataFrame:
+    """Replace the batch's ``starts`` by the vector's own ``part`` and ``part_start``."""
+    placed = vectors.withColumn("position", F.when(F.size("starts") > 1, _position()))
+    passed = F.size(F.filter("starts", lambda start: start <= F.col("position")))
+    placed = placed.withColumn("part", F.when(F.col("position").isNull(), 0).otherwise(passed - 1))
+    return placed.withColumn("part_start", F.col("starts")[F.col("part")]).drop("starts", "position")
 
 
 def _numbers(table: pa.Table) -> np.ndarray:
@@ -176,7 +193,7 @@ def _grow_subtrees(table: pa.Table, settings: ForestSettings) -> dict:
     )
     flag_gains, *cut_gains, _ = np.split(gains, np.cumsum([len(flag_names), *map(len, cuts)]))
     subtrees = {
-        "parts": layout["parts"],
+        "part_start": layout["part_start"],
         "trees": count,
         "flag_names": flag_names.to_pylist(),
         "cuts": cuts,

@@ -4,12 +4,14 @@ Its features are a flag for each token mined among the training labels, and thre
 """
 
 from dataclasses import dataclass, replace
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from labelwright.functions import text
 from labelwright.operators import forest
+from labelwright.operators.containment import TOKEN, contained_tokens
 from labelwright.operators.forest import ForestSettings
 from labelwright.operators.labels import (
     SHAPE_FEATURES,
@@ -22,10 +24,11 @@ from labelwright.operators.labels import (
     normalize_labels,
     shape_features,
 )
-from labelwright.operators.mining import TOKEN, contained_tokens, mine_tokens, mine_vocabulary
+from labelwright.operators.mining import mine_tokens, mine_vocabulary
 from labelwright.operators.sampling import FOLDS, key_split
 from labelwright.operators.scaling import every_block, lookup, materialize
 from labelwright.operators.vocabulary import attach_tokens, index_tokens, match_vocabulary, with_vocabulary_size
+from labelwright.session import concurrently
 
 GATE_FOREST = ForestSettings(trees=1000, balanced=True)
 CATCH_ALL_THRESHOLD = 0.5
@@ -103,7 +106,7 @@ def prepare_gate(train: DataFrame, mined_only: bool = False) -> GateTrainingSet:
     only if the label mined it, and labels that mine nothing are not trained on.
     """
     counts, scopes = _label_counts(train)
-    scopes = scopes.where(F.col("classes") == 2).drop("classes")
+    scopes = materialize(scopes.where(F.col("classes") == 2).drop("classes"))
     counts = lookup(counts, scopes, "scope_id", "left_semi")
     if mined_only:
         mined = materialize(mine_tokens(counts))
@@ -154,14 +157,13 @@ def compare_forest_sizes(train: DataFrame, rows: DataFrame, sizes: tuple[int, ..
     """Score ``rows`` once per ``tree_count`` in ``sizes``. Mining and encoding are done only once."""
     prepared = prepare_gate(train)
     prepared = replace(prepared, examples=materialize(prepared.examples))
-    gates = [prepared.fit(replace(settings, trees=size)) for size in sizes]
+    gates = concurrently(rows.sparkSession, *(partial(prepared.fit, replace(settings, trees=size)) for size in sizes))
     vectors = materialize(gates[0].encode(rows))
-    scores = None
-    for size, gate in zip(sizes, gates):
-        scored = forest.predict(gate.forests, vectors, ["input_label"], "catch_all_prob")
-        scored = scored.withColumn("tree_count", F.lit(size).cast("long"))
-        scores = scored if scores is None else scores.unionByName(scored)
-    return attach_by_label(rows, scores)
+    scores = (
+        forest.predict(gate.forests, vectors, ["input_label"], "catch_all_prob").withColumn("tree_count", F.lit(size).cast("long"))
+        for size, gate in zip(sizes, gates)
+    )
+    return attach_by_label(rows, reduce(DataFrame.unionByName, scores))
 
 
 def cross_validate(rows: DataFrame, settings: ForestSettings = GATE_FOREST, folds: int = FOLDS) -> DataFrame:

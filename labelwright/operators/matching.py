@@ -32,8 +32,10 @@ from labelwright.operators.scaling import apply_per_block, lookup, materialize,
 # The measures that nominate candidates, and the prefix of their columns in wide tables.
 NOMINATING_MEASURES = {JARO_WINKLER: "jaro_winkler", DAMERAU: "damerau", JACCARD: "jaccard"}
 
-KEYS_PER_TILE = 512
-ENTRIES_PER_TILE = 8192
+KEYS_PER_TILE = 1024
+ENTRIES_PER_TILE = 32_768
+PAIRS_PER_STEP = 1 << 22
+
 KEY = ["scope_id", "input_key"]
 
 
@@ -56,16 +58,20 @@ def top_entries(
 
     def tile_winners(key_rows: pa.Table, entry_rows: pa.Table) -> dict:
         entry_rows = entry_rows.sort_by("target_ord")
-        batch, entries = Keys(key_rows["input_key"].to_numpy()), Keys(entry_rows["target_key"].to_numpy())
-        found = [best_entries(MEASURES[name], batch, entries, count) for name in measures]
-        key, entry, score = map(np.concatenate, zip(*found))
+        entries = Keys(entry_rows["target_key"].to_numpy())
+        steps = -(-len(key_rows) * len(entry_rows) // PAIRS_PER_STEP)
+        batches = [Keys(batch) for batch in np.array_split(key_rows["input_key"].to_numpy(), steps)]
+        found = [best_entries(MEASURES[name], batch, entries, count) for name in measures for batch in batches]
+        entry, score = map(np.concatenate, zip(*found))
+        measure, key = np.divmod(np.repeat(np.arange(len(entry)), entry.shape[1]), len(key_rows))
+        winners = entry_rows.take(entry.ravel())
         return {
             "input_key": key_rows["input_key"].take(key),
-            "measure": np.repeat(np.array(measures, object), len(key) // len(measures)),
-            "mapped_label": entry_rows["target_label"].take(entry),
-            "mapped_key": entry_rows["target_key"].take(entry),
-            "target_ord": entry_rows["target_ord"].take(entry),
-            "score": score,
+            "measure": pa.array(measures).take(measure),
+            "mapped_label": winners["target_label"],
+            "mapped_key": winners["target_key"],
+            "target_ord": winners["target_ord"],
+            "score": score.ravel(),
         }
 
     entries = dictionary.select("scope_id", "target_label", "target_key", F.col("target_ord").cast("long"))

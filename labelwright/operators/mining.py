@@ -5,36 +5,31 @@ two keys share (of equally long ones, the earliest in its own key), if it has fo
 more. Two spellings of one key mine the whole key.
 
 That is a definition over pairs, but only ``shared_substrings``, whose result is the pairs, forms
-them. A scope of checked size is mined in one task. A larger one is mined by sorts and joins that
-look for a single witness per key and token, so no scope and no substring has to fit in a task.
+them. A scope of checked size is cut into a few bounded blocks, and a task mines two of them through
+an index of their repeats. A larger scope is mined by the sorts and joins of
+``labelwright.operators.witnesses``, which cost more per key but need no copies. Both ways are exact.
 """
 
+from typing import NamedTuple
+
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from labelwright.functions import substrings, text
+from labelwright.operators import witnesses
+from labelwright.operators.containment import MIN_TOKEN_LENGTH, TOKEN
 from labelwright.operators.labels import distinct_labels
-from labelwright.operators.scaling import (
-    apply_per_block,
-    blocks_for,
-    every_block,
-    lookup,
-    materialize,
-    own_block,
-    rank_within,
-    spread,
-    tile,
-)
-
-MIN_TOKEN_LENGTH = 4
-
-CHARACTERS_PER_TASK = 400_000
+from labelwright.operators.scaling import apply_per_block, blocks_for, cluster_by, every_block, lookup, materialize, own_block, tile
+
 LABELS_PER_TILE = 256
-WITNESSES_PER_BLOCK = 1024
 
-TOKEN = ["scope_id", "token"]
-KEY_TOKEN = ["scope_id", "input_key", "token"]
+
+class MiningLimits(NamedTuple):
+    """The key characters in one block, and the most blocks that a scope is cut into."""
+
+    characters_per_block: int = 300_000
+    blocks: int = 24
 
 
 def shared_substrings(rows: DataFrame, labels_per_tile: int = LABELS_PER_TILE) -> DataFrame:
@@ -49,7 +44,7 @@ def shared_substrings(rows: DataFrame, labels_per_tile: int = LABELS_PER_TILE) -
     left = tiles.left.withColumnsRenamed({"input_label": "left_label", "input_key": "left_key"})
     right = tiles.right.withColumnsRenamed({"input_label": "right_label", "input_key": "right_key"})
     lead = F.left("left_key", F.position("gram", "left_key") + (MIN_TOKEN_LENGTH - 2))
-    left = spread(left, *tiles.keys).withColumn("earlier_grams", text.distinct_grams(lead, MIN_TOKEN_LENGTH))
+    left = cluster_by(left, *tiles.keys).withColumn("earlier_grams", text.distinct_grams(lead, MIN_TOKEN_LENGTH))
     met_before = F.exists("earlier_grams", lambda gram: F.contains("right_key", gram))
     return (
         left.join(right.hint("shuffle_hash"), tiles.keys)
@@ -58,150 +53,49 @@ def shared_substrings(rows: DataFrame, labels_per_tile: int = LABELS_PER_TILE) -
     )
 
 
-def mine_tokens(rows: DataFrame, characters_per_task: int = CHARACTERS_PER_TASK) -> DataFrame:
+def mine_tokens(rows: DataFrame, limits: MiningLimits = MiningLimits()) -> DataFrame:
     """One ``scope_id, input_key, token`` row for each token that the labels with that key mine."""
-    mined, large_scope_keys = _mine_small_scopes(rows, characters_per_task)
+    mined, large_scope_keys = _mine_in_blocks(rows, limits)
     if not large_scope_keys.isEmpty():
-        search = _WitnessSearch(large_scope_keys)
-        undecided = search.holders.join(search.confirmed, KEY_TOKEN, "left_anti")
-        mined = mined.unionByName(search.confirmed).unionByName(search.exhaust(undecided))
+        mined = mined.unionByName(witnesses.search(large_scope_keys))
     return mined.distinct()
 
 
-def mine_vocabulary(rows: DataFrame, may_miss_percent: int = 0, characters_per_task: int = CHARACTERS_PER_TASK) -> DataFrame:
+def mine_vocabulary(rows: DataFrame, may_miss_percent: int = 0, limits: MiningLimits = MiningLimits()) -> DataFrame:
     """``scope_id, token`` for each token that some label mines.
 
-    With ``may_miss_percent``, the exhaustive last step of the search is skipped for every scope in
-    which it could add no more than that share of the vocabulary.
+    With ``may_miss_percent``, the search in a large scope stops as soon as it could add no more
+    than that share of the vocabulary.
     """
-    mined, large_scope_keys = _mine_small_scopes(rows, characters_per_task)
+    mined, large_scope_keys = _mine_in_blocks(rows, limits)
     if not large_scope_keys.isEmpty():
-        search = _WitnessSearch(large_scope_keys)
-        found = search.confirmed.select(*TOKEN).distinct()
-        undecided = lookup(search.holders, found, TOKEN, "left_anti")
-        if may_miss_percent:
-            possible = search.contexts.groupBy("scope_id").agg(F.count_distinct("token").alias("possible"))
-            enough = 100 * F.col("count") >= (100 - may_miss_percent) * F.col("possible")
-            settled = found.groupBy("scope_id").count().join(possible, "scope_id").where(enough)
-            undecided = lookup(undecided, settled, "scope_id", "left_anti")
-        mined = mined.unionByName(search.confirmed).unionByName(search.exhaust(undecided))
+        mined = mined.unionByName(witnesses.search(large_scope_keys, TOKEN, may_miss_percent))
     return mined.select(*TOKEN).distinct()
 
 
-def contained_tokens(keys: DataFrame, vocabulary: DataFrame) -> DataFrame:
-    """One ``scope_id, input_key, token`` row for each vocabulary token that occurs in a distinct key.
-
-    Containment as two equi-joins, so the cost follows the keys' length and not the vocabulary's
-    size: each gram of a key looks up how long the tokens are that start with it, and only those
-    substrings are looked up in the vocabulary.
-    """
-    vocabulary = vocabulary.select(*TOKEN)
-    lengths = vocabulary.groupBy("scope_id", F.substring("token", 1, MIN_TOKEN_LENGTH).alias("gram")).agg(
-        F.collect_set(F.length("token")).alias("lengths")
-    )
-    starts = spread(keys.select("scope_id", "input_key"), "scope_id", "input_key").withColumn(
-        "start", F.explode(text.gram_starts("input_key", MIN_TOKEN_LENGTH))
-    )
-    grams = starts.withColumn("gram", F.substring("input_key", "start", MIN_TOKEN_LENGTH))
-    first_occurrences = (
-        lookup(grams, lengths, ["scope_id", "gram"])
-        .withColumn("length", F.explode("lengths"))
-        .withColumn("token", F.substring("input_key", "start", "length"))
-        .where((F.length("token") == F.col("length")) & (F.position("token", "input_key") == F.col("start")))
-    )
-    return lookup(first_occurrences.select(*KEY_TOKEN), vocabulary, TOKEN, "left_semi").select(*KEY_TOKEN)
-
-
-def _mine_small_scopes(rows: DataFrame, characters_per_task: int) -> tuple[DataFrame, DataFrame]:
-    """The tokens of the scopes that fit in a task and of all respelled keys, and the other scopes' keys."""
+def _mine_in_blocks(rows: DataFrame, limits: MiningLimits) -> tuple[DataFrame, DataFrame]:
+    """The tokens of the scopes within the limits and of all respelled keys, and the other scopes' keys."""
     keys = materialize(
         distinct_labels(rows)
-        .where(F.length("input_key") >= MIN_TOKEN_LENGTH)
         .groupBy("scope_id", "input_key")
         .agg(F.count("*").alias("spellings"))
+        .withColumn("key_id", F.monotonically_increasing_id())
+    ).where(F.length("input_key") >= MIN_TOKEN_LENGTH)
+    blocks = F.greatest(blocks_for(F.sum(F.length("input_key")), limits.characters_per_block), F.lit(2))
+    sizes = keys.groupBy("scope_id").agg(blocks.alias("blocks"))
+    fits = F.col("blocks") <= limits.blocks
+    own = own_block("blocks", "input_key")
+    dealt = (
+        lookup(keys, sizes.where(fits), "scope_id")
+        .withColumn("other", every_block("blocks"))
+        .where(F.col("other") != own)
+        .select("scope_id", "input_key", F.least(own, "other").alias("low"), F.greatest(own, "other").alias("high"))
     )
-    sizes = keys.groupBy("scope_id").agg(F.sum(F.length("input_key")).alias("characters"))
-    large = sizes.where(F.col("characters") > characters_per_task)
 
-    def mine_scope(scope: pa.Table) -> dict:
-        found = list(substrings.mined_tokens(scope["input_key"].to_pylist(), MIN_TOKEN_LENGTH))
+    def mine(two_blocks: pa.Table) -> dict:
+        found = list(substrings.mined_tokens(two_blocks["input_key"].to_numpy().tolist(), MIN_TOKEN_LENGTH))
         return {"input_key": [key for key, _ in found], "token": [token for _, token in found]}
 
-    plain_keys = keys.drop("spellings")
-    small = lookup(plain_keys, large, "scope_id", "left_anti")
-    mined = apply_per_block([small], ["scope_id"], mine_scope, "input_key string, token string")
+    mined = apply_per_block([dealt], ["scope_id", "low", "high"], mine, "input_key string, token string")
     respelled = keys.where(F.col("spellings") > 1).select("scope_id", "input_key", F.col("input_key").alias("token"))
-    return mined.unionByName(respelled), lookup(plain_keys, large, "scope_id", "left_semi")
-
-
-def _branching_repeats(keys: DataFrame) -> DataFrame:
-    """``scope_id, token`` for each substring that occurs twice with different continuations.
-
-    Every mined token is one. They are the common prefixes of neighbours in the sorted list of all
-    suffixes, and that list is range-partitioned, so a frequent substring overloads no task.
-    """
-    suffixes = materialize(
-        keys.withColumn("start", F.explode(text.gram_starts("input_key", MIN_TOKEN_LENGTH)))
-        .groupBy("scope_id", F.substr("input_key", "start").alias("suffix"))
-        .count()
-    )
-    ranked = rank_within(suffixes.drop("count"), ["scope_id"], ["suffix"], "place")
-    following = ranked.select("scope_id", (F.col("place") - 1).alias("place"), F.col("suffix").alias("next_suffix"))
-    prefixes = ranked.join(following, ["scope_id", "place"]).select(
-        "scope_id", substrings.common_prefix("suffix", "next_suffix").alias("token")
-    )
-    shared_endings = suffixes.where(F.col("count") > 1).select("scope_id", F.col("suffix").alias("token"))
-    return materialize(prefixes.where(F.length("token") >= MIN_TOKEN_LENGTH).unionByName(shared_endings).distinct())
-
-
-class _WitnessSearch:
-    """Decides which repeats a key mines by finding one other key, a witness, with which it does.
-
-    The ``holders`` of a repeat fall into ``contexts`` by the characters just before and after it, of
-    which there are at most 63 * 63. A witness must differ on both sides, or the match would be
-    longer. Trying only each context's shortest key, the likeliest witness, yields ``confirmed``;
-    ``exhaust`` tries all the others for what remains.
-    """
-
-    CONTEXT = [*TOKEN, "other_before", "other_after"]
-
-    def __init__(self, keys: DataFrame):
-        start = F.position("token", "input_key")
-        sides = {
-            "before": F.when(start > 1, F.substring("input_key", start - 1, 1)).otherwise(""),
-            "after": F.substring("input_key", start + F.length("token"), 1),
-        }
-        self.holders = materialize(contained_tokens(keys, _branching_repeats(keys)).withColumns(sides))
-        self.witnesses = self.holders.withColumnsRenamed(
-            {"input_key": "witness", "before": "other_before", "after": "other_after"}
-        )
-        contexts = self.witnesses.groupBy(*self.CONTEXT).agg(
-            F.min_by("witness", F.struct(F.length("witness"), "witness")).alias("witness"),
-            F.count("*").alias("members"),
-        )
-        varies_before = (F.min("other_before") == "") | (F.min("other_before") != F.max("other_before"))
-        maximal = contexts.groupBy(*TOKEN).agg((varies_before & (F.count("*") > 1)).alias("maximal")).where("maximal")
-        self.contexts = materialize(contexts.join(maximal, TOKEN, "left_semi"))
-        self.confirmed = materialize(self._with_witness(self.holders, self.contexts, TOKEN, self._differs()))
-
-    @staticmethod
-    def _differs() -> Column:
-        before, after = ((F.col(side) == "") | (F.col(side) != F.col(f"other_{side}")) for side in ("before", "after"))
-        return before & after
-
-    @staticmethod
-    def _with_witness(holders: DataFrame, witnesses: DataFrame, on: list[str], eligible: Column) -> DataFrame:
-        """A semi-join, so each holder stops at its first witness."""
-        mines = text.longest_common_substring("input_key", "witness") == F.col("holder.token")
-        equal_keys = [F.col(f"holder.{name}") == F.col(f"other.{name}") for name in on]
-        condition = [*equal_keys, eligible, F.col("input_key") != F.col("witness"), mines]
-        return holders.alias("holder").join(witnesses.alias("other"), condition, "left_semi").select(*KEY_TOKEN)
-
-    def exhaust(self, undecided: DataFrame) -> DataFrame:
-        crowded = self.contexts.where(F.col("members") > 1).select(
-            *self.CONTEXT, blocks_for("members", WITNESSES_PER_BLOCK).alias("blocks")
-        )
-        seekers = lookup(undecided, crowded, TOKEN).where(self._differs()).withColumn("block", every_block("blocks"))
-        witnesses = lookup(self.witnesses, crowded, self.CONTEXT).withColumn("block", own_block("blocks", "witness"))
-        block = [*self.CONTEXT, "block"]
-        return self._with_witness(seekers, witnesses, block, F.lit(True))
+    return mined.drop("low", "high").unionByName(respelled), lookup(keys.drop("spellings"), sizes.where(~fits), "scope_id", "left_semi")

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from labelwright.functions import similarity, text
-from labelwright.operators.scaling import materialize, spread, tile, top_rows
+from labelwright.operators.scaling import cluster_by, group_sizes, lookup, materialize, rank_within, spread, tile, top_rows
 
 CHARACTERS_PER_EDIT = 5
 KEYS_PER_TILE = 4096
@@ -22,6 +22,10 @@ KEYS_PER_TILE = 4096
 LONGEST_PLACED_KEY = 40
 LONG_KEY_PIECE = 3
 
+SCOPE = ["scope_id"]
+NODE = ["scope_id", "key"]
+PIECE = ["scope_id", "signature"]
+
 
 def _div(numerator: Column, denominator: Column | int) -> Column:
     return F.call_function("div", numerator, F.lit(denominator)).cast("int")
@@ -85,9 +89,9 @@ def _profile(keys: DataFrame, within: Sequence[str]) -> DataFrame:
     return materialize(keys.select(*within, "key", F.length("key").alias("length"), text.character_mask("key").alias("mask")))
 
 
-def _links(longer: DataFrame, shorter: DataFrame, within: Sequence[str]) -> DataFrame:
-    """Near-identical ``key`` of ``longer`` and ``other_key`` of ``shorter``, the first greater by (length, text)."""
-    tiles = tile(_filed_pieces(longer), _sought_pieces(shorter), [*within, "signature"], KEYS_PER_TILE, KEYS_PER_TILE)
+def _links(filed: DataFrame, sought: DataFrame, within: Sequence[str], sizes: DataFrame | None = None) -> DataFrame:
+    """Each near-identical filed ``key`` and sought ``other_key`` once, the first greater by (length, text)."""
+    tiles = tile(filed, sought, [*within, "signature"], KEYS_PER_TILE, KEYS_PER_TILE, sizes)
     others = tiles.right.withColumnsRenamed({name: f"other_{name}" for name in ("key", "length", "mask")})
     allowed, lost = _allowed_edits(F.col("length")), F.col("length") - F.col("other_length")
 
@@ -100,20 +104,60 @@ def _links(longer: DataFrame, shorter: DataFrame, within: Sequence[str]) -> Data
         & (lacking("other_mask", "mask") <= allowed - lost)
         & ((lost > 0) | (F.col("key") > F.col("other_key")))
     )
-    hits = spread(others, *tiles.keys).join(tiles.left, tiles.keys).where(possible)
+    hits = cluster_by(others, *tiles.keys).join(tiles.left.hint("shuffle_hash"), tiles.keys).where(possible)
     pair = [*within, "key", "other_key"]
     candidates = spread(hits.select(*pair).distinct(), *pair)
     measured = candidates.withColumn("edit_distance", similarity.damerau_distance("key", "other_key"))
     return measured.where(F.col("edit_distance") <= _allowed_edits(F.length("key")))
 
 
-def near_keys(keys: DataFrame, within: Sequence[str] = ("scope_id",)) -> DataFrame:
-    """Each pair of different, near-identical keys once, as ``key, other_key, edit_distance``.
+def near_keys(keys: DataFrame) -> DataFrame:
+    """Each pair of near-identical keys once, as ``key, other_key, edit_distance``, from distinct ``scope_id, key`` rows."""
+    profiled = _profile(keys, SCOPE)
+    return materialize(_links(_filed_pieces(profiled), _sought_pieces(profiled), SCOPE))
+
 
-    ``keys`` holds distinct rows of ``within`` and ``key``; pairs never cross groups of ``within``.
+class LinkFinder:
+    """Links among distinct ``scope_id, key`` rows, for graph jobs that do not need every one of them.
+
+    Thousands of near copies, say one text with serial numbers, are all linked to each other. So
+    only the pieces with at most ``crowd`` keys on one side are joined in full. In the crowds, a pair
+    is measured only if a link between the two would change the job's result.
     """
-    profiled = _profile(keys, within)
-    return materialize(_links(profiled, profiled, within))
+
+    def __init__(self, keys: DataFrame, crowd: int):
+        profiled = _profile(keys, SCOPE)
+        self._sides = _filed_pieces(profiled), _sought_pieces(profiled)
+        sizes = materialize(group_sizes(*self._sides, PIECE).where(F.col("rights") > 1))
+        crowded = F.least("lefts", "rights") > crowd
+        self._quiet, self.crowds = sizes.where(~crowded), sizes.where(crowded)
+
+    def links_outside_crowds(self) -> DataFrame:
+        return _links(*self._sides, SCOPE, self._quiet).drop("edit_distance")
+
+    def improving_links(self, offers: DataFrame, standings: DataFrame, leagues: int | None) -> DataFrame:
+        """Links in crowds that include each one where a key's ``offer`` is less than the other's ``standing``.
+
+        A crowd's offers are sorted into leagues of 1, 3, 12, 48 and so on, and a key meets only the
+        leagues whose best offer would improve it. With ``leagues``, only that many take part.
+        """
+        filed, sought = (lookup(side, self.crowds, PIECE, "left_semi") for side in self._sides)
+        members = filed.withColumn("filed", F.lit(True)).unionByName(sought.withColumn("filed", F.lit(False)))
+        side = [*PIECE, "filed"]
+        offering = materialize(lookup(members, offers, NODE))
+        ranked = rank_within(offering, side, ["offer", F.xxhash64("key")], "place")
+        ranked = ranked.withColumn("league", F.ceil(F.log2(F.col("place") + 1) / 2))
+        if leagues is not None:
+            ranked = ranked.where(F.col("league") < leagues)
+        best_offers = ranked.groupBy(*side, "league").agg(F.min("offer").alias("offer")).withColumn("filed", ~F.col("filed"))
+        seeking = lookup(lookup(members, standings, NODE), best_offers, side).where(F.col("offer") < F.col("standing"))
+
+        def in_league(rows: DataFrame, offers_are_filed: Column) -> DataFrame:
+            return rows.withColumn("signature", F.xxhash64("signature", "league", offers_are_filed)).select(*members.columns)
+
+        meetings = materialize(in_league(ranked, F.col("filed")).union(in_league(seeking, ~F.col("filed"))))
+        sides = (meetings.where(F.col("filed") == value).drop("filed") for value in (True, False))
+        return _links(*sides, SCOPE).drop("edit_distance")
 
 
 def match_any_dictionary(keys: DataFrame, dictionary: DataFrame) -> DataFrame:
@@ -128,8 +172,8 @@ def match_any_dictionary(keys: DataFrame, dictionary: DataFrame) -> DataFrame:
     listed, unlisted = _profile(entries, []), _profile(wanted.join(entries, "key", "left_anti"), [])
     links = (
         wanted.select(F.col("key").alias("input_key"), "key", F.lit(0).alias("edit_distance"))
-        .unionByName(_links(unlisted, listed, []).toDF("input_key", "key", "edit_distance"))
-        .unionByName(_links(listed, unlisted, []).toDF("key", "input_key", "edit_distance"))
+        .unionByName(_links(_filed_pieces(unlisted), _sought_pieces(listed), []).toDF("input_key", "key", "edit_distance"))
+        .unionByName(_links(_filed_pieces(listed), _sought_pieces(unlisted), []).toDF("key", "input_key", "edit_distance"))
         .join(entries, "key")
         .withColumn("score", similarity.edit_similarity("edit_distance", "input_key", "key"))
     )

@@ -12,8 +12,6 @@ from pyspark.sql.types import StructType
 from labelwright.functions.text import column
 from labelwright.session import new_folder
 
-TASKS_PER_CORE = 2
-
 
 def materialize(frame: DataFrame, reader: SparkSession | None = None) -> DataFrame:
     """Compute ``frame`` once into the shared folder, where it outlives the executors that made it.
@@ -30,22 +28,31 @@ def materialize(frame: DataFrame, reader: SparkSession | None = None) -> DataFra
 def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str] | str, how: str = "inner") -> DataFrame:
     """Join ``rows``, where one key may be very frequent, to a ``table`` with few rows per key.
 
-    Adaptive execution broadcasts the table if it measures small, and otherwise splits the hot key
-    over many tasks. It can only split when both sides come straight out of a shuffle, which a table
-    that was just grouped by the same key does not; the extra join column gives it one.
+    Spark broadcasts the table if it is small, and otherwise adaptive execution splits a hot key
+    over many tasks. It only splits when both sides come straight out of a shuffle, which a table
+    just grouped by the same key does not; the extra join column gives it one. An inner join runs as
+    a filtered left join, so that ``rows``, whose size after an explode is unknown, is never broadcast.
     """
     keys = [on] if isinstance(on, str) else list(on)
     route = F.hash(*keys)
-    joined = rows.withColumn("_route", route).join(table.withColumn("_route", route), [*keys, "_route"], how)
-    return joined.drop("_route")
+    rows, table = rows.withColumn("_route", route), table.withColumns({"_route": route, "_found": route})
+    joined = rows.join(table, [*keys, "_route"], "left" if how == "inner" else how)
+    return (joined.where("_found <=> _route") if how == "inner" else joined).drop("_route", "_found")
+
+
+def _task_count(spark: SparkSession, tasks_per_core: int = 1) -> int:
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(configured, tasks_per_core * spark.sparkContext.defaultParallelism)
+
 
+def cluster_by(frame: DataFrame, *keys: Column | str) -> DataFrame:
+    """Shuffle for a CPU-heavy join. The explicit count stops Spark merging small partitions into one task."""
+    return frame.repartition(_task_count(frame.sparkSession), *keys)
 
-def spread(frame: DataFrame, *keys: Column | str) -> DataFrame:
-    """Shuffle ahead of CPU-heavy work. The explicit count stops Spark merging small partitions into one."""
-    spark = frame.sparkSession
-    configured = spark.conf.get("spark.sql.shuffle.partitions")
-    tasks = max(int(configured), TASKS_PER_CORE * spark.sparkContext.defaultParallelism)
-    return frame.repartition(tasks, *keys)
+
+def spread(frame: DataFrame, *identity: Column | str) -> DataFrame:
+    """Deal rows out evenly to all cores ahead of CPU-heavy expressions, the same way on every retry."""
+    return cluster_by(frame, F.xxhash64(*identity))
 
 
 def blocks_for(size: Column | str, block_size: int) -> Column:
@@ -67,17 +74,28 @@ class Tiles(NamedTuple):
     keys: list[str]
 
 
-def tile(left: DataFrame, right: DataFrame, on: Sequence[str], left_rows: int, right_rows: int) -> Tiles:
+def group_sizes(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
+    """The number of ``lefts`` and ``rights`` in each group of ``on`` that both tables have."""
+    one = F.lit(1)
+    if left is right:
+        sides = left.select(*on, one.alias("lefts"), one.alias("rights"))
+    else:
+        sides = left.select(*on, one.alias("lefts")).unionByName(right.select(*on, one.alias("rights")), True)
+    sizes = sides.groupBy(*on).agg(F.count("lefts").alias("lefts"), F.count("rights").alias("rights"))
+    return sizes.where(F.least("lefts", "rights") > 0)
+
+
+def tile(
+    left: DataFrame, right: DataFrame, on: Sequence[str], left_rows: int, right_rows: int, sizes: DataFrame | None = None
+) -> Tiles:
     """Salt two tables of distinct rows so that each group of ``on`` becomes a grid of bounded tiles.
 
     Every left and right row of a group meet in exactly one tile, and a tile holds about
-    ``left_rows`` and ``right_rows`` of them at most. Groups that one side lacks drop out.
+    ``left_rows`` and ``right_rows`` of them at most. Only the groups in ``sizes`` are kept, by
+    default all of ``group_sizes``.
     """
-    rows = F.count("*")
-    grid = (
-        left.groupBy(*on)
-        .agg(blocks_for(rows, left_rows).alias("left_blocks"))
-        .join(right.groupBy(*on).agg(blocks_for(rows, right_rows).alias("right_blocks")), list(on))
+    grid = (group_sizes(left, right, on) if sizes is None else sizes).select(
+        *on, blocks_for("lefts", left_rows).alias("left_blocks"), blocks_for("rights", right_rows).alias("right_blocks")
     )
 
     def place(side: DataFrame, own: str, other: str) -> DataFrame:
@@ -90,24 +108,32 @@ def tile(left: DataFrame, right: DataFrame, on: Sequence[str], left_rows: int, r
     return Tiles(place(left, "left", "right"), place(right, "right", "left"), [*on, "left_block", "right_block"])
 
 
-def apply_per_block(sides: Sequence[DataFrame], keys: Sequence[str], work: Callable[..., dict], schema: str) -> DataFrame:
-    """Run ``work`` on the Arrow table of each block of one table, or of two cogrouped ones.
+def apply_per_block(
+    sides: Sequence[DataFrame], keys: Sequence[str], work: Callable[..., dict], schema: str, tasks_per_core: int = 1
+) -> DataFrame:
+    """Run ``work`` on the Arrow table of each block of one table, or of each block that two share.
 
-    ``keys`` must name blocks of bounded size. ``work`` returns the columns of ``schema`` by name,
-    and the block's keys are put in front of them.
+    ``keys`` are a scope and the numbers that cut it into blocks of bounded size; a scope's blocks
+    go to the tasks in turn. ``work`` returns the columns of ``schema`` by name, and the block's
+    keys are put in front of them.
     """
     produced = StructType.fromDDL(schema)
     arrow_schema = to_arrow_schema(produced)
     output = StructType([*(sides[0].schema[key] for key in keys), *produced])
 
-    def with_keys(key: tuple, columns: dict) -> pa.Table:
-        table = pa.table(columns, schema=arrow_schema)
-        return pa.table([*(pa.repeat(value, len(table)) for value in key), *table.columns], names=output.names)
+    def run(key: tuple, *tables: pa.Table) -> pa.Table:
+        table = pa.table(work(*tables), schema=arrow_schema) if all(map(len, tables)) else arrow_schema.empty_table()
+        return pa.table([*(pa.repeat(value, len(table)) for value in key[1:]), *table.columns], names=output.names)
 
-    first, *second = (spread(side, *keys).groupBy(*keys) for side in sides)
+    scope, *numbers = keys
+    tasks = _task_count(sides[0].sparkSession, tasks_per_core)
+    turn = sum((F.col(number).cast("long") * 11**place for place, number in enumerate(numbers)), F.hash(scope))
+    # Copying the keys tells them apart where both sides got them from the same table.
+    grouping = {"_task": F.pmod(turn, tasks).cast("int"), **{key: F.col(key) for key in keys}}
+    first, *second = (side.withColumns(grouping).repartitionById(tasks, "_task").groupBy(*grouping) for side in sides)
     if second:
-        return first.cogroup(*second).applyInArrow(lambda key, left, right: with_keys(key, work(left, right)), output)
-    return first.applyInArrow(lambda key, table: with_keys(key, work(table)), output)
+        return first.cogroup(*second).applyInArrow(lambda key, left, right: run(key, left, right), output)
+    return first.applyInArrow(lambda key, table: run(key, table), output)
 
 
 def top_rows(frame: DataFrame, group: Sequence[str], order: Sequence[Column | str], count: int, rank: str) -> DataFrame:

@@ -4,8 +4,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from labelwright.functions import text
+from labelwright.operators.containment import TOKEN, contained_tokens, token_occurrences
 from labelwright.operators.labels import distinct_keys, distinct_labels, labelled, normalize_labels
-from labelwright.operators.mining import TOKEN, contained_tokens, mine_tokens
+from labelwright.operators.mining import mine_tokens
 from labelwright.operators.scaling import lookup, materialize, rank_within
 
 
@@ -23,7 +24,7 @@ def token_vocabulary(rows: DataFrame) -> DataFrame:
 
 def tokens_per_key(key_tokens: DataFrame, name: str = "tokens") -> DataFrame:
     """Collapse ``scope_id, input_key, token`` rows to one sorted array per key, bounded by the key's length."""
-    return key_tokens.groupBy("scope_id", "input_key").agg(F.sort_array(F.collect_list("token")).alias(name))
+    return key_tokens.groupBy("scope_id", "input_key").agg(F.sort_array(F.collect_set("token")).alias(name))
 
 
 def attach_tokens(rows: DataFrame, key_tokens: DataFrame, how: str = "left", name: str = "tokens") -> DataFrame:
@@ -34,7 +35,7 @@ def attach_tokens(rows: DataFrame, key_tokens: DataFrame, how: str = "left", nam
 
 def match_vocabulary(rows: DataFrame, vocabulary: DataFrame) -> DataFrame:
     """Add ``tokens``, the scope's vocabulary tokens that occur in the row's key."""
-    return attach_tokens(rows, contained_tokens(distinct_keys(rows), vocabulary))
+    return attach_tokens(rows, token_occurrences(distinct_keys(rows), vocabulary))
 
 
 def token_list(tokens: Column | str = "tokens") -> Column:

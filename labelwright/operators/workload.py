@@ -8,7 +8,7 @@ from labelwright.operators.labels import fill_labels, normalize_labels
 from labelwright.operators.mining import MIN_TOKEN_LENGTH
 from labelwright.operators.scaling import lookup, materialize, spread
 
-SAMPLED_PAIRS_PER_SCOPE = 4000
+SAMPLED_PAIRS_PER_SCOPE = 1000
 SKETCH_BITS = 14
 
 
@@ -26,14 +26,14 @@ def estimate_workload(rows: DataFrame) -> DataFrame:
 def _sharing_pairs(labels: DataFrame) -> DataFrame:
     """An unbiased estimate of the ordered label pairs that share a gram (after Karp and Luby 1983).
 
-    The labels of each gram are thrown into ``bins``, so many that only a few thousand pairs of a
-    scope, plus one per label, collide. A collision stands for ``bins`` pairs, divided by the number
+    The labels of each gram are thrown into ``bins``, so many that only a thousand pairs of a
+    scope, plus about one per label, collide. A collision stands for ``bins`` pairs, divided by the number
     of grams at which that pair could have collided. Small scopes have one bin and are exact.
     """
     labels = spread(labels, "scope_id", "input_label")
     grams = labels.withColumn("gram", F.explode(text.distinct_grams("input_key", MIN_TOKEN_LENGTH)))
     holders = F.col("count").cast("double")
-    budget = SAMPLED_PAIRS_PER_SCOPE + F.sum(holders) / 4
+    budget = SAMPLED_PAIRS_PER_SCOPE + F.sum(holders) / 16
     bins = (
         grams.groupBy("scope_id", "gram")
         .count()
@@ -42,7 +42,7 @@ def _sharing_pairs(labels: DataFrame) -> DataFrame:
     )
     thrown = lookup(grams, bins, "scope_id").withColumn("bin", F.pmod(F.xxhash64("gram", "input_label"), "bins"))
     others = thrown.withColumnsRenamed({"input_label": "other_label", "input_key": "other_key"})
-    shared_grams = F.size(F.array_intersect(*(text.distinct_grams(key, MIN_TOKEN_LENGTH) for key in ("input_key", "other_key"))))
+    shared_grams = F.size(F.filter(text.distinct_grams("input_key", MIN_TOKEN_LENGTH), lambda gram: F.contains("other_key", gram)))
     return (
         thrown.join(others, ["scope_id", "gram", "bins", "bin"])
         .where(F.col("input_label") < F.col("other_label"))

@@ -9,7 +9,7 @@ from labelwright import training
 from labelwright.functions import text
 from labelwright.functions.draws import SEED
 from labelwright.operators.labels import labelled
-from labelwright.operators.mapper import Mapper, TrainingSettings, require_same_probabilities, train_mapper, training_status
+from labelwright.operators.mapper import Mapper, TrainingSettings, require_same_probabilities, train_and_score, train_mapper, training_status
 from labelwright.operators.sampling import holdout_split
 from labelwright.operators.scaling import lookup, materialize
 from labelwright.plans import upkeep
@@ -55,7 +55,7 @@ def train_two_stage(spark: SparkSession, data_dir: str, report_dir: str | None =
     labels, targets = _inputs(spark, data_dir)
     untrainable = training_status(labels, targets).where(F.col("status") != "trained")
     StoredTable(spark, report_dir or new_folder(spark, "untrainable")).replace(untrainable)
-    scored = train_mapper(labels, targets).score_candidates(labels)
+    _, scored = train_and_score(labels, targets)
     return scored.select("row_id", "measure", "mapped_label", "scope_id", "catch_all_prob", "match_prob")
 
 
@@ -103,7 +103,8 @@ def map_holdout_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure the whole mapper on labelled rows that neither stage was trained on."""
     labels, targets = _inputs(spark, data_dir)
     mapper = train_mapper(labels, targets, TrainingSettings(matcher_seed=SEED))
-    mapped = mapper.map_labels(holdout_split(labelled(labels)).where(F.col("split") == "holdout"))
+    holdout = holdout_split(labelled(labels)).where(F.col("split") == "holdout")
+    mapped = mapper.map_labels(holdout).where("has_model")
     is_right = text.same_label(text.unify_catch_all("mapped_label"), text.unify_catch_all("manual_label"))
     return mapped.select("row_id", "scope_id", "manual_label", "mapped_label", is_right.alias("is_right"))
 

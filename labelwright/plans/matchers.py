@@ -1,5 +1,7 @@
 """Jobs that train the matcher without a gate, on the rows that people mapped to a dictionary entry."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -8,7 +10,7 @@ from labelwright.operators.labels import mapped_to_entry
 from labelwright.operators.matcher import MATCHER_FEATURES, fit_matcher, predict_matcher
 from labelwright.operators.sampling import holdout_split, scope_split
 from labelwright.operators.scaling import lookup, materialize
-from labelwright.session import new_folder
+from labelwright.session import concurrently, new_folder
 from labelwright.sources import bundles, tables
 from labelwright.sources.stored import StoredTable
 
@@ -36,9 +38,12 @@ def matcher_with_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train matchers without and with the similarity score as a feature, to see what the score adds."""
     candidates = scored = _candidates(spark, data_dir)
     variants = {"prob_without_score": MATCHER_FEATURES, "prob_with_score": (*MATCHER_FEATURES, "score")}
-    for probability, features in variants.items():
-        model = fit_matcher(_training(candidates), features=features)
-        scored = matcher.attach_probabilities(scored, model.score_vectors(candidates, probability), probability)
+
+    def train_and_score(probability: str) -> DataFrame:
+        return fit_matcher(_training(candidates), features=variants[probability]).score_vectors(candidates, probability)
+
+    for probability, scores in zip(variants, concurrently(spark, *(partial(train_and_score, name) for name in variants))):
+        scored = matcher.attach_probabilities(scored, scores, probability)
     return scored.select(*JUDGED_CANDIDATE, "score", *variants)
 
 

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from labelwright.operators import gate, mining, vocabulary
+from labelwright.operators.containment import TOKEN
 from labelwright.operators.labels import SHAPE_FEATURES, distinct_labels
-from labelwright.operators.mining import TOKEN
 from labelwright.operators.sampling import training_rows
 from labelwright.operators.scaling import materialize
 from labelwright.operators.vocabulary import token_count, token_list
