@@ -59,14 +59,12 @@ def common_substrings(name: str, pairs: str, shortest: int = 1) -> str:
     """
     return f"""
 {name}_pairs AS (SELECT DISTINCT a, b FROM {pairs}),
-{name}_grams AS (
-    SELECT k, i, substr(k, i, {shortest}) AS gram
-    FROM (SELECT k, unnest(range(1, length(k) - {shortest} + 2)) AS i
-          FROM (SELECT a AS k FROM {name}_pairs UNION SELECT b FROM {name}_pairs))
-),
+{name}_left AS (SELECT a, b, unnest(range(1, length(a) - {shortest} + 2)) AS i FROM {name}_pairs),
+{name}_right AS (SELECT b, unnest(range(1, length(b) - {shortest} + 2)) AS j FROM (SELECT DISTINCT b FROM {name}_pairs)),
 {name}_cells AS (
-    SELECT a, b, x.i, x.i - y.i AS diagonal, x.i - row_number() OVER (PARTITION BY a, b, x.i - y.i ORDER BY x.i) AS run
-    FROM {name}_pairs JOIN {name}_grams x ON x.k = a JOIN {name}_grams y ON y.k = b AND y.gram = x.gram
+    SELECT a, b, i, i - j AS diagonal, i - row_number() OVER (PARTITION BY a, b, i - j ORDER BY i) AS run
+    FROM (SELECT *, substr(a, i, {shortest}) AS gram FROM {name}_left)
+    JOIN (SELECT *, substr(b, j, {shortest}) AS gram FROM {name}_right) USING (b, gram)
 ),
 {name} AS (
     SELECT a, b, substr(a, min(i), count(*) + {shortest} - 1) AS token FROM {name}_cells GROUP BY a, b, diagonal, run

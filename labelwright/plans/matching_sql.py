@@ -50,20 +50,14 @@ BEST_BY_COMMON_SUBSTRING = _best_match(
 )
 
 BEST_BY_COSINE = _best_match(
-    "coalesce(cosine, 0)",
+    "CASE WHEN a = '' OR b = '' THEN 0 ELSE list_cosine_similarity(x.counts, y.counts) END",
     helpers=(
         """characters AS (
-            SELECT k, c, count(*) / sqrt(sum(count(*) * count(*)) OVER (PARTITION BY k)) AS weight
-            FROM (SELECT k, unnest(regexp_extract_all(k, '.')) AS c
-                  FROM (SELECT a AS k FROM pairs UNION SELECT b FROM pairs))
-            GROUP BY k, c
-        )""",
-        """cosines AS (
-            SELECT a, b, sum(x.weight * y.weight) AS cosine FROM (SELECT DISTINCT a, b FROM pairs)
-            JOIN characters x ON x.k = a JOIN characters y ON y.k = b AND y.c = x.c GROUP BY a, b
+            SELECT k, [(length(k) - length(replace(k, chr(code::INT), '')))::DOUBLE FOR code IN range(48, 123)] AS counts
+            FROM (SELECT input_key AS k FROM label_rows UNION SELECT target_key FROM entries)
         )""",
     ),
-    source="pairs LEFT JOIN cosines USING (a, b)",
+    source="pairs JOIN characters x ON x.k = a JOIN characters y ON y.k = b",
 )
 
 TOP_THREE_ENTRIES = query(
