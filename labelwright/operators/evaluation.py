@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from labelwright.functions import text
 from labelwright.functions.measures import SCORE_DECIMALS
 from labelwright.operators import matching
-from labelwright.operators.labels import distinct_keys, fill_labels, labelled, mapped_to_entry, normalize_labels
-from labelwright.operators.matching import KEY, NOMINATING_MEASURES
+from labelwright.operators.labels import KEY, distinct_keys, fill_labels, labelled, mapped_to_entry, normalize_labels
+from labelwright.operators.matching import NOMINATING_MEASURES
 from labelwright.operators.scaling import lookup, materialize, spread, top_rows
 
 THRESHOLD_STEP_PERCENT = 5
@@ -75,7 +75,7 @@ def threshold_curve(rows: DataFrame, dictionary: DataFrame) -> DataFrame:
     histogram = _judged_nominations(rows, dictionary).select(
         "measure", highest_passed.alias("threshold_pct"), "count", F.when(F.col("is_right"), F.col("count")).otherwise(0).alias("right")
     )
-    measures = F.explode(F.array(*map(F.lit, NOMINATING_MEASURES)))
+    measures = F.explode(F.lit(list(NOMINATING_MEASURES)))
     every_threshold = rows.sparkSession.range(0, 101, step, 1).select(measures, "id", F.lit(0), F.lit(0))
     measure = Window.partitionBy("measure")
     at_or_above = measure.orderBy(F.desc("threshold_pct"))

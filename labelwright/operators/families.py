@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from labelwright.operators.labels import consensus_labels, distinct_keys, normalize_labels
 from labelwright.operators.neighbours import NODE, LinkFinder
-from labelwright.operators.scaling import apply_per_block, blocks_for, lookup, materialize, own_block
+from labelwright.operators.scaling import apply_per_block, blocks_for, lookup, materialize, only_scopes, own_block
 
 UNREACHED = 2**62
 LEAGUES_PER_STEP = 2
@@ -105,10 +105,10 @@ def _nearest_sources(nodes: DataFrame, links: DataFrame, links_per_block: int) -
     while True:
         earlier, nodes = nodes, materialize(_cheapest(nodes.unionByName(_flood(lookup(links, nodes, NODE), 1))))
         improved = nodes.join(earlier, nodes.columns, "left_anti").where(F.col("origin").isNotNull())
-        unsettled = materialize(lookup(improved, unsettled, "scope_id", "left_semi").select("scope_id").distinct())
+        unsettled = materialize(only_scopes(improved, unsettled).select("scope_id").distinct())
         if unsettled.isEmpty():
             return nodes
-        links = lookup(links, unsettled, "scope_id", "left_semi")
+        links = only_scopes(links, unsettled)
 
 
 def _components(nodes: DataFrame, links: DataFrame, links_per_block: int) -> DataFrame:

@@ -14,6 +14,7 @@ subtrees below one part. Every tree still learns from all rows, and scoring foll
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -27,11 +28,13 @@ from labelwright.operators.scaling import apply_per_block, blocks_for, every_blo
 
 VECTORS_PER_SCORING_BLOCK = 16_384
 BOOTSTRAP_CELLS_PER_TASK = 500_000
-MIN_TREES_PER_BATCH = 100
+TREES_PER_SMALLEST_BATCH = 100
+GROWING_TASKS_PER_CORE = 3
 SAMPLES_PER_PART = 32
-POSITION_BITS = 20
+POSITION_BITS = 30
 
-SUBTREES = ["scope_id", "batch", "part"]
+BATCH = ["scope_id", "batch"]
+SUBTREES = [*BATCH, "part"]
 SUBTREES_SCHEMA = (
     "part_start long, trees int, flag_names array<string>, cuts array<array<double>>, nodes array<int>,"
     " flag_gains array<double>, number_gains array<double>"
@@ -40,7 +43,11 @@ SUBTREES_SCHEMA = (
 
 @dataclass(frozen=True)
 class ForestSettings:
-    """How a forest is grown. Trees have no depth limit unless ``max_depth`` is set."""
+    """How a forest is grown.
+
+    ``balanced`` gives both classes the same total weight. Trees have no depth limit unless
+    ``max_depth`` is set, and try up to ``max_cuts`` thresholds of a numeric feature.
+    """
 
     trees: int
     balanced: bool = False
@@ -60,35 +67,29 @@ def assemble_features(rows: DataFrame, numbers: Sequence[Column | str], flags: C
     return rows.withColumns({"flags": flags.cast("array<string>"), "numbers": F.array(*numbers).cast("array<double>")})
 
 
-def fit_forests(rows: DataFrame, label: str, settings: ForestSettings, row_count: Column | str | None = None) -> DataFrame:
-    """Learn the 0/1 column ``label`` per scope. Each row stands for ``row_count`` equal rows, or for one."""
-    copies = F.lit(1) if row_count is None else row_count
-    vectors = materialize(
-        rows.select("scope_id", "flags", "numbers", label, F.coalesce(copies).alias("copies"))
-        .groupBy("scope_id", "flags", "numbers")
-        .agg(F.sum((1 - F.col(label)) * F.col("copies")).alias("rows_0"), F.sum(F.col(label) * F.col("copies")).alias("rows_1"))
-    )
+def fit_forests(rows: DataFrame, label: str, settings: ForestSettings, row_count: str | None = None) -> DataFrame:
+    """Learn the 0/1 column ``label`` per scope.
 
-    def class_weight(class_rows: str) -> Column:
-        balancing = F.try_divide(F.sum("rows_0") + F.sum("rows_1"), 2 * F.sum(class_rows))
-        return F.coalesce(balancing, F.lit(1.0)) if settings.balanced else F.lit(1.0)
+    A row may stand for ``row_count`` rows with equal features; ``label`` then counts those of class 1.
+    """
+    counts = F.sum(row_count or F.lit(1)).alias("rows"), F.sum(label).alias("positives")
+    vectors = materialize(rows.groupBy("scope_id", "flags", "numbers").agg(*counts))
 
-    most_batches = -(-settings.trees // MIN_TREES_PER_BATCH)
+    batches = F.least(
+        blocks_for(F.count("*") * settings.trees, BOOTSTRAP_CELLS_PER_TASK),
+        blocks_for(F.lit(settings.trees), TREES_PER_SMALLEST_BATCH),
+    )
     layouts = vectors.groupBy("scope_id").agg(
-        class_weight("rows_0").alias("weight_0"),
-        class_weight("rows_1").alias("weight_1"),
+        (F.sum("positives") / F.sum("rows")).alias("positive_share"),
         (F.count("*") > settings.vectors_per_part).alias("needs_parts"),
-        F.least(blocks_for(F.count("*") * settings.trees, BOOTSTRAP_CELLS_PER_TASK), F.lit(most_batches)).alias("batches"),
-    )
-    dealt = (
-        lookup(vectors, layouts, "scope_id")
-        .withColumn("batch", every_block("batches"))
-        .withColumn("order", F.xxhash64("flags", "numbers"))
+        batches.alias("batches"),
     )
-    dealt = lookup(dealt, _part_starts(dealt.where("needs_parts"), settings.vectors_per_part), ["scope_id", "batch"], "left")
-    dealt = _into_parts(dealt.withColumn("starts", F.coalesce("starts", F.array(F.lit(0).cast("long")))))
-    grown = apply_per_block([dealt], SUBTREES, lambda table: _grow_subtrees(table, settings), SUBTREES_SCHEMA, tasks_per_core=2)
-    return materialize(grown)
+    dealt = lookup(vectors.withColumn("order", F.xxhash64("flags", "numbers")), layouts, "scope_id")
+    dealt = dealt.withColumn("batch", every_block("batches"))
+    starts = _part_starts(dealt.where("needs_parts"), settings.vectors_per_part)
+    dealt = _into_parts(lookup(dealt, starts, BATCH, "left"))
+    grow = partial(_grow_subtrees, settings=settings)
+    return materialize(apply_per_block([dealt], SUBTREES, grow, SUBTREES_SCHEMA, GROWING_TASKS_PER_CORE))
 
 
 def predict(forests: DataFrame, vectors: DataFrame, identity: Sequence[str], probability: str) -> DataFrame:
@@ -97,14 +98,15 @@ def predict(forests: DataFrame, vectors: DataFrame, identity: Sequence[str], pro
     ``identity`` must tell the rows of a scope apart. The result does not depend on which other
     vectors are scored with a row.
     """
-    vectors = materialize(vectors.select(*dict.fromkeys(["scope_id", *identity, "flags", "numbers"])))
-    batches = forests.groupBy("scope_id", "batch").agg(F.sort_array(F.collect_list("part_start")).alias("starts"))
-    routed = _into_parts(lookup(vectors, batches, "scope_id"))
+    vectors = vectors.select("scope_id", *identity, "flags", "numbers")
+    batches = forests.groupBy(*BATCH).agg(F.sort_array(F.collect_list("part_start")).alias("starts"))
+    routed = materialize(_into_parts(lookup(vectors, batches, "scope_id")).drop("part_start"))
     blocks = routed.groupBy(*SUBTREES).agg(blocks_for(F.count("*"), VECTORS_PER_SCORING_BLOCK).alias("blocks"))
-    routed = lookup(routed, blocks, SUBTREES).select(*vectors.columns, "batch", "part", own_block("blocks", *identity).alias("block"))
-    subtrees = lookup(forests, blocks, SUBTREES).select(
-        *SUBTREES, "trees", "flag_names", "cuts", "nodes", every_block("blocks").alias("block")
-    )
+    subtrees = forests.select(*SUBTREES, "trees", "flag_names", "cuts", "nodes")
+    sides = [
+        lookup(routed, blocks, SUBTREES).withColumn("block", own_block("blocks", *identity)),
+        lookup(subtrees, blocks, SUBTREES).withColumn("block", every_block("blocks")),
+    ]
 
     def count_votes(block: pa.Table, stored: pa.Table) -> dict:
         examples = _examples(block, stored["flag_names"][0].values, stored["cuts"][0].as_py())
@@ -112,15 +114,17 @@ def predict(forests: DataFrame, vectors: DataFrame, identity: Sequence[str], pro
         votes = trees.vote(examples, stored["nodes"][0].values.to_numpy(), voters)
         return {**{name: block[name] for name in identity}, "votes": votes, "trees": np.full(len(block), voters)}
 
-    schema = f"{vectors.select(*identity).schema.toDDL()}, votes bigint, trees bigint"
-    ballots = apply_per_block([routed, subtrees], [*SUBTREES, "block"], count_votes, schema)
-    return ballots.groupBy("scope_id", *identity).agg((F.sum("votes") / (F.sum("trees") * trees.FULL_VOTE)).alias(probability))
+    schema = f"{routed.select(*identity).schema.toDDL()}, votes long, trees long"
+    ballots = apply_per_block(sides, [*SUBTREES, "block"], count_votes, schema)
+    share = F.sum("votes") / (F.sum("trees") * trees.FULL_VOTE)
+    return ballots.groupBy("scope_id", *identity).agg(share.alias(probability))
 
 
 def feature_importances(forests: DataFrame, number_names: Sequence[str]) -> DataFrame:
     """``scope_id, feature_name, importance``: each feature's share of its forest's total Gini gain."""
-    names = F.concat("flag_names", F.array(*map(F.lit, number_names)))
+    names = F.concat("flag_names", F.lit(list(number_names)))
     features = F.arrays_zip(names.alias("feature_name"), F.concat("flag_gains", "number_gains").alias("gain"))
+    # Decimals add up alike in any order, so equal importances stay equal and rank the same on every run.
     gains = (
         forests.select("scope_id", F.inline(features))
         .groupBy("scope_id", "feature_name")
@@ -133,28 +137,28 @@ def feature_importances(forests: DataFrame, number_names: Sequence[str]) -> Data
 
 def _position() -> Column:
     """A vector's place on the line that a batch cuts into parts: the MinHash of its flags, then its own hash."""
-    flag_hash = F.array_min(F.transform("flags", lambda flag: F.hash("batch", flag).cast("long") + 2**31))
+    flag_hash = F.array_min(F.transform("flags", lambda flag: F.hash("batch", flag) + 2**31))
     own_hash = F.pmod(F.xxhash64("batch", "flags", "numbers"), 2**POSITION_BITS)
-    return F.shiftleft(F.coalesce(flag_hash, F.lit(0)), POSITION_BITS) + own_hash
+    return F.shiftleft(F.zeroifnull(flag_hash), POSITION_BITS) + own_hash
 
 
 def _part_starts(dealt: DataFrame, vectors_per_part: int) -> DataFrame:
-    """Per scope and batch, the positions that cut its vectors into even parts, read off a hash sample."""
+    """Per scope and batch, the positions that cut its vectors into even parts, read off a thin hash sample."""
     samples = min(SAMPLES_PER_PART, vectors_per_part)
     sampled = dealt.where(F.pmod("order", vectors_per_part // samples) == 0).withColumn("position", _position())
-    place = F.row_number().over(Window.partitionBy("scope_id", "batch").orderBy("position"))
-    starts = sampled.withColumn("place", place).where(F.col("place") % samples == 1 % samples)
+    place = F.row_number().over(Window.partitionBy(*BATCH).orderBy("position")) - 1
+    starts = sampled.withColumn("place", place).where(F.col("place") % samples == 0)
     # The first part reaches down to 0, so that every position has a part and every part has vectors.
     later_starts = F.array_remove(F.collect_set("position"), F.min("position"))
-    return starts.groupBy("scope_id", "batch").agg(F.sort_array(F.array_append(later_starts, 0)).alias("starts"))
+    return starts.groupBy(*BATCH).agg(F.sort_array(F.array_append(later_starts, 0)).alias("starts"))
 
 
 def _into_parts(vectors: DataFrame) -> DataFrame:
-    """Replace the batch's ``starts`` by the vector's own ``part`` and ``part_start``."""
+    """Replace the batch's ``starts``, null for an uncut scope, by the vector's own ``part`` and ``part_start``."""
     placed = vectors.withColumn("position", F.when(F.size("starts") > 1, _position()))
     passed = F.size(F.filter("starts", lambda start: start <= F.col("position")))
-    placed = placed.withColumn("part", F.when(F.col("position").isNull(), 0).otherwise(passed - 1))
-    return placed.withColumn("part_start", F.col("starts")[F.col("part")]).drop("starts", "position")
+    placed = placed.withColumn("part", F.nvl2("position", passed - 1, F.lit(0)))
+    return placed.withColumn("part_start", F.zeroifnull(F.get("starts", "part"))).drop("starts", "position")
 
 
 def _numbers(table: pa.Table) -> np.ndarray:
@@ -179,17 +183,18 @@ def _cut_points(values: np.ndarray, max_cuts: int) -> np.ndarray:
 def _grow_subtrees(table: pa.Table, settings: ForestSettings) -> dict:
     """Sorting and seeding make the trees the same whenever and wherever the task runs."""
     table = table.sort_by("order")
-    layout = table.drop_columns(["flags", "numbers"]).slice(0, 1).to_pylist()[0]
+    (layout,) = table.slice(0, 1).to_pylist()
     flag_names = pc.unique(pc.list_flatten(table["flags"])).sort()
     cuts = [_cut_points(values, settings.max_cuts) for values in _numbers(table)]
+    rows, positives, share = table["rows"].to_numpy(), table["positives"].to_numpy(), layout["positive_share"]
     count = len(range(layout["batch"], settings.trees, layout["batches"]))
     nodes, gains = trees.grow(
         _examples(table, flag_names, cuts),
-        np.array([table["rows_0"].to_numpy(), table["rows_1"].to_numpy()]),
-        np.array([layout["weight_0"], layout["weight_1"]]),
-        count,
-        settings.max_depth,
-        np.random.default_rng([settings.seed, layout["batch"], layout["part"]]),
+        class_rows=np.array([rows - positives, positives]),
+        class_weights=0.5 / np.array([1 - share, share]) if settings.balanced and 0 < share < 1 else np.ones(2),
+        trees=count,
+        max_depth=settings.max_depth,
+        rng=np.random.default_rng([settings.seed, layout["batch"], layout["part"]]),
     )
     flag_gains, *cut_gains, _ = np.split(gains, np.cumsum([len(flag_names), *map(len, cuts)]))
     subtrees = {

@@ -3,6 +3,7 @@
 Its features are a flag for each token mined among the training labels, and three shape features.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from functools import partial, reduce
 
@@ -11,10 +12,13 @@ from pyspark.sql import functions as F
 
 from labelwright.functions import text
 from labelwright.operators import forest
-from labelwright.operators.containment import TOKEN, contained_tokens
+from labelwright.operators.containment import TOKEN, token_occurrences
 from labelwright.operators.forest import ForestSettings
 from labelwright.operators.labels import (
+    KEY,
+    LABEL,
     SHAPE_FEATURES,
+    attach_by_label,
     balanced_weights,
     distinct_keys,
     distinct_labels,
@@ -26,7 +30,7 @@ from labelwright.operators.labels import (
 )
 from labelwright.operators.mining import mine_tokens, mine_vocabulary
 from labelwright.operators.sampling import FOLDS, key_split
-from labelwright.operators.scaling import every_block, lookup, materialize
+from labelwright.operators.scaling import every_block, lookup, materialize, only_scopes
 from labelwright.operators.vocabulary import attach_tokens, index_tokens, match_vocabulary, with_vocabulary_size
 from labelwright.session import concurrently
 
@@ -36,8 +40,6 @@ CATCH_ALL_THRESHOLD = 0.5
 # What a scored row is called if it is predicted to be catch-all, and if not.
 GATE_LABELS = ("All OTHER", "Non All Other")
 
-LABEL = ["scope_id", "input_label"]
-
 
 @dataclass(frozen=True)
 class Gate:
@@ -47,21 +49,19 @@ class Gate:
     vocabulary: DataFrame
     forests: DataFrame
 
-    def encode(self, rows: DataFrame) -> DataFrame:
-        """The feature vector of each distinct label of a scope that has a gate."""
-        labels = lookup(distinct_labels(rows), self.scopes, "scope_id", "left_semi")
-        return _vectors(match_vocabulary(labels, self.vocabulary))
-
     def score_labels(self, rows: DataFrame) -> DataFrame:
         """``scope_id, input_label, catch_all_prob`` for each distinct label of a scope that has a gate."""
-        return forest.predict(self.forests, self.encode(rows), ["input_label"], "catch_all_prob")
+        return self.score_vectors(_encode(only_scopes(distinct_labels(rows), self.scopes), self.vocabulary))
+
+    def score_vectors(self, vectors: DataFrame) -> DataFrame:
+        return forest.predict(self.forests, vectors, ["input_label"], "catch_all_prob")
 
     def feature_list(self) -> DataFrame:
         """``scope_id, feature_index, feature_name``: the tokens in code point order, then the shape features."""
         tokens = index_tokens(self.vocabulary).select("scope_id", "token_index", "token")
         shapes = (
             with_vocabulary_size(self.scopes.select("scope_id"), self.vocabulary)
-            .select("*", F.posexplode(F.array(*map(F.lit, SHAPE_FEATURES))).alias("place", "name"))
+            .select("*", F.posexplode(F.lit(list(SHAPE_FEATURES))).alias("place", "name"))
             .select("scope_id", F.col("vocabulary_size") + F.col("place"), "name")
         )
         return tokens.union(shapes).toDF("scope_id", "feature_index", "feature_name")
@@ -71,99 +71,98 @@ class Gate:
 
 
 @dataclass(frozen=True)
-class GateTrainingSet:
-    """Mined and encoded training rows, from which any number of gates can be grown."""
+class GateData:
+    """Mined and encoded labels: the ``examples`` to grow any number of gates from, and vectors ``to_score``."""
 
     scopes: DataFrame
     vocabulary: DataFrame
     examples: DataFrame
+    to_score: DataFrame
 
     def fit(self, settings: ForestSettings = GATE_FOREST) -> Gate:
-        return Gate(self.scopes, self.vocabulary, forest.fit_forests(self.examples, "is_catch_all", settings, "count"))
+        forests = forest.fit_forests(self.examples, "catch_all_rows", settings, "train_rows")
+        return Gate(self.scopes, self.vocabulary, forests)
 
 
 def gate_readiness(train: DataFrame) -> DataFrame:
-    """Per scope with labelled rows: ``train_rows``, and whether it ``has_both_classes``, as a gate needs."""
+    """Per scope with labelled rows, whether it ``has_both_classes``, as a gate needs."""
     catch_all = text.is_catch_all("manual_label")
-    return (
-        labelled(train)
-        .groupBy("scope_id")
-        .agg(F.count("*").alias("train_rows"), (F.bool_or(catch_all) & ~F.bool_and(catch_all)).alias("has_both_classes"))
-    )
+    both = F.bool_or(catch_all) & ~F.bool_and(catch_all)
+    return labelled(train).groupBy("scope_id").agg(both.alias("has_both_classes"))
 
 
-def _label_counts(train: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The labelled rows as a ``count`` per label and class, and each scope's ``train_rows`` and ``classes``."""
-    counts = materialize(flag_catch_all(fill_labels(labelled(train))).groupBy(*LABEL, "is_catch_all").count())
-    classes = F.max("is_catch_all") - F.min("is_catch_all") + 1
-    return counts, counts.groupBy("scope_id").agg(F.sum("count").alias("train_rows"), classes.alias("classes"))
+def prepare_gate(train: DataFrame, rows: DataFrame | None = None, mined_only: bool = False) -> GateData:
+    """Mine the labelled rows of ``train``, and encode them together with any ``rows`` to be scored.
 
-
-def prepare_gate(train: DataFrame, mined_only: bool = False) -> GateTrainingSet:
-    """Mine and encode the labelled rows of ``train``, leaving out scopes that lack a class.
-
-    A token's flag is set if the key contains it, just as in scoring. With ``mined_only`` it is set
-    only if the label mined it, and labels that mine nothing are not trained on.
+    Scopes that lack a class are left out. A token's flag is set if the key contains it. With
+    ``mined_only``, training sets it only if the label mined it, and skips labels that mine nothing.
     """
-    counts, scopes = _label_counts(train)
-    scopes = materialize(scopes.where(F.col("classes") == 2).drop("classes"))
-    counts = lookup(counts, scopes, "scope_id", "left_semi")
+    labels = _count_labels(train, rows)
+    scopes = materialize(_scope_sizes(labels).where("catch_all_rows BETWEEN 1 AND train_rows - 1"))
+    labels, in_training = only_scopes(labels, scopes), F.col("train_rows") > 0
     if mined_only:
-        mined = materialize(mine_tokens(counts))
+        mined = materialize(mine_tokens(labels.where(in_training)))
         vocabulary = mined.select(*TOKEN).distinct()
-        examples = with_vocabulary_size(attach_tokens(counts, mined), vocabulary)
-        examples = examples.where((F.size("tokens") > 0) | (F.col("vocabulary_size") == 0))
-    else:
-        vocabulary = materialize(mine_vocabulary(counts))
-        examples = match_vocabulary(counts, vocabulary)
-    return GateTrainingSet(scopes, vocabulary, _vectors(examples))
+        examples = with_vocabulary_size(attach_tokens(labels.where(in_training), mined), vocabulary)
+        examples = _assemble(examples.where((F.size("tokens") > 0) | (F.col("vocabulary_size") == 0)))
+        return GateData(scopes.drop("catch_all_rows"), vocabulary, examples, _encode(labels.where("wanted"), vocabulary))
+    return _encode_once(labels, scopes, materialize(mine_vocabulary(labels.where(in_training))))
 
 
-def prepare_gate_on(train: DataFrame, vocabulary: DataFrame) -> GateTrainingSet:
+def prepare_gate_on(train: DataFrame, vocabulary: DataFrame) -> GateData:
     """Encode the labelled rows of all scopes of ``train`` with a vocabulary of your choice."""
-    counts, scopes = _label_counts(train)
-    return GateTrainingSet(scopes.drop("classes"), vocabulary, _vectors(match_vocabulary(counts, vocabulary)))
+    labels = _count_labels(train, None)
+    return _encode_once(labels, _scope_sizes(labels), vocabulary)
 
 
 def fit_gate(train: DataFrame, settings: ForestSettings = GATE_FOREST, mined_only: bool = False) -> Gate:
     """Train a gate for every scope whose labelled rows in ``train`` hold both classes."""
-    return prepare_gate(train, mined_only).fit(settings)
+    return prepare_gate(train, None, mined_only).fit(settings)
 
 
-def is_routed(probability: Column | str = "catch_all_prob") -> Column:
-    """Whether the gate lets a row through to the matcher."""
-    return text.column(probability) <= CATCH_ALL_THRESHOLD
+def predict_gate(gate: Gate, rows: DataFrame) -> DataFrame:
+    """Add ``catch_all_prob``, ``pred_catch_all`` and ``gate_label`` to the rows of scopes that have a gate."""
+    return gate_label(attach_by_label(rows, gate.score_labels(rows)))
 
 
-def route_to_matcher(scored: DataFrame) -> DataFrame:
-    return scored.where(is_routed())
+def fit_and_predict_gate(
+    train: DataFrame, rows: DataFrame, settings: ForestSettings = GATE_FOREST
+) -> tuple[Gate, DataFrame]:
+    """``fit_gate`` and ``predict_gate`` in one go, so that labels found in both tables are encoded only once."""
+    data = prepare_gate(train, rows)
+    gate = data.fit(settings)
+    return gate, gate_label(attach_by_label(rows, gate.score_vectors(data.to_score)))
 
 
-def attach_by_label(rows: DataFrame, per_label: DataFrame, how: str = "inner") -> DataFrame:
-    """Join results for distinct labels back to rows, whose own ``input_label`` stays as it is, even null."""
-    keyed = rows.withColumn("_label", text.label_text("input_label"))
-    return lookup(keyed, per_label.withColumnRenamed("input_label", "_label"), ["scope_id", "_label"], how).drop("_label")
+def is_routed() -> Column:
+    """Whether the gate lets a scored row through to the matcher."""
+    return F.col("catch_all_prob") <= CATCH_ALL_THRESHOLD
 
 
-def predict_gate(gate: Gate, rows: DataFrame) -> DataFrame:
-    """Add ``catch_all_prob``, ``pred_catch_all`` and ``gate_label`` to the rows of scopes that have a gate."""
+def route_to_matcher(scored: DataFrame) -> DataFrame:
+    return scored.where(is_routed())
+
+
+def gate_label(scored: DataFrame) -> DataFrame:
+    """Turn ``catch_all_prob`` into the decision ``pred_catch_all`` and its name, ``gate_label``."""
     catch_all, other = GATE_LABELS
-    return attach_by_label(rows, gate.score_labels(rows)).withColumns(
+    return scored.withColumns(
         {"pred_catch_all": (~is_routed()).cast("long"), "gate_label": F.when(is_routed(), other).otherwise(catch_all)}
     )
 
 
-def compare_forest_sizes(train: DataFrame, rows: DataFrame, sizes: tuple[int, ...], settings: ForestSettings = GATE_FOREST) -> DataFrame:
+def compare_forest_sizes(
+    train: DataFrame, rows: DataFrame, sizes: Sequence[int], settings: ForestSettings = GATE_FOREST
+) -> DataFrame:
     """Score ``rows`` once per ``tree_count`` in ``sizes``. Mining and encoding are done only once."""
-    prepared = prepare_gate(train)
-    prepared = replace(prepared, examples=materialize(prepared.examples))
-    gates = concurrently(rows.sparkSession, *(partial(prepared.fit, replace(settings, trees=size)) for size in sizes))
-    vectors = materialize(gates[0].encode(rows))
-    scores = (
-        forest.predict(gate.forests, vectors, ["input_label"], "catch_all_prob").withColumn("tree_count", F.lit(size).cast("long"))
-        for size, gate in zip(sizes, gates)
-    )
-    return attach_by_label(rows, reduce(DataFrame.unionByName, scores))
+    data = prepare_gate(train, rows)
+
+    def scores(size: int) -> DataFrame:
+        gate = data.fit(replace(settings, trees=size))
+        return gate.score_vectors(data.to_score).withColumn("tree_count", F.lit(size).cast("long"))
+
+    per_size = concurrently(rows.sparkSession, *(partial(scores, size) for size in sizes))
+    return attach_by_label(rows, reduce(DataFrame.unionByName, per_size))
 
 
 def cross_validate(rows: DataFrame, settings: ForestSettings = GATE_FOREST, folds: int = FOLDS) -> DataFrame:
@@ -172,15 +171,15 @@ def cross_validate(rows: DataFrame, settings: ForestSettings = GATE_FOREST, fold
     Each pair of scope and held-out fold acts as a scope of its own, so one fit trains them all.
     ``catch_all_prob`` is null where the other folds lack a class.
     """
-    folded = key_split(labelled(rows), settings.seed, folds=folds)
+    folded = key_split(labelled(rows), folds=folds)
 
     def fold_scope(fold: str) -> Column:
         return F.concat_ws("/", "scope_id", fold)
 
     train = folded.withColumn("held_out", every_block(F.lit(folds))).where(F.col("held_out") != F.col("fold"))
-    gate = fit_gate(train.withColumn("scope_id", fold_scope("held_out")), settings)
     held_out = folded.withColumns({"own_scope_id": F.col("scope_id"), "scope_id": fold_scope("fold")})
-    scored = attach_by_label(held_out, gate.score_labels(held_out), "left")
+    data = prepare_gate(train.withColumn("scope_id", fold_scope("held_out")), held_out)
+    scored = attach_by_label(held_out, data.fit(settings).score_vectors(data.to_score), "left")
     return scored.drop("scope_id").withColumnRenamed("own_scope_id", "scope_id")
 
 
@@ -196,22 +195,49 @@ def encode_tokens(rows: DataFrame, vocabulary: DataFrame) -> DataFrame:
     ``feature_count``, ``feature_indexes`` and ``feature_values`` are the three parts of an MLlib
     sparse vector. The shape features come last and are always present.
     """
-    hits = contained_tokens(distinct_keys(rows), vocabulary)
     indexes = (
-        lookup(hits, index_tokens(vocabulary.select(*TOKEN)), TOKEN)
-        .groupBy("scope_id", "input_key")
-        .agg(F.sort_array(F.collect_list("token_index")).alias("_set"))
+        lookup(token_occurrences(distinct_keys(rows), vocabulary), index_tokens(vocabulary.select(*TOKEN)), TOKEN)
+        .groupBy(*KEY)
+        .agg(F.sort_array(F.collect_set("token_index")).alias("_set"))
     )
-    keyed = lookup(shape_features(normalize_labels(rows)), indexes, ["scope_id", "input_key"], "left")
+    keyed = with_vocabulary_size(lookup(shape_features(normalize_labels(rows)), indexes, KEY, "left"), vocabulary)
     size, shapes = F.col("vocabulary_size"), len(SHAPE_FEATURES)
     set_flags = F.coalesce("_set", F.array().cast("array<long>"))
-    vector = {
-        "feature_count": size + shapes,
-        "feature_indexes": F.concat(set_flags, F.sequence(size, size + shapes - 1)),
-        "feature_values": F.concat(F.array_repeat(F.lit(1).cast("long"), F.size(set_flags)), F.array(*SHAPE_FEATURES)),
-    }
-    return with_vocabulary_size(keyed, vocabulary).select(*rows.columns, *(part.alias(name) for name, part in vector.items()))
+    ones = F.array_repeat(F.lit(1).cast("long"), F.size(set_flags))
+    return keyed.select(
+        *rows.columns,
+        (size + shapes).alias("feature_count"),
+        F.concat(set_flags, F.sequence(size, size + shapes - 1)).alias("feature_indexes"),
+        F.concat(ones, F.array(*SHAPE_FEATURES)).alias("feature_values"),
+    )
+
+
+def _count_labels(train: DataFrame, rows: DataFrame | None) -> DataFrame:
+    """Per distinct label: its ``train_rows``, the ``catch_all_rows`` among them, and if its score is ``wanted``."""
+    sightings = flag_catch_all(labelled(train)).select(*LABEL, "is_catch_all")
+    if rows is not None:
+        sightings = sightings.unionByName(rows.select(*LABEL), allowMissingColumns=True)
+    counts = (
+        F.count("is_catch_all").alias("train_rows"),
+        F.count_if(F.col("is_catch_all") == 1).alias("catch_all_rows"),
+        F.bool_or(F.col("is_catch_all").isNull()).alias("wanted"),
+    )
+    return materialize(fill_labels(sightings).groupBy(*LABEL).agg(*counts))
+
+
+def _scope_sizes(labels: DataFrame) -> DataFrame:
+    return labels.groupBy("scope_id").agg(*(F.sum(name).alias(name) for name in ("train_rows", "catch_all_rows")))
+
+
+def _encode_once(labels: DataFrame, scopes: DataFrame, vocabulary: DataFrame) -> GateData:
+    vectors = materialize(_encode(labels, vocabulary))
+    return GateData(scopes.drop("catch_all_rows"), vocabulary, vectors.where("train_rows > 0"), vectors.where("wanted"))
+
+
+def _encode(labels: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    return _assemble(match_vocabulary(labels, vocabulary))
 
 
-def _vectors(labels: DataFrame) -> DataFrame:
-    return forest.assemble_features(shape_features(labels), SHAPE_FEATURES, "tokens").drop("tokens", *SHAPE_FEATURES)
+def _assemble(labels: DataFrame) -> DataFrame:
+    vectors = forest.assemble_features(shape_features(labels), SHAPE_FEATURES, "tokens")
+    return vectors.drop("input_key", "tokens", *SHAPE_FEATURES)

@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 from labelwright.functions import text
 from labelwright.operators.scaling import lookup
 
+LABEL = ["scope_id", "input_label"]
+KEY = ["scope_id", "input_key"]
+
 SHAPE_FEATURES = ("label_length", "has_digit", "has_special_char")
 
 
@@ -39,11 +42,18 @@ def fill_labels(rows: DataFrame) -> DataFrame:
 
 def distinct_labels(rows: DataFrame) -> DataFrame:
     """``scope_id, input_label, input_key`` for each distinct raw label of a scope."""
-    return normalize_labels(fill_labels(rows).select("scope_id", "input_label").distinct())
+    return normalize_labels(fill_labels(rows).select(*LABEL).distinct())
 
 
 def distinct_keys(rows: DataFrame) -> DataFrame:
-    return normalize_labels(rows).select("scope_id", "input_key").distinct()
+    return normalize_labels(rows).select(*KEY).distinct()
+
+
+def attach_by_label(rows: DataFrame, per_label: DataFrame, how: str = "inner") -> DataFrame:
+    """Join results for distinct labels back to rows, whose own ``input_label`` stays as it is, even null."""
+    keyed = rows.withColumn("_label", text.label_text("input_label"))
+    joined = lookup(keyed, per_label.withColumnRenamed("input_label", "_label"), ["scope_id", "_label"], how)
+    return joined.drop("_label")
 
 
 def labelled(rows: DataFrame) -> DataFrame:
@@ -92,8 +102,8 @@ def encode_class(rows: DataFrame, label: str) -> DataFrame:
 
 
 def _tally_truths(rows: DataFrame, truth: Column) -> DataFrame:
-    votes = normalize_labels(labelled(rows)).groupBy("scope_id", "input_key", truth.alias("truth")).count()
-    return votes.groupBy("scope_id", "input_key").agg(
+    votes = normalize_labels(labelled(rows)).groupBy(*KEY, truth.alias("truth")).count()
+    return votes.groupBy(*KEY).agg(
         F.sum("count").alias("row_count"),
         F.count("*").alias("truth_count"),
         F.min_by("truth", F.struct(-F.col("count"), "truth")).alias("top_truth"),
@@ -104,7 +114,7 @@ def _tally_truths(rows: DataFrame, truth: Column) -> DataFrame:
 def consensus_labels(rows: DataFrame) -> DataFrame:
     """Each labelled key's most frequent manual label as ``mapped_label``; the least one wins a tie."""
     tallies = _tally_truths(rows, text.unify_catch_all("manual_label"))
-    return tallies.select("scope_id", "input_key", F.col("top_truth").alias("mapped_label"))
+    return tallies.select(*KEY, F.col("top_truth").alias("mapped_label"))
 
 
 def conflicting_keys(rows: DataFrame) -> DataFrame:

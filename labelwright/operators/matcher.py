@@ -64,9 +64,13 @@ def fit_matcher(
     features: Sequence[str] = MATCHER_FEATURES,
     row_count: str | None = None,
 ) -> Matcher:
-    """Learn ``is_match`` per scope. A scope whose candidates hold one class always predicts that class."""
-    vectors = forest.assemble_features(candidates, features)
-    return Matcher(forest.fit_forests(vectors, "is_match", settings, row_count), tuple(features))
+    """Learn ``is_match`` per scope; a candidate may stand for ``row_count`` equal ones.
+
+    A scope whose candidates hold one class always predicts that class.
+    """
+    matches = F.col("is_match") * F.col(row_count) if row_count else F.col("is_match")
+    vectors = forest.assemble_features(candidates, features).withColumn("matches", matches)
+    return Matcher(forest.fit_forests(vectors, "matches", settings, row_count), tuple(features))
 
 
 def attach_probabilities(candidates: DataFrame, scores: DataFrame, probability: str = "match_prob") -> DataFrame:
@@ -90,7 +94,7 @@ def pick_features(candidates: DataFrame, selection: DataFrame, count: int) -> tu
 
     A scope that ``selection`` lacks uses the first ``count`` of the usual features.
     """
-    usual = F.array(*map(F.lit, MATCHER_FEATURES))
+    usual = F.lit(list(MATCHER_FEATURES))
     values = F.map_from_arrays(usual, F.array(*MATCHER_FEATURES))
     chosen = lookup(candidates, selection, "scope_id", "left")
     chosen = chosen.withColumn("features_used", F.coalesce("features_used", F.slice(usual, 1, count)))

@@ -26,7 +26,7 @@ from labelwright.functions.measures import (
     best_entries,
 )
 from labelwright.operators.dictionary import restore_target_labels
-from labelwright.operators.labels import consensus_labels, distinct_keys, normalize_labels
+from labelwright.operators.labels import KEY, consensus_labels, distinct_keys, normalize_labels
 from labelwright.operators.scaling import apply_per_block, lookup, materialize, tile, top_rows
 
 # The measures that nominate candidates, and the prefix of their columns in wide tables.
@@ -36,8 +36,6 @@ KEYS_PER_TILE = 1024
 ENTRIES_PER_TILE = 32_768
 PAIRS_PER_STEP = 1 << 22
 
-KEY = ["scope_id", "input_key"]
-
 
 def top_entries(
     keys: DataFrame,

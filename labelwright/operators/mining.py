@@ -20,7 +20,17 @@ from labelwright.functions import substrings, text
 from labelwright.operators import witnesses
 from labelwright.operators.containment import MIN_TOKEN_LENGTH, TOKEN
 from labelwright.operators.labels import distinct_labels
-from labelwright.operators.scaling import apply_per_block, blocks_for, cluster_by, every_block, lookup, materialize, own_block, tile
+from labelwright.operators.scaling import (
+    apply_per_block,
+    blocks_for,
+    cluster_by,
+    every_block,
+    lookup,
+    materialize,
+    only_scopes,
+    own_block,
+    tile,
+)
 
 LABELS_PER_TILE = 256
 
@@ -98,4 +108,4 @@ def _mine_in_blocks(rows: DataFrame, limits: MiningLimits) -> tuple[DataFrame, D
 
     mined = apply_per_block([dealt], ["scope_id", "low", "high"], mine, "input_key string, token string")
     respelled = keys.where(F.col("spellings") > 1).select("scope_id", "input_key", F.col("input_key").alias("token"))
-    return mined.drop("low", "high").unionByName(respelled), lookup(keys.drop("spellings"), sizes.where(~fits), "scope_id", "left_semi")
+    return mined.drop("low", "high").unionByName(respelled), only_scopes(keys.drop("spellings"), sizes.where(~fits))

@@ -12,7 +12,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from labelwright.functions import similarity, text
-from labelwright.operators.scaling import cluster_by, group_sizes, lookup, materialize, rank_within, spread, tile, top_rows
+from labelwright.operators.scaling import (
+    cluster_by,
+    group_sizes,
+    lookup,
+    materialize,
+    rank_within,
+    spread,
+    tile,
+    top_rows,
+)
 
 CHARACTERS_PER_EDIT = 5
 KEYS_PER_TILE = 4096

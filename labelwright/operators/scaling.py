@@ -40,6 +40,11 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str] | str, how: str
     return (joined.where("_found <=> _route") if how == "inner" else joined).drop("_route", "_found")
 
 
+def only_scopes(rows: DataFrame, scopes: DataFrame) -> DataFrame:
+    """The rows that belong to one of ``scopes``, a table with one row per ``scope_id``."""
+    return lookup(rows, scopes.select("scope_id"), "scope_id", "left_semi")
+
+
 def _task_count(spark: SparkSession, tasks_per_core: int = 1) -> int:
     configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
     return max(configured, tasks_per_core * spark.sparkContext.defaultParallelism)
@@ -128,9 +133,12 @@ def apply_per_block(
     scope, *numbers = keys
     tasks = _task_count(sides[0].sparkSession, tasks_per_core)
     turn = sum((F.col(number).cast("long") * 11**place for place, number in enumerate(numbers)), F.hash(scope))
-    # Copying the keys tells them apart where both sides got them from the same table.
-    grouping = {"_task": F.pmod(turn, tasks).cast("int"), **{key: F.col(key) for key in keys}}
-    first, *second = (side.withColumns(grouping).repartitionById(tasks, "_task").groupBy(*grouping) for side in sides)
+    task = F.pmod(turn, tasks).cast("int")
+    # toDF gives the columns new identities, which tells them apart where both sides got them from one table.
+    first, *second = (
+        side.toDF(*side.columns).withColumn("_task", task).repartitionById(tasks, "_task").groupBy("_task", *keys)
+        for side in sides
+    )
     if second:
         return first.cogroup(*second).applyInArrow(lambda key, left, right: run(key, left, right), output)
     return first.applyInArrow(lambda key, table: run(key, table), output)

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from labelwright.functions import substrings, text
 from labelwright.operators.containment import KEY_TOKEN, MIN_TOKEN_LENGTH, TOKEN, key_slice, token_occurrences
-from labelwright.operators.scaling import lookup, materialize, rank_within, spread
+from labelwright.operators.scaling import lookup, materialize, only_scopes, rank_within, spread
 
 FIRST_SAMPLE = 2
 SAMPLE_GROWTH = 16
@@ -45,7 +45,7 @@ def search(keys: DataFrame, goal: Sequence[str] = tuple(PER_KEY), may_miss_perce
         undecided = undecided.where(F.col("partners") > sample).drop("cover")
         undecided = lookup(undecided, mined.select(*goal).distinct(), goal, "left_anti")
         if may_miss_percent:
-            undecided = lookup(undecided, _incomplete_scopes(mined, undecided, may_miss_percent), "scope_id", "left_semi")
+            undecided = only_scopes(undecided, _incomplete_scopes(mined, undecided, may_miss_percent))
         undecided = materialize(undecided)
         if undecided.isEmpty():
             return mined.join(keys, ["scope_id", "key_id"]).select(*KEY_TOKEN)

@@ -9,7 +9,14 @@ from labelwright import training
 from labelwright.functions import text
 from labelwright.functions.draws import SEED
 from labelwright.operators.labels import labelled
-from labelwright.operators.mapper import Mapper, TrainingSettings, require_same_probabilities, train_and_score, train_mapper, training_status
+from labelwright.operators.mapper import (
+    Mapper,
+    TrainingSettings,
+    require_same_probabilities,
+    train_and_score,
+    train_mapper,
+    training_status,
+)
 from labelwright.operators.sampling import holdout_split
 from labelwright.operators.scaling import lookup, materialize
 from labelwright.plans import upkeep

@@ -3,8 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from labelwright.operators import evaluation, matcher, matching
-from labelwright.operators.labels import distinct_keys
-from labelwright.operators.matching import KEY
+from labelwright.operators.labels import KEY, distinct_keys
 from labelwright.session import new_folder
 from labelwright.sources import export, tables
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from labelwright.operators import evaluation, labels, sampling, workload
 from labelwright.operators.dictionary import count_key_collisions
-from labelwright.operators.matching import KEY
+from labelwright.operators.labels import KEY
 from labelwright.operators.scaling import lookup
 from labelwright.sources import tables
 
