@@ -32,6 +32,7 @@ TREES_PER_SMALLEST_BATCH = 100
 GROWING_TASKS_PER_CORE = 3
 SAMPLES_PER_PART = 32
 POSITION_BITS = 30
+SEARCH_STRIDES = 2 ** np.arange(24, dtype=np.int32)[::-1]
 
 BATCH = ["scope_id", "batch"]
 SUBTREES = [*BATCH, "part"]
@@ -54,7 +55,7 @@ class ForestSettings:
     max_depth: int | None = None
     max_cuts: int = 64
     seed: int = SEED
-    vectors_per_part: int = 20_000
+    vectors_per_part: int = 4096
 
     def __post_init__(self):
         if self.trees < 1:
@@ -155,10 +156,17 @@ def _part_starts(dealt: DataFrame, vectors_per_part: int) -> DataFrame:
 
 def _into_parts(vectors: DataFrame) -> DataFrame:
     """Replace the batch's ``starts``, null for an uncut scope, by the vector's own ``part`` and ``part_start``."""
-    placed = vectors.withColumn("position", F.when(F.size("starts") > 1, _position()))
-    passed = F.size(F.filter("starts", lambda start: start <= F.col("position")))
-    placed = placed.withColumn("part", F.nvl2("position", passed - 1, F.lit(0)))
-    return placed.withColumn("part_start", F.zeroifnull(F.get("starts", "part"))).drop("starts", "position")
+
+    def advance(part: Column, stride: Column) -> Column:
+        return F.when(F.get("starts", part + stride) <= F.col("position"), part + stride).otherwise(part)
+
+    binary_search = F.aggregate(F.lit(SEARCH_STRIDES), F.lit(0), advance)
+    return (
+        vectors.withColumn("position", F.when(F.size("starts") > 1, _position()))
+        .withColumn("part", F.nvl2("position", binary_search, F.lit(0)))
+        .withColumn("part_start", F.zeroifnull(F.get("starts", "part")))
+        .drop("starts", "position")
+    )
 
 
 def _numbers(table: pa.Table) -> np.ndarray:

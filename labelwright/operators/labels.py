@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from labelwright.functions import text
-from labelwright.operators.scaling import lookup
+from labelwright.operators.scaling import lookup, materialize
 
 LABEL = ["scope_id", "input_label"]
 KEY = ["scope_id", "input_key"]
@@ -93,7 +93,7 @@ def class_counts(rows: DataFrame, label: str) -> DataFrame:
 
 def balanced_weights(rows: DataFrame, label: str) -> DataFrame:
     """Give every row that has a class the columns of ``class_counts``."""
-    return lookup(rows, class_counts(rows, label), ["scope_id", label])
+    return lookup(rows, materialize(class_counts(rows, label)), ["scope_id", label])
 
 
 def encode_class(rows: DataFrame, label: str) -> DataFrame:

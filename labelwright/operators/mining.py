@@ -53,13 +53,19 @@ def shared_substrings(rows: DataFrame, labels_per_tile: int = LABELS_PER_TILE) -
     tiles = tile(grams, grams, ["scope_id", "gram"], labels_per_tile, labels_per_tile)
     left = tiles.left.withColumnsRenamed({"input_label": "left_label", "input_key": "left_key"})
     right = tiles.right.withColumnsRenamed({"input_label": "right_label", "input_key": "right_key"})
-    lead = F.left("left_key", F.position("gram", "left_key") + (MIN_TOKEN_LENGTH - 2))
-    left = cluster_by(left, *tiles.keys).withColumn("earlier_grams", text.distinct_grams(lead, MIN_TOKEN_LENGTH))
-    met_before = F.exists("earlier_grams", lambda gram: F.contains("right_key", gram))
+    start = F.position("gram", "left_key")
+    left = cluster_by(left, *tiles.keys).withColumns(
+        {
+            "earlier_grams": text.distinct_grams(F.left("left_key", start + (MIN_TOKEN_LENGTH - 2)), MIN_TOKEN_LENGTH),
+            "left_key": F.substr("left_key", start),
+        }
+    )
+    met_before = F.exists(F.reverse("earlier_grams"), lambda gram: F.contains("right_key", gram))
+    token = text.longest_common_substring("left_key", "right_key")
     return (
         left.join(right.hint("shuffle_hash"), tiles.keys)
         .where((F.col("left_label") != F.col("right_label")) & ~met_before)
-        .select("scope_id", "left_label", "right_label", text.longest_common_substring("left_key", "right_key").alias("token"))
+        .select("scope_id", "left_label", "right_label", token.alias("token"))
     )
 
 

@@ -8,10 +8,9 @@ from pyspark.sql import functions as F
 from labelwright.functions import draws
 from labelwright.functions.draws import SEED, TRAIN_PERCENT
 from labelwright.operators.labels import labelled, normalize_labels
-from labelwright.operators.scaling import lookup, rank_within, top_rows
+from labelwright.operators.scaling import lookup, materialize, rank_within, top_rows
 
 FOLDS = 5
-BAND_BITS = 14
 
 
 def head_rows(rows: DataFrame, count: int) -> DataFrame:
@@ -67,19 +66,22 @@ def downsample_majority(rows: DataFrame, label: str, seed: int = SEED) -> DataFr
 def _least_draws(rows: DataFrame, strata: Sequence[str], quota: Callable[[Column], Column], seed: int) -> DataFrame:
     """Keep the ``quota(stratum size)`` rows with the least draws in each stratum of a scope.
 
-    Draws are uniform, so their leading bits cut any stratum into even bands. A histogram of the
-    bands tells which are kept whole, and only the one band in which the quota runs out is sorted.
+    Draws are uniform, so they cut a stratum of n rows into about sqrt(n) even bands. A histogram of
+    the bands tells which are kept whole, and only the one in which the quota runs out is sorted.
     """
     stratum, band = ["scope_id", *strata], ["scope_id", *strata, "_band"]
-    drawn = rows.withColumn("_draw", draws.draw("row_id", seed))
-    drawn = drawn.withColumn("_band", F.shiftright("_draw", draws.DRAW_BITS - BAND_BITS))
-    in_stratum = Window.partitionBy(*stratum)
-    earlier_rows = F.sum("_rows").over(in_stratum.orderBy("_band")) - F.col("_rows")
-    bands = (
-        drawn.groupBy(*band)
+    sizes = rows.groupBy(*stratum).count()
+    quotas = materialize(sizes.select(*stratum, quota(F.col("count")).alias("_quota"), F.sqrt("count").alias("_bands")))
+    drawn = (
+        lookup(rows, quotas, stratum)
+        .withColumn("_draw", draws.draw("row_id", seed))
+        .withColumn("_band", F.floor(F.col("_draw") * F.col("_bands") / 2**draws.DRAW_BITS))
+    )
+    earlier_rows = F.sum("_rows").over(Window.partitionBy(*stratum).orderBy("_band")) - F.col("_rows")
+    bands = materialize(
+        drawn.groupBy(*band, "_quota")
         .agg(F.count("*").alias("_rows"))
-        .withColumn("_stratum_rows", F.sum("_rows").over(in_stratum))
-        .select(*band, "_rows", (quota(F.col("_stratum_rows")) - earlier_rows).alias("_room"))
+        .select(*band, "_rows", (F.col("_quota") - earlier_rows).alias("_room"))
         .where(F.col("_room") > 0)
     )
     fits = F.col("_room") >= F.col("_rows")

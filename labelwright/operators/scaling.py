@@ -10,7 +10,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from labelwright.functions.text import column
-from labelwright.session import new_folder
+from labelwright.session import step_folder
 
 
 def materialize(frame: DataFrame, reader: SparkSession | None = None) -> DataFrame:
@@ -20,7 +20,7 @@ def materialize(frame: DataFrame, reader: SparkSession | None = None) -> DataFra
     broadcast later on does not rest on an estimate. The result belongs to the session ``reader``.
     """
     spark = reader or frame.sparkSession
-    path = new_folder(spark, "step")
+    path = step_folder(spark)
     frame.write.parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
 

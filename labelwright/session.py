@@ -2,9 +2,12 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 
+from py4j.java_gateway import JavaObject
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
@@ -18,9 +21,15 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
+_steps_to_discard: ContextVar[list[str]] = ContextVar("steps_to_discard")
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Return a session with the recommended settings. The library works with any session of yours, too."""
@@ -31,26 +40,54 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 def shared_folder(spark: SparkSession) -> str:
     """The checkpoint folder that every executor can reach.
 
-    It is taken from ``spark.checkpoint.dir``. Only a session that runs on one machine may leave
-    that unset, and then gets a temporary folder.
+    It is the one that ``spark.checkpoint.dir`` names. Only a session that runs on one machine may
+    have no checkpoint folder at all, and then gets a temporary one.
     """
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        folder = spark.conf.get(SHARED_FOLDER_SETTING, None)
-        if not folder and not context.master.startswith("local"):
-            raise ValueError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share.")
-        context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="labelwright-"))
+    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
+    if folder:
+        return folder.rstrip("/")
+    if not context.master.startswith("local"):
+        raise ValueError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share.")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="labelwright-"))
     return context.getCheckpointDir()
 
 
 def new_folder(spark: SparkSession, name: str) -> str:
-    """An unused path under the shared folder, for output that the caller gave no place for."""
-    return f"{shared_folder(spark)}/{name}-{uuid.uuid4().hex}"
+    """An unused path in this application's part of the shared folder."""
+    return f"{shared_folder(spark)}/labelwright-{spark.sparkContext.applicationId}/{name}-{uuid.uuid4().hex}"
+
+
+def step_folder(spark: SparkSession) -> str:
+    """A new folder for an intermediate table."""
+    path = new_folder(spark, "step")
+    _steps_to_discard.get([]).append(path)
+    return path
+
+
+@contextmanager
+def discarding_steps(spark: SparkSession) -> Iterator[None]:
+    """Remove the intermediate tables made inside the block when it ends; its DataFrames must not be used later."""
+    made: list[str] = []
+    outer = _steps_to_discard.set(made)
+    try:
+        yield
+    finally:
+        _steps_to_discard.reset(outer)
+        for path in made:
+            files, folder = file_system(spark, path)
+            files.delete(folder, True)
+
+
+def file_system(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """Hadoop's ``FileSystem`` and ``Path`` for any location that Spark can write to."""
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
 def concurrently(spark: SparkSession, *steps: Callable[[], object]) -> list:
     """Run independent steps as simultaneous Spark jobs, so that none leaves the cluster idle; return their results."""
     shared_folder(spark)
     with ThreadPoolExecutor(len(steps)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(step)) for step in steps]
         return [step.result() for step in running]

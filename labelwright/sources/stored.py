@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from labelwright.operators.scaling import top_rows
+from labelwright.session import file_system
 
 REPLACE, APPEND, UPSERT = "replace", "append", "upsert"
 NO_BATCH = -1
@@ -35,8 +36,7 @@ class VersionedFolder:
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark, self.path = spark, str(path).rstrip("/")
-        self._markers = spark._jvm.org.apache.hadoop.fs.Path(f"{self.path}/_complete")
-        self._files = self._markers.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+        self._files, self._markers = file_system(spark, f"{self.path}/_complete")
 
     def versions(self) -> list[Version]:
         listing = self._files.listStatus(self._markers) if self._files.exists(self._markers) else []
