@@ -4,6 +4,7 @@ import sys
 
 from pyspark import cloudpickle
 
+from labelwright.ml import LabelMapper, LabelMapperModel
 from labelwright.operators.forest import ForestSettings
 from labelwright.operators.mapper import Mapper, TrainingSettings, train_mapper, training_status
 from labelwright.session import build_session
@@ -15,6 +16,8 @@ from labelwright.training import single_scope, train_from_files
 __all__ = [
     "BundleStore",
     "ForestSettings",
+    "LabelMapper",
+    "LabelMapperModel",
     "Mapper",
     "StoredTable",
     "TrainingSettings",

@@ -37,7 +37,7 @@ def restore_target_labels(nominations: DataFrame, dictionary: DataFrame) -> Data
 def confusable_entries(dictionary: DataFrame) -> DataFrame:
     """Pairs of entries whose keys are equal or near-identical, the earlier entry first."""
     keys = dictionary.select("scope_id", F.col("target_key").alias("key")).distinct()
-    equal = keys.select("scope_id", "key", F.col("key").alias("other_key"), F.lit(0).cast("long").alias("edit_distance"))
+    equal = keys.withColumns({"other_key": F.col("key"), "edit_distance": F.lit(0).cast("long")})
     entry = F.struct("target_ord", "target_label")
     entries = dictionary.select("scope_id", F.col("target_key").alias("key"), entry.alias("entry"))
     links = lookup(near_keys(keys).unionByName(equal), entries, ["scope_id", "key"])

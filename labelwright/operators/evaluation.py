@@ -11,7 +11,15 @@ from pyspark.sql import functions as F
 from labelwright.functions import text
 from labelwright.functions.measures import SCORE_DECIMALS
 from labelwright.operators import matching
-from labelwright.operators.labels import KEY, distinct_keys, fill_labels, labelled, mapped_to_entry, normalize_labels
+from labelwright.operators.labels import (
+    KEY,
+    distinct_keys,
+    fill_labels,
+    labelled,
+    mapped_to_entry,
+    normalize_labels,
+    truth_counts,
+)
 from labelwright.operators.matching import NOMINATING_MEASURES
 from labelwright.operators.scaling import lookup, materialize, spread, top_rows
 
@@ -27,20 +35,16 @@ def confusion_matrix(scored: DataFrame, actual: str, predicted: str, by: Sequenc
     return known.groupBy(*by, F.col(actual).alias("actual")).agg(F.count("*").alias("row_count"), *predictions)
 
 
-def _truth_counts(rows: DataFrame) -> DataFrame:
-    """The labelled rows as counts per key and ``truth``, the manual label without its spaces."""
-    return materialize(normalize_labels(labelled(rows)).groupBy(*KEY, text.without_spaces("manual_label").alias("truth")).count())
-
-
 def _judged_nominations(rows: DataFrame, dictionary: DataFrame) -> DataFrame:
     """Each truth count once per measure, with its ``score`` and whether the nomination ``is_right``.
 
     A label that equals the truth also has the truth's key, so it is among a measure's candidates
     exactly if the dictionary lists it and that key is nominated.
     """
-    truths = _truth_counts(rows)
+    truths = materialize(truth_counts(rows))
     listed = dictionary.select("scope_id", text.without_spaces("target_label").alias("truth"), "target_key").distinct()
-    judged = lookup(lookup(truths, listed, ["scope_id", "truth"], "left"), matching.nominate(truths.select(*KEY).distinct(), dictionary), KEY)
+    nominations = matching.nominate(truths.select(*KEY).distinct(), dictionary)
+    judged = lookup(lookup(truths, listed, ["scope_id", "truth"], "left"), nominations, KEY)
     return judged.withColumn("is_right", F.col("mapped_key").eqNullSafe(F.col("target_key")))
 
 
@@ -73,7 +77,10 @@ def threshold_curve(rows: DataFrame, dictionary: DataFrame) -> DataFrame:
     step, scale = THRESHOLD_STEP_PERCENT, 10**SCORE_DECIMALS
     highest_passed = F.floor(F.rint(F.col("score") * scale) / (step * scale // 100)) * step
     histogram = _judged_nominations(rows, dictionary).select(
-        "measure", highest_passed.alias("threshold_pct"), "count", F.when(F.col("is_right"), F.col("count")).otherwise(0).alias("right")
+        "measure",
+        highest_passed.alias("threshold_pct"),
+        "count",
+        F.when(F.col("is_right"), F.col("count")).otherwise(0).alias("right"),
     )
     measures = F.explode(F.lit(list(NOMINATING_MEASURES)))
     every_threshold = rows.sparkSession.range(0, 101, step, 1).select(measures, "id", F.lit(0), F.lit(0))
@@ -97,7 +104,7 @@ def threshold_curve(rows: DataFrame, dictionary: DataFrame) -> DataFrame:
 
 def precision_recall(rows: DataFrame, dictionary: DataFrame) -> DataFrame:
     """Per entry, the labelled rows that belong to it, that the vote maps to it, and that do both."""
-    truths = _truth_counts(rows)
+    truths = materialize(truth_counts(rows))
     elected = matching.elect(matching.nominate(truths.select(*KEY).distinct(), dictionary))
     is_right = F.col("truth") == text.without_spaces("mapped_label")
     mapped = (
@@ -126,8 +133,9 @@ def unlisted_manual_labels(rows: DataFrame, dictionary: DataFrame) -> DataFrame:
     """Manual labels that equal no entry, with their ``row_count``, ``nearest_target`` and its Damerau ``score``."""
     used = mapped_to_entry(rows).groupBy("scope_id", "manual_label").agg(F.count("*").alias("row_count"))
     listed = dictionary.select("scope_id", text.without_spaces("target_label").alias("truth")).distinct()
-    unlisted = lookup(used.withColumn("truth", text.without_spaces("manual_label")), listed, ["scope_id", "truth"], "left_anti")
-    nearest = matching.best_match_damerau(materialize(unlisted.withColumn("input_label", F.col("manual_label"))), dictionary)
+    truths = used.withColumn("truth", text.without_spaces("manual_label"))
+    unlisted = materialize(lookup(truths, listed, ["scope_id", "truth"], "left_anti"))
+    nearest = matching.best_match_damerau(unlisted.withColumn("input_label", F.col("manual_label")), dictionary)
     return nearest.select(*used.columns, F.col("mapped_label").alias("nearest_target"), "score")
 
 
@@ -144,7 +152,8 @@ def score_quantiles(rows: DataFrame, dictionary: DataFrame) -> DataFrame:
     scored = matching.attach_candidates(rows, matching.nominate(distinct_keys(rows), dictionary))
     quantiles = F.percentile_approx("score", [percent / 100 for percent in QUANTILE_PERCENTS], QUANTILE_ACCURACY)
     return scored.groupBy("scope_id", "measure").agg(
-        F.count("*").alias("row_count"), *(quantiles[place].alias(f"score_p{percent}") for place, percent in enumerate(QUANTILE_PERCENTS))
+        F.count("*").alias("row_count"),
+        *(quantiles[place].alias(f"score_p{percent}") for place, percent in enumerate(QUANTILE_PERCENTS)),
     )
 
 

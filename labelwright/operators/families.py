@@ -38,7 +38,8 @@ def spelling_families(rows: DataFrame, limits: GraphLimits = GraphLimits()) -> D
 
     alone = keys.withColumns({"cost": F.lit(0).cast("long"), "origin": F.col("key")})
     members = _follow_links(alone, merge, 0, limits.crowd)
-    families = members.groupBy("scope_id", "origin").agg(F.count("*").alias("family_keys"), F.sum("count").alias("family_rows"))
+    sizes = F.count("*").alias("family_keys"), F.sum("count").alias("family_rows")
+    families = members.groupBy("scope_id", "origin").agg(*sizes)
     return lookup(members, families, ["scope_id", "origin"]).select(
         "scope_id", F.col("key").alias("input_key"), F.col("origin").alias("family_key"), "family_keys", "family_rows"
     )
@@ -55,7 +56,8 @@ def propagate_labels(known_rows: DataFrame, other_rows: DataFrame, limits: Graph
     sources = consensus_labels(known_rows).toDF(*NODE, "mapped_label")
     nodes = materialize(keys.join(sources, NODE, "left")).where(F.col("key") != "")
     is_source = F.col("mapped_label").isNotNull()
-    start = nodes.select(*NODE, F.when(is_source, 0).otherwise(UNREACHED).alias("cost"), F.when(is_source, F.col("key")).alias("origin"))
+    cost, origin = F.when(is_source, 0).otherwise(UNREACHED), F.when(is_source, F.col("key"))
+    start = nodes.select(*NODE, cost.alias("cost"), origin.alias("origin"))
 
     def walk(reached: DataFrame, links: DataFrame) -> DataFrame:
         return _nearest_sources(reached, links, limits.links_per_block)
@@ -70,7 +72,9 @@ def propagate_labels(known_rows: DataFrame, other_rows: DataFrame, limits: Graph
     )
 
 
-def _follow_links(start: DataFrame, settle: Callable[[DataFrame, DataFrame], DataFrame], step: int, crowd: int) -> DataFrame:
+def _follow_links(
+    start: DataFrame, settle: Callable[[DataFrame, DataFrame], DataFrame], step: int, crowd: int
+) -> DataFrame:
     """Each key's ``cost`` and ``origin`` once no link can improve them; a link adds ``step`` to the cost.
 
     ``settle`` works that out for the links known so far. Crowds are then searched for links that
@@ -122,23 +126,25 @@ def _components(nodes: DataFrame, links: DataFrame, links_per_block: int) -> Dat
             break
         lots = {"cost": F.xxhash64(F.lit(attempt), "key"), "origin": F.col("key")}
         merged = materialize(_cheapest(_flood(_in_blocks(links, links_per_block).withColumns(lots), 0)))
-
-        def renamed(frame: DataFrame, name: str) -> DataFrame:
-            moves = merged.select(*NODE, "origin").toDF("scope_id", name, "into")
-            return lookup(frame, moves, ["scope_id", name], "left").withColumn(name, F.coalesce("into", name)).drop("into")
-
-        nodes = renamed(nodes, "origin")
-        links = renamed(renamed(links, "key"), "other_key").where(F.col("key") != F.col("other_key"))
+        nodes = _renamed(nodes, "origin", merged)
+        links = _renamed(_renamed(links, "key", merged), "other_key", merged).where(F.col("key") != F.col("other_key"))
         links = materialize(links.select(*NODE, "other_key").distinct())
     least = nodes.groupBy("scope_id", "origin").agg(F.min("key").alias("least"))
     return materialize(lookup(nodes, least, ["scope_id", "origin"]).drop("origin").withColumnRenamed("least", "origin"))
 
 
+def _renamed(frame: DataFrame, name: str, merged: DataFrame) -> DataFrame:
+    """Replace the keys in column ``name`` by those that they were merged into."""
+    moves = merged.select(*NODE, "origin").toDF("scope_id", name, "into")
+    return lookup(frame, moves, ["scope_id", name], "left").withColumn(name, F.coalesce("into", name)).drop("into")
+
+
 def _in_blocks(links: DataFrame, links_per_block: int) -> DataFrame:
     """Each link in both directions, in a ``block`` of its scope."""
     sizes = links.groupBy("scope_id").agg(blocks_for(F.count("*"), links_per_block).alias("blocks"))
     both_ways = F.stack(F.lit(2), "key", "other_key", "other_key", "key").alias("key", "other_key")
-    return lookup(links, sizes, "scope_id").select("scope_id", own_block("blocks", "key", "other_key").alias("block"), both_ways)
+    block = own_block("blocks", "key", "other_key").alias("block")
+    return lookup(links, sizes, "scope_id").select("scope_id", block, both_ways)
 
 
 def _flood(links: DataFrame, step: int) -> DataFrame:
@@ -146,7 +152,8 @@ def _flood(links: DataFrame, step: int) -> DataFrame:
 
     def settle(block: pa.Table) -> dict:
         neighbours, starts, settled = defaultdict(list), set(), {}
-        for key, other, cost, origin in zip(*(block[name].to_numpy().tolist() for name in ("key", "other_key", "cost", "origin"))):
+        columns = (block[name].to_numpy().tolist() for name in ("key", "other_key", "cost", "origin"))
+        for key, other, cost, origin in zip(*columns):
             neighbours[key].append(other)
             if origin is not None:
                 starts.add((cost, origin, key))
@@ -158,7 +165,11 @@ def _flood(links: DataFrame, step: int) -> DataFrame:
                 for other in neighbours[key]:
                     if other not in settled:
                         heapq.heappush(queue, (cost + step, origin, other))
-        return {"key": list(settled), "cost": [cost for cost, _ in settled.values()], "origin": [origin for _, origin in settled.values()]}
+        return {
+            "key": list(settled),
+            "cost": [cost for cost, _ in settled.values()],
+            "origin": [origin for _, origin in settled.values()],
+        }
 
     return apply_per_block([links], ["scope_id", "block"], settle, "key string, cost long, origin string").drop("block")
 

@@ -105,7 +105,8 @@ def prepare_gate(train: DataFrame, rows: DataFrame | None = None, mined_only: bo
         vocabulary = mined.select(*TOKEN).distinct()
         examples = with_vocabulary_size(attach_tokens(labels.where(in_training), mined), vocabulary)
         examples = _assemble(examples.where((F.size("tokens") > 0) | (F.col("vocabulary_size") == 0)))
-        return GateData(scopes.drop("catch_all_rows"), vocabulary, examples, _encode(labels.where("wanted"), vocabulary))
+        to_score = _encode(labels.where("wanted"), vocabulary)
+        return GateData(scopes.drop("catch_all_rows"), vocabulary, examples, to_score)
     return _encode_once(labels, scopes, materialize(mine_vocabulary(labels.where(in_training))))
 
 

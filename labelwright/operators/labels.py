@@ -101,6 +101,11 @@ def encode_class(rows: DataFrame, label: str) -> DataFrame:
     return balanced_weights(rows, label).drop("class_rows", "weight")
 
 
+def truth_counts(rows: DataFrame) -> DataFrame:
+    """The labelled rows as a ``count`` per key and ``truth``, the manual label without its spaces."""
+    return normalize_labels(labelled(rows)).groupBy(*KEY, text.without_spaces("manual_label").alias("truth")).count()
+
+
 def _tally_truths(rows: DataFrame, truth: Column) -> DataFrame:
     votes = normalize_labels(labelled(rows)).groupBy(*KEY, truth.alias("truth")).count()
     return votes.groupBy(*KEY).agg(

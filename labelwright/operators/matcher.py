@@ -10,9 +10,9 @@ from labelwright.functions import text
 from labelwright.operators import forest
 from labelwright.operators.dictionary import restore_target_labels
 from labelwright.operators.forest import ForestSettings
-from labelwright.operators.labels import distinct_keys, labelled
+from labelwright.operators.labels import KEY, distinct_keys, labelled, truth_counts
 from labelwright.operators.matching import NOMINATING_MEASURES, attach_candidates, nominate, overlap_features
-from labelwright.operators.scaling import lookup, materialize, spread
+from labelwright.operators.scaling import lookup, materialize, spread, top_rows
 
 MATCHER_FOREST = ForestSettings(trees=500)
 MATCHER_FEATURES = ("lcs_len", "key_len", "lcs_ratio", "is_damerau", "is_jaccard", "is_jaro_winkler")
@@ -46,31 +46,39 @@ def label_matches(candidates: DataFrame) -> DataFrame:
     return candidates.withColumn("is_match", text.same_label("mapped_label", "manual_label").cast("long"))
 
 
-def featured_candidates(keys: DataFrame, dictionary: DataFrame, farthest_damerau: bool = False) -> DataFrame:
-    """The candidates of distinct keys with the matcher's features, computed once and stored."""
-    nominations = spread(nominate(keys, dictionary, farthest_damerau), "scope_id", "input_key")
-    return materialize(restore_target_labels(encode_measure(overlap_features(nominations)), dictionary))
+def featured_nominations(rows: DataFrame, dictionary: DataFrame, farthest_damerau: bool = False) -> DataFrame:
+    """The nominations for the rows' distinct keys with the matcher's features, computed once and stored."""
+    nominations = spread(nominate(distinct_keys(rows), dictionary, farthest_damerau), *KEY)
+    return materialize(encode_measure(overlap_features(nominations)))
 
 
-def labelled_candidates(rows: DataFrame, dictionary: DataFrame) -> DataFrame:
-    """Each labelled row's candidates, with the matcher's features and ``is_match``."""
-    rows = labelled(rows)
-    return label_matches(attach_candidates(rows, featured_candidates(distinct_keys(rows), dictionary)))
+def labelled_candidates(rows: DataFrame, nominations: DataFrame, dictionary: DataFrame) -> DataFrame:
+    """Each labelled row's candidates, with the columns of their nomination and ``is_match``."""
+    return label_matches(attach_candidates(labelled(rows), restore_target_labels(nominations, dictionary)))
 
 
-def fit_matcher(
-    candidates: DataFrame,
-    settings: ForestSettings = MATCHER_FOREST,
-    features: Sequence[str] = MATCHER_FEATURES,
-    row_count: str | None = None,
-) -> Matcher:
-    """Learn ``is_match`` per scope; a candidate may stand for ``row_count`` equal ones.
+def count_candidates(rows: DataFrame, nominations: DataFrame, dictionary: DataFrame) -> DataFrame:
+    """``labelled_candidates`` as counts: per nomination and manual label, its ``candidates`` and their ``matches``.
 
-    A scope whose candidates hold one class always predicts that class.
+    Entries with one key have the same features, so they are counted and not listed. Thousands of
+    them, as in a dictionary in another script, would otherwise multiply every row.
     """
-    matches = F.col("is_match") * F.col(row_count) if row_count else F.col("is_match")
-    vectors = forest.assemble_features(candidates, features).withColumn("matches", matches)
-    return Matcher(forest.fit_forests(vectors, "matches", settings, row_count), tuple(features))
+    entries = dictionary.select(
+        "scope_id", F.col("target_key").alias("mapped_key"), text.without_spaces("target_label").alias("truth")
+    )
+    counted = lookup(truth_counts(rows), nominations, KEY)
+    for name, on in (("candidates", ["scope_id", "mapped_key"]), ("matches", entries.columns)):
+        counted = lookup(counted, entries.groupBy(*on).agg(F.count("*").alias(name)), on, "left")
+        counted = counted.withColumn(name, F.zeroifnull(name) * F.col("count"))
+    return counted.drop("truth", "count")
+
+
+def fit_matcher(
+    counted: DataFrame, settings: ForestSettings = MATCHER_FOREST, features: Sequence[str] = MATCHER_FEATURES
+) -> Matcher:
+    """Learn per scope from ``count_candidates``. A scope whose candidates hold one class always predicts it."""
+    vectors = forest.assemble_features(counted, features)
+    return Matcher(forest.fit_forests(vectors, "matches", settings, "candidates"), tuple(features))
 
 
 def attach_probabilities(candidates: DataFrame, scores: DataFrame, probability: str = "match_prob") -> DataFrame:
@@ -79,14 +87,15 @@ def attach_probabilities(candidates: DataFrame, scores: DataFrame, probability:
 
 
 def predict_matcher(matcher: Matcher, candidates: DataFrame) -> DataFrame:
-    """Add each candidate's ``match_prob``."""
+    """Add ``match_prob`` to candidates or nominations that have the matcher's features."""
     return attach_probabilities(candidates, matcher.score_vectors(candidates))
 
 
 def select_features(importances: DataFrame, count: int) -> DataFrame:
     """``scope_id, features_used``: the names of each scope's ``count`` most important features, best first."""
-    ranked = F.sort_array(F.collect_list(F.struct(-F.col("importance"), "feature_name")))
-    return importances.groupBy("scope_id").agg(F.slice(ranked["feature_name"], 1, count).alias("features_used"))
+    best = top_rows(importances, ["scope_id"], [F.desc("importance"), "feature_name"], count, "place")
+    in_order = F.sort_array(F.collect_list(F.struct("place", "feature_name")))
+    return best.groupBy("scope_id").agg(in_order["feature_name"].alias("features_used"))
 
 
 def pick_features(candidates: DataFrame, selection: DataFrame, count: int) -> tuple[DataFrame, list[str]]:

@@ -95,7 +95,8 @@ def _sought_pieces(keys: DataFrame) -> DataFrame:
 
 def _profile(keys: DataFrame, within: Sequence[str]) -> DataFrame:
     keys = spread(keys.where(F.length("key") >= CHARACTERS_PER_EDIT - 1), *within, "key")
-    return materialize(keys.select(*within, "key", F.length("key").alias("length"), text.character_mask("key").alias("mask")))
+    summary = F.length("key").alias("length"), text.character_mask("key").alias("mask")
+    return materialize(keys.select(*within, "key", *summary))
 
 
 def _links(filed: DataFrame, sought: DataFrame, within: Sequence[str], sizes: DataFrame | None = None) -> DataFrame:
@@ -121,7 +122,7 @@ def _links(filed: DataFrame, sought: DataFrame, within: Sequence[str], sizes: Da
 
 
 def near_keys(keys: DataFrame) -> DataFrame:
-    """Each pair of near-identical keys once, as ``key, other_key, edit_distance``, from distinct ``scope_id, key`` rows."""
+    """Each near-identical pair among distinct ``scope_id, key`` rows once, as ``key, other_key, edit_distance``."""
     profiled = _profile(keys, SCOPE)
     return materialize(_links(_filed_pieces(profiled), _sought_pieces(profiled), SCOPE))
 
@@ -158,11 +159,13 @@ class LinkFinder:
         ranked = ranked.withColumn("league", F.ceil(F.log2(F.col("place") + 1) / 2))
         if leagues is not None:
             ranked = ranked.where(F.col("league") < leagues)
-        best_offers = ranked.groupBy(*side, "league").agg(F.min("offer").alias("offer")).withColumn("filed", ~F.col("filed"))
+        best_offers = ranked.groupBy(*PIECE, (~F.col("filed")).alias("filed"), "league")
+        best_offers = best_offers.agg(F.min("offer").alias("offer"))
         seeking = lookup(lookup(members, standings, NODE), best_offers, side).where(F.col("offer") < F.col("standing"))
 
         def in_league(rows: DataFrame, offers_are_filed: Column) -> DataFrame:
-            return rows.withColumn("signature", F.xxhash64("signature", "league", offers_are_filed)).select(*members.columns)
+            signature = F.xxhash64("signature", "league", offers_are_filed)
+            return rows.withColumn("signature", signature).select(*members.columns)
 
         meetings = materialize(in_league(ranked, F.col("filed")).union(in_league(seeking, ~F.col("filed"))))
         sides = (meetings.where(F.col("filed") == value).drop("filed") for value in (True, False))
@@ -179,10 +182,12 @@ def match_any_dictionary(keys: DataFrame, dictionary: DataFrame) -> DataFrame:
     )
     wanted = keys.select(F.col("input_key").alias("key"))
     listed, unlisted = _profile(entries, []), _profile(wanted.join(entries, "key", "left_anti"), [])
+    to_shorter = _links(_filed_pieces(unlisted), _sought_pieces(listed), [])
+    to_longer = _links(_filed_pieces(listed), _sought_pieces(unlisted), [])
     links = (
         wanted.select(F.col("key").alias("input_key"), "key", F.lit(0).alias("edit_distance"))
-        .unionByName(_links(_filed_pieces(unlisted), _sought_pieces(listed), []).toDF("input_key", "key", "edit_distance"))
-        .unionByName(_links(_filed_pieces(listed), _sought_pieces(unlisted), []).toDF("key", "input_key", "edit_distance"))
+        .unionByName(to_shorter.toDF("input_key", "key", "edit_distance"))
+        .unionByName(to_longer.toDF("key", "input_key", "edit_distance"))
         .join(entries, "key")
         .withColumn("score", similarity.edit_similarity("edit_distance", "input_key", "key"))
     )

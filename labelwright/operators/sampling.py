@@ -43,7 +43,8 @@ def scope_split(rows: DataFrame, seed: int = SEED, percent: int = TRAIN_PERCENT)
     scopes = rows.select("scope_id").distinct().withColumns({"pool": F.lit(0), "lot": draws.digest("scope_id", seed)})
     ranked = rank_within(scopes, ["pool"], ["lot"], "place")
     quota = ranked.groupBy("pool").agg(draws.share_of(F.count("*"), percent).alias("quota"))
-    return lookup(ranked, quota, "pool").select("scope_id", draws.split_name(F.col("place") < F.col("quota")).alias("split"))
+    split = draws.split_name(F.col("place") < F.col("quota"))
+    return lookup(ranked, quota, "pool").select("scope_id", split.alias("split"))
 
 
 def train_sample(rows: DataFrame, seed: int = SEED, percent: int = TRAIN_PERCENT, exact: bool = False) -> DataFrame:

@@ -46,7 +46,7 @@ def only_scopes(rows: DataFrame, scopes: DataFrame) -> DataFrame:
 
 
 def _task_count(spark: SparkSession, tasks_per_core: int = 1) -> int:
-    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions", "1"))
     return max(configured, tasks_per_core * spark.sparkContext.defaultParallelism)
 
 
@@ -91,7 +91,12 @@ def group_sizes(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFra
 
 
 def tile(
-    left: DataFrame, right: DataFrame, on: Sequence[str], left_rows: int, right_rows: int, sizes: DataFrame | None = None
+    left: DataFrame,
+    right: DataFrame,
+    on: Sequence[str],
+    left_rows: int,
+    right_rows: int,
+    sizes: DataFrame | None = None,
 ) -> Tiles:
     """Salt two tables of distinct rows so that each group of ``on`` becomes a grid of bounded tiles.
 
@@ -157,7 +162,9 @@ def rank_within(frame: DataFrame, group: Sequence[str], order: Sequence[Column |
     its place in its partition plus the group's rows in earlier partitions.
     """
     ordered = frame.repartitionByRange(*group, *order).sortWithinPartitions(*group, *order)
-    ordered = materialize(ordered.withColumns({"_slice": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}))
+    # Stored at once, because these two values would change if a lost executor forced a new sort.
+    location = {"_slice": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}
+    ordered = materialize(ordered.withColumns(location))
     so_far = F.sum("_rows").over(Window.partitionBy(*group).orderBy("_slice"))
     offsets = (
         ordered.groupBy(*group, "_slice")

@@ -84,4 +84,4 @@ def unmined_tokens(rows: DataFrame) -> DataFrame:
     mined = materialize(mine_tokens(rows))
     labels = attach_tokens(distinct_labels(rows), mined, name="mined")
     contained = match_vocabulary(labels, mined.select(*TOKEN).distinct()).withColumnRenamed("tokens", "contained")
-    return contained.where(F.size("contained") > F.size("mined")).withColumn("extra", F.array_except("contained", "mined"))
+    return contained.withColumn("extra", F.array_except("contained", "mined")).where(F.size("extra") > 0)

@@ -42,7 +42,8 @@ def _sharing_pairs(labels: DataFrame) -> DataFrame:
     )
     thrown = lookup(grams, bins, "scope_id").withColumn("bin", F.pmod(F.xxhash64("gram", "input_label"), "bins"))
     others = thrown.withColumnsRenamed({"input_label": "other_label", "input_key": "other_key"})
-    shared_grams = F.size(F.filter(text.distinct_grams("input_key", MIN_TOKEN_LENGTH), lambda gram: F.contains("other_key", gram)))
+    own_grams = text.distinct_grams("input_key", MIN_TOKEN_LENGTH)
+    shared_grams = F.size(F.filter(own_grams, lambda gram: F.contains("other_key", gram)))
     return (
         thrown.join(others, ["scope_id", "gram", "bins", "bin"])
         .where(F.col("input_label") < F.col("other_label"))

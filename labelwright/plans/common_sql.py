@@ -35,7 +35,9 @@ label_rows AS (
 training_rows AS (SELECT * FROM label_rows WHERE split = 'train' AND manual_label IS NOT NULL)"""
 
 ARRIVALS = f"""
-arrivals AS (SELECT DISTINCT *, coalesce(input_label, '') AS label, {key("input_label")} AS input_key FROM incoming_labels)"""
+arrivals AS (
+    SELECT DISTINCT *, coalesce(input_label, '') AS label, {key("input_label")} AS input_key FROM incoming_labels
+)"""
 
 ENTRIES = f"""
 entries AS (
@@ -60,7 +62,9 @@ def common_substrings(name: str, pairs: str, shortest: int = 1) -> str:
     return f"""
 {name}_pairs AS (SELECT DISTINCT a, b FROM {pairs}),
 {name}_left AS (SELECT a, b, unnest(range(1, length(a) - {shortest} + 2)) AS i FROM {name}_pairs),
-{name}_right AS (SELECT b, unnest(range(1, length(b) - {shortest} + 2)) AS j FROM (SELECT DISTINCT b FROM {name}_pairs)),
+{name}_right AS (
+    SELECT b, unnest(range(1, length(b) - {shortest} + 2)) AS j FROM (SELECT DISTINCT b FROM {name}_pairs)
+),
 {name}_cells AS (
     SELECT a, b, i, i - j AS diagonal, i - row_number() OVER (PARTITION BY a, b, i - j ORDER BY i) AS run
     FROM (SELECT *, substr(a, i, {shortest}) AS gram FROM {name}_left)

@@ -18,7 +18,7 @@ def _target_files(spark: SparkSession, data_dir: str) -> CsvFiles:
 
 
 def _both_kinds(labels: DataFrame, targets: DataFrame) -> DataFrame:
-    rows = labels.withColumn("file_kind", F.lit("labels")).unionByName(targets.withColumn("file_kind", F.lit("targets")))
+    rows = labels.withColumn("file_kind", F.lit("labels")).union(targets.withColumn("file_kind", F.lit("targets")))
     return rows.select("scope_id", "file_kind", *labels.drop("scope_id").columns)
 
 

@@ -20,7 +20,7 @@ from labelwright.operators.mapper import (
 from labelwright.operators.sampling import holdout_split
 from labelwright.operators.scaling import lookup, materialize
 from labelwright.plans import upkeep
-from labelwright.session import new_folder
+from labelwright.session import discarding_steps, new_folder
 from labelwright.sources import tables
 from labelwright.sources.bundles import NAME, BundleStore
 from labelwright.sources.stored import StoredTable
@@ -35,13 +35,18 @@ def _store(spark: SparkSession, model_dir: str | None) -> BundleStore:
 
 
 def stored_mapper(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> Mapper:
-    """Load the bundles of all scopes with a dictionary, after training them if ``model_dir`` is still empty.
+    """The bundles that ``model_dir`` holds for the listed scopes.
 
-    These bundles are named by scope id, because a scope may have labels before it has a client.
+    Without a folder, all scopes are first trained and stored in a new one. Those bundles are named
+    by scope id, because a scope may have labels before it is listed with a client.
     """
-    store, (labels, targets) = _store(spark, model_dir), _inputs(spark, data_dir)
-    scopes = targets.select("scope_id", F.lit("scope").alias("client"), F.col("scope_id").cast("string").alias("category")).distinct()
-    if not store.exists():
+    store = _store(spark, model_dir)
+    if model_dir:
+        return store.load(tables.scopes(spark, data_dir))
+    labels, targets = _inputs(spark, data_dir)
+    names = {"client": F.lit("scope"), "category": F.col("scope_id").cast("string")}
+    scopes = targets.select("scope_id").distinct().withColumns(names)
+    with discarding_steps(spark):
         store.save(train_mapper(labels, targets), scopes)
     return store.load(scopes)
 
@@ -68,7 +73,8 @@ def train_two_stage(spark: SparkSession, data_dir: str, report_dir: str | None =
 
 def store_and_reload_bundles(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Store all bundles, check that the loaded ones score exactly alike, and list the features they expect."""
-    store, scopes, (labels, targets) = _store(spark, model_dir), tables.scopes(spark, data_dir), _inputs(spark, data_dir)
+    store, scopes = _store(spark, model_dir), tables.scopes(spark, data_dir)
+    labels, targets = _inputs(spark, data_dir)
     trained = training.train_and_store(store, scopes, labels, targets)
     require_same_probabilities(trained, store.load(scopes), labels)
     features = lookup(store.feature_lists(scopes), scopes, "scope_id")
@@ -77,7 +83,8 @@ def store_and_reload_bundles(spark: SparkSession, data_dir: str, model_dir: str
 
 def resume_training(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Stop a training run after the first of two waves, start it again, and report what each run stored."""
-    store, scopes, (labels, targets) = _store(spark, model_dir), tables.scopes(spark, data_dir), _inputs(spark, data_dir)
+    store, scopes = _store(spark, model_dir), tables.scopes(spark, data_dir)
+    labels, targets = _inputs(spark, data_dir)
     list(islice(training.train_in_waves(store, scopes, labels, targets, waves=2), 1))
     restarted = BundleStore(spark, store.path)
     list(training.train_in_waves(restarted, scopes, labels, targets, waves=1))
@@ -98,7 +105,9 @@ def retrain_changed_scopes(spark: SparkSession, data_dir: str, model_dir: str |
     )
 
 
-def map_incoming_labels(spark: SparkSession, data_dir: str, model_dir: str | None = None, output_dir: str | None = None) -> DataFrame:
+def map_incoming_labels(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None, output_dir: str | None = None
+) -> DataFrame:
     """Give each incoming label its final canonical label from the stored bundles, and store the predictions."""
     arrivals = tables.arrivals(spark, data_dir)
     mapped = stored_mapper(spark, data_dir, model_dir).map_labels(arrivals)

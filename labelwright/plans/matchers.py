@@ -1,6 +1,7 @@
 """Jobs that train the matcher without a gate, on the rows that people mapped to a dictionary entry."""
 
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,53 +17,65 @@ from labelwright.sources.stored import StoredTable
 
 SELECTED_FEATURES = 3
 
-JUDGED_CANDIDATE = ["row_id", "measure", "mapped_label", "scope_id", "split", "is_match"]
 
+class _Experiment(NamedTuple):
+    """Rows with a ``split``, and the nominations that matchers are trained on and then score."""
 
-def _candidates(spark: SparkSession, data_dir: str) -> DataFrame:
-    rows = holdout_split(mapped_to_entry(tables.labels(spark, data_dir)))
-    return matcher.labelled_candidates(rows, tables.dictionary(spark, data_dir))
+    rows: DataFrame
+    nominations: DataFrame
+    dictionary: DataFrame
 
+    @classmethod
+    def read(cls, spark: SparkSession, data_dir: str) -> "_Experiment":
+        rows, dictionary = mapped_to_entry(tables.labels(spark, data_dir)), tables.dictionary(spark, data_dir)
+        return cls(holdout_split(rows), matcher.featured_nominations(rows, dictionary), dictionary)
 
-def _training(candidates: DataFrame) -> DataFrame:
-    return candidates.where(F.col("split") == "train")
+    def training_counts(self) -> DataFrame:
+        return matcher.count_candidates(self.rows.where("split = 'train'"), self.nominations, self.dictionary)
+
+    def report(self, scored_nominations: DataFrame, *columns: str) -> DataFrame:
+        candidates = matcher.labelled_candidates(self.rows, scored_nominations, self.dictionary)
+        return candidates.select("row_id", "measure", "mapped_label", "scope_id", "split", "is_match", *columns)
 
 
 def train_matcher(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn per scope whether a nominated entry is the right one, and score every candidate."""
-    candidates = _candidates(spark, data_dir)
-    return predict_matcher(fit_matcher(_training(candidates)), candidates).select(*JUDGED_CANDIDATE, "match_prob")
+    data = _Experiment.read(spark, data_dir)
+    return data.report(predict_matcher(fit_matcher(data.training_counts()), data.nominations), "match_prob")
 
 
 def matcher_with_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train matchers without and with the similarity score as a feature, to see what the score adds."""
-    candidates = scored = _candidates(spark, data_dir)
+    data = _Experiment.read(spark, data_dir)
     variants = {"prob_without_score": MATCHER_FEATURES, "prob_with_score": (*MATCHER_FEATURES, "score")}
 
     def train_and_score(probability: str) -> DataFrame:
-        return fit_matcher(_training(candidates), features=variants[probability]).score_vectors(candidates, probability)
+        model = fit_matcher(data.training_counts(), features=variants[probability])
+        return model.score_vectors(data.nominations, probability)
 
-    for probability, scores in zip(variants, concurrently(spark, *(partial(train_and_score, name) for name in variants))):
+    scored, results = data.nominations, concurrently(spark, *(partial(train_and_score, name) for name in variants))
+    for probability, scores in zip(variants, results):
         scored = matcher.attach_probabilities(scored, scores, probability)
-    return scored.select(*JUDGED_CANDIDATE, "score", *variants)
+    return data.report(scored, "score", *variants)
 
 
 def matcher_on_selected_features(spark: SparkSession, data_dir: str, importance_dir: str | None = None) -> DataFrame:
     """Rank the features with a first forest, store that ranking, and train each scope's matcher on its best three."""
-    candidates = _candidates(spark, data_dir)
+    data = _Experiment.read(spark, data_dir)
     importances = StoredTable(spark, importance_dir or new_folder(spark, "importances"))
-    importances.replace(fit_matcher(_training(candidates)).importances())
+    importances.replace(fit_matcher(data.training_counts()).importances())
     selection = matcher.select_features(importances.read(), SELECTED_FEATURES)
-    narrowed, features = matcher.pick_features(candidates, selection, SELECTED_FEATURES)
-    scored = predict_matcher(fit_matcher(_training(narrowed), features=features), narrowed)
-    return scored.select(*JUDGED_CANDIDATE, F.array_join("features_used", " ").alias("features_used"), "match_prob")
+    narrowed, features = matcher.pick_features(data.nominations, selection, SELECTED_FEATURES)
+    model = fit_matcher(data._replace(nominations=narrowed).training_counts(), features=features)
+    scored = predict_matcher(model, narrowed).withColumn("features_used", F.array_join("features_used", " "))
+    return data.report(scored, "features_used", "match_prob")
 
 
 def train_shared_matcher(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Train and store one matcher on 70% of the scopes, to see how it serves clients it has never seen."""
     model_dir = model_dir or new_folder(spark, "shared-matcher")
-    candidates = _candidates(spark, data_dir).drop("split")
-    candidates = lookup(candidates, materialize(scope_split(candidates)), "scope_id")
-    bundles.save_matcher(pooled.fit_pooled_matcher(_training(candidates)), model_dir)
-    scored = pooled.predict_pooled_matcher(bundles.load_matcher(spark, model_dir), candidates)
-    return scored.select(*JUDGED_CANDIDATE, "match_prob")
+    data = _Experiment.read(spark, data_dir)
+    data = data._replace(rows=lookup(data.rows.drop("split"), materialize(scope_split(data.nominations)), "scope_id"))
+    bundles.save_matcher(pooled.fit_pooled_matcher(data.training_counts()), model_dir)
+    scored = pooled.predict_pooled_matcher(bundles.load_matcher(spark, model_dir), data.nominations)
+    return data.report(scored, "match_prob")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from labelwright.operators import evaluation, matcher, matching
-from labelwright.operators.labels import KEY, distinct_keys
+from labelwright.operators.labels import KEY, distinct_keys, labelled
 from labelwright.session import new_folder
 from labelwright.sources import export, tables
 
@@ -64,7 +64,9 @@ def nominate_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def matcher_training_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each labelled row's candidates the matcher's six features, and say which are right."""
-    return matcher.labelled_candidates(*_inputs(spark, data_dir)).select(*CANDIDATE, *matcher.MATCHER_FEATURES, "is_match")
+    rows, dictionary = _inputs(spark, data_dir)
+    candidates = matcher.labelled_candidates(rows, matcher.featured_nominations(labelled(rows), dictionary), dictionary)
+    return candidates.select(*CANDIDATE, *matcher.MATCHER_FEATURES, "is_match")
 
 
 def resolve_by_vote(spark: SparkSession, data_dir: str) -> DataFrame:

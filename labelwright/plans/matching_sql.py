@@ -53,7 +53,8 @@ BEST_BY_COSINE = _best_match(
     "CASE WHEN a = '' OR b = '' THEN 0 ELSE list_cosine_similarity(x.counts, y.counts) END",
     helpers=(
         """characters AS (
-            SELECT k, [(length(k) - length(replace(k, chr(code::INT), '')))::DOUBLE FOR code IN range(48, 123)] AS counts
+            SELECT k,
+                [(length(k) - length(replace(k, chr(code::INT), '')))::DOUBLE FOR code IN range(48, 123)] AS counts
             FROM (SELECT input_key AS k FROM label_rows UNION SELECT target_key FROM entries)
         )""",
     ),
@@ -143,7 +144,8 @@ HIT_RATES = query(
         UNION SELECT row_id, 'Prior' FROM label_rows WHERE {same_label("prior_label", "manual_label")}
     )""",
     """tries AS (
-        SELECT row_id, scope_id, unnest(['JaroWinkler', 'DamerauLevenshtein', 'Jaccard', 'Any', 'Prior']) AS match_method
+        SELECT row_id, scope_id,
+            unnest(['JaroWinkler', 'DamerauLevenshtein', 'Jaccard', 'Any', 'Prior']) AS match_method
         FROM label_rows WHERE is_catch_all = 0
     )""",
     """SELECT scope_id, match_method, count(*) AS judged_rows, count(hits.row_id) AS hit_rows,
@@ -169,7 +171,8 @@ UNLISTED_MANUAL_LABELS = query(
     ENTRIES,
     f"""unlisted AS (
         SELECT scope_id, manual_label, {key("manual_label")} AS input_key, count(*) AS row_count
-        FROM label_rows r ANTI JOIN entries e ON r.scope_id = e.scope_id AND {same_label("target_label", "manual_label")}
+        FROM label_rows r
+        ANTI JOIN entries e ON r.scope_id = e.scope_id AND {same_label("target_label", "manual_label")}
         WHERE is_catch_all = 0 GROUP BY 1, 2
     )""",
     ranking("unlisted"),

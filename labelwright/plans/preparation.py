@@ -60,8 +60,8 @@ def balanced_class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def downsample_majority(spark: SparkSession, data_dir: str) -> DataFrame:
     """Balance each scope by sampling its larger class down to the size of the smaller."""
-    rows = labels.flag_catch_all(tables.labels(spark, data_dir)).select("row_id", "scope_id", "input_label", "is_catch_all")
-    return sampling.downsample_majority(rows, "is_catch_all")
+    sample = sampling.downsample_majority(labels.flag_catch_all(tables.labels(spark, data_dir)), "is_catch_all")
+    return sample.select("row_id", "scope_id", "input_label", "is_catch_all")
 
 
 def prior_mapping_confusion(spark: SparkSession, data_dir: str) -> DataFrame:

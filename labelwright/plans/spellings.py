@@ -21,7 +21,8 @@ def spelling_families(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def propagate_manual_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spread manual mappings to unmapped and incoming spellings along chains of near-identical keys."""
-    return families.propagate_labels(tables.labels(spark, data_dir), tables.read_table(spark, data_dir, "incoming_labels"))
+    incoming = tables.read_table(spark, data_dir, "incoming_labels")
+    return families.propagate_labels(tables.labels(spark, data_dir), incoming)
 
 
 def approx_match_all_dictionaries(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from labelwright.operators import gate, mining, vocabulary
 from labelwright.operators.containment import TOKEN
-from labelwright.operators.labels import SHAPE_FEATURES, distinct_labels
+from labelwright.operators.labels import LABEL, SHAPE_FEATURES, distinct_labels
 from labelwright.operators.sampling import training_rows
 from labelwright.operators.scaling import materialize
 from labelwright.operators.vocabulary import token_count, token_list
@@ -79,7 +79,7 @@ def mined_versus_contained_tokens(spark: SparkSession, data_dir: str) -> DataFra
 def extend_vocabulary(spark: SparkSession, data_dir: str, table_dir: str | None = None) -> DataFrame:
     """Add the tokens that incoming labels bring to the stored vocabulary; no existing index moves."""
     known, incoming = (
-        tables.read_table(spark, data_dir, name).select("scope_id", "input_label") for name in ("input_labels", "incoming_labels")
+        tables.read_table(spark, data_dir, name).select(*LABEL) for name in ("input_labels", "incoming_labels")
     )
     table = StoredTable(spark, table_dir or new_folder(spark, "vocabulary"))
     table.start_with(lambda: vocabulary.index_tokens(mining.mine_vocabulary(known)).withColumn("is_new", F.lit(False)))

@@ -79,13 +79,14 @@ UNMINED_TOKENS = query(
 EXTENDED_VOCABULARY = query(
     ROWS,
     ARRIVALS,
-    "all_rows AS (SELECT scope_id, label, input_key FROM label_rows UNION SELECT scope_id, label, input_key FROM arrivals)",
+    "all_rows AS (FROM label_rows UNION ALL BY NAME FROM arrivals)",
     _MINED,
     mining("all_rows", "grown"),
     """marked AS (
         SELECT scope_id, token, m.token_index, m.token_index IS NULL AS is_new
         FROM grown_vocabulary LEFT JOIN mined_vocabulary m USING (scope_id, token)
     )""",
-    """SELECT scope_id, token, row_number() OVER (PARTITION BY scope_id ORDER BY is_new, token) - 1 AS token_index, is_new
+    """SELECT scope_id, token,
+        row_number() OVER (PARTITION BY scope_id ORDER BY is_new, token) - 1 AS token_index, is_new
     FROM marked""",
 )

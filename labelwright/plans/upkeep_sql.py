@@ -42,6 +42,7 @@ CHANGED_NOMINATIONS = query(
     ranking("label_rows", "edited", "now"),
     """SELECT scope_id, input_key, measure, o.target_label AS old_label, n.target_label AS new_label,
         n.score AS new_score
-    FROM (FROM was WHERE match_rank = 1) o FULL JOIN (FROM now WHERE match_rank = 1) n USING (scope_id, input_key, measure)
+    FROM (FROM was WHERE match_rank = 1) o
+    FULL JOIN (FROM now WHERE match_rank = 1) n USING (scope_id, input_key, measure)
     WHERE old_label IS DISTINCT FROM new_label""",
 )

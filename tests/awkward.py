@@ -38,11 +38,11 @@ ODD_TEXTS = [
     "\n",
     "#comment",
     "nul\x00byte",
-    "﻿marked",
+    "\ufeffmarked",
     "CAFÉ",
-    "CAFÉ",
+    "CAFE\u0301",
     "٣ 🍋",
-    "￮",
+    "\uffee",
     "a/b=c%20",
     "0",
     "PURE",
@@ -90,7 +90,11 @@ TABLES = {
         (HUGE, "007", "x" * 400),
     ],
     "input_labels": _numbered(
-        [(scope, label, "", manual) for scope in (WATER, NO_TARGETS, UNNAMED, EMPTIED, HUGE) for label, manual in WATER_LABELS * 2]
+        [
+            (scope, label, "", manual)
+            for scope in (WATER, NO_TARGETS, UNNAMED, EMPTIED, HUGE)
+            for label, manual in WATER_LABELS * 2
+        ]
         + [(ODD, *row) for steps in (0, 1, 2) for row in zip(ODD_TEXTS, _shifted(steps * 2), _shifted(steps))]
     ),
     "target_labels": _numbered(
@@ -114,7 +118,11 @@ TABLES = {
     "incoming_labels": 2
     * _numbered(
         [(scope, None, label, None, at(2, 23)) for scope in (WATER, ODD, 999) for label in ODD_TEXTS]
-        + [(scope, "feed", f"{label} 6PK", at(1, 23, 1969), at(9)) for scope in (WATER, NO_TARGETS, UNNAMED, NO_ROWS) for label, _ in WATER_LABELS]
+        + [
+            (scope, "feed", f"{label} 6PK", at(1, 23, 1969), at(9))
+            for scope in (WATER, NO_TARGETS, UNNAMED, NO_ROWS)
+            for label, _ in WATER_LABELS
+        ]
     ),
     "label_reviews": 2
     * _numbered(

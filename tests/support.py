@@ -43,7 +43,8 @@ def frame(spark, name: str, rows):
 def label_frame(spark, labels, scope_id: int = 1):
     """A label table from labels, or from pairs of label and manual label."""
     pairs = (label if isinstance(label, tuple) else (label, None) for label in labels)
-    return frame(spark, "input_labels", [(row, scope_id, label, "", manual) for row, (label, manual) in enumerate(pairs)])
+    rows = [(row_id, scope_id, label, "", manual) for row_id, (label, manual) in enumerate(pairs)]
+    return frame(spark, "input_labels", rows)
 
 
 def target_frame(spark, labels, scope_id: int = 1):
@@ -63,12 +64,14 @@ def run_sql(data_dir, statement: str) -> pa.Table:
 
 
 def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
-    assert [(field.name, field.type) for field in actual.schema] == [(field.name, field.type) for field in expected.schema]
+    assert (actual.schema.names, actual.schema.types) == (expected.schema.names, expected.schema.types)
     order = [(field.name, "ascending") for field in actual.schema if not pa.types.is_floating(field.type)]
     actual, expected = actual.sort_by(order), expected.sort_by(order)
     for field in actual.schema:
         wanted = expected[field.name].to_pylist()
-        assert actual[field.name].to_pylist() == (pytest.approx(wanted, abs=1e-12) if pa.types.is_floating(field.type) else wanted)
+        if pa.types.is_floating(field.type):
+            wanted = pytest.approx(wanted, abs=1e-12)
+        assert actual[field.name].to_pylist() == wanted
 
 
 def rows_of(table, *columns) -> Counter:

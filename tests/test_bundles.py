@@ -5,9 +5,20 @@ from dataclasses import replace
 from pathlib import Path
 
 import pytest
+from pyspark.ml import Pipeline
 from pyspark.sql import functions as F
 
-from labelwright import BundleStore, ForestSettings, StoredTable, TrainingSettings, cli, train_mapper, training
+from labelwright import (
+    BundleStore,
+    ForestSettings,
+    LabelMapper,
+    LabelMapperModel,
+    StoredTable,
+    TrainingSettings,
+    cli,
+    train_mapper,
+    training,
+)
 from labelwright.functions import draws
 from labelwright.operators.gate import fit_gate, predict_gate
 from labelwright.operators.mapper import require_same_probabilities, train_and_score
@@ -24,8 +35,8 @@ def scopes(spark):
 
 @pytest.fixture(scope="module")
 def labels(spark):
-    rows = [(scope_id, *row) for scope_id in (1, 2, 3) for row in awkward.WATER_LABELS * 4]
-    return frame(spark, "input_labels", [(row_id, scope_id, label, "", manual) for row_id, (scope_id, label, manual) in enumerate(rows)])
+    rows = [(scope_id, label, "", manual) for scope_id in (1, 2, 3) for label, manual in awkward.WATER_LABELS * 4]
+    return frame(spark, "input_labels", [(row_id, *row) for row_id, row in enumerate(rows)])
 
 
 @pytest.fixture(scope="module")
@@ -52,8 +63,20 @@ def test_holdout_truths_and_prior_labels_influence_nothing(labels, targets):
     manual = F.when(draws.in_training("row_id"), F.col("manual_label")).otherwise("ALL OTHER")
     altered = labels.withColumns({"manual_label": manual, "prior_label": F.col("manual_label")})
     columns = ["row_id", "measure", "mapped_label", "catch_all_prob", "match_prob"]
-    mapper, _ = train_and_score(altered, targets, settings)
-    assert rows_of(mapper.score_candidates(labels), *columns) == rows_of(train_and_score(labels, targets, settings)[1], *columns)
+    estimator = LabelMapper(targets)
+    (model,) = Pipeline(stages=[estimator]).fit(altered, {estimator.settings: settings}).stages
+    _, scored = train_and_score(labels, targets, settings)
+    assert rows_of(model.mapper.score_candidates(labels), *columns) == rows_of(scored, *columns)
+
+
+def test_new_spellings_are_mapped_and_other_columns_pass_through(spark, mapper):
+    new = [(1, "GLACIER PEAK 1L", "a"), (1, "STORE BRAND 6PK", "b"), (3, None, "c")]
+    mapped = LabelMapperModel(mapper).transform(spark.createDataFrame(new, ["scope_id", "input_label", "count"]))
+    assert set(rows_of(mapped, "input_label", "count", "mapped_label", "has_model")) == {
+        ("GLACIER PEAK 1L", "a", "GLACIER PEAK", True),
+        ("STORE BRAND 6PK", "b", "ALL OTHER", True),
+        (None, "c", None, False),
+    }
 
 
 @pytest.mark.parametrize("mined_only", [False, True])
@@ -84,7 +107,7 @@ def test_storing_again_replaces_one_bundle_whole(spark, scopes, labels, mapper,
         store.load(scopes)
 
 
-def test_a_half_written_bundle_is_never_loaded_but_trained_again(spark, scopes, labels, targets, mapper, tmp_path, monkeypatch):
+def test_a_half_written_bundle_is_trained_again(spark, scopes, labels, targets, mapper, tmp_path, monkeypatch):
     store = BundleStore(spark, tmp_path)
     store.save(mapper, scopes.where("scope_id = 1"))
 
@@ -104,7 +127,8 @@ def test_a_half_written_bundle_is_never_loaded_but_trained_again(spark, scopes,
 
 def test_an_empty_store_maps_nothing(spark, scopes, labels, tmp_path):
     mapped = BundleStore(spark, tmp_path).load(scopes).map_labels(labels)
-    assert rows_of(mapped, "has_model", "catch_all_prob", "mapped_label", "match_prob") == {(False, None, None, None): labels.count()}
+    results = rows_of(mapped, "has_model", "catch_all_prob", "mapped_label", "match_prob")
+    assert results == {(False, None, None, None): labels.count()}
 
 
 def test_the_command_line_trains_from_files_and_maps_new_labels(spark, tmp_path, capsys):
@@ -115,13 +139,15 @@ def test_the_command_line_trains_from_files_and_maps_new_labels(spark, tmp_path,
     new.write_text("inputLabel\nAQUA PURA 2L\nSTORE BRAND 6PK\n")
 
     def run(command, first, second, category="Water"):
-        return cli.main([command, str(first), str(second), "--client", "Acme", "--category", category, "--models", str(tmp_path / "models")])
+        bundle = ["--client", "Acme", "--category", category, "--models", str(tmp_path / "models")]
+        return cli.main([command, str(first), str(second), *bundle])
 
     assert run("train", labels, targets) == 0
     report = json.loads(capsys.readouterr().out)
     assert (report["status"], report["label_rows"], report["target_count"]) == ("trained", 52, 4)
     assert run("map", new, output) == 0
-    assert set(rows_of(StoredTable(spark, output).read(), "row_id", "mapped_label")) == {(2, "AQUA PURA"), (3, "ALL OTHER")}
+    mapped = rows_of(StoredTable(spark, output).read(), "row_id", "mapped_label")
+    assert set(mapped) == {(2, "AQUA PURA"), (3, "ALL OTHER")}
 
     assert run("train", targets, labels, "Juice") == 1 and "bad_files" in capsys.readouterr().out
     assert run("map", new, output, "Juice") == 1 and "no bundle" in capsys.readouterr().err

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from labelwright.functions import trees
 from labelwright.operators import forest
 from labelwright.operators.forest import ForestSettings
+from labelwright.operators.scaling import materialize
 from tests.support import area_under_roc, rows_of
 
 SETTINGS = ForestSettings(trees=60)
@@ -31,12 +32,12 @@ def samples(spark, count, seed, scope_id=1):
 
 @pytest.fixture(scope="module")
 def train(spark):
-    return samples(spark, 1200, seed=1).checkpoint()
+    return materialize(samples(spark, 1200, seed=1))
 
 
 @pytest.fixture(scope="module")
 def holdout(spark):
-    return samples(spark, 1000, seed=2).checkpoint()
+    return materialize(samples(spark, 1000, seed=2))
 
 
 @pytest.fixture(scope="module")

@@ -43,7 +43,8 @@ def test_batches_equal_the_definitions(pairs):
     left, right = batch([a for a, _ in pairs]), batch([b for _, b in pairs])
     assert list(distances.jaro_winkler(left, right)) == [plain.jaro_winkler(*pair) for pair in pairs]
     assert list(distances.damerau_distance(left, right)) == [plain.edit_distance(*pair) for pair in pairs]
-    assert list(distances.common_substring_length(left, right)) == [len(plain.common_substring(*pair)) for pair in pairs]
+    substrings = [plain.common_substring(*pair) for pair in pairs]
+    assert list(distances.common_substring_length(left, right)) == list(map(len, substrings))
 
 
 @pytest.mark.parametrize("length", [31, 32, 127, 128, 255, 256, 9000])
@@ -56,7 +57,9 @@ def test_counters_do_not_overflow(length):
 
 @pytest.mark.parametrize("name", MEASURES)
 @settings(deadline=None, max_examples=60)
-@given(keys=st.lists(KEYS, min_size=1, max_size=5), entries=st.lists(KEYS, min_size=1, max_size=8), count=st.integers(1, 3))
+@given(
+    keys=st.lists(KEYS, min_size=1, max_size=5), entries=st.lists(KEYS, min_size=1, max_size=8), count=st.integers(1, 3)
+)
 def test_pruning_never_loses_a_winner(name, keys, entries, count):
     ceilings = MEASURES[name].ceiling(Keys(batch(keys)), Keys(batch(entries)))
     truth = np.array([[plain.SCORES[name](key, entry) for entry in entries] for key in keys])
@@ -71,7 +74,8 @@ def test_pruning_never_loses_a_winner(name, keys, entries, count):
 def test_a_large_tile_is_exact_and_scores_few_of_its_pairs(name):
     rng, letters = random.Random(1), "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
     words = ["".join(rng.choices(letters, k=rng.randint(5, 14))) for _ in range(1000)]
-    keys, entries = Keys(batch([plain.misspell(word, rng.randint(0, 12), rng, letters) for word in words[:300]])), Keys(batch(words))
+    typos = [plain.misspell(word, rng.randint(0, 12), rng, letters) for word in words[:300]]
+    keys, entries = Keys(batch(typos)), Keys(batch(words))
     scored = []
 
     def counting(a, b, i, j):

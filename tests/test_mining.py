@@ -14,7 +14,11 @@ from tests import awkward, plain
 from tests.support import label_frame, rows_of
 
 WITNESS_SEARCH = MiningLimits(blocks=0)
-STRATEGIES = {"one task": MiningLimits(), "pairs of blocks": MiningLimits(characters_per_block=700), "witnesses": WITNESS_SEARCH}
+STRATEGIES = {
+    "one task": MiningLimits(),
+    "pairs of blocks": MiningLimits(characters_per_block=700),
+    "witnesses": WITNESS_SEARCH,
+}
 
 
 @pytest.fixture(scope="module")
@@ -84,7 +88,8 @@ def test_containment_finds_nested_repeated_and_long_tokens(spark, texts, pairs):
     known = sorted({token for *_, token in pairs})
     listed = spark.createDataFrame([(1, token) for token in known], "scope_id long, token string")
     matched = vocabulary.match_vocabulary(label_frame(spark, texts), listed).orderBy("row_id").collect()
-    assert [row.tokens for row in matched] == [[token for token in known if token in plain.key(label)] for label in texts]
+    for row, label in zip(matched, texts, strict=True):
+        assert row.tokens == [token for token in known if token in plain.key(label)]
 
 
 def test_extending_a_vocabulary_again_changes_nothing(spark, awkward_dir, tmp_path):

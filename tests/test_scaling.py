@@ -1,6 +1,7 @@
 """The properties that let jobs run on skewed data and on a cluster."""
 
 import re
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -10,13 +11,13 @@ from pyspark.sql import functions as F
 from labelwright.functions import draws
 from labelwright.operators import sampling, scaling
 from labelwright.plans import matching, preparation, tokens
-from labelwright.session import shared_folder
+from labelwright.session import concurrently, discarding_steps, shared_folder
 from tests.support import final_plan, rows_of
 
 
 def skewed(spark, rows):
     """A third of the rows have key 0."""
-    return spark.range(0, rows, 1, 8).select(F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id") % 5000).alias("key"), "id")
+    return spark.range(0, rows, 1, 8).selectExpr("IF(id % 3 = 0, 0, id % 5000) AS key", "id")
 
 
 def session_with(spark, settings):
@@ -50,7 +51,8 @@ def test_a_lookup_is_a_join_that_never_broadcasts_its_rows(spark, how):
 def test_tiles_are_bounded_and_every_pair_meets_once(spark):
     left, right = skewed(spark, 900), skewed(spark, 600).withColumnRenamed("id", "other")
     tiles = scaling.tile(left, right, ["key"], 50, 40)
-    assert rows_of(tiles.left.join(tiles.right, tiles.keys), "id", "other") == rows_of(left.join(right, "key"), "id", "other")
+    meetings = tiles.left.join(tiles.right, tiles.keys)
+    assert rows_of(meetings, "id", "other") == rows_of(left.join(right, "key"), "id", "other")
     for side, bound in ((tiles.left, 50), (tiles.right, 40)):
         assert side.groupBy(*tiles.keys).count().agg(F.max("count")).first()[0] < 1.5 * bound
 
@@ -64,8 +66,9 @@ def test_ranks_equal_a_window_over_the_whole_group(spark):
 def test_an_exact_sample_of_a_large_scope_cuts_inside_a_band(spark):
     rows = spark.range(200_003).select(F.col("id").alias("row_id"), (F.col("id") % 3).alias("scope_id"))
     scope = Window.partitionBy("scope_id")
-    kept = F.row_number().over(scope.orderBy(draws.draw("row_id"), "row_id")) <= F.floor((7 * F.count("*").over(scope) + 5) / 10)
-    assert rows_of(sampling.train_sample(rows, exact=True)) == rows_of(rows.withColumn("kept", kept).where("kept"), *rows.columns)
+    place = F.row_number().over(scope.orderBy(draws.draw("row_id"), "row_id"))
+    expected = rows.withColumn("kept", place <= F.floor((7 * F.count("*").over(scope) + 5) / 10)).where("kept")
+    assert rows_of(sampling.train_sample(rows, exact=True)) == rows_of(expected, *rows.columns)
 
 
 @pytest.mark.parametrize("job", [matching.nominate_candidates, tokens.shared_substring_pairs, tokens.match_vocabulary])
@@ -83,6 +86,17 @@ def test_intermediate_tables_go_to_the_configured_folder(spark):
     assert files and all(spark.conf.get("spark.checkpoint.dir") in path for path in files)
 
 
+def test_only_steps_made_inside_a_block_are_discarded(spark):
+    def exists(table):
+        return Path(table.inputFiles()[0].removeprefix("file:")).exists()
+
+    kept = scaling.materialize(spark.range(3))
+    with discarding_steps(spark):
+        (passing,) = concurrently(spark, lambda: scaling.materialize(kept))
+        assert exists(passing)
+    assert exists(kept) and not exists(passing)
+
+
 def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):

@@ -7,10 +7,10 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from labelwright import StoredTable, read_labels, read_targets
+from labelwright import StoredTable, cli, read_labels, read_targets
 from labelwright.operators import edits, matching
 from labelwright.operators.labels import distinct_keys
-from labelwright.plans import ingestion, upkeep
+from labelwright.plans import ingestion, preparation, upkeep
 from labelwright.sources import csv_files, export, stored, tables
 from tests import awkward
 from tests.support import frame, label_frame, rows_of
@@ -24,7 +24,8 @@ def test_a_label_file_is_read_as_text_without_its_repeated_headers(spark, tmp_pa
     path = tmp_path / "labels.csv"
     lines = [awkward.LABEL_HEADER, '"x,y",,007', "", awkward.LABEL_HEADER, '12" É, b ,"say ""hi"""', '"open,b,c', "a,b"]
     path.write_bytes("\r\n".join(lines).encode("utf-8-sig"))
-    assert sorted(rows_of(read_labels(spark, path, scope_id=4))) == [(2, 4, "x,y", "", "007"), (5, 4, '12" É', " b ", 'say "hi"')]
+    rows = rows_of(read_labels(spark, path, scope_id=4))
+    assert sorted(rows) == [(2, 4, "x,y", "", "007"), (5, 4, '12" É', " b ", 'say "hi"')]
     rejects = csv_files.label_files(csv_files.read_lines(spark, {4: path})).rejects()
     assert sorted(rows_of(rejects, "line_id", "reason")) == [(6, "broken_quoting"), (7, "field_count")]
     with pytest.raises(ValueError, match="targetLevel"):
@@ -36,7 +37,8 @@ def test_line_numbers_do_not_depend_on_how_a_file_is_split(spark, tmp_path):
     path.write_text("\n".join(["targetLevel", *map(str, range(2, 3000))]))
     session = spark.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", "1000")
-    assert sorted(rows_of(read_targets(session, path), "target_ord", "target_label")) == [(n, str(n)) for n in range(2, 3000)]
+    entries = rows_of(read_targets(session, path), "target_ord", "target_label")
+    assert sorted(entries) == [(number, str(number)) for number in range(2, 3000)]
 
 
 def test_very_long_lines_are_parsed_whole(spark):
@@ -47,7 +49,8 @@ def test_very_long_lines_are_parsed_whole(spark):
 
 def test_upserts_win_by_key_and_are_folded_in_eventually(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(stored, "UPSERTS_BEFORE_REWRITE", 3)
-    table = StoredTable(spark, tmp_path, ["id"], live=F.col("value").isNotNull()).replace(pairs(spark, (1, "a"), (2, "b")))
+    table = StoredTable(spark, tmp_path, ["id"], live=F.col("value").isNotNull())
+    table.replace(pairs(spark, (1, "a"), (2, "b")))
     table.upsert(pairs(spark, (2, "c"), (3, "d"))).upsert(pairs(spark, (3, "e"), (1, None)), batch=7)
     assert set(rows_of(table.read())) == {(2, "c"), (3, "e")}
     table.upsert(pairs(spark, (4, "f")))
@@ -71,7 +74,8 @@ def test_an_export_is_plain_csv_in_one_folder_per_scope_and_is_replaced_by_the_n
 
     def write(*scope_ids):
         first, second = (label_frame(spark, awkward.ODD_TEXTS, scope_id) for scope_id in scope_ids)
-        export.write_export(first.union(second).withColumns({"mapped_label": F.lit("X"), "votes": F.lit(1)}), scopes, tmp_path)
+        mapped = first.union(second).withColumns({"mapped_label": F.lit("X"), "votes": F.lit(1)})
+        export.write_export(mapped, scopes, tmp_path)
 
     write(1, 3)
     write(1, 2)
@@ -88,6 +92,12 @@ def test_running_again_changes_nothing(spark, awkward_dir, tmp_path, job):
     assert rows_of(job(spark, awkward_dir, str(tmp_path))) == first
 
 
+def test_the_command_line_runs_a_job_by_name(spark, awkward_dir, tmp_path, capsys):
+    assert cli.main(["run", "class_counts", awkward_dir, str(tmp_path)]) == 0
+    result = spark.read.parquet(capsys.readouterr().out.strip())
+    assert rows_of(result) == rows_of(preparation.class_counts(spark, awkward_dir))
+
+
 def test_refreshed_nominations_equal_nominating_afresh(spark, awkward_dir, tmp_path):
     assert not upkeep.refresh_nominations(spark, awkward_dir, str(tmp_path)).isEmpty()
     dictionary = edits.current_dictionary(upkeep.stored_dictionary(spark, awkward_dir, f"{tmp_path}/dictionary").read())

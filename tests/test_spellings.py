@@ -16,10 +16,8 @@ LIMITS = {"one block": GraphLimits(), "many blocks": GraphLimits(links_per_block
 def variants(rng, lengths, copies, alphabet="ABCDEFG"):
     """Keys in clusters whose edit counts straddle the limit for their length."""
     stems = ["".join(rng.choices(alphabet, k=length)) for length in lengths]
-    return sorted(
-        {plain.misspell(stem, rng.randint(0, len(stem) // 5 + 1), rng, alphabet) for stem in stems for _ in range(copies)}
-        | set(stems)
-    )
+    typos = [plain.misspell(stem, rng.randint(0, len(stem) // 5 + 1), rng, alphabet) for stem in stems * copies]
+    return sorted({*stems, *typos})
 
 
 @pytest.fixture(scope="module")
@@ -41,7 +39,9 @@ def test_no_near_pair_is_missed_at_any_length(spark):
 def test_families_are_the_connected_keys(spark, crowded_keys, limits):
     found = families.spelling_families(label_frame(spark, [*crowded_keys * 2, None, "--"]), LIMITS[limits])
     relatives = {key: plain.hops_from(key, crowded_keys) for key in crowded_keys}
-    assert rows_of(found) == {(1, key, min(family), len(family), 2 * len(family)): 1 for key, family in relatives.items()}
+    assert rows_of(found) == {
+        (1, key, min(family), len(family), 2 * len(family)): 1 for key, family in relatives.items()
+    }
 
 
 @pytest.mark.parametrize("limits", LIMITS)
@@ -67,8 +67,9 @@ def test_chains_have_no_length_limit(spark):
 def test_matching_across_dictionaries_finds_the_best_score(spark):
     keys = [key for key in variants(random.Random(7), [2, 4, 5, 9, 12, 16, 20, 45], 10) if key]
     entries = keys[::3]
-    dictionary = dictionary_frame(spark, entries[:9] + ["", None]).union(dictionary_frame(spark, entries[6:], scope_id=2))
-    matched = neighbours.match_any_dictionary(spark.createDataFrame([(key,) for key in keys], "input_key string"), dictionary).collect()
+    dictionary = dictionary_frame(spark, [*entries[:9], "", None]).union(dictionary_frame(spark, entries[6:], 2))
+    wanted = spark.createDataFrame([(key,) for key in keys], "input_key string")
+    matched = neighbours.match_any_dictionary(wanted, dictionary).collect()
     assert sorted(row.input_key for row in matched) == keys
     for key, label, score in matched:
         scores = {entry: 1 - plain.edit_ratio(key, entry) for entry in entries if plain.is_near(key, entry)}

@@ -14,7 +14,8 @@ from tests.support import label_frame, rows_of
 
 
 def test_shape_features_and_classes(spark):
-    rows = label_frame(spark, [("BLUE SPRING 1.5L", "ALL_OTHER"), ("CAFÉ", "All Other"), ("٣ 🍋", ""), ("a b", None), (None, "ALL OTHER")])
+    texts = [("BLUE SPRING 1.5L", "ALL_OTHER"), ("CAFÉ", "All Other"), ("٣ 🍋", ""), ("a b", None), (None, "ALL OTHER")]
+    rows = label_frame(spark, texts)
     described = labels.flag_catch_all(labels.shape_features(labels.normalize_labels(rows))).orderBy("row_id")
     assert described.select("input_key", *labels.SHAPE_FEATURES, "is_catch_all").collect() == [
         ("BLUESPRING15L", 16, 1, 1, 1),
@@ -27,7 +28,8 @@ def test_shape_features_and_classes(spark):
 
 def test_pair_expressions_equal_the_definitions(spark):
     rng = random.Random(2)
-    keys = [plain.key(label) for label in awkward.ODD_TEXTS] + ["".join(rng.choices("ABc", k=rng.randint(1, 15))) for _ in range(150)]
+    keys = [plain.key(label) for label in awkward.ODD_TEXTS]
+    keys += ["".join(rng.choices("ABc", k=rng.randint(1, 15))) for _ in range(150)]
     pairs = [("ABCDxWXYZ", "WXYZyABCD"), ("WXYZyABCD", "ABCDxWXYZ"), ("xPURE", "y" + "PURE" * 60), ("", "")]
     table = spark.createDataFrame(pairs + [tuple(rng.choices(keys, k=2)) for _ in range(400)], "a string, b string")
     expressions = text.longest_common_substring, similarity.jaro_winkler, similarity.damerau, similarity.jaccard
@@ -53,6 +55,7 @@ def test_a_lone_class_gets_code_zero(spark):
 
 def test_projection_renames_and_checks_columns(spark):
     table = spark.createDataFrame([(1, "x", "y")], "id long, text string, other string")
-    assert labels.project_columns(table, {"text": "input_label", "id": "row_id"}).first().asDict() == {"input_label": "x", "row_id": 1}
+    projected = labels.project_columns(table, {"text": "input_label", "id": "row_id"})
+    assert projected.first().asDict() == {"input_label": "x", "row_id": 1}
     with pytest.raises(ValueError, match="truth"):
         labels.project_columns(table, {"truth": "manual_label"})
