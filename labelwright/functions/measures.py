@@ -1,8 +1,8 @@
 """Find the best dictionary keys for one tile of input keys, scoring as few pairs as possible.
 
-Every measure has a *ceiling*, an upper bound that a few array operations give for
-the whole tile, and an exact *score*. The entries with the highest ceilings are scored first, and an
-entry is dropped as soon as its ceiling falls short of the score to beat. The result is exact.
+Every measure has a *ceiling*, an upper bound that a few array operations give for the whole tile,
+and an exact *score*. The entries with the highest ceilings are scored first, and an entry is dropped
+as soon as its ceiling falls short of the score to beat. The result is exact.
 """
 
 import string
@@ -29,7 +29,10 @@ KEY_ALPHABET = np.frombuffer((string.digits + string.ascii_letters).encode(), np
 TRACKED_REPEATS = 3
 TRACKED_PLACES = 32
 TRIGRAM_BUCKETS = 251
+
+# Ceilings are single-precision floats, so they may fall this much short of the true bound.
 CEILING_SLACK = 1e-4
+
 PAIRS_SCORED_AT_ONCE = 1 << 13
 PAIRS_IN_CACHE = 1 << 15
 
@@ -155,6 +158,8 @@ def _common_substring(a, b, i, j):
 
 
 class Measure(NamedTuple):
+    """``ceiling(a, b)`` covers all pairs of two batches, ``score(a, b, i, j)`` the pairs at the given indexes."""
+
     ceiling: Callable[[Keys, Keys], np.ndarray]
     score: Callable[[Keys, Keys, np.ndarray, np.ndarray], np.ndarray]
 
@@ -184,6 +189,7 @@ def best_entries(measure: Measure, keys: Keys, entries: Keys, count: int) -> tup
     done = np.zeros(len(key), bool)
     while True:
         to_beat = scores.min(axis=1)
+        # A perfect score can only be tied, and ties go to earlier entries.
         last_useful = np.where(to_beat < 1, ceilings.shape[1], best.max(axis=1))
         can_win = ~done & (ceiling >= (to_beat - CEILING_SLACK)[key]) & (entry < last_useful[key])
         if not can_win.any():
@@ -191,6 +197,7 @@ def best_entries(measure: Measure, keys: Keys, entries: Keys, count: int) -> tup
             return np.take_along_axis(best, order, axis=1), np.take_along_axis(scores, order, axis=1)
         key, entry, ceiling = key[can_win], entry[can_win], ceiling[can_win]
 
+        # Of many rivals, score the upper half first: that raises the bar for the rest.
         highest = np.zeros(len(best), ceiling.dtype)
         np.maximum.at(highest, key, ceiling)
         promising = np.minimum((highest + to_beat) / 2, highest)

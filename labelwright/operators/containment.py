@@ -9,6 +9,7 @@ from labelwright.operators.scaling import lookup, spread
 # Shorter shared substrings are not tokens.
 MIN_TOKEN_LENGTH = 4
 
+GRAM = ["scope_id", "gram"]
 TOKEN = ["scope_id", "token"]
 KEY_TOKEN = ["scope_id", "input_key", "token"]
 
@@ -34,7 +35,7 @@ def token_occurrences(keys: DataFrame, vocabulary: DataFrame) -> DataFrame:
         .withColumn("gram", key_slice("start", MIN_TOKEN_LENGTH))
     )
     substrings = (
-        lookup(grams, lengths, ["scope_id", "gram"])
+        lookup(grams, lengths, GRAM)
         .withColumn("length", F.explode_outer("lengths"))
         .where(F.col("start") + F.col("length") - 1 <= F.octet_length("input_key"))
         .select(*keys.columns, "start", key_slice("start", "length").alias("token"))

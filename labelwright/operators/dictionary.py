@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from labelwright.operators.labels import normalize_labels
 from labelwright.operators.neighbours import near_keys
-from labelwright.operators.scaling import cluster_by, lookup, tile
+from labelwright.operators.scaling import lookup, tile
 
 LABELS_PER_TILE = 2048
 
@@ -44,8 +44,7 @@ def confusable_entries(dictionary: DataFrame) -> DataFrame:
     others = entries.withColumnsRenamed({"key": "other_key", "entry": "other"})
     tiles = tile(links, others, ["scope_id", "other_key"], LABELS_PER_TILE, LABELS_PER_TILE)
     return (
-        cluster_by(tiles.left, *tiles.keys)
-        .join(tiles.right, tiles.keys)
+        tiles.join()
         .where((F.col("edit_distance") > 0) | (F.col("entry") < F.col("other")))
         .select(
             "scope_id",

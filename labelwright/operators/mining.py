@@ -18,13 +18,14 @@ from pyspark.sql import functions as F
 
 from labelwright.functions import substrings, text
 from labelwright.operators import witnesses
-from labelwright.operators.containment import MIN_TOKEN_LENGTH, TOKEN
+from labelwright.operators.containment import GRAM, MIN_TOKEN_LENGTH, TOKEN
 from labelwright.operators.labels import distinct_labels
 from labelwright.operators.scaling import (
+    Tiles,
     apply_per_block,
     blocks_for,
-    cluster_by,
     every_block,
+    group_sizes,
     lookup,
     materialize,
     only_scopes,
@@ -48,25 +49,24 @@ def shared_substrings(rows: DataFrame, labels_per_tile: int = LABELS_PER_TILE) -
     Two keys share a token exactly if they share a gram of the minimum length, so this is a salted
     equi-join on grams. A pair is kept only at the first gram it shares, which saves a ``distinct``.
     """
-    labels = distinct_labels(rows)
+    labels = materialize(distinct_labels(rows))
     grams = labels.withColumn("gram", F.explode(text.distinct_grams("input_key", MIN_TOKEN_LENGTH)))
-    tiles = tile(grams, grams, ["scope_id", "gram"], labels_per_tile, labels_per_tile)
-    left = tiles.left.withColumnsRenamed({"input_label": "left_label", "input_key": "left_key"})
-    right = tiles.right.withColumnsRenamed({"input_label": "right_label", "input_key": "right_key"})
-    start = F.position("gram", "left_key")
-    left = cluster_by(left, *tiles.keys).withColumns(
-        {
-            "earlier_grams": text.distinct_grams(F.left("left_key", start + (MIN_TOKEN_LENGTH - 2)), MIN_TOKEN_LENGTH),
-            "left_key": F.substr("left_key", start),
-        }
-    )
-    met_before = F.exists(F.reverse("earlier_grams"), lambda gram: F.contains("right_key", gram))
-    token = text.longest_common_substring("left_key", "right_key")
-    return (
-        left.join(right.hint("shuffle_hash"), tiles.keys)
-        .where((F.col("left_label") != F.col("right_label")) & ~met_before)
-        .select("scope_id", "left_label", "right_label", token.alias("token"))
+    shared = group_sizes(grams, grams, GRAM).where(F.col("lefts") > 1)
+    tiles = tile(grams, grams, GRAM, labels_per_tile, labels_per_tile, shared)
+    pairs = Tiles(
+        tiles.left.withColumnsRenamed({"input_label": "left_label", "input_key": "left_key"}),
+        tiles.right.withColumnsRenamed({"input_label": "right_label", "input_key": "right_key"}),
+        tiles.keys,
+    ).join()
+
+    start, left_bytes = F.position("gram", "left_key"), F.col("left_key").cast("binary")
+    met_before = F.exists(
+        F.sequence(start - 1, F.lit(1)),
+        lambda earlier: F.contains("right_key", F.substring(left_bytes, earlier, MIN_TOKEN_LENGTH).cast("string")),
     )
+    first_meetings = pairs.where((F.col("left_label") != F.col("right_label")) & ((start == 1) | ~met_before))
+    token = text.longest_common_substring(F.substr("left_key", start), "right_key")
+    return first_meetings.select("scope_id", "left_label", "right_label", token.alias("token"))
 
 
 def mine_tokens(rows: DataFrame, limits: MiningLimits = MiningLimits()) -> DataFrame:

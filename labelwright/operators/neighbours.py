@@ -12,16 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from labelwright.functions import similarity, text
-from labelwright.operators.scaling import (
-    cluster_by,
-    group_sizes,
-    lookup,
-    materialize,
-    rank_within,
-    spread,
-    tile,
-    top_rows,
-)
+from labelwright.operators.scaling import group_sizes, lookup, materialize, rank_within, spread, tile, top_rows
 
 CHARACTERS_PER_EDIT = 5
 KEYS_PER_TILE = 4096
@@ -78,6 +69,7 @@ def _sought_pieces(keys: DataFrame) -> DataFrame:
     length, longer, piece = F.col("length"), F.col("longer"), F.col("piece")
     longest = length + _div(length, CHARACTERS_PER_EDIT - 1)
     lost, later_edits = longer - length, _allowed_edits(longer) - piece
+    # Some intact piece has at most ``piece`` edits before it and ``later_edits`` after, which bounds its shift.
     placed = (
         keys.withColumn("longer", _span(length, F.least(longest, F.lit(LONGEST_PLACED_KEY))))
         .withColumn("piece", _span(0, _allowed_edits(longer)))
@@ -94,6 +86,7 @@ def _sought_pieces(keys: DataFrame) -> DataFrame:
 
 
 def _profile(keys: DataFrame, within: Sequence[str]) -> DataFrame:
+    """The keys that are long enough to have a neighbour, with their ``length`` and character ``mask``."""
     keys = spread(keys.where(F.length("key") >= CHARACTERS_PER_EDIT - 1), *within, "key")
     summary = F.length("key").alias("length"), text.character_mask("key").alias("mask")
     return materialize(keys.select(*within, "key", *summary))
@@ -101,22 +94,22 @@ def _profile(keys: DataFrame, within: Sequence[str]) -> DataFrame:
 
 def _links(filed: DataFrame, sought: DataFrame, within: Sequence[str], sizes: DataFrame | None = None) -> DataFrame:
     """Each near-identical filed ``key`` and sought ``other_key`` once, the first greater by (length, text)."""
-    tiles = tile(filed, sought, [*within, "signature"], KEYS_PER_TILE, KEYS_PER_TILE, sizes)
-    others = tiles.right.withColumnsRenamed({name: f"other_{name}" for name in ("key", "length", "mask")})
+    others = sought.withColumnsRenamed({name: f"other_{name}" for name in ("key", "length", "mask")})
+    tiles = tile(filed, others, [*within, "signature"], KEYS_PER_TILE, KEYS_PER_TILE, sizes)
     allowed, lost = _allowed_edits(F.col("length")), F.col("length") - F.col("other_length")
 
     def lacking(mask: str, other: str) -> Column:
         return F.bit_count(F.col(mask).bitwiseAND(F.bitwise_not(other)))
 
+    # Each character that only one key has costs an edit, and so does each character of lost length.
     possible = (
         lost.between(0, allowed)
         & (lacking("mask", "other_mask") <= allowed)
         & (lacking("other_mask", "mask") <= allowed - lost)
         & ((lost > 0) | (F.col("key") > F.col("other_key")))
     )
-    hits = cluster_by(others, *tiles.keys).join(tiles.left.hint("shuffle_hash"), tiles.keys).where(possible)
     pair = [*within, "key", "other_key"]
-    candidates = spread(hits.select(*pair).distinct(), *pair)
+    candidates = spread(tiles.join().where(possible).select(*pair).distinct(), *pair)
     measured = candidates.withColumn("edit_distance", similarity.damerau_distance("key", "other_key"))
     return measured.where(F.col("edit_distance") <= _allowed_edits(F.length("key")))
 

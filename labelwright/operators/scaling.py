@@ -50,14 +50,12 @@ def _task_count(spark: SparkSession, tasks_per_core: int = 1) -> int:
     return max(configured, tasks_per_core * spark.sparkContext.defaultParallelism)
 
 
-def cluster_by(frame: DataFrame, *keys: Column | str) -> DataFrame:
-    """Shuffle for a CPU-heavy join. The explicit count stops Spark merging small partitions into one task."""
-    return frame.repartition(_task_count(frame.sparkSession), *keys)
-
-
 def spread(frame: DataFrame, *identity: Column | str) -> DataFrame:
-    """Deal rows out evenly to all cores ahead of CPU-heavy expressions, the same way on every retry."""
-    return cluster_by(frame, F.xxhash64(*identity))
+    """Deal rows out evenly ahead of CPU-heavy expressions, the same way on every retry.
+
+    The explicit count stops Spark from merging partitions that are small in bytes into one task.
+    """
+    return frame.repartition(_task_count(frame.sparkSession), F.xxhash64(*identity))
 
 
 def blocks_for(size: Column | str, block_size: int) -> Column:
@@ -74,10 +72,17 @@ def every_block(blocks: Column | str) -> Column:
 
 
 class Tiles(NamedTuple):
+    """Two salted tables, and the columns that name a tile in both."""
+
     left: DataFrame
     right: DataFrame
     keys: list[str]
 
+    def join(self) -> DataFrame:
+        """Join within tiles, on all cores, by a merge join: it can spill, and trusts no size estimate."""
+        left = self.left.repartition(_task_count(self.left.sparkSession), *self.keys)
+        return left.join(self.right.hint("merge"), self.keys)
+
 
 def group_sizes(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
     """The number of ``lefts`` and ``rights`` in each group of ``on`` that both tables have."""

@@ -48,6 +48,7 @@ _ALL = (
     matching.best_match_lcs,
     matching.top_candidates,
     matching.nominate_candidates,
+    matching.nominate_candidates_farthest,
     matching.matcher_training_table,
     matching.resolve_by_vote,
     matching.map_by_lookup_then_match,

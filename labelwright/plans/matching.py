@@ -55,11 +55,16 @@ def top_candidates(spark: SparkSession, data_dir: str, count: int = SUGGESTIONS)
     return best.select(*KEY, "measure", "match_rank", "mapped_label", "score")
 
 
-def nominate_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+def nominate_candidates(spark: SparkSession, data_dir: str, farthest_damerau: bool = False) -> DataFrame:
     """Let three measures each nominate a dictionary key for every row, and list all entries with that key."""
     rows, dictionary = _inputs(spark, data_dir)
-    candidates = matching.attach_candidates(rows, matching.key_candidates(distinct_keys(rows), dictionary))
-    return candidates.select(*CANDIDATE, "input_key", "mapped_key", "score")
+    candidates = matching.key_candidates(distinct_keys(rows), dictionary, farthest_damerau)
+    return matching.attach_candidates(rows, candidates).select(*CANDIDATE, "input_key", "mapped_key", "score")
+
+
+def nominate_candidates_farthest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the candidates of models whose edit measure nominates the farthest entry, scored by that distance."""
+    return nominate_candidates(spark, data_dir, farthest_damerau=True)
 
 
 def matcher_training_table(spark: SparkSession, data_dir: str) -> DataFrame:

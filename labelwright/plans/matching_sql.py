@@ -73,6 +73,19 @@ ROW_CANDIDATES = query(
     FROM label_rows JOIN candidates USING (scope_id, input_key)""",
 )
 
+ROW_CANDIDATES_WITH_FARTHEST = query(
+    _MATCHED,
+    """nominated AS (
+        SELECT scope_id, input_key, measure, target_key, if(measure = 'DamerauLevenshtein', 1 - score, score) AS value
+        FROM ranked
+        QUALIFY row_number() OVER (
+            PARTITION BY scope_id, input_key, measure ORDER BY round(value, 9) DESC, target_ord) = 1
+    )""",
+    """SELECT row_id, measure, target_label AS mapped_label, scope_id, input_key, target_key AS mapped_key,
+        value AS score
+    FROM label_rows JOIN nominated USING (scope_id, input_key) JOIN entries USING (scope_id, target_key)""",
+)
+
 MATCHER_TRAINING_TABLE = query(
     _MATCHED,
     common_substrings("shared", "(SELECT input_key AS a, mapped_key AS b FROM candidates)"),
