@@ -45,6 +45,15 @@ def only_scopes(rows: DataFrame, scopes: DataFrame) -> DataFrame:
     return lookup(rows, scopes.select("scope_id"), "scope_id", "left_semi")
 
 
+def touched_by(table: DataFrame, rows: DataFrame, on: Sequence[str]) -> DataFrame:
+    """The part of a large ``table`` whose keys occur in ``rows``.
+
+    Do this before a few rows are left-joined to the table. That join would shuffle all of it,
+    whereas here Spark can broadcast the keys if they are few.
+    """
+    return table.join(rows.select(*on).distinct(), list(on), "left_semi")
+
+
 def _task_count(spark: SparkSession, tasks_per_core: int = 1) -> int:
     configured = int(spark.conf.get("spark.sql.shuffle.partitions", "1"))
     return max(configured, tasks_per_core * spark.sparkContext.defaultParallelism)
@@ -114,7 +123,9 @@ def tile(
     )
 
     def place(side: DataFrame, own: str, other: str) -> DataFrame:
-        return lookup(side, grid, on).select(
+        # Spark adds this filter on the counting branch; with it on both, they share one shuffle.
+        keyed = side.where(" AND ".join(f"{key} IS NOT NULL" for key in on))
+        return lookup(keyed, grid, on).select(
             *side.columns,
             own_block(f"{own}_blocks", *side.columns).alias(f"{own}_block"),
             every_block(f"{other}_blocks").alias(f"{other}_block"),
