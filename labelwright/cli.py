@@ -6,6 +6,7 @@ import sys
 from collections.abc import Sequence
 from dataclasses import replace
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from labelwright.operators.gate import GATE_FOREST
@@ -85,6 +86,6 @@ def main(arguments: Sequence[str] | None = None) -> int:
     options = _parser().parse_args(arguments)
     try:
         return options.run(SparkSession.getActiveSession() or build_session(), options)
-    except ValueError as problem:
+    except (ValueError, AnalysisException) as problem:
         print(problem, file=sys.stderr)
         return 1

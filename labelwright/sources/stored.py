@@ -25,6 +25,8 @@ def no_rows(spark: SparkSession, schema: str) -> DataFrame:
 
 
 class Version(NamedTuple):
+    """A complete write, and the micro-batch that made it if there was one."""
+
     number: int
     kind: str
     batch: int
@@ -42,8 +44,9 @@ class VersionedFolder:
         listing = self._files.listStatus(self._markers) if self._files.exists(self._markers) else []
         versions = []
         for name in (marker.getPath().getName() for marker in listing):
-            number, kind, batch, _ = name.split("_")
-            versions.append(Version(int(number), kind, int(batch), f"{self.path}/{name}"))
+            write, _, batch = name.partition("_batch")
+            number, kind, _ = write.split("_")
+            versions.append(Version(int(number), kind, int(batch or NO_BATCH), f"{self.path}/{name}"))
         return sorted(versions)
 
     def current(self) -> list[Version]:
@@ -64,8 +67,9 @@ class VersionedFolder:
         return any(version.batch >= batch for version in self.versions())
 
     def publish(self, write: Callable[[str], None], kind: str = REPLACE, batch: int = NO_BATCH) -> None:
+        """Let ``write`` fill a new subfolder, then mark that as complete."""
         number = max((version.number for version in self.versions()), default=0) + 1
-        name = f"{number:08d}_{kind}_{batch}_{uuid.uuid4().hex[:12]}"
+        name = f"{number:08d}_{kind}_{uuid.uuid4().hex[:12]}" + ("" if batch == NO_BATCH else f"_batch{batch}")
         write(f"{self.path}/{name}")
         self._files.create(self._markers.suffix(f"/{name}"), False).close()
 
