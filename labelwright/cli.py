@@ -83,6 +83,7 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
+    """Run one command and return the exit status: 1 if its input is unusable, else 0."""
     options = _parser().parse_args(arguments)
     try:
         return options.run(SparkSession.getActiveSession() or build_session(), options)

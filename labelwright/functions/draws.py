@@ -13,6 +13,7 @@ DRAW_BITS = 32
 
 
 def digest(value: Column | str, seed: int = SEED) -> Column:
+    """The hexadecimal MD5 of ``seed:value``."""
     return F.md5(F.concat(F.lit(f"{seed}:"), column(value).cast("string")))
 
 
@@ -22,6 +23,7 @@ def draw(value: Column | str, seed: int = SEED) -> Column:
 
 
 def in_training(value: Column | str, seed: int = SEED, percent: int = TRAIN_PERCENT) -> Column:
+    """True for about ``percent`` of all values."""
     return draw(value, seed) % 100 < percent
 
 

@@ -20,6 +20,7 @@ def _batched(measure: Callable, left: Column | str, right: Column | str) -> Colu
 
 
 def jaro_winkler(left: Column | str, right: Column | str) -> Column:
+    """Matching characters and their order, with a bonus for a common prefix if that score exceeds 0.7."""
     return _batched(distances.jaro_winkler, left, right)
 
 
@@ -34,6 +35,7 @@ def edit_similarity(distance: Column | str, left: Column | str, right: Column |
 
 
 def damerau(left: Column | str, right: Column | str) -> Column:
+    """``edit_similarity`` by ``damerau_distance``."""
     return edit_similarity(damerau_distance(left, right), left, right)
 
 
@@ -44,4 +46,5 @@ def jaccard(left: Column | str, right: Column | str) -> Column:
 
 
 def common_substring_length(left: Column | str, right: Column | str) -> Column:
+    """Length of the longest contiguous substring of both keys. Cheapest with the shorter key on the left."""
     return F.length(longest_common_substring(left, right)).cast("long")

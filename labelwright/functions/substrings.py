@@ -52,6 +52,8 @@ def mined_tokens(keys: Sequence[str], min_length: int) -> Iterator[tuple[str, st
 
 
 def common_prefix(left: Column | str, right: Column | str) -> Column:
+    """The longest text that both strings start with."""
+
     def shared_start(a: pd.Series, b: pd.Series) -> pd.Series:
         return pd.Series([commonprefix(pair) for pair in zip(a, b)], dtype=object)
 

@@ -22,22 +22,27 @@ def column(value: Column | str) -> Column:
 
 
 def label_text(label: Column | str) -> Column:
+    """The label, or empty text for null."""
     return F.coalesce(label, F.lit(""))
 
 
 def label_key(label: Column | str) -> Column:
+    """The label without anything but ASCII letters and digits."""
     return F.regexp_replace(label_text(label), NOT_KEY_CHARACTER, "")
 
 
 def label_length(label: Column | str) -> Column:
+    """The number of code points."""
     return F.length(label_text(label)).cast("long")
 
 
 def has_digit(label: Column | str) -> Column:
+    """1 if the label holds one of 0 to 9, else 0."""
     return label_text(label).rlike(DIGIT).cast("long")
 
 
 def has_special_char(label: Column | str) -> Column:
+    """1 if the label holds anything but ASCII letters, ASCII digits and spaces, else 0."""
     return label_text(label).rlike(SPECIAL_CHARACTER).cast("long")
 
 
@@ -47,6 +52,7 @@ def is_catch_all(label: Column | str) -> Column:
 
 
 def unify_catch_all(label: Column | str) -> Column:
+    """The label, with all catch-all spellings turned into one."""
     return F.when(is_catch_all(label), CATCH_ALL).otherwise(column(label))
 
 

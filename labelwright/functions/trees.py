@@ -27,6 +27,7 @@ class Examples:
         np.bitwise_or.at(self.tests, (flag, self.holder_byte), self.holder_bit)
 
     def varying_features(self) -> np.ndarray:
+        """The features in which the examples differ, and which are thus worth trying."""
         return np.flatnonzero(np.r_[self.holder_count[: self.flag_count] < self.size, np.ptp(self.bins, axis=1) > 0])
 
     def binned_members(self, nodes: np.ndarray, node: np.ndarray, feature: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -46,6 +47,7 @@ class Examples:
         )
 
     def children(self, nodes: np.ndarray, level: np.ndarray) -> np.ndarray:
+        """The next level: the members that pass each split node's test, then those that fail it."""
         split = np.flatnonzero(level >= 0)
         parents = nodes.take(split, axis=0)
         passing = parents & self.tests.take(level[split], axis=0)

@@ -54,6 +54,7 @@ class Gate:
         return self.score_vectors(_encode(only_scopes(distinct_labels(rows), self.scopes), self.vocabulary))
 
     def score_vectors(self, vectors: DataFrame) -> DataFrame:
+        """Like ``score_labels``, for labels that are already encoded."""
         return forest.predict(self.forests, vectors, ["input_label"], "catch_all_prob")
 
     def feature_list(self) -> DataFrame:
@@ -67,6 +68,7 @@ class Gate:
         return tokens.union(shapes).toDF("scope_id", "feature_index", "feature_name")
 
     def importances(self) -> DataFrame:
+        """``scope_id, feature_name, importance`` for the tokens and shape features."""
         return forest.feature_importances(self.forests, SHAPE_FEATURES)
 
 
@@ -141,6 +143,7 @@ def is_routed() -> Column:
 
 
 def route_to_matcher(scored: DataFrame) -> DataFrame:
+    """The rows that are predicted not to be catch-all, whatever their manual label."""
     return scored.where(is_routed())
 
 

@@ -19,6 +19,7 @@ SHAPE_FEATURES = ("label_length", "has_digit", "has_special_char")
 
 
 def require_columns(frame: DataFrame, names: Sequence[str], what: str) -> None:
+    """Raise a ``ValueError`` that names the missing columns, if any."""
     missing = [name for name in names if name not in frame.columns]
     if missing:
         raise ValueError(f"The {what} lacks the column(s) {', '.join(missing)}.")
@@ -46,6 +47,7 @@ def distinct_labels(rows: DataFrame) -> DataFrame:
 
 
 def distinct_keys(rows: DataFrame) -> DataFrame:
+    """``scope_id, input_key`` for each distinct key of a scope."""
     return normalize_labels(rows).select(*KEY).distinct()
 
 

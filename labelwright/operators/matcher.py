@@ -31,6 +31,7 @@ class Matcher:
         return forest.predict(self.forests, vectors, self.features, probability)
 
     def importances(self) -> DataFrame:
+        """``scope_id, feature_name, importance`` for the matcher's features."""
         return forest.feature_importances(self.forests, self.features)
 
 

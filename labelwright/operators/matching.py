@@ -92,10 +92,12 @@ def best_match(rows: DataFrame, dictionary: DataFrame, measure: str) -> DataFram
 
 
 def best_match_jaro_winkler(rows: DataFrame, dictionary: DataFrame) -> DataFrame:
+    """``best_match`` by Jaro-Winkler similarity, which favours a common start."""
     return best_match(rows, dictionary, JARO_WINKLER)
 
 
 def best_match_damerau(rows: DataFrame, dictionary: DataFrame) -> DataFrame:
+    """``best_match`` by one minus the edit distance over the longer key's length."""
     return best_match(rows, dictionary, DAMERAU)
 
 
@@ -105,14 +107,17 @@ def farthest_match_damerau(rows: DataFrame, dictionary: DataFrame) -> DataFrame:
 
 
 def best_match_jaccard(rows: DataFrame, dictionary: DataFrame) -> DataFrame:
+    """``best_match`` by the overlap of the sets of characters, which ignores their order."""
     return best_match(rows, dictionary, JACCARD)
 
 
 def best_match_cosine(rows: DataFrame, dictionary: DataFrame) -> DataFrame:
+    """``best_match`` by the cosine of the character counts."""
     return best_match(rows, dictionary, COSINE)
 
 
 def best_match_lcs(rows: DataFrame, dictionary: DataFrame) -> DataFrame:
+    """``best_match`` by the longest common substring's length over the longer key's."""
     return best_match(rows, dictionary, COMMON_SUBSTRING)
 
 

@@ -136,6 +136,7 @@ class LinkFinder:
         self._quiet, self.crowds = sizes.where(~crowded), sizes.where(crowded)
 
     def links_outside_crowds(self) -> DataFrame:
+        """``scope_id, key, other_key`` for the near-identical keys that share a piece which is not crowded."""
         return _links(*self._sides, SCOPE, self._quiet).drop("edit_distance")
 
     def improving_links(self, offers: DataFrame, standings: DataFrame, leagues: int | None) -> DataFrame:

@@ -68,6 +68,7 @@ def spread(frame: DataFrame, *identity: Column | str) -> DataFrame:
 
 
 def blocks_for(size: Column | str, block_size: int) -> Column:
+    """How many blocks it takes to hold ``size`` items; at least one."""
     return F.greatest(F.ceil(column(size) / block_size), F.lit(1)).cast("int")
 
 
@@ -77,6 +78,7 @@ def own_block(blocks: Column | str, *identity: Column | str) -> Column:
 
 
 def every_block(blocks: Column | str) -> Column:
+    """One copy of the row for each block."""
     return F.explode(F.sequence(F.lit(0), column(blocks) - 1))
 
 

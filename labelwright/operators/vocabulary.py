@@ -39,6 +39,7 @@ def match_vocabulary(rows: DataFrame, vocabulary: DataFrame) -> DataFrame:
 
 
 def token_list(tokens: Column | str = "tokens") -> Column:
+    """An array of tokens as one space-separated text."""
     return F.array_join(tokens, " ")
 
 
@@ -46,12 +47,10 @@ def token_count(tokens: Column | str = "tokens") -> Column:
     return F.size(tokens).cast("long")
 
 
-def vocabulary_sizes(vocabulary: DataFrame) -> DataFrame:
-    return vocabulary.groupBy("scope_id").agg(F.count("*").alias("vocabulary_size"))
-
-
 def with_vocabulary_size(rows: DataFrame, vocabulary: DataFrame) -> DataFrame:
-    return lookup(rows, vocabulary_sizes(vocabulary), "scope_id", "left").fillna({"vocabulary_size": 0})
+    """Add ``vocabulary_size``, the number of tokens of the row's scope."""
+    sizes = vocabulary.groupBy("scope_id").agg(F.count("*").alias("vocabulary_size"))
+    return lookup(rows, sizes, "scope_id", "left").fillna({"vocabulary_size": 0})
 
 
 def new_tokens(indexed: DataFrame, mined: DataFrame) -> DataFrame:

@@ -21,6 +21,7 @@ UPSERTS_BEFORE_REWRITE = 32
 
 
 def no_rows(spark: SparkSession, schema: str) -> DataFrame:
+    """An empty table that costs no task to read."""
     return spark.createDataFrame([], schema).limit(0)
 
 
@@ -41,6 +42,7 @@ class VersionedFolder:
         self._files, self._markers = file_system(spark, f"{self.path}/_complete")
 
     def versions(self) -> list[Version]:
+        """All complete writes, oldest first."""
         listing = self._files.listStatus(self._markers) if self._files.exists(self._markers) else []
         versions = []
         for name in (marker.getPath().getName() for marker in listing):
@@ -57,6 +59,7 @@ class VersionedFolder:
         return versions[max((place for place, version in enumerate(versions) if version.kind == REPLACE), default=0) :]
 
     def superseded(self) -> list[str]:
+        """The subfolders that a later write has replaced."""
         return [version.path for version in self.versions()[: -len(self.current())]]
 
     def exists(self) -> bool:
@@ -75,10 +78,10 @@ class VersionedFolder:
 
 
 class StoredTable(VersionedFolder):
-    """A Parquet table in a versioned folder.
+    """A Parquet table in a versioned folder. One with a ``key`` takes upserts, one without takes appends.
 
-    An upsert writes only its own rows, which win by ``key`` on reading. Upserting a row that does
-    not satisfy ``live`` removes its key from the table.
+    An upsert writes only its own rows, which win on reading. Upserting a row that does not satisfy
+    ``live`` removes its key from the table. Both are recorded in the files, so a reader needs neither.
     """
 
     def __init__(self, spark: SparkSession, path: str, key: Sequence[str] = (), live: Column | None = None):
@@ -86,6 +89,7 @@ class StoredTable(VersionedFolder):
         self.key, self.live = list(key), F.lit(True) if live is None else live
 
     def replace(self, rows: DataFrame) -> "StoredTable":
+        """Make ``rows`` the table's whole content."""
         self.publish(rows.write.parquet)
         return self
 
@@ -100,22 +104,32 @@ class StoredTable(VersionedFolder):
         return nothing.columns
 
     def append(self, rows: DataFrame, batch: int = NO_BATCH) -> "StoredTable":
+        """Add ``rows`` to the table."""
+        if self.key:
+            raise ValueError("A table with a key takes upserts, not appends.")
         self.publish(rows.write.parquet, APPEND, batch)
         return self
 
     def upsert(self, rows: DataFrame, batch: int = NO_BATCH) -> "StoredTable":
+        """Insert or replace ``rows``, one per key. Now and then the table is rewritten, to keep reading cheap."""
         if not self.key:
-            raise ValueError("Only a table with a key can be upserted into.")
-        self.publish(rows.write.parquet, UPSERT if self.exists() else REPLACE, batch)
+            raise ValueError("A table without a key takes appends, not upserts.")
+        if not self.exists():
+            self.publish(rows.where(self.live).write.parquet, REPLACE, batch)
+            return self
+        marked = rows.select("*", self.live.alias("_live", metadata={"key": self.key}))
+        self.publish(marked.write.parquet, UPSERT, batch)
         return self.replace(self.read()) if len(self.current()) > UPSERTS_BEFORE_REWRITE else self
 
     def read(self) -> DataFrame:
+        """The table as it is now. Later writes do not change the result."""
         first, *later = self.current()
         if all(version.kind == APPEND for version in later):
             return self.spark.read.parquet(first.path, *(version.path for version in later))
         base = self.spark.read.parquet(first.path)
-        upserts = self.spark.read.schema(base.schema).parquet(*(version.path for version in later))
+        upserts = self.spark.read.parquet(*(version.path for version in later))
+        key = upserts.schema["_live"].metadata["key"]
         if len(later) > 1:
             dated = upserts.withColumn("_written", F.col("_metadata.file_path"))
-            upserts = top_rows(dated, self.key, [F.desc("_written")], 1, "_place").select(*base.columns)
-        return upserts.where(self.live).unionByName(base.join(upserts, self.key, "left_anti"))
+            upserts = top_rows(dated, key, [F.desc("_written")], 1, "_place")
+        return upserts.where("_live").select(*base.columns).unionByName(base.join(upserts, key, "left_anti"))

@@ -33,18 +33,22 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch:
 
 
 def scopes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The client and category of each scope."""
     return read_table(spark, data_dir, "mapping_scopes")
 
 
 def labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The labels with their earlier and manual mappings."""
     return read_table(spark, data_dir, "input_labels")
 
 
 def targets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dictionaries as delivered, repeats and nulls included."""
     return read_table(spark, data_dir, "target_labels")
 
 
 def dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The distinct entries of the dictionaries, ready for matching."""
     return distinct_targets(targets(spark, data_dir))
 
 

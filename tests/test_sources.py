@@ -52,7 +52,7 @@ def test_upserts_win_by_key_and_are_folded_in_eventually(spark, tmp_path, monkey
     table = StoredTable(spark, tmp_path, ["id"], live=F.col("value").isNotNull())
     table.replace(pairs(spark, (1, "a"), (2, "b")))
     table.upsert(pairs(spark, (2, "c"), (3, "d"))).upsert(pairs(spark, (3, "e"), (1, None)), batch=7)
-    assert set(rows_of(table.read())) == {(2, "c"), (3, "e")}
+    assert set(rows_of(StoredTable(spark, tmp_path).read())) == {(2, "c"), (3, "e")}
     table.upsert(pairs(spark, (4, "f")))
     assert set(rows_of(table.read())) == {(2, "c"), (3, "e"), (4, "f")}
     assert (len(table.current()), len(table.superseded())) == (1, 4)
