@@ -9,7 +9,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from labelwright.functions import draws
-from labelwright.operators import sampling, scaling
+from labelwright.operators import pooled, sampling, scaling
 from labelwright.plans import matching, preparation, tokens
 from labelwright.session import concurrently, discarding_steps, shared_folder
 from tests.support import final_plan, rows_of
@@ -77,6 +77,11 @@ def test_jobs_use_equi_joins_and_read_only_the_columns_they_need(spark, awkward_
     assert not re.search("CartesianProduct|NestedLoop|BatchEvalPython|SinglePartition|prior_label", plan)
 
 
+def test_pooled_rows_are_still_joined_by_key(spark):
+    rows = pooled._pooled(spark.range(50).toDF("scope_id"))
+    assert "NestedLoop" not in final_plan(scaling.only_scopes(rows, spark.range(1).toDF("scope_id")))
+
+
 def test_first_rows_are_cut_before_the_shuffle(spark, awkward_dir):
     assert re.search("WindowGroupLimit .*Partial", final_plan(preparation.first_rows_per_scope(spark, awkward_dir)))
 
