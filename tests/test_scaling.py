@@ -86,6 +86,14 @@ def test_first_rows_are_cut_before_the_shuffle(spark, awkward_dir):
     assert re.search("WindowGroupLimit .*Partial", final_plan(preparation.first_rows_per_scope(spark, awkward_dir)))
 
 
+@pytest.mark.parametrize("job", [matching.top_candidates, tokens.token_vocabulary])
+def test_results_are_rebuilt_alike_after_an_executor_loses_its_shuffle_output(spark, awkward_dir, job):
+    result = job(spark, awkward_dir)
+    before, environment = rows_of(result), spark._jvm.org.apache.spark.SparkEnv.get()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    assert rows_of(result) == before
+
+
 def test_intermediate_tables_go_to_the_configured_folder(spark):
     files = scaling.materialize(spark.range(3)).inputFiles()
     assert files and all(spark.conf.get("spark.checkpoint.dir") in path for path in files)
