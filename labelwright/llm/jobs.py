@@ -17,6 +17,8 @@ from labelwright.llm.token_files import read_token_files, write_token_files
 from labelwright.llm.warc import read_pages, write_archives
 from labelwright.session import new_folder
 
+TABLES = ("documents", "pages", "labels", "benchmark")
+
 MIX_WEIGHTS = (3, 1, 2)
 MIX_SCALE = 1.5
 MIX_MAX_EPOCHS = 2
@@ -25,7 +27,7 @@ END_ID = 2
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One of ``documents``, ``pages``, ``labels`` and ``benchmark``."""
+    """One of the ``TABLES`` of a data folder."""
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
