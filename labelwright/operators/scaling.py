@@ -191,3 +191,21 @@ def rank_within(frame: DataFrame, group: Sequence[str], order: Sequence[Column |
     )
     numbered = lookup(ordered, offsets, [*group, "_slice"])
     return numbered.select(*frame.columns, (F.col("_place") + F.col("_offset")).alias(rank))
+
+
+def running_totals(frame: DataFrame, group: Sequence[str], order: Sequence[Column | str], **amounts: Column) -> DataFrame:
+    """Add the sum of each of ``amounts`` over the group's earlier rows, without bringing a group into one task.
+
+    A range partitioning cuts large groups into slices. A row's total is that within its slice plus the
+    sums of the slices before it.
+    """
+    sliced = frame.repartitionByRange(*group, *order).withColumns({"_slice": F.spark_partition_id(), **amounts})
+    # Stored at once, because the slices would change if a lost executor forced a new range sample.
+    sliced = materialize(sliced)
+    within = Window.partitionBy(*group, "_slice").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    across = Window.partitionBy(*group).orderBy("_slice")
+    sums = sliced.groupBy(*group, "_slice").agg(*(F.sum(name).alias(name) for name in amounts))
+    earlier = F.struct(*((F.sum(name).over(across) - F.col(name)).alias(name) for name in amounts))
+    summed = sliced.withColumns({name: F.sum(name).over(within) - F.col(name) for name in amounts})
+    placed = lookup(summed, sums.select(*group, "_slice", earlier.alias("_earlier")), [*group, "_slice"])
+    return placed.select(*frame.columns, *((F.col(name) + F.col("_earlier")[name]).alias(name) for name in amounts))

@@ -6,6 +6,7 @@ from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
+from functools import cache
 
 from py4j.java_gateway import JavaObject
 from pyspark import inheritable_thread_target
@@ -13,6 +14,12 @@ from pyspark.sql import SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+ROCKSDB_STATE = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -21,11 +28,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.codegen.cache.maxEntries": "2000",
+    **ROCKSDB_STATE,
 }
 
 _steps_to_discard: ContextVar[list[str]] = ContextVar("steps_to_discard")
@@ -41,16 +45,33 @@ def shared_folder(spark: SparkSession) -> str:
     """The checkpoint folder that every executor can reach.
 
     It is the one that ``spark.checkpoint.dir`` names. Only a session that runs on one machine may
-    have no checkpoint folder at all, and then gets a temporary one.
+    have no checkpoint folder at all, and then gets a temporary one that lasts as long as this process.
     """
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise ValueError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="labelwright-"))
-    return context.getCheckpointDir()
+    return _temporary_folder().name
+
+
+@cache
+def _temporary_folder() -> tempfile.TemporaryDirectory:
+    return tempfile.TemporaryDirectory(prefix="labelwright-", ignore_cleanup_errors=True)
+
+
+@contextmanager
+def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply, within the block, those of ``settings`` that the session's owner has not chosen."""
+    added = {name: value for name, value in settings.items() if spark.conf.get(name, None) is None}
+    for name, value in added.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name in added:
+            spark.conf.unset(name)
 
 
 def new_folder(spark: SparkSession, name: str) -> str:
