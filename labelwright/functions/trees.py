@@ -4,12 +4,14 @@ A *test* is a yes/no question about an example: first one per sparse flag, then
 each numeric feature. A node is the bit set of the examples that reach it. All trees of a batch
 advance one level at a time and are stored in that order in one integer array: an entry of 0 or more
 names a node's test, and ``~v`` is a leaf that casts ``v`` out of ``FULL_VOTE`` for class 1.
-Whole-number votes add up to the same total in any order.
+Whole-number votes add up to the same total in any order. A tree's random choices follow from the seed
+and its number alone, so it is the same in whichever batch it is grown.
 """
 
 import numpy as np
 
 FULL_VOTE = 1 << 12
+TREES_PER_SEED = 50
 
 
 class Examples:
@@ -22,9 +24,13 @@ class Examples:
         self.holder_count = np.diff(self.first_holder)
         self.bins = np.array([np.searchsorted(points, values) for values, points in zip(numbers, cuts)])
         self.test_count = np.array([1] * flag_count + [len(points) for points in cuts])
-        at_most = np.vstack([values <= np.array(points)[:, None] for values, points in zip(numbers, cuts)])
-        self.tests = np.pad(_bit_sets(at_most), ((flag_count, 0), (0, 0)))
+        self.tests = np.zeros((self.test_count.sum(), -(-self.size // 8)), np.uint8)
         np.bitwise_or.at(self.tests, (flag, self.holder_byte), self.holder_bit)
+        everyone = np.arange(self.size)
+        for bins, first, points in zip(self.bins, _starts(self.test_count)[flag_count:], cuts):
+            at_most = self.tests[first : first + len(points)]
+            np.bitwise_or.at(at_most, (bins, everyone >> 3), (1 << (everyone & 7)).astype(np.uint8))
+            np.bitwise_or.accumulate(at_most, out=at_most)
 
     def varying_features(self) -> np.ndarray:
         """The features in which the examples differ, and which are thus worth trying."""
@@ -80,42 +86,61 @@ def _trial_splits(examples: Examples, bag, nodes, tree, node, feature) -> tuple[
     slots = examples.test_count[feature]
     first_slot = _starts(slots)
     slot, cell = first_slot[trial] + bins, (tree[node] * examples.size)[trial] + example
-    histogram = [np.bincount(slot, rows.take(cell)) for rows in bag]
-    filled = np.flatnonzero(histogram[0] + histogram[1] > 0)
-    trial, histogram = np.repeat(np.arange(len(node)), slots)[filled], np.array([rows[filled] for rows in histogram])
+    # Deep nodes fill few of a feature's many bins, and then sorting is cheaper than visiting every bin.
+    if slots.sum() > 8 * len(slot):
+        filled, slot = np.unique(slot, return_inverse=True)
+        histogram = np.array([np.bincount(slot, rows.take(cell)) for rows in bag], float)
+        trial = first_slot.searchsorted(filled, "right") - 1
+    else:
+        histogram = np.array([np.bincount(slot, rows.take(cell)) for rows in bag])
+        filled = np.flatnonzero(histogram[0] + histogram[1] > 0)
+        trial, histogram = np.repeat(np.arange(len(node)), slots)[filled], histogram.take(filled, axis=1)
     running = histogram.cumsum(axis=1)
     trial_start = np.maximum.accumulate(_opens_run(trial) * np.arange(len(trial)))
     test = (_starts(examples.test_count)[feature] - first_slot)[trial] + filled
     return node[trial], test, running - (running - histogram).take(trial_start, axis=1)
 
 
+def _plant(class_rows: np.ndarray, numbers: range, seed: int) -> tuple[np.ndarray, np.ndarray]:
+    """Each tree's bootstrap counts, and the lot from which its root draws features."""
+    bags, lots = [], []
+    for first in numbers[::TREES_PER_SEED]:
+        rng, count = np.random.default_rng([seed, 1, first]), min(TREES_PER_SEED, numbers.stop - first)
+        lots.append(rng.bit_generator.random_raw(count))
+        bags.append(rng.poisson(class_rows[:, None], (2, count, class_rows.shape[1])))
+    return np.concatenate(bags, axis=1, dtype=float), np.concatenate(lots)
+
+
 def grow(
     examples: Examples,
     class_rows: np.ndarray,
     class_weights: np.ndarray,
-    trees: int,
+    numbers: range,
     max_depth: int | None,
-    rng: np.random.Generator,
+    seed: int,
 ) -> tuple[np.ndarray, np.ndarray]:
     """Grow random-forest trees (Breiman 2001); return them, and each test's total Gini gain.
 
     ``class_rows[c, e]`` counts the rows of class ``c`` that example ``e`` stands for. Each tree gets
     a Poisson bootstrap of those rows, and each node tries a random square root of the features.
+    The trees' ``numbers`` start at a multiple of ``TREES_PER_SEED``.
     """
     features = examples.varying_features()
     trials = round(len(features) ** 0.5)
-    bag = rng.poisson(class_rows[:, None], (2, trees, examples.size)).astype(float)
+    to_children, to_trials = np.split(np.random.default_rng(seed).bit_generator.random_raw(2 + trials) | 1, [2])
+    bag, lots = _plant(class_rows, numbers, seed)
     bag[:, ~bag.any(axis=(0, 2))] = class_rows[:, None]
-    nodes, tree, totals = _bit_sets(bag.any(axis=0)), np.arange(trees), bag.sum(axis=2)
+    nodes, tree, totals = _bit_sets(bag.any(axis=0)), np.arange(len(numbers)), bag.sum(axis=2)
     levels, gains = [], np.zeros(len(examples.tests))
     while len(nodes):
         weight = class_weights @ totals
         level = ~np.rint(FULL_VOTE * class_weights[1] * totals[1] / weight).astype(np.int32)
-        mixed = np.repeat(np.flatnonzero(totals.all(axis=0)), 0 if len(levels) == max_depth else trials)
+        mixed = np.flatnonzero(totals.all(axis=0))
         levels.append(level)
-        if not len(mixed):
+        if not len(mixed) or not trials or len(levels) - 1 == max_depth:
             break
-        node, test, passing = _trial_splits(examples, bag, nodes, tree, mixed, rng.choice(features, len(mixed)))
+        tried = features.take(((lots[mixed, None] * to_trials >> 32) * len(features) >> 32).view(np.int64).ravel())
+        node, test, passing = _trial_splits(examples, bag, nodes, tree, np.repeat(mixed, trials), tried)
         failing = totals.take(node, axis=1) - passing
         sides = np.maximum((class_weights @ passing) * (class_weights @ failing), 1e-12)
         gain = (passing[0] * failing[1] - passing[1] * failing[0]) ** 2 / sides
@@ -127,6 +152,8 @@ def grow(
         np.add.at(gains, test[best], gain[best] / weight[node[best]])
         nodes, tree = examples.children(nodes, level), np.concatenate([tree[node[best]]] * 2)
         totals = np.concatenate([passing.take(best, axis=1), failing.take(best, axis=1)], axis=1)
+        lots = (to_children[:, None] * lots[node[best]]).ravel()
+        lots ^= lots >> 32
     return np.concatenate(levels), gains
 
 

@@ -7,9 +7,9 @@ vectors, weighs the classes, deals the batches out to tasks and adds up their vo
 A feature vector is two columns: ``flags``, the names of the sparse 0/1 features that are set, and
 ``numbers``, an array of at least one numeric feature.
 
-No task sees more than a bounded number of vectors. In a scope that has more, each tree starts with
-a random split into *parts* that keeps vectors with common flags together, and a task grows the
-subtrees below one part. Every tree still learns from all rows, and scoring follows the same split.
+The learner is the same at every size. ``ForestSettings.max_rows`` bounds the labelled rows that one
+forest learns from, and with them a task's memory. The constants below only shape the tasks and change
+no probability. Scoring has no bound: it covers every vector, in blocks.
 """
 
 from collections.abc import Sequence
@@ -19,7 +19,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from labelwright.functions import trees
@@ -28,16 +28,11 @@ from labelwright.operators.scaling import apply_per_block, blocks_for, every_blo
 
 VECTORS_PER_SCORING_BLOCK = 16_384
 BOOTSTRAP_CELLS_PER_TASK = 500_000
-TREES_PER_SMALLEST_BATCH = 100
 GROWING_TASKS_PER_CORE = 3
-SAMPLES_PER_PART = 32
-POSITION_BITS = 30
-SEARCH_STRIDES = 2 ** np.arange(24, dtype=np.int32)[::-1]
 
 BATCH = ["scope_id", "batch"]
-SUBTREES = [*BATCH, "part"]
-SUBTREES_SCHEMA = (
-    "part_start long, trees int, flag_names array<string>, cuts array<array<double>>, nodes array<int>,"
+BATCH_SCHEMA = (
+    "trees int, flag_names array<string>, cuts array<array<double>>, nodes array<int>,"
     " flag_gains array<double>, number_gains array<double>"
 )
 
@@ -47,15 +42,15 @@ class ForestSettings:
     """How a forest is grown.
 
     ``balanced`` gives both classes the same total weight. Trees have no depth limit unless
-    ``max_depth`` is set, and try up to ``max_cuts`` thresholds of a numeric feature.
+    ``max_depth`` is set, and try every threshold of a numeric feature. A scope with more than
+    ``max_rows`` labelled rows is learnt from a seeded random sample of that expected size.
     """
 
     trees: int
     balanced: bool = False
     max_depth: int | None = None
-    max_cuts: int = 64
     seed: int = SEED
-    vectors_per_part: int = 4096
+    max_rows: int = 20_000
 
     def __post_init__(self):
         if self.trees < 1:
@@ -76,37 +71,30 @@ def fit_forests(rows: DataFrame, label: str, settings: ForestSettings, row_count
     counts = F.sum(row_count or F.lit(1)).alias("rows"), F.sum(label).alias("positives")
     vectors = materialize(rows.groupBy("scope_id", "flags", "numbers").agg(*counts))
 
-    batches = F.least(
-        blocks_for(F.count("*") * settings.trees, BOOTSTRAP_CELLS_PER_TASK),
-        blocks_for(F.lit(settings.trees), TREES_PER_SMALLEST_BATCH),
-    )
-    layouts = vectors.groupBy("scope_id").agg(
-        (F.sum("positives") / F.sum("rows")).alias("positive_share"),
-        (F.count("*") > settings.vectors_per_part).alias("needs_parts"),
-        batches.alias("batches"),
-    )
-    dealt = lookup(vectors.withColumn("order", F.xxhash64("flags", "numbers")), layouts, "scope_id")
-    dealt = dealt.withColumn("batch", every_block("batches"))
-    starts = _part_starts(dealt.where("needs_parts"), settings.vectors_per_part)
-    dealt = _into_parts(lookup(dealt, starts, BATCH, "left"))
-    grow = partial(_grow_subtrees, settings=settings)
-    return materialize(apply_per_block([dealt], SUBTREES, grow, SUBTREES_SCHEMA, GROWING_TASKS_PER_CORE))
+    totals = vectors.groupBy("scope_id").agg(F.sum("rows").alias("all_rows"), F.count("*").alias("vectors"))
+    cells_per_seed = F.least("vectors", F.lit(settings.max_rows)) * trees.TREES_PER_SEED
+    batch_size = F.ceil(BOOTSTRAP_CELLS_PER_TASK / cells_per_seed) * trees.TREES_PER_SEED
+    sample = _sample_rows(lookup(vectors, totals.withColumn("batch_size", batch_size), "scope_id"), settings)
+    dealt = sample.withColumn("batch", every_block(F.ceil(settings.trees / F.col("batch_size")).cast("int")))
+    grow = partial(_grow_batch, settings=settings)
+    return materialize(apply_per_block([dealt], BATCH, grow, BATCH_SCHEMA, GROWING_TASKS_PER_CORE))
 
 
 def predict(forests: DataFrame, vectors: DataFrame, identity: Sequence[str], probability: str) -> DataFrame:
     """``scope_id``, ``identity`` and the ``probability`` of class 1, for vectors whose scope has a forest.
 
     ``identity`` must tell the rows of a scope apart. The result does not depend on which other
-    vectors are scored with a row.
+    vectors are scored with a row. ``vectors`` is read twice, so store it first if it is costly.
     """
     vectors = vectors.select("scope_id", *identity, "flags", "numbers")
-    batches = forests.groupBy(*BATCH).agg(F.sort_array(F.collect_list("part_start")).alias("starts"))
-    routed = materialize(_into_parts(lookup(vectors, batches, "scope_id")).drop("part_start"))
-    blocks = routed.groupBy(*SUBTREES).agg(blocks_for(F.count("*"), VECTORS_PER_SCORING_BLOCK).alias("blocks"))
-    subtrees = forests.select(*SUBTREES, "trees", "flag_names", "cuts", "nodes")
+    counted = vectors.select("scope_id").unionByName(forests.select(*BATCH), allowMissingColumns=True)
+    blocks = blocks_for(F.count_if(F.col("batch").isNull()), VECTORS_PER_SCORING_BLOCK).alias("blocks")
+    grid = counted.groupBy("scope_id").agg(blocks, F.count("batch").cast("int").alias("batches")).where("batches > 0")
+    batches = forests.select(*BATCH, "trees", "flag_names", "cuts", "nodes")
+    placed = lookup(vectors, grid, "scope_id").withColumn("block", own_block("blocks", *identity))
     sides = [
-        lookup(routed, blocks, SUBTREES).withColumn("block", own_block("blocks", *identity)),
-        lookup(subtrees, blocks, SUBTREES).withColumn("block", every_block("blocks")),
+        placed.withColumn("batch", every_block("batches")),
+        lookup(batches, grid, "scope_id").withColumn("block", every_block("blocks")),
     ]
 
     def count_votes(block: pa.Table, stored: pa.Table) -> dict:
@@ -115,8 +103,8 @@ def predict(forests: DataFrame, vectors: DataFrame, identity: Sequence[str], pro
         votes = trees.vote(examples, stored["nodes"][0].values.to_numpy(), voters)
         return {**{name: block[name] for name in identity}, "votes": votes, "trees": np.full(len(block), voters)}
 
-    schema = f"{routed.select(*identity).schema.toDDL()}, votes long, trees long"
-    ballots = apply_per_block(sides, [*SUBTREES, "block"], count_votes, schema)
+    schema = f"{vectors.select(*identity).schema.toDDL()}, votes long, trees long"
+    ballots = apply_per_block(sides, [*BATCH, "block"], count_votes, schema)
     share = F.sum("votes") / (F.sum("trees") * trees.FULL_VOTE)
     return ballots.groupBy("scope_id", *identity).agg(share.alias(probability))
 
@@ -136,37 +124,16 @@ def feature_importances(forests: DataFrame, number_names: Sequence[str]) -> Data
     return lookup(gains, totals, "scope_id").select("scope_id", "feature_name", share.alias("importance"))
 
 
-def _position() -> Column:
-    """A vector's place on the line that a batch cuts into parts: the MinHash of its flags, then its own hash."""
-    flag_hash = F.array_min(F.transform("flags", lambda flag: F.hash("batch", flag) + 2**31))
-    own_hash = F.pmod(F.xxhash64("batch", "flags", "numbers"), 2**POSITION_BITS)
-    return F.shiftleft(F.zeroifnull(flag_hash), POSITION_BITS) + own_hash
-
-
-def _part_starts(dealt: DataFrame, vectors_per_part: int) -> DataFrame:
-    """Per scope and batch, the positions that cut its vectors into even parts, read off a thin hash sample."""
-    samples = min(SAMPLES_PER_PART, vectors_per_part)
-    sampled = dealt.where(F.pmod("order", vectors_per_part // samples) == 0).withColumn("position", _position())
-    place = F.row_number().over(Window.partitionBy(*BATCH).orderBy("position")) - 1
-    starts = sampled.withColumn("place", place).where(F.col("place") % samples == 0)
-    # The first part reaches down to 0, so that every position has a part and every part has vectors.
-    later_starts = F.array_remove(F.collect_set("position"), F.min("position"))
-    return starts.groupBy(*BATCH).agg(F.sort_array(F.array_append(later_starts, 0)).alias("starts"))
+def _sample_rows(vectors: DataFrame, settings: ForestSettings) -> DataFrame:
+    """Scale the row counts of each class down to the scope's ``max_rows``, rounding up or down by a seeded lot."""
+    rate, order = F.least(settings.max_rows / F.col("all_rows"), F.lit(1.0)), F.xxhash64("flags", "numbers")
 
+    def drawn(count: Column, label: int) -> Column:
+        return F.floor(count * rate + F.pmod(F.xxhash64(order, F.lit(settings.seed), F.lit(label)), 2**32) / 2**32)
 
-def _into_parts(vectors: DataFrame) -> DataFrame:
-    """Replace the batch's ``starts``, null for an uncut scope, by the vector's own ``part`` and ``part_start``."""
-
-    def advance(part: Column, stride: Column) -> Column:
-        return F.when(F.get("starts", part + stride) <= F.col("position"), part + stride).otherwise(part)
-
-    binary_search = F.aggregate(F.lit(SEARCH_STRIDES), F.lit(0), advance)
-    return (
-        vectors.withColumn("position", F.when(F.size("starts") > 1, _position()))
-        .withColumn("part", F.nvl2("position", binary_search, F.lit(0)))
-        .withColumn("part_start", F.zeroifnull(F.get("starts", "part")))
-        .drop("starts", "position")
-    )
+    positives, negatives = drawn(F.col("positives"), 1), drawn(F.col("rows") - F.col("positives"), 0)
+    sample = vectors.withColumns({"order": order, "rows": positives + negatives, "positives": positives})
+    return sample.where("rows > 0").drop("all_rows", "vectors")
 
 
 def _numbers(table: pa.Table) -> np.ndarray:
@@ -180,38 +147,36 @@ def _examples(table: pa.Table, flag_names: pa.Array, cuts: list) -> trees.Exampl
     return trees.Examples(flag[known], holder[known], len(flag_names), _numbers(table), cuts)
 
 
-def _cut_points(values: np.ndarray, max_cuts: int) -> np.ndarray:
-    """Midpoints between distinct values, evenly thinned out, and a last cut that everything passes."""
+def _cut_points(values: np.ndarray) -> np.ndarray:
+    """The midpoints between all distinct values, and a last cut that everything passes."""
     distinct = np.unique(values)
-    between = (distinct[1:] + distinct[:-1]) / 2
-    kept = np.linspace(0, len(between) - 1, min(len(between), max_cuts)).round().astype(int)
-    return np.append(between[kept], np.inf)
+    return np.append((distinct[1:] + distinct[:-1]) / 2, np.inf)
 
 
-def _grow_subtrees(table: pa.Table, settings: ForestSettings) -> dict:
+def _grow_batch(table: pa.Table, settings: ForestSettings) -> dict:
     """Sorting and seeding make the trees the same whenever and wherever the task runs."""
     table = table.sort_by("order")
     (layout,) = table.slice(0, 1).to_pylist()
     flag_names = pc.unique(pc.list_flatten(table["flags"])).sort()
-    cuts = [_cut_points(values, settings.max_cuts) for values in _numbers(table)]
-    rows, positives, share = table["rows"].to_numpy(), table["positives"].to_numpy(), layout["positive_share"]
-    count = len(range(layout["batch"], settings.trees, layout["batches"]))
+    cuts = [_cut_points(values) for values in _numbers(table)]
+    rows, positives = table["rows"].to_numpy(), table["positives"].to_numpy()
+    share = positives.sum() / rows.sum()
+    numbers = range(layout["batch"] * layout["batch_size"], settings.trees)[: layout["batch_size"]]
     nodes, gains = trees.grow(
         _examples(table, flag_names, cuts),
         class_rows=np.array([rows - positives, positives]),
         class_weights=0.5 / np.array([1 - share, share]) if settings.balanced and 0 < share < 1 else np.ones(2),
-        trees=count,
+        numbers=numbers,
         max_depth=settings.max_depth,
-        rng=np.random.default_rng([settings.seed, layout["batch"], layout["part"]]),
+        seed=settings.seed,
     )
     flag_gains, *cut_gains, _ = np.split(gains, np.cumsum([len(flag_names), *map(len, cuts)]))
-    subtrees = {
-        "part_start": layout["part_start"],
-        "trees": count,
+    batch = {
+        "trees": len(numbers),
         "flag_names": flag_names.to_pylist(),
         "cuts": cuts,
         "nodes": nodes,
         "flag_gains": flag_gains,
         "number_gains": [gain.sum() for gain in cut_gains],
     }
-    return {name: [value] for name, value in subtrees.items()}
+    return {name: [value] for name, value in batch.items()}

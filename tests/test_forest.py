@@ -54,7 +54,7 @@ def holdout_area(forests, holdout):
 def grow_on_numbers(numbers, class_rows, weights=(1.0, 1.0), count=200, max_depth=None):
     nothing, numbers = np.zeros(0, int), np.array(numbers, float)
     examples = trees.Examples(nothing, nothing, 0, numbers, [np.unique(values) for values in numbers])
-    nodes, _ = trees.grow(examples, np.array(class_rows), np.array(weights), count, max_depth, np.random.default_rng(0))
+    nodes, _ = trees.grow(examples, np.array(class_rows), np.array(weights), range(count), max_depth, 0)
     return nodes, trees.vote(examples, nodes, count) / count / trees.FULL_VOTE
 
 
@@ -90,18 +90,34 @@ def test_partitioning_and_other_scopes_change_nothing(spark, train, holdout, fit
     assert alone == rows_of(forest.predict(fitted, holdout, ["id"], "p").where("id < 10"))
 
 
-def test_a_large_scope_is_cut_into_bounded_parts_without_losing_trees(train, holdout, monkeypatch):
-    grow = forest._grow_subtrees
+def test_the_size_of_tasks_changes_no_probability_in_a_large_scope(spark, holdout, monkeypatch):
+    large, settings = materialize(samples(spark, 5000, seed=4)), replace(SETTINGS, trees=151)
+    assert large.select("flags", "numbers").distinct().count() > 4096
+    results = []
+    for cells, batches in ((1, [1, 50, 50, 50]), (10**9, [151])):
+        monkeypatch.setattr(forest, "BOOTSTRAP_CELLS_PER_TASK", cells)
+        forests = forest.fit_forests(large, "label", settings)
+        assert sorted(row.trees for row in forests.select("trees").collect()) == batches
+        results.append(rows_of(forest.predict(forests, holdout, ["id"], "p")))
+    assert results[0] == results[1] and holdout_area(forests, holdout) > 0.9
+
+
+def test_the_bound_on_labelled_rows_bounds_every_task(train, holdout, monkeypatch):
+    grow = forest._grow_batch
 
     def bounded(table, settings):
-        assert len(table) < 2 * settings.vectors_per_part
+        assert 0.8 < sum(table["rows"].to_pylist()) / settings.max_rows < 1.2
         return grow(table, settings)
 
-    monkeypatch.setattr(forest, "_grow_subtrees", bounded)
-    forests = forest.fit_forests(train, "label", replace(SETTINGS, trees=1001, vectors_per_part=200))
-    batches = forests.groupBy("batch").agg(F.max("trees").alias("trees"), F.count("*").alias("parts")).toPandas()
-    assert len(batches) > 1 and batches.trees.sum() == 1001 and batches.parts.min() > 3
-    assert holdout_area(forests, holdout) > 0.9
+    monkeypatch.setattr(forest, "_grow_batch", bounded)
+    assert holdout_area(forest.fit_forests(train, "label", replace(SETTINGS, max_rows=400)), holdout) > 0.9
+
+
+def test_a_feature_with_many_values_is_learnt_exactly(spark):
+    rows = spark.range(2000).select(F.lit(1).alias("scope_id"), "id", (F.col("id") % 2).alias("label"))
+    rows = materialize(forest.assemble_features(rows, [F.col("id") % 200]))
+    scored = forest.predict(forest.fit_forests(rows, "label", SETTINGS), rows, ["id", "label"], "p").toPandas()
+    assert len(scored) == 2000 and (scored.p.round() == scored.label).all()
 
 
 def test_scoring_in_blocks_gives_the_same_votes(holdout, fitted, monkeypatch):
