@@ -1,60 +1,77 @@
-"""Shared substrings of a bounded batch of keys, found without comparing the keys in pairs."""
-
-from collections import defaultdict
-from collections.abc import Iterator, Sequence
-from os.path import commonprefix
-
-import pandas as pd
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
-
-def _maximal_repeats(keys: Sequence[str], min_length: int) -> Iterator[tuple[int, list[tuple[int, int]]]]:
-    """Length and (key, offset) places of each substring that repeats and cannot be extended everywhere."""
-    by_gram = defaultdict(list)
-    for number, key in enumerate(keys):
-        for offset in range(len(key) - min_length + 1):
-            by_gram[key[offset : offset + min_length]].append((number, offset))
-    pending = [(min_length, places) for places in by_gram.values() if places[0][0] != places[-1][0]]
-    while pending:
-        length, places = pending.pop()
-        if len({keys[number][offset - 1] if offset else number for number, offset in places}) == 1:
-            continue
-        by_next = defaultdict(list)
-        for place in places:
-            number, offset = place
-            by_next[keys[number][offset + length : offset + length + 1] or number].append(place)
-        if len(by_next) > 1:
-            yield length, places
-        pending += [(length + 1, group) for group in by_next.values() if group[0][0] != group[-1][0]]
-
-
-def mined_tokens(keys: Sequence[str], min_length: int) -> Iterator[tuple[str, str]]:
-    """Each (key, token) where the token is the key's longest common substring with some other key.
+"""Shared substrings of a bounded batch of keys, found with array operations and without comparing keys in pairs."""
+
+import numpy as np
+
+PARTNERS_AT_ONCE = 2048
+
+_BYTE_LIMITS = 256 ** np.arange(8, dtype=np.uint64)
+
+
+def mined_tokens(keys: list[str], min_length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Key number, offset and length of each substring that is the key's longest common one with some other key.
 
     A key goes through its repeats, longest and then earliest first, and mines those that reach a
-    key which no earlier repeat reached. Sets of keys are the bits of an integer.
+    key which no earlier repeat reached. All keys take each step together, on bit sets of keys.
     """
-    repeats_of = [[] for _ in keys]
-    for length, places in _maximal_repeats(keys, min_length):
-        first_offsets, bits = dict(reversed(places)), bytearray(places[-1][0] // 8 + 1)
-        for number in first_offsets:
-            bits[number >> 3] |= 1 << (number & 7)
-        holders = int.from_bytes(bits, "little")
-        for number, offset in first_offsets.items():
-            repeats_of[number].append((-length, offset, holders))
-    for number, (key, repeats) in enumerate(zip(keys, repeats_of)):
-        reached = 1 << number
-        for minus_length, offset, holders in sorted(repeats):
-            narrower, reached = reached, reached | holders
-            if reached != narrower:
-                yield key, key[offset : offset - minus_length]
-
-
-def common_prefix(left: Column | str, right: Column | str) -> Column:
-    """The longest text that both strings start with."""
-
-    def shared_start(a: pd.Series, b: pd.Series) -> pd.Series:
-        return pd.Series([commonprefix(pair) for pair in zip(a, b)], dtype=object)
-
-    return F.pandas_udf(shared_start, "string")(left, right)
+    repeat, key, offset, length = _maximal_repeats(keys, min_length)
+    order = np.lexsort((offset, -length, key))
+    rank = np.arange(len(order)) - key[order].searchsorted(key[order])
+    turns = np.split(order[np.argsort(rank, kind="stable")], np.cumsum(np.bincount(rank))[:-1])
+    is_mined, everyone = np.zeros(len(key), bool), np.arange(len(keys))
+    for first in range(0, len(keys), PARTNERS_AT_ONCE):
+        partners = range(first, len(keys))[:PARTNERS_AT_ONCE]
+        holders, unreached = _bit_sets(repeat, key, partners), ~_bit_sets(everyone, everyone, partners)
+        for turn in turns:
+            newly = holders[repeat[turn]] & unreached[key[turn]]
+            unreached[key[turn]] ^= newly
+            is_mined[turn] |= newly.any(axis=1)
+    return key[is_mined], offset[is_mined], length[is_mined]
+
+
+def _bit_sets(owner: np.ndarray, member: np.ndarray, among: range) -> np.ndarray:
+    sets = np.zeros((owner.max(initial=0) + 1, -(-len(among) // 64)), np.int64)
+    inside = (member >= among.start) & (member < among.stop)
+    place = member[inside] - among.start
+    np.bitwise_or.at(sets, (owner[inside], place >> 6), 1 << (place & 63))
+    return sets
+
+
+def _maximal_repeats(keys: list[str], min_length: int) -> np.ndarray:
+    """Repeat number, key, first offset and length for each key that holds a repeat which cannot be extended everywhere.
+
+    The places of each gram form a group. In every step all groups grow by what their places agree on,
+    up to eight characters, and those that then disagree are reported and split.
+    """
+    text = "\0".join(["", *keys, "\0" * 8]).encode()
+    characters, eights = np.frombuffer(text, np.uint8), np.ndarray(len(text) - 7, ">u8", text, strides=(1,))
+    gaps, owner = np.flatnonzero(characters == 0), np.cumsum(characters == 0) - 1
+    # What precedes each place; the start of a key is unlike anything else.
+    before = np.roll(np.where(characters == 0, ~owner, characters), 1)
+    place = np.flatnonzero(characters)
+    place = place[place + min_length <= gaps[owner[place] + 1]]
+    label, length = eights[place] >> (64 - 8 * min_length), np.full(len(place), min_length)
+    found, repeats = [np.empty((4, 0), int)], 0
+    while len(place):
+        order = np.argsort(label, kind="stable")
+        place, length, label = place[order], length[order], label[order]
+        opens, key = np.append(True, label[1:] != label[:-1]), owner[place]
+        starts, group = np.flatnonzero(opens), np.cumsum(opens) - 1
+        is_repeat = (_differing_bits(key, starts) != 0) & (_differing_bits(before[place], starts) != 0)
+        agreed = 8 - _BYTE_LIMITS.searchsorted(_differing_bits(eights[place + length], starts), "right")
+        growth = np.minimum(agreed, np.minimum.reduceat(gaps[key + 1] - place - length, starts))
+        length, branches = length + growth[group], (is_repeat & (growth < 8))[group]
+
+        firsts = np.flatnonzero(branches & (opens | (key != np.roll(key, 1))))
+        numbers = repeats + np.cumsum(opens[firsts])
+        found.append([numbers, key[firsts], place[firsts] - gaps[key[firsts]] - 1, length[firsts]])
+        repeats = numbers.max(initial=repeats)
+
+        following = characters[place + length] * branches
+        goes_on = is_repeat[group] & (~branches | (following != 0))
+        place, length, label = place[goes_on], (length + branches)[goes_on], (256 * group + following)[goes_on]
+    return np.concatenate(found, axis=1)
+
+
+def _differing_bits(values: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """The bits in which the values of each group are not all alike."""
+    return np.bitwise_or.reduceat(values, starts) ^ np.bitwise_and.reduceat(values, starts)

@@ -70,9 +70,25 @@ def gram_starts(key: Column | str, size: int) -> Column:
     return F.when(F.length(key) >= size, F.sequence(F.lit(1), F.length(key) - (size - 1)))
 
 
+def grams(key: Column | str, size: int) -> Column:
+    """All substrings of ``size`` characters, in order and with repeats."""
+    return F.regexp_extract_all(key, F.lit(f"(?=(.{{{size}}}))"), 1)
+
+
 def distinct_grams(key: Column | str, size: int) -> Column:
     """The distinct substrings of ``size`` characters, in order of first appearance."""
-    return F.array_distinct(F.regexp_extract_all(key, F.lit(f"(?=(.{{{size}}}))"), 1))
+    return F.array_distinct(grams(key, size))
+
+
+def common_prefix(left: Column | str, right: Column | str) -> Column:
+    """The longest text that two keys start with, found by bisection."""
+    left, right = column(left).cast("binary"), column(right).cast("binary")
+
+    def extend(known: Column, power: Column) -> Column:
+        longer = F.substring(left, 1, F.length(known) + F.pow(2, power).cast("int"))
+        return F.when(F.startswith(right, longer), longer).otherwise(known)
+
+    return F.aggregate(F.sequence(F.floor(F.log2(F.length(left) + 1)), F.lit(0)), F.lit(b""), extend).cast("string")
 
 
 def longest_common_substring(left: Column | str, right: Column | str) -> Column:

@@ -8,6 +8,7 @@ That is a definition over pairs, but only ``shared_substrings``, whose result is
 them. A scope of checked size is cut into a few bounded blocks, and a task mines two of them through
 an index of their repeats. A larger scope is mined by the sorts and joins of
 ``labelwright.operators.witnesses``, which cost more per key but need no copies. Both ways are exact.
+``sample_vocabulary`` trades a bounded share of the tokens for less work, in one way at every size.
 """
 
 from typing import NamedTuple
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 
 from labelwright.functions import substrings, text
 from labelwright.operators import witnesses
-from labelwright.operators.containment import GRAM, MIN_TOKEN_LENGTH, TOKEN
+from labelwright.operators.containment import GRAM, MIN_TOKEN_LENGTH, TOKEN, key_slice
 from labelwright.operators.labels import distinct_labels
 from labelwright.operators.scaling import (
     Tiles,
@@ -35,6 +36,9 @@ from labelwright.operators.scaling import (
 
 LABELS_PER_TILE = 256
 
+# The repeats that a key can hold grow with the square of its length, so longer keys than this count several times.
+PLAIN_KEY_LENGTH = 256
+
 
 class MiningLimits(NamedTuple):
     """The key characters in one block, and the most blocks that a scope is cut into."""
@@ -64,7 +68,9 @@ def shared_substrings(rows: DataFrame, labels_per_tile: int = LABELS_PER_TILE) -
         F.sequence(start - 1, F.lit(1)),
         lambda earlier: F.contains("right_key", F.substring(left_bytes, earlier, MIN_TOKEN_LENGTH).cast("string")),
     )
-    first_meetings = pairs.where((F.col("left_label") != F.col("right_label")) & ((start == 1) | ~met_before))
+    met_just_before = F.contains("right_key", F.substring(left_bytes, start - 1, MIN_TOKEN_LENGTH).cast("string"))
+    is_first = (start == 1) | (~met_just_before & ~met_before)
+    first_meetings = pairs.where((F.col("left_label") != F.col("right_label")) & is_first)
     token = text.longest_common_substring(F.substr("left_key", start), "right_key")
     return first_meetings.select("scope_id", "left_label", "right_label", token.alias("token"))
 
@@ -77,27 +83,36 @@ def mine_tokens(rows: DataFrame, limits: MiningLimits = MiningLimits()) -> DataF
     return mined.distinct()
 
 
-def mine_vocabulary(rows: DataFrame, may_miss_percent: int = 0, limits: MiningLimits = MiningLimits()) -> DataFrame:
-    """``scope_id, token`` for each token that some label mines.
-
-    With ``may_miss_percent``, the search in a large scope stops as soon as it could add no more
-    than that share of the vocabulary.
-    """
+def mine_vocabulary(rows: DataFrame, limits: MiningLimits = MiningLimits()) -> DataFrame:
+    """``scope_id, token`` for each token that some label mines."""
     mined, large_scope_keys = _mine_in_blocks(rows, limits)
     if not large_scope_keys.isEmpty():
-        mined = mined.unionByName(witnesses.search(large_scope_keys, TOKEN, may_miss_percent))
+        mined = mined.unionByName(witnesses.search(large_scope_keys, TOKEN))
     return mined.select(*TOKEN).distinct()
 
 
+def sample_vocabulary(rows: DataFrame, may_miss_percent: int) -> DataFrame:
+    """Rows of ``mine_vocabulary``: in every scope, provably all but ``may_miss_percent`` of them."""
+    keys = _keys(rows)
+    return witnesses.sample_tokens(keys.drop("spellings"), _respelled(keys).select(*TOKEN), may_miss_percent)
+
+
+def _keys(rows: DataFrame) -> DataFrame:
+    """The distinct keys that are long enough to hold a token, with their number of ``spellings`` and a ``key_id``."""
+    keys = distinct_labels(rows).groupBy("scope_id", "input_key").agg(F.count("*").alias("spellings"))
+    keys = materialize(keys.withColumn("key_id", F.monotonically_increasing_id()))
+    return keys.where(F.length("input_key") >= MIN_TOKEN_LENGTH)
+
+
+def _respelled(keys: DataFrame) -> DataFrame:
+    return keys.where(F.col("spellings") > 1).select("scope_id", "input_key", F.col("input_key").alias("token"))
+
+
 def _mine_in_blocks(rows: DataFrame, limits: MiningLimits) -> tuple[DataFrame, DataFrame]:
     """The tokens of the scopes within the limits and of all respelled keys, and the other scopes' keys."""
-    keys = materialize(
-        distinct_labels(rows)
-        .groupBy("scope_id", "input_key")
-        .agg(F.count("*").alias("spellings"))
-        .withColumn("key_id", F.monotonically_increasing_id())
-    ).where(F.length("input_key") >= MIN_TOKEN_LENGTH)
-    blocks = F.greatest(blocks_for(F.sum(F.length("input_key")), limits.characters_per_block), F.lit(2))
+    keys, length = _keys(rows), F.length("input_key")
+    work = F.sum(length * F.ceil(length / PLAIN_KEY_LENGTH))
+    blocks = F.greatest(blocks_for(work, limits.characters_per_block), F.lit(2))
     sizes = keys.groupBy("scope_id").agg(blocks.alias("blocks"))
     fits = F.col("blocks") <= limits.blocks
     own = own_block("blocks", "input_key")
@@ -109,9 +124,10 @@ def _mine_in_blocks(rows: DataFrame, limits: MiningLimits) -> tuple[DataFrame, D
     )
 
     def mine(two_blocks: pa.Table) -> dict:
-        found = list(substrings.mined_tokens(two_blocks["input_key"].to_numpy().tolist(), MIN_TOKEN_LENGTH))
-        return {"input_key": [key for key, _ in found], "token": [token for _, token in found]}
+        both = two_blocks["input_key"]
+        key, offset, length = substrings.mined_tokens(both.to_pylist(), MIN_TOKEN_LENGTH)
+        return {"input_key": both.take(key), "start": offset + 1, "length": length}
 
-    mined = apply_per_block([dealt], ["scope_id", "low", "high"], mine, "input_key string, token string")
-    respelled = keys.where(F.col("spellings") > 1).select("scope_id", "input_key", F.col("input_key").alias("token"))
-    return mined.drop("low", "high").unionByName(respelled), only_scopes(keys.drop("spellings"), sizes.where(~fits))
+    places = apply_per_block([dealt], ["scope_id", "low", "high"], mine, "input_key string, start int, length int")
+    mined = places.select("scope_id", "input_key", key_slice("start", "length").alias("token"))
+    return mined.unionByName(_respelled(keys)), only_scopes(keys.drop("spellings"), sizes.where(~fits))

@@ -17,23 +17,25 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from labelwright.functions import substrings, text
+from labelwright.functions import text
 from labelwright.operators.containment import KEY_TOKEN, MIN_TOKEN_LENGTH, TOKEN, key_slice, token_occurrences
-from labelwright.operators.scaling import lookup, materialize, only_scopes, rank_within, spread
+from labelwright.operators.scaling import lookup, materialize, only_scopes, rank_within, spread, tile
 
 FIRST_SAMPLE = 2
 SAMPLE_GROWTH = 16
+FIRST_PANEL = 4
+PANEL_GROWTH = 4
+HOLDERS_PER_TILE = 256
 
 SIDES = ("before", "after")
 CONTEXT = [*TOKEN, *SIDES]
 PER_KEY = [*TOKEN, "key_id"]
 
 
-def search(keys: DataFrame, goal: Sequence[str] = tuple(PER_KEY), may_miss_percent: int = 0) -> DataFrame:
+def search(keys: DataFrame, goal: Sequence[str] = tuple(PER_KEY)) -> DataFrame:
     """``scope_id, input_key, token`` rows mined among distinct ``keys`` with a ``key_id``, possibly repeated.
 
-    With ``goal=TOKEN`` the search for a token ends once any key has mined it. It then also ends
-    for a scope once no more than ``may_miss_percent`` of its tokens can still be missing.
+    With ``goal=TOKEN`` the search for a token ends once any key has mined it.
     """
     holders = materialize(_holders(keys))
     contexts = materialize(_contexts(holders))
@@ -43,16 +45,32 @@ def search(keys: DataFrame, goal: Sequence[str] = tuple(PER_KEY), may_miss_perce
         findings.append(materialize(_tokens_of(_trials(undecided, holders, tried, sample), keys)))
         mined = reduce(DataFrame.unionByName, findings)
         undecided = undecided.where(F.col("partners") > sample).drop("cover")
-        undecided = lookup(undecided, mined.select(*goal).distinct(), goal, "left_anti")
-        if may_miss_percent:
-            undecided = only_scopes(undecided, _incomplete_scopes(mined, undecided, may_miss_percent))
-        undecided = materialize(undecided)
+        undecided = materialize(lookup(undecided, mined.select(*goal).distinct(), goal, "left_anti"))
         if undecided.isEmpty():
             return mined.join(keys, ["scope_id", "key_id"]).select(*KEY_TOKEN)
         undecided = materialize(_with_cover(undecided, mined, contexts))
         tried, sample = sample, sample * SAMPLE_GROWTH
 
 
+def sample_tokens(keys: DataFrame, found: DataFrame, may_miss_percent: int) -> DataFrame:
+    """Add to the tokens already ``found`` until no scope can lack more than ``may_miss_percent`` of its own.
+
+    Only a small random panel of each possible token's holders is compared, however many it has. The
+    panels of those that are neither found nor exhausted grow while their scope has too many of them.
+    """
+    holders = materialize(_holders(keys))
+    undecided, panel = materialize(_possible_tokens(holders)), FIRST_PANEL
+    while not undecided.isEmpty():
+        drawn = materialize(lookup(holders, undecided, TOKEN).where(F.col("lot") * F.col("holders") < panel))
+        drawn = drawn.select(*CONTEXT, "key_id")
+        pairs = _distinct_pairs(_meet(drawn, _as_witnesses(drawn), TOKEN, panel).where(_differ_on_both_sides()))
+        found = materialize(found.union(_tokens_of(pairs, keys).select(*TOKEN)).distinct())
+        undecided = undecided.where(F.col("holders") > panel).join(found, TOKEN, "left_anti")
+        undecided = materialize(only_scopes(undecided, _incomplete_scopes(found, undecided, may_miss_percent)))
+        panel *= PANEL_GROWTH
+    return found
+
+
 def _branching_repeats(keys: DataFrame) -> DataFrame:
     """``scope_id, token`` for each substring that occurs twice with different continuations.
 
@@ -69,7 +87,7 @@ def _branching_repeats(keys: DataFrame) -> DataFrame:
     prefixes = (
         ranked.join(following, ["scope_id", "place"])
         .where(F.startswith("next_suffix", F.substring("suffix", 1, MIN_TOKEN_LENGTH)))
-        .select("scope_id", substrings.common_prefix("suffix", "next_suffix").alias("token"))
+        .select("scope_id", text.common_prefix("suffix", "next_suffix").alias("token"))
     )
     shared_endings = suffixes.where(F.col("count") > 1).select("scope_id", F.col("suffix").alias("token"))
     return materialize(prefixes.unionByName(shared_endings).distinct())
@@ -98,19 +116,51 @@ def _contexts(holders: DataFrame) -> DataFrame:
     return counted.select(*CONTEXT, "holders", partners.alias("partners")).where(F.col("partners") > 0)
 
 
+def _possible_tokens(holders: DataFrame) -> DataFrame:
+    """The substrings, with their number of ``holders``, that are not ruled out at a glance.
+
+    One is ruled out if all its holders have the same character before it, or share a longer substring.
+    """
+    before = F.when(F.col("before") == "", -1 - F.col("key_id")).otherwise(F.ascii("before"))
+    counts = F.count("*").alias("holders"), (F.min(before) != F.max(before)).alias("is_maximal")
+    sized = lookup(holders, holders.groupBy(*TOKEN).agg(*counts).where("is_maximal"), TOKEN)
+    longer = Window.partitionBy("key_id").orderBy(-F.length("token")).rangeBetween(Window.unboundedPreceding, -1)
+    covered = sized.withColumn("cover", F.max_by(F.xxhash64("token"), F.struct("holders", "token")).over(longer))
+    differ = (F.count("cover") < F.count("*")) | (F.min("cover") != F.max("cover"))
+    return covered.groupBy(*TOKEN, "holders").agg(differ.alias("differ")).where("differ").drop("differ")
+
+
 def _trials(undecided: DataFrame, holders: DataFrame, tried: int, sample: int) -> DataFrame:
     """``key_id, witness_id`` pairs that bring each undecided holder from about ``tried`` partners to ``sample``."""
     panel = [*CONTEXT, "cover"]
-    witnesses = holders.withColumnsRenamed({"key_id": "witness_id", **{side: f"witness_{side}" for side in SIDES}})
-    before, after = ((F.col(side) == "") | (F.col(side) != F.col(f"witness_{side}")) for side in SIDES)
-    turn = F.col("lot") * F.col("partners")
-    panels = lookup(witnesses, undecided.select(*panel, "partners").distinct(), TOKEN)
-    panels = panels.where(before & after & (turn >= tried) & (turn < sample))
+    turn, wanted = F.col("lot") * F.col("partners"), undecided.select(*panel, "partners").distinct()
+    panels = _meet(_as_witnesses(holders), wanted, TOKEN, sample)
+    panels = panels.where(_differ_on_both_sides() & (turn >= tried) & (turn < sample))
     if tried:
         covered = holders.select(*PER_KEY).toDF("scope_id", "cover", "witness_id")
         panels = panels.join(covered, covered.columns, "left_anti")
-    pairs = undecided.join(panels, panel).where(F.col("key_id") != F.col("witness_id"))
-    return pairs.select("key_id", "witness_id").distinct()
+    panels = materialize(panels.select(*panel, "witness_id"))
+    return _distinct_pairs(_meet(undecided.select(*panel, "key_id"), panels, panel, sample))
+
+
+def _as_witnesses(holders: DataFrame) -> DataFrame:
+    return holders.withColumnsRenamed({"key_id": "witness_id", **{side: f"witness_{side}" for side in SIDES}})
+
+
+def _differ_on_both_sides() -> Column:
+    before, after = ((F.col(side) == "") | (F.col(side) != F.col(f"witness_{side}")) for side in SIDES)
+    return before & after
+
+
+def _meet(rows: DataFrame, others: DataFrame, on: Sequence[str], sample: int) -> DataFrame:
+    """Join rows with a ``sample`` of others each. A sample that outgrows a tile is salted too."""
+    if sample <= HOLDERS_PER_TILE:
+        return lookup(rows, others, on)
+    return tile(rows, others, on, HOLDERS_PER_TILE, HOLDERS_PER_TILE).join()
+
+
+def _distinct_pairs(meetings: DataFrame) -> DataFrame:
+    return meetings.where(F.col("key_id") != F.col("witness_id")).select("key_id", "witness_id").distinct()
 
 
 def _tokens_of(pairs: DataFrame, keys: DataFrame) -> DataFrame:

@@ -34,8 +34,8 @@ def token_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_token_vocabulary(spark: SparkSession, data_dir: str, may_miss_percent: int = MAY_MISS_PERCENT) -> DataFrame:
-    """Mine only true tokens, and provably at least 90% of each scope's, without the search's costliest step."""
-    return mining.mine_vocabulary(tables.labels(spark, data_dir), may_miss_percent)
+    """Mine only true tokens, and provably at least 90% of each scope's, by comparing a few holders of each substring."""
+    return mining.sample_vocabulary(tables.labels(spark, data_dir), may_miss_percent)
 
 
 def match_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:

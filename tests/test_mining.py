@@ -6,12 +6,12 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from labelwright.functions.substrings import mined_tokens
+from labelwright.functions import substrings
 from labelwright.operators import mining, vocabulary, witnesses
 from labelwright.operators.mining import MiningLimits
 from labelwright.plans import tokens
 from tests import awkward, plain
-from tests.support import label_frame, rows_of
+from tests.support import label_frame, rows_of, write_tables
 
 WITNESS_SEARCH = MiningLimits(blocks=0)
 STRATEGIES = {
@@ -34,12 +34,24 @@ def pairs(texts):
     return plain.shared_substrings(texts)
 
 
+def mined_tokens(keys, min_length):
+    places = zip(*substrings.mined_tokens(keys, min_length))
+    return [(keys[key], keys[key][offset : offset + length]) for key, offset, length in places]
+
+
 @settings(deadline=None, max_examples=300)
 @given(st.lists(st.text("AB", max_size=14) | st.text("ABC", min_size=4, max_size=25), unique=True, max_size=10))
 def test_a_batch_mines_what_its_pairs_do(keys):
     assert sorted(mined_tokens(keys, 4)) == sorted({(a, token) for a, _, token in plain.shared_substrings(keys)})
 
 
+def test_partners_may_be_taken_a_few_at_a_time(texts, monkeypatch):
+    keys = sorted({plain.key(text) for text in texts})
+    at_once = mined_tokens(keys, 4)
+    monkeypatch.setattr(substrings, "PARTNERS_AT_ONCE", 70)
+    assert mined_tokens(keys, 4) == at_once
+
+
 def test_vocabulary_of_the_water_labels(spark):
     mined = vocabulary.token_vocabulary(label_frame(spark, awkward.WATER_LABELS))
     assert sorted(rows_of(mined, "token_index", "token", "label_count")) == [
@@ -62,15 +74,20 @@ def test_every_strategy_is_exact(spark, texts, pairs, strategy):
     assert mined == {(1, plain.key(label), token): 1 for label, _, token in pairs}
 
 
+def test_a_searched_vocabulary_is_exact(spark, texts, pairs):
+    found = mining.mine_vocabulary(label_frame(spark, texts), WITNESS_SEARCH)
+    assert rows_of(found, "token") == {(token,): 1 for *_, token in pairs}
+
+
 @pytest.mark.parametrize("may_miss_percent", [0, 10])
-def test_a_searched_vocabulary_keeps_its_error_bound(spark, texts, pairs, may_miss_percent):
+def test_a_sampled_vocabulary_keeps_its_error_bound(spark, texts, pairs, may_miss_percent):
     truth = {(token,) for *_, token in pairs}
-    found = set(rows_of(mining.mine_vocabulary(label_frame(spark, texts), may_miss_percent, WITNESS_SEARCH), "token"))
+    found = set(rows_of(mining.sample_vocabulary(label_frame(spark, texts), may_miss_percent), "token"))
     assert found <= truth
     assert len(truth - found) <= len(truth) * may_miss_percent // 100
 
 
-def test_a_phrase_in_every_label_does_not_make_the_search_quadratic(spark, monkeypatch):
+def test_a_phrase_in_every_label_makes_no_search_quadratic_and_sampling_cheapest(spark, tmp_path, monkeypatch):
     labels = [f"PRIVATE LABEL WATER {serial * 7919 % 10_000} PACK" for serial in range(1500)]
     compared, tokens_of = [], witnesses._tokens_of
 
@@ -80,8 +97,27 @@ def test_a_phrase_in_every_label_does_not_make_the_search_quadratic(spark, monke
 
     monkeypatch.setattr(witnesses, "_tokens_of", counting)
     rows = label_frame(spark, labels)
-    assert rows_of(mining.mine_tokens(rows, WITNESS_SEARCH)) == rows_of(mining.mine_tokens(rows))
-    assert sum(compared) < 60 * len(labels)
+    mined = rows_of(mining.mine_tokens(rows))
+    assert rows_of(mining.mine_tokens(rows, WITNESS_SEARCH)) == mined
+    exact_work = sum(compared)
+    assert exact_work < 60 * len(labels)
+
+    data_dir = write_tables(tmp_path, {"input_labels": list(rows_of(rows))})
+    sampled, truth = set(rows_of(tokens.approx_token_vocabulary(spark, data_dir))), {(1, token) for *_, token in mined}
+    assert sampled <= truth and len(sampled) >= 0.9 * len(truth)
+    assert 0 < sum(compared) - exact_work < exact_work / 2
+
+
+def test_long_near_copies_are_spread_over_many_tasks(spark, monkeypatch):
+    text, sizes, apply_per_block = "".join(random.Random(1).choices("ABCDEFGH", k=2000)), [], mining.apply_per_block
+
+    def measuring(sides, keys, *rest):
+        sizes.extend(row["count"] for row in sides[0].groupBy(*keys).count().collect())
+        return apply_per_block(sides, keys, *rest)
+
+    monkeypatch.setattr(mining, "apply_per_block", measuring)
+    mining.mine_tokens(label_frame(spark, [f"{text[: 4 * copy]}X{text[4 * copy + 1 :]}" for copy in range(433)]))
+    assert len(sizes) > 100 and max(sizes) < 80
 
 
 def test_containment_finds_nested_repeated_and_long_tokens(spark, texts, pairs):
