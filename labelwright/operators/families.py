@@ -4,13 +4,13 @@ Both jobs deal a scope's links out to bounded blocks, settle each block on its o
 the results. A scope that fits one block is done in one pass, however long its chains are.
 """
 
-import heapq
-from collections import defaultdict
 from collections.abc import Callable
 from itertools import count
 from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -151,25 +151,26 @@ def _flood(links: DataFrame, step: int) -> DataFrame:
     """Spread each key's ``cost`` and ``origin`` through its block, adding ``step`` per link; the least wins."""
 
     def settle(block: pa.Table) -> dict:
-        neighbours, starts, settled = defaultdict(list), set(), {}
-        columns = (block[name].to_numpy().tolist() for name in ("key", "other_key", "cost", "origin"))
-        for key, other, cost, origin in zip(*columns):
-            neighbours[key].append(other)
-            if origin is not None:
-                starts.add((cost, origin, key))
-        queue = sorted(starts)
-        while queue:
-            cost, origin, key = heapq.heappop(queue)
-            if key not in settled:
-                settled[key] = cost, origin
-                for other in neighbours[key]:
-                    if other not in settled:
-                        heapq.heappush(queue, (cost + step, origin, other))
-        return {
-            "key": list(settled),
-            "cost": [cost for cost, _ in settled.values()],
-            "origin": [origin for _, origin in settled.values()],
-        }
+        keys, origins = pc.unique(block["key"]), pc.unique(block["origin"]).drop_null().sort()
+        tails, heads = (pc.index_in(block[name], keys).to_numpy() for name in ("key", "other_key"))
+        origin = pc.index_in(block["origin"], origins).fill_null(-1).to_numpy()
+        costs = block["cost"].to_numpy()[origin >= 0]
+        # Costs that links do not raise may be any integers, and only their order matters.
+        levels, costs = (None, costs) if step else np.unique(costs, return_inverse=True)
+        best, changed = np.full(len(keys), UNREACHED), np.unique(tails[origin >= 0])
+        best[tails[origin >= 0]] = costs * len(origins) + origin[origin >= 0]
+
+        heads, degrees = heads[np.argsort(tails)], np.bincount(tails)
+        ends = np.cumsum(degrees)
+        while len(changed):
+            counts = degrees[changed]
+            reached = heads[np.repeat(ends[changed] - np.cumsum(counts), counts) + np.arange(counts.sum())]
+            offers = np.repeat(best[changed] + step * len(origins), counts)
+            changed = np.unique(reached[offers < best[reached]])
+            np.minimum.at(best, reached, offers)
+        settled = np.flatnonzero(best < UNREACHED)
+        costs, origin = np.divmod(best[settled], len(origins))
+        return {"key": keys.take(settled), "cost": costs if step else levels[costs], "origin": origins.take(origin)}
 
     return apply_per_block([links], ["scope_id", "block"], settle, "key string, cost long, origin string").drop("block")
 

@@ -18,10 +18,13 @@ CHARACTERS_PER_EDIT = 5
 KEYS_PER_TILE = 4096
 
 # Longer keys have too many possible piece positions to list, and are filed under fixed-size pieces
-# and a band of similar lengths instead.
+# with a band of similar lengths and one of similar positions instead.
 LONGEST_PLACED_KEY = 40
 LONG_KEY_PIECE = 3
 
+# Up to this length it is cheaper to count a pair's intact pieces at every hit than to shuffle the hit.
+LONGEST_KEY_SCREENED_IN_JOIN = 128
+
 SCOPE = ["scope_id"]
 NODE = ["scope_id", "key"]
 PIECE = ["scope_id", "signature"]
@@ -53,13 +56,29 @@ def _length_band(length: Column) -> Column:
     return F.floor(F.log(1.25, length))
 
 
+def _band_edits(band: Column) -> Column:
+    """More edits than any key of a length band allows; also the width of its position bands."""
+    return F.floor(F.pow(1.25, band + 1) / CHARACTERS_PER_EDIT) + 1
+
+
+def _keeps_enough_pieces(size: int) -> Column:
+    """Whether ``other_key`` holds, near their places, all but one per edit of the key's pieces of this size."""
+    key, other, allowed = F.col("key").cast("binary"), F.col("other_key").cast("binary"), _allowed_edits(F.col("length"))
+    lost = F.col("length") - F.length(other)
+
+    def is_missing(start: Column) -> Column:
+        earliest, latest = F.greatest(start - _div(allowed + lost, 2), F.lit(1)), start + _div(allowed - lost, 2)
+        return ~F.contains(F.substring(other, earliest, latest - earliest + size), F.substring(key, start, size))
+
+    return F.size(F.filter(F.sequence(F.lit(1), F.col("length") - size + 1, F.lit(size + 1)), is_missing)) <= allowed
+
+
 def _filed_pieces(keys: DataFrame) -> DataFrame:
     """Each key under the ``signature`` of each of its pieces."""
     length, piece = F.col("length"), F.col("piece")
-    long_piece = F.substr("key", piece * (LONG_KEY_PIECE + 1) + 1, F.lit(LONG_KEY_PIECE))
-    signature = F.when(length <= LONGEST_PLACED_KEY, _placed_piece(length, piece, 0)).otherwise(
-        F.xxhash64(_length_band(length), long_piece)
-    )
+    band, start = _length_band(length), piece * (LONG_KEY_PIECE + 1)
+    long_piece = F.xxhash64(band, _div(start, _band_edits(band)), F.substr("key", start + 1, F.lit(LONG_KEY_PIECE)))
+    signature = F.when(length <= LONGEST_PLACED_KEY, _placed_piece(length, piece, 0)).otherwise(long_piece)
     pieces = keys.where(length >= CHARACTERS_PER_EDIT).withColumn("piece", _span(0, _allowed_edits(length)))
     return pieces.select(*keys.columns, signature.alias("signature"))
 
@@ -76,11 +95,18 @@ def _sought_pieces(keys: DataFrame) -> DataFrame:
         .withColumn("shift", _span(F.greatest(-piece, -lost - later_edits), F.least(piece, later_edits - lost)))
         .select(*keys.columns, _placed_piece(longer, piece, F.col("shift")).alias("signature"))
     )
+    width = _band_edits(F.col("band"))
+
+    def signatures(gram: Column, start: Column) -> Column:
+        # Deletions move a piece forward, and at most half of the edits can be insertions that move it back.
+        positions = F.sequence(_div(start - _div(width, 2), width), _div(start + width, width))
+        return F.transform(positions, lambda position: F.xxhash64("band", position, gram))
+
+    sought = F.array_distinct(F.flatten(F.transform(text.grams("key", LONG_KEY_PIECE), signatures)))
     unplaced = (
         keys.where(longest > LONGEST_PLACED_KEY)
         .withColumn("band", _span(_length_band(length), _length_band(longest)))
-        .withColumn("gram", F.explode(text.distinct_grams("key", LONG_KEY_PIECE)))
-        .select(*keys.columns, F.xxhash64("band", "gram").alias("signature"))
+        .select(*keys.columns, F.explode(sought).alias("signature"))
     )
     return placed.unionByName(unplaced)
 
@@ -109,7 +135,12 @@ def _links(filed: DataFrame, sought: DataFrame, within: Sequence[str], sizes: Da
         & ((lost > 0) | (F.col("key") > F.col("other_key")))
     )
     pair = [*within, "key", "other_key"]
-    candidates = spread(tiles.join().where(possible).select(*pair).distinct(), *pair)
+    # One short piece says little about a long key, so it has to share many before it is measured.
+    shares_enough = (F.col("length") <= LONGEST_PLACED_KEY) | (_keeps_enough_pieces(3) & _keeps_enough_pieces(2))
+    is_very_long = F.col("length") > LONGEST_KEY_SCREENED_IN_JOIN
+    hits = tiles.join().where(possible & (is_very_long | shares_enough))
+    distinct = hits.groupBy(*pair).agg(F.max("length").alias("length")).where(~is_very_long | shares_enough)
+    candidates = spread(distinct.select(*pair), *pair)
     measured = candidates.withColumn("edit_distance", similarity.damerau_distance("key", "other_key"))
     return measured.where(F.col("edit_distance") <= _allowed_edits(F.length("key")))
 

@@ -7,6 +7,7 @@ import pytest
 
 from labelwright.operators import families, neighbours
 from labelwright.operators.families import GraphLimits
+from labelwright.operators.scaling import materialize
 from tests import plain
 from tests.support import dictionary_frame, label_frame, rows_of
 
@@ -28,13 +29,40 @@ def crowded_keys():
 
 
 def test_no_near_pair_is_missed_at_any_length(spark):
-    keys = variants(random.Random(5), [*range(1, 23), 31, 38, 40, 41, 44, 52, 64], 9)
+    keys = variants(random.Random(5), [*range(1, 23), 31, 38, 40, 41, 44, 52, 64, 90, 135], 9)
     found = neighbours.near_keys(spark.createDataFrame([(1, key) for key in keys], "scope_id long, key string"))
     assert sorted((*sorted([row.key, row.other_key]), row.edit_distance) for row in found.collect()) == [
         (a, b, plain.edit_distance(a, b)) for a, b in combinations(keys, 2) if plain.is_near(a, b)
     ]
 
 
+def test_edits_that_shift_a_long_key_as_far_as_allowed_are_found(spark):
+    stems = ["".join(random.Random(length).choices("ABCDEFGHIJKLMNOP", k=length)) for length in (44, 55, 69, 135)]
+    pairs = set()
+    for stem in stems:
+        edits = len(stem) // 5
+        spaced = "".join("x" if place % 4 == 1 and place < 4 * edits else letter for place, letter in enumerate(stem))
+        pairs |= {(stem, stem[edits:]), ("x" * (edits // 2) + stem[: -(edits // 2)], stem), (spaced, stem)}
+    keys = spark.createDataFrame({(1, key) for pair in pairs for key in pair}, "scope_id long, key string")
+    assert pairs <= set(rows_of(neighbours.near_keys(keys), "key", "other_key"))
+
+
+def test_long_keys_from_one_word_list_are_seldom_measured(spark, monkeypatch):
+    rng, measured, spread = random.Random(8), {}, neighbours.spread
+    words = ["".join(rng.choices("ABCDEFGHIJKLMNOPQRSTUVWXYZ", k=6)) for _ in range(300)]
+    keys = [(count, "".join(rng.choices(words, k=8))) for count in (1000, 2000, 4000) for _ in range(count)]
+
+    def counting(frame, *identity):
+        if "other_key" in identity:
+            frame = materialize(frame)
+            measured.update(frame.groupBy("scope_id").count().collect())
+        return spread(frame, *identity)
+
+    monkeypatch.setattr(neighbours, "spread", counting)
+    neighbours.near_keys(spark.createDataFrame(keys, "scope_id long, key string"))
+    assert all(measured.get(count, 0) < count for count in (1000, 2000, 4000))
+
+
 @pytest.mark.parametrize("limits", LIMITS)
 def test_families_are_the_connected_keys(spark, crowded_keys, limits):
     found = families.spelling_families(label_frame(spark, [*crowded_keys * 2, None, "--"]), LIMITS[limits])
