@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from labelwright.operators import evaluation, matcher, matching
+from labelwright.operators import evaluation, matcher, matching, precedents
 from labelwright.operators.labels import KEY, distinct_keys, labelled
 from labelwright.session import new_folder
 from labelwright.sources import export, tables
@@ -85,6 +85,13 @@ def map_by_lookup_then_match(spark: SparkSession, data_dir: str) -> DataFrame:
     return mapped.select("arrival_id", "scope_id", "mapped_label", "match_method")
 
 
+def map_by_nearest_example(spark: SparkSession, data_dir: str, gram_length: int = precedents.GRAM_LENGTH) -> DataFrame:
+    """Map each incoming label like the most similar spelling that people have mapped, and show that precedent."""
+    arrivals, known = tables.arrivals(spark, data_dir), tables.labels(spark, data_dir)
+    mapped = precedents.map_by_nearest_example(arrivals, known, gram_length)
+    return mapped.select("arrival_id", "scope_id", "example_key", "mapped_label", "score")
+
+
 def export_mapped_labels(spark: SparkSession, data_dir: str, export_dir: str | None = None) -> DataFrame:
     """Write the voted mappings as CSV files per client and category, and return what the files hold."""
     export_dir = export_dir or new_folder(spark, "export")

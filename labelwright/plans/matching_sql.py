@@ -215,3 +215,27 @@ REVIEW_QUEUE = query(
     WHERE jaro_winkler_label <> damerau_label OR damerau_label <> jaccard_label
     GROUP BY scope_id, input_key, jaro_winkler_label, damerau_label, jaccard_label QUALIFY queue_rank <= 20""",
 )
+
+NEAREST_EXAMPLES = query(
+    ROWS,
+    ARRIVALS,
+    CONSENSUS,
+    """
+grams AS (
+    SELECT input_key, substr(input_key, unnest(range(1, greatest(length(input_key) - 1, 2))), 3) AS gram
+    FROM (SELECT input_key FROM arrivals UNION SELECT input_key FROM consensus) WHERE input_key <> ''
+),
+vectors AS (
+    SELECT input_key, gram, count(*) / sqrt(sum(count(*) * count(*)) OVER (PARTITION BY input_key)) AS weight
+    FROM grams GROUP BY 1, 2
+),
+nearest AS (
+    SELECT scope_id, a.input_key, e.input_key AS example_key, mapped_label, sum(a.weight * e.weight) AS score
+    FROM (FROM (SELECT DISTINCT scope_id, input_key FROM arrivals) JOIN vectors USING (input_key)) a
+    JOIN (FROM consensus JOIN vectors USING (input_key)) e USING (scope_id, gram)
+    GROUP BY 1, 2, 3, 4
+    QUALIFY row_number() OVER (PARTITION BY scope_id, a.input_key ORDER BY round(score, 9) DESC, example_key) = 1
+)""",
+    """SELECT arrival_id, scope_id, example_key, mapped_label, score
+FROM arrivals LEFT JOIN nearest USING (scope_id, input_key)""",
+)

@@ -1,6 +1,6 @@
 """The results of the upkeep jobs, stated in DuckDB SQL by recomputing them from scratch."""
 
-from labelwright.plans.common_sql import ENTRIES, ROWS, key, query, ranking
+from labelwright.plans.common_sql import ARRIVALS, ENTRIES, ROWS, key, query, ranking
 
 REVIEWED = """
 latest_reviews AS (
@@ -46,3 +46,36 @@ CHANGED_NOMINATIONS = query(
     FULL JOIN (FROM now WHERE match_rank = 1) n USING (scope_id, input_key, measure)
     WHERE old_label IS DISTINCT FROM new_label""",
 )
+
+# Each arrival is a scope of its own, with a full copy of the dictionary of its time.
+ARRIVALS_AS_OF_RECEIPT = query(
+    ARRIVALS,
+    ENTRIES,
+    f"""
+states AS (
+    SELECT scope_id, target_label, is_removal, changed_at, change_id FROM target_changes WHERE target_label IS NOT NULL
+    UNION SELECT scope_id, target_label, false, '-infinity', 0 FROM entries
+),
+decided AS (
+    FROM arrivals JOIN states USING (scope_id) WHERE changed_at <= received_at
+    QUALIFY row_number() OVER (PARTITION BY arrival_id, target_label ORDER BY changed_at DESC, change_id DESC) = 1
+),
+listed AS (
+    SELECT arrival_id AS scope_id, target_label, {key("target_label")} AS target_key,
+        row_number() OVER (PARTITION BY arrival_id ORDER BY entries.target_ord NULLS LAST, change_id) AS target_ord
+    FROM decided LEFT JOIN entries USING (scope_id, target_label) WHERE NOT is_removal
+)""",
+    ranking("(SELECT arrival_id AS scope_id, input_key FROM arrivals)", "listed"),
+    """
+elected AS (
+    SELECT scope_id AS arrival_id, target_label, count(*) AS votes FROM ranked WHERE match_rank = 1
+    GROUP BY 1, 2, target_ord QUALIFY row_number() OVER (PARTITION BY scope_id ORDER BY votes DESC, target_ord) = 1
+),
+in_the_end AS (
+    SELECT scope_id, target_label, NOT arg_max(is_removal, (changed_at, change_id)) AS still_listed
+    FROM states GROUP BY 1, 2
+)""",
+    """SELECT arrival_id, scope_id, (SELECT count(*) FROM listed WHERE listed.scope_id = arrival_id) AS target_count,
+    target_label AS mapped_label, coalesce(votes, 0) AS votes, still_listed
+FROM arrivals LEFT JOIN elected USING (arrival_id) LEFT JOIN in_the_end USING (scope_id, target_label)""",
+)
