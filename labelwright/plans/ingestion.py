@@ -1,51 +1,53 @@
 """Jobs that check and load the CSV files which scopes deliver."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from labelwright.session import new_folder
+from labelwright.session import discarding_steps, new_folder
 from labelwright.sources import csv_files, tables
-from labelwright.sources.csv_files import CsvFiles
-from labelwright.sources.stored import StoredTable
+from labelwright.sources.csv_files import CsvFiles, both_kinds, store_delivery
 
+Paths = Mapping[int, str] | str | None
 
-def _label_files(spark: SparkSession, data_dir: str) -> CsvFiles:
-    return csv_files.label_files(tables.read_table(spark, data_dir, "label_csv_lines"))
 
+def _lines(spark: SparkSession, data_dir: str, table: str, paths: Paths) -> DataFrame:
+    return csv_files.read_lines(spark, paths) if paths else tables.read_table(spark, data_dir, table)
 
-def _target_files(spark: SparkSession, data_dir: str) -> CsvFiles:
-    return csv_files.target_files(tables.read_table(spark, data_dir, "target_csv_lines"))
 
+def _label_files(spark: SparkSession, data_dir: str, paths: Paths = None) -> CsvFiles:
+    return csv_files.label_files(_lines(spark, data_dir, "label_csv_lines", paths))
 
-def _both_kinds(labels: DataFrame, targets: DataFrame) -> DataFrame:
-    rows = labels.withColumn("file_kind", F.lit("labels")).union(targets.withColumn("file_kind", F.lit("targets")))
-    return rows.select("scope_id", "file_kind", *labels.drop("scope_id").columns)
 
+def _target_files(spark: SparkSession, data_dir: str, paths: Paths = None) -> CsvFiles:
+    return csv_files.target_files(_lines(spark, data_dir, "target_csv_lines", paths))
 
-def store_delivery(files: CsvFiles, rows: DataFrame, output_dir: str) -> DataFrame:
-    """Replace the tables ``rows`` and ``rejects`` under ``output_dir``, and return the stored rows."""
-    StoredTable(rows.sparkSession, f"{output_dir}/rejects").replace(files.rejects())
-    return StoredTable(rows.sparkSession, f"{output_dir}/rows").replace(rows).read()
 
+def ingest_label_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None, paths: Paths = None) -> DataFrame:
+    """Load the label files into a table, dropping repeated headers and setting broken lines aside.
 
-def ingest_label_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Load the label files into a table, dropping repeated headers and setting broken lines aside."""
-    files = _label_files(spark, data_dir)
-    return store_delivery(files, files.records(), output_dir or new_folder(spark, "labels"))
+    The files are the data folder's, or else those at ``paths`` (see ``read_lines``).
+    """
+    with discarding_steps(spark):
+        files = _label_files(spark, data_dir, paths)
+        return store_delivery(files, files.records(), output_dir or new_folder(spark, "labels"))
 
 
-def ingest_target_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def ingest_target_csv(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, paths: Paths = None
+) -> DataFrame:
     """Load the dictionary files into a table of distinct entries, with first-seen order and keys."""
-    files = _target_files(spark, data_dir)
-    return store_delivery(files, csv_files.as_dictionary(files), output_dir or new_folder(spark, "dictionary"))
+    with discarding_steps(spark):
+        files = _target_files(spark, data_dir, paths)
+        return store_delivery(files, csv_files.as_dictionary(files), output_dir or new_folder(spark, "dictionary"))
 
 
 def validate_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Say for both files of every scope whether it is usable, and count its kinds of lines."""
     scopes = tables.scopes(spark, data_dir)
-    return _both_kinds(_label_files(spark, data_dir).report(scopes), _target_files(spark, data_dir).report(scopes))
+    return both_kinds(_label_files(spark, data_dir).report(scopes), _target_files(spark, data_dir).report(scopes))
 
 
 def rejected_csv_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every line that loading sets aside, with the reason, so that the sender can repair it."""
-    return _both_kinds(_label_files(spark, data_dir).rejects(), _target_files(spark, data_dir).rejects())
+    return both_kinds(_label_files(spark, data_dir).rejects(), _target_files(spark, data_dir).rejects())

@@ -71,3 +71,18 @@ REJECTED_LINES = query(
     """SELECT scope_id, file_kind, line_id, line_text, kind AS reason
     FROM all_lines WHERE kind NOT IN ('empty', 'header', 'data')""",
 )
+
+_FILE_LINES = """(
+    SELECT scope_id, row_number() OVER (PARTITION BY scope_id ORDER BY line_id) AS line_id,
+        translate(line_text, chr(13) || chr(10), '  ') AS line_text
+    FROM label_csv_lines
+)"""
+
+# The lines that mapping the label files has to account for, with the manual label where a file has one.
+LINES_TO_MAP = query(
+    _parsed("labels", _FILE_LINES, ["inputLabel"]),
+    """SELECT scope_id, line_id AS line_number, line_text, kind,
+        CASE WHEN kind = 'data' THEN fields[list_position(header, 'inputLabel')] END AS input_label,
+        fields[list_position(header, 'manualMappedLabel')] AS manual_label
+    FROM labels_lines WHERE kind NOT IN ('empty', 'header')""",
+)

@@ -1,10 +1,11 @@
 """Output folders that a stopped job cannot damage.
 
-Every write goes to a new subfolder and counts only once its empty marker file exists, so readers
-see all of it or nothing. Nothing is ever overwritten or deleted; ``superseded`` lists what your
-retention job may remove. A folder has one writer at a time.
+Every write goes to a new subfolder and counts only once a numbered manifest lists it, so readers see
+all of it or nothing. Nothing is ever overwritten or deleted; ``superseded`` lists what your retention
+job may remove. A folder has one writer at a time.
 """
 
+import json
 import uuid
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
@@ -17,7 +18,7 @@ from labelwright.session import file_system
 
 REPLACE, APPEND, UPSERT = "replace", "append", "upsert"
 NO_BATCH = -1
-UPSERTS_BEFORE_REWRITE = 32
+MAX_PARTS = 16
 
 
 def no_rows(spark: SparkSession, schema: str) -> DataFrame:
@@ -25,56 +26,90 @@ def no_rows(spark: SparkSession, schema: str) -> DataFrame:
     return spark.createDataFrame([], schema).limit(0)
 
 
-class Version(NamedTuple):
-    """A complete write, and the micro-batch that made it if there was one."""
+def replace_in_place(spark: SparkSession, path: str, write: Callable[[str], None]) -> str:
+    """Let ``write`` fill a new folder and make that ``<path>/current``, for readers that know nothing of manifests.
+
+    The earlier content is kept under ``<path>/_earlier``. Spark, Hive and Arrow skip names with a leading underscore.
+    """
+    name = uuid.uuid4().hex
+    write(f"{path}/_drafts/{name}")
+    files, root = file_system(spark, str(path))
+    current, earlier, draft = (root.suffix(f"/{part}") for part in ("current", f"_earlier/{name}", f"_drafts/{name}"))
+    if files.exists(current) and not (files.mkdirs(earlier.getParent()) and files.rename(current, earlier)):
+        raise OSError(f"Could not set {path}/current aside.")
+    if not files.rename(draft, current):
+        raise OSError(f"Could not publish {path}/current.")
+    return f"{path}/current"
+
+
+class Part(NamedTuple):
+    """A subfolder that holds the rows of one or more ``writes``."""
 
-    number: int
     kind: str
-    batch: int
+    writes: int
     path: str
 
 
 class VersionedFolder:
-    """A folder of numbered writes, each of which replaces or adds to the earlier ones."""
+    """A folder whose latest manifest lists its current parts and the last micro-batch that they hold."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.spark, self.path = spark, str(path).rstrip("/")
-        self._files, self._markers = file_system(spark, f"{self.path}/_complete")
-
-    def versions(self) -> list[Version]:
-        """All complete writes, oldest first."""
-        listing = self._files.listStatus(self._markers) if self._files.exists(self._markers) else []
-        versions = []
-        for name in (marker.getPath().getName() for marker in listing):
-            write, _, batch = name.partition("_batch")
-            number, kind, _ = write.split("_")
-            versions.append(Version(int(number), kind, int(batch or NO_BATCH), f"{self.path}/{name}"))
-        return sorted(versions)
-
-    def current(self) -> list[Version]:
-        """The last replacing write and all that came after it."""
-        versions = self.versions()
-        if not versions:
+        self.spark, self.path, self._number = spark, str(path).rstrip("/"), 0
+        self._files, self._root = file_system(spark, self.path)
+
+    def current(self) -> list[Part]:
+        """The last replacing write and what came after it, oldest first."""
+        if not self.exists():
             raise FileNotFoundError(f"Nothing has been stored at {self.path}.")
-        return versions[max((place for place, version in enumerate(versions) if version.kind == REPLACE), default=0) :]
+        return [Part(kind, writes, f"{self.path}/{name}") for kind, writes, name in self._manifest()["parts"]]
 
     def superseded(self) -> list[str]:
-        """The subfolders that a later write has replaced."""
-        return [version.path for version in self.versions()[: -len(self.current())]]
+        """The subfolders that later writes have replaced, or that stopped writes left behind."""
+        names = (entry.getPath().getName() for entry in self._files.globStatus(self._root.suffix("/[0-9]*_*_*")))
+        return sorted({f"{self.path}/{name}" for name in names} - {part.path for part in self.current()})
 
     def exists(self) -> bool:
-        return bool(self.versions())
+        return self._latest_number() > 0
 
     def has_batch(self, batch: int) -> bool:
         """Whether a stream has already stored this micro-batch here."""
-        return any(version.batch >= batch for version in self.versions())
+        return self._manifest()["batch"] >= batch
 
-    def publish(self, write: Callable[[str], None], kind: str = REPLACE, batch: int = NO_BATCH) -> None:
-        """Let ``write`` fill a new subfolder, then mark that as complete."""
-        number = max((version.number for version in self.versions()), default=0) + 1
-        name = f"{number:08d}_{kind}_{uuid.uuid4().hex[:12]}" + ("" if batch == NO_BATCH else f"_batch{batch}")
+    def publish(self, write: Callable[[str], None], kind: str = REPLACE, batch: int = NO_BATCH, merges: int = 0) -> None:
+        """Let ``write`` fill a new subfolder, then list it. It stands in for the last ``merges`` parts."""
+        manifest = self._manifest()
+        number, parts = self._number + 1, [] if kind == REPLACE else manifest["parts"]
+        name, kept = f"{number:08d}_{kind}_{uuid.uuid4().hex[:12]}", len(parts) - merges
         write(f"{self.path}/{name}")
-        self._files.create(self._markers.suffix(f"/{name}"), False).close()
+        parts[kept:] = [(kind, sum(writes for _, writes, _ in parts[kept:]) or 1, name)]
+        draft = self._root.suffix(f"/_manifests/_{name}")
+        stream = self._files.create(draft, False)
+        stream.write(json.dumps({"batch": max(batch, manifest["batch"]), "parts": parts}).encode())
+        stream.close()
+        if not self._files.rename(draft, self._manifest_path(number)):
+            raise OSError(f"Could not publish {self.path}/{name}.")
+
+    def _manifest_path(self, number: int):
+        return self._root.suffix(f"/_manifests/{number:08d}.json")
+
+    def _latest_number(self) -> int:
+        """Gallop on from the last manifest seen, so that the folder is never listed."""
+        stride = 1
+        while stride:
+            if self._files.exists(self._manifest_path(self._number + stride)):
+                self._number, stride = self._number + stride, 2 * stride
+            else:
+                stride //= 2
+        return self._number
+
+    def _manifest(self) -> dict:
+        if not self.exists():
+            return {"batch": NO_BATCH, "parts": []}
+        stream = self._files.open(self._manifest_path(self._number))
+        try:
+            return json.loads(stream.readAllBytes())
+        finally:
+            stream.close()
 
 
 class StoredTable(VersionedFolder):
@@ -82,6 +117,8 @@ class StoredTable(VersionedFolder):
 
     An upsert writes only its own rows, which win on reading. Upserting a row that does not satisfy
     ``live`` removes its key from the table. Both are recorded in the files, so a reader needs neither.
+    Small recent writes are merged, so a reader opens at most ``MAX_PARTS`` folders however many there
+    were, and the first write, usually the bulk of the table, is never written again.
     """
 
     def __init__(self, spark: SparkSession, path: str, key: Sequence[str] = (), live: Column | None = None):
@@ -108,10 +145,10 @@ class StoredTable(VersionedFolder):
         if self.key:
             raise ValueError("A table with a key takes upserts, not appends.")
         self.publish(rows.write.parquet, APPEND, batch)
-        return self
+        return self._merge_recent_parts()
 
     def upsert(self, rows: DataFrame, batch: int = NO_BATCH) -> "StoredTable":
-        """Insert or replace ``rows``, one per key. Now and then the table is rewritten, to keep reading cheap."""
+        """Insert or replace ``rows``, one per key."""
         if not self.key:
             raise ValueError("A table without a key takes appends, not upserts.")
         if not self.exists():
@@ -119,17 +156,31 @@ class StoredTable(VersionedFolder):
             return self
         marked = rows.select("*", self.live.alias("_live", metadata={"key": self.key}))
         self.publish(marked.write.parquet, UPSERT, batch)
-        return self.replace(self.read()) if len(self.current()) > UPSERTS_BEFORE_REWRITE else self
+        return self._merge_recent_parts()
 
     def read(self) -> DataFrame:
         """The table as it is now. Later writes do not change the result."""
         first, *later = self.current()
-        if all(version.kind == APPEND for version in later):
-            return self.spark.read.parquet(first.path, *(version.path for version in later))
-        base = self.spark.read.parquet(first.path)
-        upserts = self.spark.read.parquet(*(version.path for version in later))
+        if all(part.kind == APPEND for part in later):
+            return self._combine([first, *later])
+        base, upserts = self._combine([first]), self._combine(later)
         key = upserts.schema["_live"].metadata["key"]
-        if len(later) > 1:
-            dated = upserts.withColumn("_written", F.col("_metadata.file_path"))
-            upserts = top_rows(dated, key, [F.desc("_written")], 1, "_place")
         return upserts.where("_live").select(*base.columns).unionByName(base.join(upserts, key, "left_anti"))
+
+    def _combine(self, parts: list[Part]) -> DataFrame:
+        """The rows of consecutive parts of one kind; of upserts, the last for each key."""
+        rows = self.spark.read.parquet(*(part.path for part in parts))
+        if parts[-1].kind != UPSERT or len(parts) == 1:
+            return rows
+        dated = rows.withColumn("_written", F.col("_metadata.file_path"))
+        return top_rows(dated, rows.schema["_live"].metadata["key"], [F.desc("_written")], 1, "_place")[rows.columns]
+
+    def _merge_recent_parts(self) -> "StoredTable":
+        """Merge back to the first part that outweighs all newer ones, so that old rows are seldom rewritten."""
+        _, *later = self.current()
+        if len(later) >= MAX_PARTS:
+            count = 2
+            while count < len(later) and later[-count - 1].writes <= sum(part.writes for part in later[-count:]):
+                count += 1
+            self.publish(self._combine(later[-count:]).write.parquet, later[-1].kind, NO_BATCH, count)
+        return self

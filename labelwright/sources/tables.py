@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from labelwright.operators.dictionary import distinct_targets
+from labelwright.session import file_system
 
 CSV_LINES_SCHEMA = "line_id long, scope_id long, line_text string"
 
@@ -37,6 +38,12 @@ def scopes(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "mapping_scopes")
 
 
+def scopes_if_listed(spark: SparkSession, data_dir: str) -> DataFrame | None:
+    """``scopes``, if the folder has that table."""
+    files, location = file_system(spark, f"{data_dir}/mapping_scopes.parquet")
+    return scopes(spark, data_dir) if files.exists(location) else None
+
+
 def labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """The labels with their earlier and manual mappings."""
     return read_table(spark, data_dir, "input_labels")

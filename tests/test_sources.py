@@ -4,6 +4,7 @@ import csv
 from pathlib import Path
 
 import pytest
+from pyarrow.dataset import dataset
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
@@ -20,18 +21,28 @@ def pairs(spark, *rows):
     return spark.createDataFrame(rows, "id long, value string").coalesce(1)
 
 
-def test_a_label_file_is_read_as_text_without_its_repeated_headers(spark, tmp_path):
+def test_a_label_file_is_read_as_text_without_its_repeated_headers(spark, tmp_path, caplog):
     path = tmp_path / "labels.csv"
     lines = [awkward.LABEL_HEADER, '"x,y",,007', "", awkward.LABEL_HEADER, '12" É, b ,"say ""hi"""', '"open,b,c', "a,b"]
     path.write_bytes("\r\n".join(lines).encode("utf-8-sig"))
-    rows = rows_of(read_labels(spark, path, scope_id=4))
+    rows = rows_of(read_labels(spark, path, scope_id=4, output_dir=tmp_path / "stored"))
     assert sorted(rows) == [(2, 4, "x,y", "", "007"), (5, 4, '12" É', " b ", 'say "hi"')]
-    rejects = csv_files.label_files(csv_files.read_lines(spark, {4: path})).rejects()
+    rejects = StoredTable(spark, tmp_path / "stored/rejects").read()
+    assert "2 lines of" in caplog.text
     assert sorted(rows_of(rejects, "line_id", "reason")) == [(6, "broken_quoting"), (7, "field_count")]
     with pytest.raises(ValueError, match="targetLevel"):
         read_targets(spark, path)
 
 
+def test_several_files_are_ingested_by_path_with_their_rejects(spark, tmp_path):
+    paths = {1: tmp_path / "first é.csv", 2: tmp_path / "100% second.csv"}
+    paths[1].write_text("targetLevel\nA\nB,C\nA")
+    paths[2].write_text("\ntargetLevel\nD")
+    rows = ingestion.ingest_target_csv(spark, "", f"{tmp_path}/stored", paths)
+    assert set(rows_of(rows, "scope_id", "target_ord", "target_label")) == {(1, 2, "A"), (2, 3, "D")}
+    assert set(rows_of(StoredTable(spark, tmp_path / "stored/rejects").read())) == {(3, 1, "B,C", "field_count")}
+
+
 def test_line_numbers_do_not_depend_on_how_a_file_is_split(spark, tmp_path):
     path = tmp_path / "targets.csv"
     path.write_text("\n".join(["targetLevel", *map(str, range(2, 3000))]))
@@ -48,17 +59,25 @@ def test_very_long_lines_are_parsed_whole(spark):
 
 
 def test_upserts_win_by_key_and_are_folded_in_eventually(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(stored, "UPSERTS_BEFORE_REWRITE", 3)
+    monkeypatch.setattr(stored, "MAX_PARTS", 3)
     table = StoredTable(spark, tmp_path, ["id"], live=F.col("value").isNotNull())
     table.replace(pairs(spark, (1, "a"), (2, "b")))
     table.upsert(pairs(spark, (2, "c"), (3, "d"))).upsert(pairs(spark, (3, "e"), (1, None)), batch=7)
     assert set(rows_of(StoredTable(spark, tmp_path).read())) == {(2, "c"), (3, "e")}
     table.upsert(pairs(spark, (4, "f")))
     assert set(rows_of(table.read())) == {(2, "c"), (3, "e"), (4, "f")}
-    assert (len(table.current()), len(table.superseded())) == (1, 4)
+    assert ([part.writes for part in table.current()], len(table.superseded())) == ([1, 3], 3)
     assert table.has_batch(7) and not table.has_batch(8)
 
 
+def test_the_folders_that_a_reader_opens_do_not_grow_with_the_batches(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(stored, "MAX_PARTS", 4)
+    for batch in range(14):
+        table = StoredTable(spark, tmp_path).append(spark.range(batch, batch + 1, 1, 1), batch)
+        assert len(table.current()) <= 4 and table.has_batch(batch) and not table.has_batch(batch + 1)
+    assert sorted(rows_of(table.read()).elements()) == [(batch,) for batch in range(14)]
+
+
 def test_a_failed_write_leaves_the_earlier_table_and_foreign_files_alone(spark, tmp_path):
     (tmp_path / "notes.txt").write_text("not ours")
     table = StoredTable(spark, tmp_path, ["id"]).replace(pairs(spark, (1, "a")))
@@ -80,7 +99,7 @@ def test_an_export_is_plain_csv_in_one_folder_per_scope_and_is_replaced_by_the_n
     write(1, 3)
     write(1, 2)
     assert set(rows_of(export.read_export(spark, tmp_path), "client")) == {("A/B",), ("A B",)}
-    files = list(Path(stored.VersionedFolder(spark, tmp_path).current()[0].path).glob("*/*/*.csv"))
+    files = list(map(Path, dataset(tmp_path, format="csv").files))
     assert len({path.parent for path in files}) == len(files) == 2
     with files[0].open(newline="", encoding="utf-8") as lines:
         assert {row["input_label"] for row in csv.DictReader(lines)} == {text or "" for text in awkward.ODD_TEXTS}
