@@ -4,6 +4,7 @@ import sys
 
 from pyspark import cloudpickle
 
+from labelwright.mapping import map_files
 from labelwright.ml import LabelMapper, LabelMapperModel
 from labelwright.operators.forest import ForestSettings
 from labelwright.operators.mapper import Mapper, TrainingSettings, train_mapper, training_status
@@ -22,6 +23,7 @@ __all__ = [
     "StoredTable",
     "TrainingSettings",
     "build_session",
+    "map_files",
     "read_labels",
     "read_targets",
     "single_scope",

@@ -7,15 +7,16 @@ from collections.abc import Sequence
 from dataclasses import replace
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
+from labelwright.mapping import map_files
 from labelwright.operators.gate import GATE_FOREST
 from labelwright.operators.mapper import TrainingSettings
 from labelwright.operators.matcher import MATCHER_FOREST
 from labelwright.plans.catalog import JOBS
 from labelwright.session import build_session
 from labelwright.sources import csv_files
-from labelwright.sources.bundles import BundleStore
+from labelwright.sources.bundles import NAME, BundleStore
 from labelwright.sources.stored import StoredTable
 from labelwright.training import single_scope, train_from_files
 
@@ -33,19 +34,17 @@ def _train(spark: SparkSession, options: argparse.Namespace) -> int:
 
 
 def _map(spark: SparkSession, options: argparse.Namespace) -> int:
-    mapper = BundleStore(spark, options.models).load(single_scope(spark, options.client, options.category))
-    if mapper.gate.scopes.isEmpty():
+    scope = single_scope(spark, options.client, options.category)
+    if BundleStore(spark, options.models).catalog().join(scope, NAME, "left_semi").isEmpty():
         raise ValueError(f"{options.models} has no bundle for {options.client!r}, {options.category!r}.")
-    mapped = mapper.map_labels(csv_files.read_unmapped_labels(spark, options.labels)).drop("scope_id", "has_model")
-    return _store(mapped, options.output)
+    lines = map_files(spark, {0: options.labels}, options.models, options.output, scope)
+    counts = dict(lines.groupBy("outcome").count().collect())
+    print(json.dumps(counts, sort_keys=True))
+    return 1 if "bad_header" in counts else 0
 
 
 def _run_job(spark: SparkSession, options: argparse.Namespace) -> int:
-    return _store(JOBS[options.job](spark, options.data), options.output)
-
-
-def _store(result: DataFrame, output_dir: str) -> int:
-    (stored,) = StoredTable(result.sparkSession, output_dir).replace(result).current()
+    (stored,) = StoredTable(spark, options.output).replace(JOBS[options.job](spark, options.data)).current()
     print(stored.path)
     return 0
 
@@ -65,9 +64,9 @@ def _parser() -> argparse.ArgumentParser:
     train.add_argument("--matcher-trees", type=int, default=MATCHER_FOREST.trees)
     train.add_argument("--use-score", action="store_true", help="make the similarity score a matcher feature")
     train.set_defaults(run=_train)
-    apply = commands.add_parser("map", parents=[bundle], help="map labels with a bundle, and print the result's path")
+    apply = commands.add_parser("map", parents=[bundle], help="map a file with a bundle, and count its lines by outcome")
     apply.add_argument("labels", help=f"CSV file with the column {', '.join(csv_files.UNMAPPED_HEADER)}")
-    apply.add_argument("output", help="the folder for the Parquet predictions")
+    apply.add_argument("output", help="the folder for the mapped CSV files and the lines that were not mapped")
     apply.set_defaults(run=_map)
     job = commands.add_parser(
         "run",

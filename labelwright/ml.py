@@ -1,13 +1,15 @@
-"""The mapper as a stage of a ``pyspark.ml`` Pipeline. Store its models with ``BundleStore``."""
+"""The mapper as a stage of a ``pyspark.ml`` Pipeline."""
 
 from pyspark.ml import Estimator, Model
 from pyspark.ml.param import Param
+from pyspark.ml.util import DefaultParamsWriter, MLReadable, MLReader, MLWritable, MLWriter
 from pyspark.sql import DataFrame
 
 from labelwright.operators.mapper import DEFAULT_TRAINING, Mapper, TrainingSettings, train_mapper
+from labelwright.sources.bundles import BundleStore, bundle_names
 
 
-class LabelMapperModel(Model):
+class LabelMapperModel(Model, MLReadable, MLWritable):
     """Adds the columns of ``Mapper.map_labels`` to rows with ``scope_id`` and ``input_label``."""
 
     def __init__(self, mapper: Mapper):
@@ -17,6 +19,33 @@ class LabelMapperModel(Model):
     def _transform(self, dataset: DataFrame) -> DataFrame:
         return self.mapper.map_labels(dataset)
 
+    def write(self) -> MLWriter:
+        """A writer that stores the stage as a folder of bundles."""
+        return _ModelWriter(self)
+
+    @classmethod
+    def read(cls) -> MLReader:
+        """A reader for what ``write`` stored."""
+        return _ModelReader()
+
+
+class _ModelWriter(MLWriter):
+    def __init__(self, model: LabelMapperModel):
+        super().__init__()
+        self.model = model
+
+    def saveImpl(self, path: str) -> None:
+        BundleStore(self.sparkSession, f"{path}/bundles").save(self.model.mapper, bundle_names(self.model.mapper))
+        DefaultParamsWriter.saveMetadata(self.model, path, self.sparkSession)
+
+
+class _ModelReader(MLReader):
+    def load(self, path: str) -> LabelMapperModel:
+        store = BundleStore(self.sparkSession, f"{path}/bundles")
+        if not store.exists():
+            raise FileNotFoundError(f"No model has been stored at {path}.")
+        return LabelMapperModel(store.load())
+
 
 class LabelMapper(Estimator[LabelMapperModel]):
     """Fits a gate and a matcher per scope of a label table, against the dictionaries in ``targets``."""

@@ -51,7 +51,8 @@ class Gate:
 
     def score_labels(self, rows: DataFrame) -> DataFrame:
         """``scope_id, input_label, catch_all_prob`` for each distinct label of a scope that has a gate."""
-        return self.score_vectors(_encode(only_scopes(distinct_labels(rows), self.scopes), self.vocabulary))
+        labels = only_scopes(distinct_labels(rows), self.scopes)
+        return self.score_vectors(materialize(_encode(labels, self.vocabulary)))
 
     def score_vectors(self, vectors: DataFrame) -> DataFrame:
         """Like ``score_labels``, for labels that are already encoded."""
@@ -93,22 +94,28 @@ def gate_readiness(train: DataFrame) -> DataFrame:
     return labelled(train).groupBy("scope_id").agg(both.alias("has_both_classes"))
 
 
-def prepare_gate(train: DataFrame, rows: DataFrame | None = None, mined_only: bool = False) -> GateData:
+def prepare_gate(
+    train: DataFrame, rows: DataFrame | None = None, mined_only: bool = False, needs_tokens: bool = False
+) -> GateData:
     """Mine the labelled rows of ``train``, and encode them together with any ``rows`` to be scored.
 
-    Scopes that lack a class are left out. A token's flag is set if the key contains it. With
-    ``mined_only``, training sets it only if the label mined it, and skips labels that mine nothing.
+    Scopes whose examples lack a class are left out. A token's flag is set if the key contains it. With
+    ``mined_only``, training sets it only if the label mined it, and skips labels that mine nothing. A scope
+    without any token then learns from shape alone, unless it ``needs_tokens``.
     """
-    labels = _count_labels(train, rows)
-    scopes = materialize(_scope_sizes(labels).where("catch_all_rows BETWEEN 1 AND train_rows - 1"))
-    labels, in_training = only_scopes(labels, scopes), F.col("train_rows") > 0
+    labels, in_training = _count_labels(train, rows), F.col("train_rows") > 0
     if mined_only:
         mined = materialize(mine_tokens(labels.where(in_training)))
         vocabulary = mined.select(*TOKEN).distinct()
         examples = with_vocabulary_size(attach_tokens(labels.where(in_training), mined), vocabulary)
-        examples = _assemble(examples.where((F.size("tokens") > 0) | (F.col("vocabulary_size") == 0)))
-        to_score = _encode(labels.where("wanted"), vocabulary)
+        by_shape = (F.col("vocabulary_size") == 0) & F.lit(not needs_tokens)
+        examples = materialize(_assemble(examples.where((F.size("tokens") > 0) | by_shape)))
+        scopes = _scopes_with_both_classes(examples)
+        vocabulary, examples, labels = (only_scopes(table, scopes) for table in (vocabulary, examples, labels))
+        to_score = materialize(_encode(labels.where("wanted"), vocabulary))
         return GateData(scopes.drop("catch_all_rows"), vocabulary, examples, to_score)
+    scopes = _scopes_with_both_classes(labels)
+    labels = only_scopes(labels, scopes)
     return _encode_once(labels, scopes, materialize(mine_vocabulary(labels.where(in_training))))
 
 
@@ -233,6 +240,10 @@ def _scope_sizes(labels: DataFrame) -> DataFrame:
     return labels.groupBy("scope_id").agg(*(F.sum(name).alias(name) for name in ("train_rows", "catch_all_rows")))
 
 
+def _scopes_with_both_classes(labels: DataFrame) -> DataFrame:
+    return materialize(_scope_sizes(labels).where("catch_all_rows BETWEEN 1 AND train_rows - 1"))
+
+
 def _encode_once(labels: DataFrame, scopes: DataFrame, vocabulary: DataFrame) -> GateData:
     vectors = materialize(_encode(labels, vocabulary))
     return GateData(scopes.drop("catch_all_rows"), vocabulary, vectors.where("train_rows > 0"), vectors.where("wanted"))

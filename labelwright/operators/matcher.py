@@ -10,7 +10,7 @@ from labelwright.functions import text
 from labelwright.operators import forest
 from labelwright.operators.dictionary import restore_target_labels
 from labelwright.operators.forest import ForestSettings
-from labelwright.operators.labels import KEY, distinct_keys, labelled, truth_counts
+from labelwright.operators.labels import KEY, distinct_keys, labelled, normalize_labels, truth_counts
 from labelwright.operators.matching import NOMINATING_MEASURES, attach_candidates, nominate, overlap_features
 from labelwright.operators.scaling import lookup, materialize, spread, top_rows
 
@@ -74,6 +74,12 @@ def count_candidates(rows: DataFrame, nominations: DataFrame, dictionary: DataFr
     return counted.drop("truth", "count")
 
 
+def weigh_by_key(counted: DataFrame, rows: DataFrame) -> DataFrame:
+    """Let each candidate of ``count_candidates`` count once for every one of ``rows`` that has its key."""
+    weighted = lookup(counted, normalize_labels(labelled(rows)).groupBy(*KEY).count(), KEY)
+    return weighted.withColumns({name: F.col(name) * F.col("count") for name in ("candidates", "matches")}).drop("count")
+
+
 def fit_matcher(
     counted: DataFrame, settings: ForestSettings = MATCHER_FOREST, features: Sequence[str] = MATCHER_FEATURES
 ) -> Matcher:

@@ -52,6 +52,7 @@ _ALL = (
     matching.matcher_training_table,
     matching.resolve_by_vote,
     matching.map_by_lookup_then_match,
+    matching.map_by_nearest_example,
     matching.export_mapped_labels,
     matching.score_manual_mappings,
     matching.measure_hit_rates,
@@ -67,6 +68,7 @@ _ALL = (
     upkeep.merge_label_reviews,
     upkeep.apply_target_changes,
     upkeep.refresh_nominations,
+    upkeep.replay_arrivals_as_of,
     gates.train_and_score_gate,
     gates.gate_confusion_matrix,
     gates.gate_cross_validation,
@@ -80,11 +82,14 @@ _ALL = (
     mappers.train_from_csv,
     mappers.training_readiness,
     mappers.train_two_stage,
+    mappers.train_original_recipe,
     mappers.store_and_reload_bundles,
     mappers.resume_training,
     mappers.retrain_changed_scopes,
     mappers.map_incoming_labels,
     mappers.map_holdout_rows,
+    mappers.map_csv_files,
+    mappers.auto_accept_mappings,
     mappers.rank_feature_importance,
     streams.stream_map_labels,
     streams.stream_nominate_candidates,

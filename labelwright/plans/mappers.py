@@ -2,29 +2,35 @@
 
 from itertools import islice
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from labelwright import training
-from labelwright.functions import text
-from labelwright.functions.draws import SEED
-from labelwright.operators.labels import labelled
+from labelwright import mapping, training
+from labelwright.functions import draws, text
+from labelwright.operators import acceptance
+from labelwright.operators.labels import attach_by_label, labelled
 from labelwright.operators.mapper import (
+    DEFAULT_TRAINING,
+    HOLDOUT_TRAINING,
+    ORIGINAL_RECIPE,
     Mapper,
+    TrainingRun,
     TrainingSettings,
     require_same_probabilities,
-    train_and_score,
+    run_training,
     train_mapper,
     training_status,
 )
-from labelwright.operators.sampling import holdout_split
 from labelwright.operators.scaling import lookup, materialize
 from labelwright.plans import upkeep
-from labelwright.session import discarding_steps, new_folder
-from labelwright.sources import tables
-from labelwright.sources.bundles import NAME, BundleStore
+from labelwright.session import discarding_steps, new_folder, step_folder
+from labelwright.sources import csv_files, tables
+from labelwright.sources.bundles import NAME, BundleStore, bundle_names
 from labelwright.sources.stored import StoredTable
 
+CANDIDATE = ["row_id", "measure", "mapped_label", "scope_id"]
+PROBABILITIES = ["catch_all_prob", "match_prob"]
+
 
 def _inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     return tables.labels(spark, data_dir), tables.targets(spark, data_dir)
@@ -34,21 +40,37 @@ def _store(spark: SparkSession, model_dir: str | None) -> BundleStore:
     return BundleStore(spark, model_dir or new_folder(spark, "models"))
 
 
-def stored_mapper(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> Mapper:
-    """The bundles that ``model_dir`` holds for the listed scopes.
+def _save_all(store: BundleStore, mapper: Mapper, data_dir: str) -> None:
+    """Store every scope's bundle, since a scope may have labels before it is listed with a client."""
+    store.save(mapper, bundle_names(mapper, tables.scopes_if_listed(store.spark, data_dir)))
 
-    Without a folder, all scopes are first trained and stored in a new one. Those bundles are named
-    by scope id, because a scope may have labels before it is listed with a client.
-    """
+
+def _train_on_all_rows(store: BundleStore, data_dir: str, settings: TrainingSettings) -> TrainingRun:
+    """Train and store all scopes, and list those that cannot be trained in the store's table ``untrainable``."""
+    labels, targets = _inputs(store.spark, data_dir)
+    run = run_training(labels, targets, settings, gate_all=True, nominate_all=True)
+    _save_all(store, run.mapper, data_dir)
+    untrainable = training_status(labels, targets, None, settings).join(run.mapper.gate.scopes, "scope_id", "left_anti")
+    # A scope can also lose a class when the gate skips the labels that mine no token.
+    StoredTable(store.spark, f"{store.path}/untrainable").replace(untrainable.replace("trained", "single_class"))
+    return run
+
+
+def _holdout_rows(labels: DataFrame) -> DataFrame:
+    return labelled(labels).where(~draws.in_training("row_id"))
+
+
+def _is_right() -> Column:
+    return text.same_label(text.unify_catch_all("mapped_label"), text.unify_catch_all("manual_label")).alias("is_right")
+
+
+def trained_models(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> str:
+    """The path of a model folder as ``train_two_stage`` fills it. Training is skipped if it has bundles already."""
     store = _store(spark, model_dir)
-    if model_dir:
-        return store.load(tables.scopes(spark, data_dir))
-    labels, targets = _inputs(spark, data_dir)
-    names = {"client": F.lit("scope"), "category": F.col("scope_id").cast("string")}
-    scopes = targets.select("scope_id").distinct().withColumns(names)
-    with discarding_steps(spark):
-        store.save(train_mapper(labels, targets), scopes)
-    return store.load(scopes)
+    if not store.exists():
+        with discarding_steps(spark):
+            _save_all(store, train_mapper(*_inputs(spark, data_dir)), data_dir)
+    return store.path
 
 
 def train_from_csv(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
@@ -62,13 +84,30 @@ def training_readiness(spark: SparkSession, data_dir: str) -> DataFrame:
     return training_status(*_inputs(spark, data_dir))
 
 
-def train_two_stage(spark: SparkSession, data_dir: str, report_dir: str | None = None) -> DataFrame:
-    """Train gate and matcher, and score every row's candidates. Untrainable scopes are reported in ``report_dir``."""
-    labels, targets = _inputs(spark, data_dir)
-    untrainable = training_status(labels, targets).where(F.col("status") != "trained")
-    StoredTable(spark, report_dir or new_folder(spark, "untrainable")).replace(untrainable)
-    _, scored = train_and_score(labels, targets)
-    return scored.select("row_id", "measure", "mapped_label", "scope_id", "catch_all_prob", "match_prob")
+def train_two_stage(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+    """Train and store gate and matcher, and score every row's candidates.
+
+    Beside the bundles, ``model_dir`` gets the tables ``scores`` and ``untrainable``, which gives each such scope's reason.
+    """
+    store = _store(spark, model_dir)
+    with discarding_steps(spark):
+        scored = _train_on_all_rows(store, data_dir, DEFAULT_TRAINING).score_candidates(tables.labels(spark, data_dir))
+        return StoredTable(spark, f"{store.path}/scores").replace(scored.select(*CANDIDATE, *PROBABILITIES)).read()
+
+
+def train_original_recipe(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+    """Like ``train_two_stage``, but as earlier models were trained, to compare with them or to retrain them alike.
+
+    The gate learns only from the tokens that a label mines, the edit measure nominates its farthest entry,
+    and the matcher weighs a key by the square of its rows.
+    """
+    store = _store(spark, model_dir)
+    with discarding_steps(spark):
+        run = _train_on_all_rows(store, data_dir, ORIGINAL_RECIPE)
+        rows = attach_by_label(tables.labels(spark, data_dir), run.gate_examples.withColumn("mines", F.lit(1)), "left")
+        was_learnt = F.col("mines").isNotNull() & F.col("manual_label").isNotNull() & draws.in_training("row_id")
+        scored = run.score_candidates(rows).select(*CANDIDATE, was_learnt.alias("in_gate_training"), *PROBABILITIES)
+        return StoredTable(spark, f"{store.path}/scores").replace(scored).read()
 
 
 def store_and_reload_bundles(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
@@ -88,7 +127,7 @@ def resume_training(spark: SparkSession, data_dir: str, model_dir: str | None =
     list(islice(training.train_in_waves(store, scopes, labels, targets, waves=2), 1))
     restarted = BundleStore(spark, store.path)
     list(training.train_in_waves(restarted, scopes, labels, targets, waves=1))
-    report = training_status(labels, targets, scopes).join(restarted.catalog(), NAME, "left")
+    report = training_status(labels, targets, scopes).join(restarted.catalog().drop("scope_id"), NAME, "left")
     return report.select("scope_id", "status", "train_rows", "vocabulary_size", "stored_in_run")
 
 
@@ -100,7 +139,7 @@ def retrain_changed_scopes(spark: SparkSession, data_dir: str, model_dir: str |
     reviewed = upkeep.merge_label_reviews(spark, data_dir)
     edited = materialize(upkeep.apply_target_changes(spark, data_dir).withColumnRenamed("target_rank", "target_ord"))
     report = training.retrain_changed(store, scopes, reviewed, tables.dictionary(spark, data_dir), edited)
-    return report.join(store.catalog(), NAME, "left").select(
+    return report.join(store.catalog().drop("scope_id"), NAME, "left").select(
         "scope_id", "labels_changed", "targets_changed", "outcome", "train_rows", "vocabulary_size"
     )
 
@@ -108,21 +147,67 @@ def retrain_changed_scopes(spark: SparkSession, data_dir: str, model_dir: str |
 def map_incoming_labels(
     spark: SparkSession, data_dir: str, model_dir: str | None = None, output_dir: str | None = None
 ) -> DataFrame:
-    """Give each incoming label its final canonical label from the stored bundles, and store the predictions."""
-    arrivals = tables.arrivals(spark, data_dir)
-    mapped = stored_mapper(spark, data_dir, model_dir).map_labels(arrivals)
-    predictions = mapped.select(*arrivals.columns, "has_model", "catch_all_prob", "mapped_label", "match_prob")
-    return StoredTable(spark, output_dir or new_folder(spark, "predictions")).replace(predictions).read()
+    """Give each incoming label its final canonical label from the stored bundles, and store the predictions.
+
+    Without a ``model_dir``, the bundles are first trained into a new one.
+    """
+    arrivals, store = tables.arrivals(spark, data_dir), BundleStore(spark, model_dir or trained_models(spark, data_dir))
+    with discarding_steps(spark):
+        mapped = store.load().map_labels(arrivals)
+        predictions = mapped.select(*arrivals.columns, "has_model", "catch_all_prob", "mapped_label", "match_prob")
+        return StoredTable(spark, output_dir or new_folder(spark, "predictions")).replace(predictions).read()
+
+
+def map_csv_files(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None, output_dir: str | None = None
+) -> DataFrame:
+    """Write each scope's label lines as a file, map the files with the stored bundles, and account for every line."""
+    model_dir = model_dir or trained_models(spark, data_dir)
+    with discarding_steps(spark):
+        delivery = step_folder(spark)
+        csv_files.write_lines(tables.read_table(spark, data_dir, "label_csv_lines"), delivery)
+        return mapping.map_files(spark, delivery, model_dir, output_dir or new_folder(spark, "mapped-files"))
 
 
 def map_holdout_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure the whole mapper on labelled rows that neither stage was trained on."""
     labels, targets = _inputs(spark, data_dir)
-    mapper = train_mapper(labels, targets, TrainingSettings(matcher_seed=SEED))
-    holdout = holdout_split(labelled(labels)).where(F.col("split") == "holdout")
-    mapped = mapper.map_labels(holdout).where("has_model")
-    is_right = text.same_label(text.unify_catch_all("mapped_label"), text.unify_catch_all("manual_label"))
-    return mapped.select("row_id", "scope_id", "manual_label", "mapped_label", is_right.alias("is_right"))
+    mapped = train_mapper(labels, targets, HOLDOUT_TRAINING).map_labels(_holdout_rows(labels)).where("has_model")
+    return mapped.select("row_id", "scope_id", "manual_label", "mapped_label", _is_right())
+
+
+def auto_accept_mappings(
+    spark: SparkSession,
+    data_dir: str,
+    model_dir: str | None = None,
+    output_dir: str | None = None,
+    percent_right: float = acceptance.PERCENT_RIGHT,
+) -> DataFrame:
+    """Set each scope's confidence threshold on its holdout rows, and accept the arrivals that reach it.
+
+    The table ``thresholds`` is stored with the bundles, and ``accepted`` and ``for_review`` under ``output_dir``.
+    """
+    store, output_dir = _store(spark, model_dir), output_dir or new_folder(spark, "acceptance")
+    labels, targets = _inputs(spark, data_dir)
+
+    def items(rows: DataFrame, kind: str, key: str) -> DataFrame:
+        return rows.withColumn("item_kind", F.lit(kind)).withColumnRenamed(key, "item_id")
+
+    holdout = items(_holdout_rows(labels), "holdout", "row_id")
+    both = holdout.unionByName(items(tables.arrivals(spark, data_dir), "arrival", "arrival_id"), True)
+    is_arrival = F.col("item_kind") == "arrival"
+    with discarding_steps(spark):
+        mapper = train_mapper(labels, targets, HOLDOUT_TRAINING)
+        _save_all(store, mapper, data_dir)
+        columns = "item_kind", "item_id", "scope_id", "mapped_label", acceptance.confidence(), _is_right()
+        mapped = materialize(mapper.map_labels(both).where(is_arrival | F.col("has_model")).select(*columns))
+        thresholds = StoredTable(spark, f"{store.path}/thresholds")
+        thresholds.replace(acceptance.confidence_thresholds(mapped.where(~is_arrival), percent_right))
+        decided = acceptance.accept(mapped.drop("is_right"), thresholds.read())
+        decided = StoredTable(spark, f"{output_dir}/decisions").replace(decided).read()
+    for name, wanted in (("accepted", True), ("for_review", False)):
+        StoredTable(spark, f"{output_dir}/{name}").replace(decided.where(is_arrival & (F.col("is_accepted") == wanted)))
+    return decided
 
 
 def rank_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:

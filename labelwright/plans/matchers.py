@@ -27,7 +27,8 @@ class _Experiment(NamedTuple):
 
     @classmethod
     def read(cls, spark: SparkSession, data_dir: str) -> "_Experiment":
-        rows, dictionary = mapped_to_entry(tables.labels(spark, data_dir)), tables.dictionary(spark, data_dir)
+        rows = mapped_to_entry(tables.labels(spark, data_dir))
+        dictionary = materialize(tables.dictionary(spark, data_dir))
         return cls(holdout_split(rows), matcher.featured_nominations(rows, dictionary), dictionary)
 
     def training_counts(self) -> DataFrame:

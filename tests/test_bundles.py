@@ -5,7 +5,7 @@ from dataclasses import replace
 from pathlib import Path
 
 import pytest
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.sql import functions as F
 
 from labelwright import (
@@ -22,6 +22,7 @@ from labelwright import (
 from labelwright.functions import draws
 from labelwright.operators.gate import fit_gate, predict_gate
 from labelwright.operators.mapper import require_same_probabilities, train_and_score
+from labelwright.sources import bundles
 from tests import awkward
 from tests.support import frame, label_frame, rows_of, target_frame
 
@@ -79,6 +80,12 @@ def test_new_spellings_are_mapped_and_other_columns_pass_through(spark, mapper):
     }
 
 
+def test_a_pipeline_model_survives_saving_and_loading(labels, mapper, tmp_path):
+    PipelineModel([LabelMapperModel(mapper)]).save(f"{tmp_path}/model")
+    (stage,) = PipelineModel.load(f"{tmp_path}/model").stages
+    require_same_probabilities(mapper, stage.mapper, labels)
+
+
 @pytest.mark.parametrize("mined_only", [False, True])
 def test_a_gate_without_tokens_learns_from_shape(spark, mined_only):
     rows = label_frame(spark, [("ABC", "ABC"), ("X-1!", "ALL OTHER")] * 10)
@@ -107,6 +114,15 @@ def test_storing_again_replaces_one_bundle_whole(spark, scopes, labels, mapper,
         store.load(scopes)
 
 
+def test_saves_of_single_clients_are_merged(spark, scopes, mapper, tmp_path, monkeypatch):
+    monkeypatch.setattr(bundles, "MAX_SAVES", 1)
+    store = BundleStore(spark, tmp_path)
+    for scope_id in (1, 2):
+        store.save(mapper, scopes.where(F.col("scope_id") == scope_id))
+    assert len(rows_of(store.catalog(), "save_id")) == 1
+    assert sorted(store.load().gate.forests.collect()) == sorted(mapper.gate.forests.collect())
+
+
 def test_a_half_written_bundle_is_trained_again(spark, scopes, labels, targets, mapper, tmp_path, monkeypatch):
     store = BundleStore(spark, tmp_path)
     store.save(mapper, scopes.where("scope_id = 1"))
@@ -134,9 +150,9 @@ def test_an_empty_store_maps_nothing(spark, scopes, labels, tmp_path):
 def test_the_command_line_trains_from_files_and_maps_new_labels(spark, tmp_path, capsys):
     lines = [f'{manual},"{label}",' for label, manual in awkward.WATER_LABELS * 4]
     labels, targets, new, output = (tmp_path / name for name in ("labels.csv", "targets.csv", "new.csv", "output"))
-    labels.write_text("\n".join(["manualMappedLabel,inputLabel,bfmMappedLabel", *lines]))
+    labels.write_text("\n".join(["manualMappedLabel,inputLabel,bfmMappedLabel", *lines, "too,few"]))
     targets.write_text("\n".join(["targetLevel", *awkward.WATER_TARGETS]))
-    new.write_text("inputLabel\nAQUA PURA 2L\nSTORE BRAND 6PK\n")
+    new.write_text("inputLabel\nAQUA PURA 2L\nSTORE BRAND 6PK\ntoo,many\n")
 
     def run(command, first, second, category="Water"):
         bundle = ["--client", "Acme", "--category", category, "--models", str(tmp_path / "models")]
@@ -145,9 +161,13 @@ def test_the_command_line_trains_from_files_and_maps_new_labels(spark, tmp_path,
     assert run("train", labels, targets) == 0
     report = json.loads(capsys.readouterr().out)
     assert (report["status"], report["label_rows"], report["target_count"]) == ("trained", 52, 4)
+    rejects = StoredTable(spark, report["rejects_table"]).read()
+    assert report["rejected_lines"] == 1 and set(rows_of(rejects, "line_text", "reason")) == {("too,few", "field_count")}
     assert run("map", new, output) == 0
-    mapped = rows_of(StoredTable(spark, output).read(), "row_id", "mapped_label")
-    assert set(mapped) == {(2, "AQUA PURA"), (3, "ALL OTHER")}
+    assert json.loads(capsys.readouterr().out) == {"mapped": 2, "field_count": 1}
+    mapped = rows_of(spark.read.csv(f"{output}/mapped/current", header=True), "line_number", "mapped_label")
+    assert set(mapped) == {("2", "AQUA PURA"), ("3", "ALL OTHER")}
+    assert set(rows_of(StoredTable(spark, output / "unmapped").read(), "line_number", "line_text")) == {(4, "too,many")}
 
     assert run("train", targets, labels, "Juice") == 1 and "bad_files" in capsys.readouterr().out
     assert run("map", new, output, "Juice") == 1 and "no bundle" in capsys.readouterr().err
