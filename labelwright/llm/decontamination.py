@@ -23,10 +23,9 @@ from pyspark.sql import functions as F
 
 from labelwright.llm.arrays import bounds_of, expand
 from labelwright.llm.batches import map_texts, text_or_empty, text_passes
-from labelwright.llm.frames import running_total
 from labelwright.llm.simhash import BitCounts
 from labelwright.llm.words import ALPHANUMERIC, Words
-from labelwright.operators.scaling import lookup, materialize
+from labelwright.operators.scaling import lookup, materialize, running_totals
 
 _MATCH_COLUMNS = "item_id long, first_word long, similarity double"
 _CANDIDATES_AT_ONCE = 1 << 18
@@ -213,7 +212,7 @@ def _indexes(benchmark: DataFrame, settings: MatchSettings) -> Iterator[Benchmar
     if total <= settings.shingles_per_pass:
         yield BenchmarkIndex(weighted.toArrow(), settings)
         return
-    starts = running_total(shingles.groupBy("item").count(), [], ["item"], F.col("count"), "start")
+    starts = running_totals(shingles.groupBy("item").count(), [], ["item"], start=F.col("count"))
     placed = materialize(lookup(weighted, starts, "item"))
     for low in range(0, total, settings.shingles_per_pass):
         part = placed.where(F.col("start").between(low, low + settings.shingles_per_pass - 1))

@@ -1,43 +1,18 @@
 """DataFrame steps that several corpus operators share. None of them runs Python on the executors."""
 
-from collections.abc import Sequence
-
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from labelwright.llm.batches import text_or_empty
-from labelwright.operators.scaling import lookup, materialize
-
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+from labelwright.operators.scaling import materialize
+from labelwright.session import default_settings
 
 
 def settle(frame: DataFrame) -> DataFrame:
     """Store ``frame`` in the shared folder, and have Spark free the shuffle files that made it right away."""
-    settings = frame.sparkSession.conf
-    before = settings.get(_SHUFFLE_CLEANUP)
-    settings.set(_SHUFFLE_CLEANUP, "true")
-    try:
+    with default_settings(frame.sparkSession, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
         return materialize(frame)
-    finally:
-        settings.set(_SHUFFLE_CLEANUP, before)
-
-
-def running_total(frame: DataFrame, group: Sequence[str], order: Sequence[str], amount: Column, name: str) -> DataFrame:
-    """Add ``name``, the sum of ``amount`` over the earlier rows of each group, without one task per group.
-
-    A range partitioning cuts large groups into slices. A row's total is that within its slice plus the sums of
-    the slices before it.
-    """
-    sliced = frame.repartitionByRange(*group, *order).withColumns({"_slice": F.spark_partition_id(), "_amount": amount})
-    # Stored at once, because the slices would change if a lost executor forced a new range sample.
-    sliced = materialize(sliced)
-    sums = sliced.groupBy(*group, "_slice").agg(F.sum("_amount").alias("_sum"))
-    earlier = F.sum("_sum").over(Window.partitionBy(*group).orderBy("_slice")) - F.col("_sum")
-    within = Window.partitionBy(*group, "_slice").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    summed = sliced.withColumn("_within", F.sum("_amount").over(within) - F.col("_amount"))
-    placed = lookup(summed, sums.select(*group, "_slice", earlier.alias("_earlier")), [*group, "_slice"])
-    return placed.select(*frame.columns, (F.col("_earlier") + F.col("_within")).alias(name))
 
 
 def training_sample(frame: DataFrame, key: str, text: str, rows: int, text_bytes: int, among: DataFrame) -> pa.Table:

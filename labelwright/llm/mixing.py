@@ -15,8 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from labelwright.llm.batches import text_or_empty
-from labelwright.llm.frames import running_total
-from labelwright.operators.scaling import lookup, materialize
+from labelwright.operators.scaling import lookup, materialize, running_totals
 
 WORD = r"[^\x20\x09-\x0D]+"
 POINTS_PER_CELL = 4096
@@ -60,7 +59,7 @@ class Mix(NamedTuple):
 def cycling_weights(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:
     """A ``weight`` for each ``source``: those of ``cycle`` in turn, to the sources by code point with null last."""
     sources = docs.select("source", F.col("source").isNull().alias("is_null")).distinct()
-    ranked = running_total(sources, [], ["is_null", "source"], F.lit(1), "rank")
+    ranked = running_totals(sources, [], ["is_null", "source"], rank=F.lit(1))
     weight = F.lit([float(weight) for weight in cycle])[F.pmod("rank", len(cycle)).cast("int")]
     return ranked.select("source", weight.alias("weight"))
 
@@ -96,13 +95,13 @@ def schedule_slots(sources: DataFrame) -> DataFrame:
     bits = max((sources.agg(F.sum("blocks")).first()[0] or 1) - 1, 1).bit_length()
     point = F.conv(F.reverse(F.lpad(F.bin("id"), bits, "0")), 2, 10).cast("long")
     points = sources.sparkSession.range(1 << bits).select(F.col("id").alias("slot"), point.alias("point"))
-    shares = running_total(sources, [], ["source_key"], F.col("blocks"), "low")
+    shares = running_totals(sources, [], ["source_key"], low=F.col("blocks"))
     shares = shares.withColumn("high", F.col("low") + F.col("blocks") - 1)
     # Cells of the unit interval turn the search for a point's source into an equi-join.
     cells = F.explode(F.sequence(_div("low", POINTS_PER_CELL), _div("high", POINTS_PER_CELL)))
     landed = lookup(points.withColumn("cell", _div("point", POINTS_PER_CELL)), shares.withColumn("cell", cells), "cell")
     landed = landed.where(F.col("point").between(F.col("low"), F.col("high"))).select("source_key", "slot")
-    return running_total(landed, ["source_key"], ["slot"], F.lit(1), "block")
+    return running_totals(landed, ["source_key"], ["slot"], block=F.lit(1))
 
 
 def _targets(documents: DataFrame, weights: DataFrame, scale: float, max_epochs: int) -> DataFrame:
@@ -125,7 +124,7 @@ def _shuffled_blocks(documents: DataFrame, quotas: DataFrame, block_words: int,
     epochs = F.explode(F.sequence(F.lit(0), _ceil_div("quota", "source_size") - 1))
     stream = lookup(_each_row(documents.where("size > 0")), quotas, "source_key").withColumn("epoch", epochs)
     stream = stream.withColumn("draw", F.xxhash64(F.lit(seed), "epoch", "copy", *_IDENTITY))
-    placed = running_total(stream, ["source_key"], ["epoch", "draw", *_IDENTITY, "copy"], F.col("size"), "start")
+    placed = running_totals(stream, ["source_key"], ["epoch", "draw", *_IDENTITY, "copy"], start=F.col("size"))
     placed = placed.where("start < quota").withColumn("end", F.least(F.col("start") + F.col("size"), "quota"))
     blocks = F.explode(F.sequence(_div("start", block_words), _ceil_div("end", block_words) - 1))
     block_start = F.col("block") * block_words

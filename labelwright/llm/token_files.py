@@ -22,9 +22,8 @@ from labelwright.llm import simple8b
 from labelwright.llm.arrays import as_lists, bounds_of
 from labelwright.llm.batches import chunks, text_chunks, text_or_empty
 from labelwright.llm.files import create_folder, open_file, publishing, qualified
-from labelwright.llm.frames import running_total
 from labelwright.llm.tokenizing import TextEncoder, with_end_ids
-from labelwright.operators.scaling import spread
+from labelwright.operators.scaling import running_totals, spread
 
 MAGIC = b"S8B1"
 HEADER = "<4sIII"
@@ -96,7 +95,7 @@ def read_token_files(spark: SparkSession, folder: str, with_ids: bool = True) ->
             yield pa.record_batch(columns | ({"ids": as_lists(ids.astype(np.int32), counts)} if with_ids else {}))
 
     index = spark.read.schema(INDEX_SCHEMA).parquet(f"{folder}/index")
-    index = running_total(index, [], ["shard", "offset"], F.col("n_tokens"), "start")
+    index = running_totals(index, [], ["shard", "offset"], start=F.col("n_tokens"))
     schema = "doc_id long, start long, n_tokens long, ids_crc32 long" + (", ids array<int>" if with_ids else "")
     return spread(index, "shard", "offset").mapInArrow(read, schema)
 

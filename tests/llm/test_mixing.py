@@ -7,8 +7,9 @@ from itertools import cycle
 import pandas as pd
 import pytest
 
-from labelwright.llm import frames, mixing
+from labelwright.llm import mixing
 from labelwright.llm.jobs import standard_mix
+from labelwright.operators import scaling
 from tests.llm.corpus import ODD_ROWS, blank_separated, documents, prose, recording
 from tests.support import rows_of
 
@@ -80,7 +81,7 @@ def test_whole_documents_keep_their_columns_and_follow_the_mix(spark, mix, usage
 
 
 def test_row_order_changes_nothing_and_no_python_runs_on_executors(spark, usage, monkeypatch):
-    with recording(monkeypatch, mixing, "materialize") as steps, recording(monkeypatch, frames, "materialize") as more:
+    with recording(monkeypatch, mixing, "materialize") as steps, recording(monkeypatch, scaling, "materialize") as more:
         again = mixed(documents(spark, ROWS[::-1]).repartition(5)).usage()
     assert rows_of(again) == Counter(map(tuple, usage))
     plans = " ".join(step._jdf.queryExecution().optimizedPlan().toString() for step in [*steps, *more, again])
