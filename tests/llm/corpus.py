@@ -10,7 +10,7 @@ SYLLABLES = "an er in on th re st ou é ün la de mi ko su ba".split()
 DOCUMENT_SCHEMA = pa.schema({"doc_id": pa.int64(), "text": pa.string(), "source": pa.string()})
 
 # Names that the operators use for columns of their own.
-CLASHING_NAMES = "row kept size count copy times start digest payload fingerprint id_hash text_hash _route _text".split()
+CLASHING_NAMES = "row kept size count copy times start digest fingerprint id_hash text_hash _route _text".split()
 
 
 def prose(words: int, seed: int) -> str:

@@ -79,7 +79,8 @@ def test_every_row_gets_a_verdict_however_the_benchmark_is_cut(spark, items):
 def test_a_phrase_that_all_items_share_is_no_contamination(spark):
     preamble = prose(60, 1)
     questions = [f"{preamble} {prose(6, seed)}" for seed in range(2, 38)]
-    flagged = flag_contamination(documents(spark, numbered([preamble, questions[3]])), benchmark(spark, numbered(questions)))
+    docs = documents(spark, numbered([preamble, questions[3]]))
+    flagged = flag_contamination(docs, benchmark(spark, numbered(questions)))
     assert set(rows_of(flagged, "doc_id", "n_items", "item_id")) == {(0, 0, None), (1, 1, 3)}
 
 

@@ -38,7 +38,8 @@ def data_dir(data_root, tmp_path_factory):
     first, second, *_ = sorted((row["text"] for row in docs.to_pylist() if row["doc_id"] in good), key=len)[::-1]
     item = tables["benchmark"]["text"][0].as_py()
     # Made-up cases that the stages have to catch.
-    planted = {COPY: first, NEAR_COPY: f"{first} end", LEAK: f"{second[:900]} {item}", JUNK: second.replace(" ", "### ")}
+    junk = second.replace(" ", "### ")
+    planted = {COPY: first, NEAR_COPY: f"{first} end", LEAK: f"{second[:900]} {item}", JUNK: junk}
     extra = [dict(zip(DOCUMENT_SCHEMA.names, row)) for row in [*ODD_ROWS, *((*row, "a") for row in planted.items())]]
     docs = pa.concat_tables([docs, pa.Table.from_pylist(extra, DOCUMENT_SCHEMA)])
     for name in CLASHING_NAMES:

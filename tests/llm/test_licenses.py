@@ -38,7 +38,8 @@ def test_the_filters_lose_no_pair(spark, threshold):
     rng = random.Random(0)
     templates = [set(rng.choices(range(25), range(1, 26), k=rng.randint(0, 12))) for _ in range(30)] + [set(range(25))]
     sets = [(row, list(set(rng.choices(range(25), range(1, 26), k=rng.randint(0, 30))))) for row in range(300)]
-    found = containment_join(spark.createDataFrame(sets, "row int, tokens array<int>").coalesce(2), templates, threshold)
+    table = spark.createDataFrame(sets, "row int, tokens array<int>").coalesce(2)
+    found = containment_join(table, templates, threshold)
     shares = [
         (row, number, len(template.intersection(tokens)) / len(template))
         for row, tokens in sets

@@ -53,7 +53,8 @@ def drifting_fingerprints(walks, steps):
 def test_a_tree_yields_every_pair_within_the_radius_once():
     values = np.array(drifting_fingerprints(40, 20))
     places = np.arange(len(values))
-    found = [pair for a, b in near_pairs(values.view(np.uint64), places, places, 4) for pair in zip(values[a], values[b])]
+    leaves = near_pairs(values.view(np.uint64), places, places, 4)
+    found = [pair for a, b in leaves for pair in zip(values[a], values[b])]
     assert sorted(found) == all_near(values.tolist(), 4)
 
 

@@ -7,7 +7,6 @@ from os.path import commonprefix
 
 import numpy as np
 import pyarrow as pa
-import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 

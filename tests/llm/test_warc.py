@@ -66,7 +66,8 @@ def test_foreign_archives_are_read_and_damage_is_reported(spark, tmp_path):
 def test_the_job_equals_its_sql(spark, sample_dir):
     with duckdb.connect() as connection:
         connection.read_parquet(f"{sample_dir}/pages.parquet").create_view("pages")
-        assert_same_table(jobs.page_archives(spark, sample_dir).toArrow(), connection.sql(PAGE_RECORDS).to_arrow_table())
+        expected = connection.sql(PAGE_RECORDS).to_arrow_table()
+    assert_same_table(jobs.page_archives(spark, sample_dir).toArrow(), expected)
 
 
 def test_an_empty_table_gives_no_records(spark, tmp_path):
