@@ -64,7 +64,7 @@ def _parser() -> argparse.ArgumentParser:
     train.add_argument("--matcher-trees", type=int, default=MATCHER_FOREST.trees)
     train.add_argument("--use-score", action="store_true", help="make the similarity score a matcher feature")
     train.set_defaults(run=_train)
-    apply = commands.add_parser("map", parents=[bundle], help="map a file with a bundle, and count its lines by outcome")
+    apply = commands.add_parser("map", parents=[bundle], help="map a file, and count its lines by outcome")
     apply.add_argument("labels", help=f"CSV file with the column {', '.join(csv_files.UNMAPPED_HEADER)}")
     apply.add_argument("output", help="the folder for the mapped CSV files and the lines that were not mapped")
     apply.set_defaults(run=_map)

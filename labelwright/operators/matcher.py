@@ -77,7 +77,8 @@ def count_candidates(rows: DataFrame, nominations: DataFrame, dictionary: DataFr
 def weigh_by_key(counted: DataFrame, rows: DataFrame) -> DataFrame:
     """Let each candidate of ``count_candidates`` count once for every one of ``rows`` that has its key."""
     weighted = lookup(counted, normalize_labels(labelled(rows)).groupBy(*KEY).count(), KEY)
-    return weighted.withColumns({name: F.col(name) * F.col("count") for name in ("candidates", "matches")}).drop("count")
+    counts = {name: F.col(name) * F.col("count") for name in ("candidates", "matches")}
+    return weighted.withColumns(counts).drop("count")
 
 
 def fit_matcher(

@@ -78,7 +78,7 @@ def shared_substrings(rows: DataFrame, labels_per_tile: int = LABELS_PER_TILE) -
 def mine_tokens(rows: DataFrame, limits: MiningLimits = MiningLimits()) -> DataFrame:
     """One ``scope_id, input_key, token`` row for each token that the labels with that key mine."""
     mined, large_scope_keys = _mine_in_blocks(rows, limits)
-    if not large_scope_keys.isEmpty():
+    if large_scope_keys is not None:
         mined = mined.unionByName(witnesses.search(large_scope_keys))
     return mined.distinct()
 
@@ -86,7 +86,7 @@ def mine_tokens(rows: DataFrame, limits: MiningLimits = MiningLimits()) -> DataF
 def mine_vocabulary(rows: DataFrame, limits: MiningLimits = MiningLimits()) -> DataFrame:
     """``scope_id, token`` for each token that some label mines."""
     mined, large_scope_keys = _mine_in_blocks(rows, limits)
-    if not large_scope_keys.isEmpty():
+    if large_scope_keys is not None:
         mined = mined.unionByName(witnesses.search(large_scope_keys, TOKEN))
     return mined.select(*TOKEN).distinct()
 
@@ -108,8 +108,8 @@ def _respelled(keys: DataFrame) -> DataFrame:
     return keys.where(F.col("spellings") > 1).select("scope_id", "input_key", F.col("input_key").alias("token"))
 
 
-def _mine_in_blocks(rows: DataFrame, limits: MiningLimits) -> tuple[DataFrame, DataFrame]:
-    """The tokens of the scopes within the limits and of all respelled keys, and the other scopes' keys."""
+def _mine_in_blocks(rows: DataFrame, limits: MiningLimits) -> tuple[DataFrame, DataFrame | None]:
+    """The tokens of the scopes within the limits and of all respelled keys, and the keys of any other scopes."""
     keys, length = _keys(rows), F.length("input_key")
     work = F.sum(length * F.ceil(length / PLAIN_KEY_LENGTH))
     blocks = F.greatest(blocks_for(work, limits.characters_per_block), F.lit(2))
@@ -130,4 +130,5 @@ def _mine_in_blocks(rows: DataFrame, limits: MiningLimits) -> tuple[DataFrame, D
 
     places = apply_per_block([dealt], ["scope_id", "low", "high"], mine, "input_key string, start int, length int")
     mined = places.select("scope_id", "input_key", key_slice("start", "length").alias("token"))
-    return mined.unionByName(_respelled(keys)), only_scopes(keys.drop("spellings"), sizes.where(~fits))
+    large = sizes.where(~fits)
+    return mined.unionByName(_respelled(keys)), None if large.isEmpty() else only_scopes(keys.drop("spellings"), large)

@@ -63,8 +63,8 @@ def _band_edits(band: Column) -> Column:
 
 def _keeps_enough_pieces(size: int) -> Column:
     """Whether ``other_key`` holds, near their places, all but one per edit of the key's pieces of this size."""
-    key, other, allowed = F.col("key").cast("binary"), F.col("other_key").cast("binary"), _allowed_edits(F.col("length"))
-    lost = F.col("length") - F.length(other)
+    key, other = F.col("key").cast("binary"), F.col("other_key").cast("binary")
+    allowed, lost = _allowed_edits(F.col("length")), F.col("length") - F.length(other)
 
     def is_missing(start: Column) -> Column:
         earliest, latest = F.greatest(start - _div(allowed + lost, 2), F.lit(1)), start + _div(allowed - lost, 2)

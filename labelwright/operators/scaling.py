@@ -193,7 +193,9 @@ def rank_within(frame: DataFrame, group: Sequence[str], order: Sequence[Column |
     return numbered.select(*frame.columns, (F.col("_place") + F.col("_offset")).alias(rank))
 
 
-def running_totals(frame: DataFrame, group: Sequence[str], order: Sequence[Column | str], **amounts: Column) -> DataFrame:
+def running_totals(
+    frame: DataFrame, group: Sequence[str], order: Sequence[Column | str], **amounts: Column
+) -> DataFrame:
     """Add the sum of each of ``amounts`` over the group's earlier rows, without bringing a group into one task.
 
     A range partitioning cuts large groups into slices. A row's total is that within its slice plus the

@@ -23,7 +23,9 @@ def _target_files(spark: SparkSession, data_dir: str, paths: Paths = None) -> Cs
     return csv_files.target_files(_lines(spark, data_dir, "target_csv_lines", paths))
 
 
-def ingest_label_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None, paths: Paths = None) -> DataFrame:
+def ingest_label_csv(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, paths: Paths = None
+) -> DataFrame:
     """Load the label files into a table, dropping repeated headers and setting broken lines aside.
 
     The files are the data folder's, or else those at ``paths`` (see ``read_lines``).

@@ -87,7 +87,7 @@ def training_readiness(spark: SparkSession, data_dir: str) -> DataFrame:
 def train_two_stage(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Train and store gate and matcher, and score every row's candidates.
 
-    Beside the bundles, ``model_dir`` gets the tables ``scores`` and ``untrainable``, which gives each such scope's reason.
+    Beside the bundles, ``model_dir`` gets the tables ``scores`` and ``untrainable`` (scopes and reasons).
     """
     store = _store(spark, model_dir)
     with discarding_steps(spark):

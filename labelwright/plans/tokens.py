@@ -34,7 +34,7 @@ def token_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_token_vocabulary(spark: SparkSession, data_dir: str, may_miss_percent: int = MAY_MISS_PERCENT) -> DataFrame:
-    """Mine only true tokens, and provably at least 90% of each scope's, by comparing a few holders of each substring."""
+    """Mine only true tokens, and provably at least 90% of each scope's, by comparing a few holders of each."""
     return mining.sample_vocabulary(tables.labels(spark, data_dir), may_miss_percent)
 
 

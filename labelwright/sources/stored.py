@@ -75,7 +75,9 @@ class VersionedFolder:
         """Whether a stream has already stored this micro-batch here."""
         return self._manifest()["batch"] >= batch
 
-    def publish(self, write: Callable[[str], None], kind: str = REPLACE, batch: int = NO_BATCH, merges: int = 0) -> None:
+    def publish(
+        self, write: Callable[[str], None], kind: str = REPLACE, batch: int = NO_BATCH, merges: int = 0
+    ) -> None:
         """Let ``write`` fill a new subfolder, then list it. It stands in for the last ``merges`` parts."""
         manifest = self._manifest()
         number, parts = self._number + 1, [] if kind == REPLACE else manifest["parts"]

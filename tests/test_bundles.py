@@ -21,7 +21,7 @@ from labelwright import (
 )
 from labelwright.functions import draws
 from labelwright.operators.gate import fit_gate, predict_gate
-from labelwright.operators.mapper import require_same_probabilities, train_and_score
+from labelwright.operators.mapper import require_same_probabilities, run_training
 from labelwright.sources import bundles
 from tests import awkward
 from tests.support import frame, label_frame, rows_of, target_frame
@@ -66,7 +66,7 @@ def test_holdout_truths_and_prior_labels_influence_nothing(labels, targets):
     columns = ["row_id", "measure", "mapped_label", "catch_all_prob", "match_prob"]
     estimator = LabelMapper(targets)
     (model,) = Pipeline(stages=[estimator]).fit(altered, {estimator.settings: settings}).stages
-    _, scored = train_and_score(labels, targets, settings)
+    scored = run_training(labels, targets, settings, gate_all=True, nominate_all=True).score_candidates(labels)
     assert rows_of(model.mapper.score_candidates(labels), *columns) == rows_of(scored, *columns)
 
 
@@ -162,7 +162,8 @@ def test_the_command_line_trains_from_files_and_maps_new_labels(spark, tmp_path,
     report = json.loads(capsys.readouterr().out)
     assert (report["status"], report["label_rows"], report["target_count"]) == ("trained", 52, 4)
     rejects = StoredTable(spark, report["rejects_table"]).read()
-    assert report["rejected_lines"] == 1 and set(rows_of(rejects, "line_text", "reason")) == {("too,few", "field_count")}
+    assert report["rejected_lines"] == 1
+    assert set(rows_of(rejects, "line_text", "reason")) == {("too,few", "field_count")}
     assert run("map", new, output) == 0
     assert json.loads(capsys.readouterr().out) == {"mapped": 2, "field_count": 1}
     mapped = rows_of(spark.read.csv(f"{output}/mapped/current", header=True), "line_number", "mapped_label")

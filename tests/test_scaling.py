@@ -8,9 +8,10 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from labelwright import session
 from labelwright.functions import draws
 from labelwright.operators import pooled, sampling, scaling
-from labelwright.plans import matching, preparation, tokens
+from labelwright.plans import gates, ingestion, matching, preparation, tokens
 from labelwright.session import concurrently, discarding_steps, shared_folder
 from tests.support import final_plan, rows_of
 
@@ -21,10 +22,10 @@ def skewed(spark, rows):
 
 
 def session_with(spark, settings):
-    session = spark.newSession()
+    other = spark.newSession()
     for name, value in settings.items():
-        session.conf.set(f"spark.sql.{name}", value)
-    return session
+        other.conf.set(f"spark.sql.{name}", value)
+    return other
 
 
 def test_a_lookup_splits_its_hot_key_when_it_cannot_broadcast(spark):
@@ -63,6 +64,12 @@ def test_ranks_equal_a_window_over_the_whole_group(spark):
     assert rows_of(scaling.rank_within(rows, ["key"], [F.desc("id")], "place")) == rows_of(expected)
 
 
+def test_running_totals_equal_a_window_over_the_whole_group(spark):
+    rows = skewed(session_with(spark, {"adaptive.coalescePartitions.enabled": "false"}), 20_000)
+    expected = rows.withColumn("before", F.sum("id").over(Window.partitionBy("key").orderBy("id")) - F.col("id"))
+    assert rows_of(scaling.running_totals(rows, ["key"], ["id"], before=F.col("id"))) == rows_of(expected)
+
+
 def test_an_exact_sample_of_a_large_scope_cuts_inside_a_band(spark):
     rows = spark.range(200_003).select(F.col("id").alias("row_id"), (F.col("id") % 3).alias("scope_id"))
     scope = Window.partitionBy("scope_id")
@@ -110,7 +117,14 @@ def test_only_steps_made_inside_a_block_are_discarded(spark):
     assert exists(kept) and not exists(passing)
 
 
-def test_a_cluster_must_name_a_shared_folder():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+@pytest.mark.parametrize("job", [gates.train_and_score_gate, ingestion.ingest_target_csv])
+def test_jobs_that_return_a_stored_table_leave_no_steps(spark, awkward_dir, tmp_path, monkeypatch, job):
+    monkeypatch.setattr(session, "shared_folder", lambda _: str(tmp_path))
+    assert job(spark, awkward_dir).count() and list(tmp_path.glob("*/*")) and not list(tmp_path.glob("*/step-*"))
+
+
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_must_name_a_shared_folder(master):
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
