@@ -20,7 +20,6 @@ HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 ENDS_SIBLINGS = {"li": "li", "dt": "dt dd", "dd": "dt dd", "td": "td th", "th": "td th", "tr": "td th tr"}
 
 # Elements, and words in class, id and role attributes, by which authors mark the article and what surrounds it.
-ARTICLE_TAGS = frozenset(["article", "main"])
 ARTICLE_WORDS = frozenset("article content entry main post story".split())
 FURNITURE_TAGS = frozenset("aside button dialog footer form header label menu nav".split())
 FURNITURE_WORDS = frozenset(
@@ -43,8 +42,9 @@ class Zone(IntEnum):
     UNMARKED = 0
     FURNITURE = 1
     NAMED_ARTICLE = 2
-    ARTICLE = 3
-    ARTICLE_HEADER = 4
+    MAIN = 3
+    ARTICLE = 4
+    ARTICLE_HEADER = 5
 
 
 class Element(NamedTuple):
@@ -163,12 +163,14 @@ def _attribute_words(attributes: str) -> set[str]:
 
 def _zone(outer: int, tag: str, words: set[str]) -> int:
     cues = FURNITURE_TAGS.intersection([tag]) | (FURNITURE_WORDS & words)
-    if tag == "main" or (outer == Zone.ARTICLE_HEADER and tag in HEADINGS):
+    if tag == "main":
+        return Zone.ARTICLE if outer == Zone.ARTICLE else Zone.MAIN
+    if outer == Zone.ARTICLE_HEADER and tag in HEADINGS:
         return Zone.ARTICLE
     if outer == Zone.ARTICLE and cues == {"header"}:
         return Zone.ARTICLE if tag in HEADINGS else Zone.ARTICLE_HEADER
     if cues or outer == Zone.FURNITURE:
         return Zone.FURNITURE
-    if tag in ARTICLE_TAGS:
+    if tag == "article":
         return Zone.ARTICLE
     return Zone.NAMED_ARTICLE if outer == Zone.UNMARKED and ARTICLE_WORDS & words else outer

@@ -36,8 +36,8 @@ def fit_block_labeller(
     pages: DataFrame,
     sample_pages: int = 256,
     sample_bytes: int = 16 << 20,
-    layouts: int = 1024,
-    epochs: int = 6,
+    layouts: int = 2048,
+    epochs: int = 5,
     seed: int = 0,
 ) -> Weights:
     """Train the labeller on at most ``sample_pages`` rows (``page_id``, ``html``) and ``sample_bytes`` bytes.
@@ -48,7 +48,9 @@ def fit_block_labeller(
     sample = training_sample(pages, "page_id", "html", sample_pages, sample_bytes, among=ids)
     examples, paragraphs = [], []
     for blocks in map(leaf_blocks, sample["html"].to_pylist()):
-        labels = [block.element.zone == Zone.ARTICLE for block in blocks]
+        zones = [block.element.zone for block in blocks]
+        narrowest = Zone.ARTICLE if Zone.ARTICLE in zones else Zone.MAIN
+        labels = [zone == narrowest for zone in zones]
         paragraphs += [block.text for block in compress(blocks, labels)]
         if any(labels):
             examples.append((blocks, labels))

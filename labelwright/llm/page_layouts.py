@@ -7,7 +7,7 @@ sidebars and comments around known article text, with semantic tags, telling cla
 import html
 import random
 import string
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from labelwright.llm.html_blocks import ARTICLE_WORDS, FURNITURE_WORDS
 
@@ -19,6 +19,7 @@ STOCK_LINES = (
     "Share this article",
     "Advertisement",
     "Sponsored: buy now and save",
+    "©",
     "© Copyright. All rights reserved.",
     "Privacy policy · Terms of use · Contact us",
 )
@@ -29,19 +30,19 @@ class LayoutMaker:
     """Makes one page at a time from ``paragraphs``."""
 
     def __init__(self, paragraphs: Sequence[str], rng: random.Random) -> None:
-        self.rng, self.style = rng, ""
+        self.rng, self.style, self.hint_share = rng, "", 0.0
         self.paragraphs = paragraphs or [" ".join(self._name() for _ in range(count)) for count in range(5, 90)]
 
     def page(self) -> tuple[str, set[str]]:
         """A page, and the texts of the blocks of its article."""
         rng = self.rng
-        self.style = rng.choice(["tags", "tags", "names", "names", "bare"])
+        self.style = rng.choices(["article", "main", "names", "bare"], [3, 1, 2, 3])[0]
+        self.hint_share = {"article": rng.choice([0.3, 1.0]), "bare": 0.0}.get(self.style, 1.0)
         article, texts = self._article()
+        body = article + self._some(self._comments, self._form, self._advert, self._sidebar, self._menu)
+        if self.style in ("article", "names") and rng.random() < 0.5:
+            body = self._holder("main", body)
         before = self._some(self._notice, self._masthead, self._menu, self._advert, self._sidebar)
-        after = self._some(self._comments, self._form, self._sidebar, self._advert)
-        body = f"{article}{after}"
-        if self.style != "bare" and rng.random() < 0.3:
-            body = self._box("main", ARTICLE_WORDS, body)
         body = f"{before}{body}{self._some(self._footer, self._notice)}"
         for _ in range(rng.randrange(3)):
             body = f'<div class="{self._name()}">{body}</div>'
@@ -64,29 +65,30 @@ class LayoutMaker:
             lambda: "<{0}>{1}{2}</{0}>".format(rng.choice(["ul", "ol"]), block("li", 15), block("li", 15)),
             lambda: f"<table><tr>{block('th', 3)}{block('td', 6)}</tr></table>",
             lambda: f'<section class="{self._name()}">{block(paragraph)}</section>',
-            lambda: "" if self.style == "bare" else rng.choice([self._advert, self._sidebar, self._comments])(),
+            lambda: "" if self.hint_share < 1 else rng.choice([self._advert, self._sidebar, self._comments])(),
         ]
         parts = [block("h1", 10)] if rng.random() < 0.85 else []
         parts += [block(paragraph)] * (rng.random() < 0.95)
-        parts += [make() for make in rng.choices(makers, [12, 2, 1, 1, 1, 1, 2], k=int(rng.expovariate(1 / 6)))]
-        return self._box(rng.choice(["article", "main"]), ARTICLE_WORDS, "".join(parts)), texts
+        parts += [make() for make in rng.choices(makers, [12, 4, 1, 2, 2, 1, 2], k=int(rng.expovariate(1 / 6)))]
+        return self._holder(self.style, "".join(parts)), texts
 
     def _menu(self) -> str:
         return self._box("nav", ["menu", "nav", "navigation", "breadcrumb"], self._links(2))
 
     def _masthead(self) -> str:
-        title = self._line(self.rng.choice(["h1", "div", "p"]), 3, linked=self.style == "bare")
-        return self._box("header", ["header", "masthead", "banner"], title + self._some(self._menu))
+        title = self._line(self.rng.choice(["h1", "div", "p"]), 5)
+        menu = self._menu() if self.style == "bare" else self._some(self._menu)
+        return self._box("header", ["header", "masthead", "banner"], title + menu)
 
     def _notice(self) -> str:
-        return self._box(None, FURNITURE_WORDS, self._stock_line())
+        return self._box(None, FURNITURE_WORDS, self._stock())
 
     def _advert(self) -> str:
         return self._box(None, ["ad", "advert", "promo", "sponsored"], self._line("span", 15, self.style == "bare"))
 
     def _sidebar(self) -> str:
-        about = "" if self.style == "bare" else self._some(lambda: self._line("p"))
-        return self._box("aside", ["sidebar", "related", "widget"], self._line("h3", 3) + about + self._links(8))
+        inner = self._links(8) if self.style == "bare" else self._line("p") + self._some(lambda: self._links(8))
+        return self._box("aside", ["sidebar", "related", "widget"], self._line("h3", 3) + inner)
 
     def _form(self) -> str:
         return f"<form>{self._line('label', 4)}<input>{self._line('button', 2)}</form>"
@@ -98,12 +100,24 @@ class LayoutMaker:
         return self._box(None, ["comments", "discussion"], f"<h3>{rng.choice(COMMENT_HEADINGS)}</h3>{thread}")
 
     def _footer(self) -> str:
-        return self._box("footer", ["footer", "copyright"], self._some(lambda: self._links(2)) + self._stock_line())
+        links = self._some(lambda: self._links(2))
+        return self._box("footer", ["footer", "copyright"], links + (self._line("div", 12) if links else self._stock()))
 
-    def _box(self, tag: str | None, names: Sequence[str] | frozenset[str], inner: str) -> str:
-        if tag and self.style == "tags" and self.rng.random() < 0.85:
+    def _holder(self, tag: str, inner: str) -> str:
+        """The element around an article."""
+        if self.style in ("article", "main"):
             return f"<{tag}>{inner}</{tag}>"
-        hint = "" if self.style == "bare" else self.rng.choice(sorted(names))
+        return self._named(self.rng.choice(sorted(ARTICLE_WORDS)) if self.style == "names" else "", inner)
+
+    def _box(self, tag: str | None, names: Collection[str], inner: str) -> str:
+        """The element around a piece of furniture, which may give it away by its ``tag`` or one of ``names``."""
+        if self.rng.random() >= self.hint_share:
+            return self._named("", inner)
+        if tag and self.style != "names" and self.rng.random() < 0.8:
+            return f"<{tag}>{inner}</{tag}>"
+        return self._named(self.rng.choice(sorted(names)), inner)
+
+    def _named(self, hint: str, inner: str) -> str:
         tag = self.rng.choice(["div", "div", "div", "section", "td"])
         box = f'<{tag} class="{hint} {self._some(self._name)}">{inner}</{tag}>'
         return f"<table><tr>{box}</tr></table>" if tag == "td" else box
@@ -113,10 +127,11 @@ class LayoutMaker:
         links = " ".join(self._line(inner, words, linked=True) for _ in range(self.rng.randint(1, 6)))
         return f"<{outer}>{links}</{outer}>"
 
-    def _stock_line(self) -> str:
+    def _stock(self) -> str:
         if self.style != "bare" and self.rng.random() < 0.5:
             return self._line("p", 30)
-        return "<{0}>{1}</{0}>".format(self.rng.choice(["p", "span"]), self.rng.choice(STOCK_LINES))
+        line = f"{self.rng.choice(STOCK_LINES)} {self._some(lambda: html.escape(self._text(8)))}"
+        return "<{0}>{1}</{0}>".format(self.rng.choice(["p", "span"]), line)
 
     def _line(self, tag: str, words: int | None = None, linked: bool = False) -> str:
         # The extra word keeps furniture from being mistaken for an equal block of the article.

@@ -26,6 +26,7 @@ LAYOUTS = {
         f"<div class='ad-slot'><p>{OTHER}</p></div></div><div id='sidebar'><p>{OTHER}</p></div></div>"
         f"<form><p>{OTHER}</p><button>Send</button></form>"
     ),
+    "only an article": f"<p>{OTHER}<main><article>{BODY}</article><div><h3>Re</h3><p>{OTHER}</div></main><p>{OTHER}",
     "no hints": f"<div>{LINKS}</div><div>{BODY}</div><div>{LINKS}</div><div>© Copyright. All rights reserved.</div>",
     "fragment": BODY,
 }
