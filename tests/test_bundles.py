@@ -120,7 +120,8 @@ def test_saves_of_single_clients_are_merged(spark, scopes, mapper, tmp_path, mon
     for scope_id in (1, 2):
         store.save(mapper, scopes.where(F.col("scope_id") == scope_id))
     assert len(rows_of(store.catalog(), "save_id")) == 1
-    assert sorted(store.load().gate.forests.collect()) == sorted(mapper.gate.forests.collect())
+    forests = mapper.gate.forests
+    assert sorted(store.load().gate.forests.select(*forests.columns).collect()) == sorted(forests.collect())
 
 
 def test_a_half_written_bundle_is_trained_again(spark, scopes, labels, targets, mapper, tmp_path, monkeypatch):
