@@ -21,7 +21,8 @@ def mined_tokens(keys: list[str], min_length: int) -> tuple[np.ndarray, np.ndarr
     for first in range(0, len(keys), PARTNERS_AT_ONCE):
         partners = range(first, len(keys))[:PARTNERS_AT_ONCE]
         holders, unreached = _bit_sets(repeat, key, partners), ~_bit_sets(everyone, everyone, partners)
-        for turn in turns:
+        reaches_any = holders.any(axis=1)[repeat]
+        for turn in (turn[reaches_any[turn]] for turn in turns):
             newly = holders[repeat[turn]] & unreached[key[turn]]
             unreached[key[turn]] ^= newly
             is_mined[turn] |= newly.any(axis=1)
