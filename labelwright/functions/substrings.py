@@ -23,8 +23,10 @@ def mined_tokens(keys: list[str], min_length: int) -> tuple[np.ndarray, np.ndarr
         holders, unreached = _bit_sets(repeat, key, partners), ~_bit_sets(everyone, everyone, partners)
         reaches_any = holders.any(axis=1)[repeat]
         for turn in (turn[reaches_any[turn]] for turn in turns):
-            newly = holders[repeat[turn]] & unreached[key[turn]]
-            unreached[key[turn]] ^= newly
+            newly, left = holders.take(repeat[turn], axis=0), unreached.take(key[turn], axis=0)
+            newly &= left
+            left ^= newly
+            unreached[key[turn]] = left
             is_mined[turn] |= newly.any(axis=1)
     return key[is_mined], offset[is_mined], length[is_mined]
 

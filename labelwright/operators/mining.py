@@ -124,7 +124,7 @@ def _mine_in_blocks(rows: DataFrame, limits: MiningLimits) -> tuple[DataFrame, D
     )
 
     def mine(two_blocks: pa.Table) -> dict:
-        both = two_blocks["input_key"]
+        both = two_blocks["input_key"].sort()
         key, offset, length = substrings.mined_tokens(both.to_pylist(), MIN_TOKEN_LENGTH)
         return {"input_key": both.take(key), "start": offset + 1, "length": length}
 
