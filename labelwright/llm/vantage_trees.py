@@ -6,12 +6,12 @@ branches whose distances it can reach. Spark grows the top levels until every sh
 a boundary also visit the shards beyond it as guests. A task grows the rest of one shard's tree and queries it.
 
 One tree over everything would be nearly quadratic, because random 64-bit fingerprints all lie about 32 bits
-apart. So there are many: fingerprints within the radius agree on one of ``radius + 1`` fields, and each field
-deals them to trees by its value.
+apart. So there are many: fingerprints within the radius agree on k of ``radius + k`` fields, and each choice of k
+fields deals them to trees by its value. k is the least number that gives enough values for a tree per shard.
 """
 
 from collections.abc import Iterator
-from itertools import pairwise
+from itertools import combinations, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -67,12 +67,18 @@ def near_pairs(
         yield from near_pairs(values, members[half], queries[reaches], radius)
 
 
-def _trees(radius: int, trees_per_field: int) -> Column:
-    """The tree that a fingerprint belongs to by each of its fields."""
-    cuts = [64 * field // (radius + 1) for field in range(radius + 2)]
-    values = (F.shiftrightunsigned(F.shiftleft("fingerprint", low), 64 - (high - low)) for low, high in pairwise(cuts))
-    trees = (F.pmod(F.xxhash64(value), trees_per_field) for value in values)
-    return F.array(*(tree * (radius + 1) + field for field, tree in enumerate(trees)))
+def shared_masks(radius: int, bits: int) -> list[int]:
+    """Masks of at least ``bits`` bits, if possible, under one of which any fingerprints within ``radius`` agree."""
+    count = next((count for count in range(radius + 1, 64) if 64 // count * (count - radius) >= bits), radius + 1)
+    fields = [2**high - 2**low for low, high in pairwise(64 * field // count for field in range(count + 1))]
+    return [sum(chosen) for chosen in combinations(fields, count - radius)]
+
+
+def _trees(radius: int, trees_per_mask: int) -> Column:
+    """The tree that a fingerprint belongs to under each mask."""
+    masks = np.array(shared_masks(radius, trees_per_mask.bit_length()), np.uint64).view(np.int64).tolist()
+    trees = (F.pmod(F.xxhash64(F.col("fingerprint").bitwiseAND(mask)), trees_per_mask) for mask in masks)
+    return F.array(*(tree * len(masks) + number for number, tree in enumerate(trees)))
 
 
 def _vantage_points(placed: DataFrame, shard_size: int) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter
+from itertools import combinations
 
 import numpy as np
 import pytest
@@ -9,7 +10,7 @@ import xxhash
 
 from labelwright.llm.components import least_connected
 from labelwright.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
-from labelwright.llm.vantage_trees import near_links, near_pairs
+from labelwright.llm.vantage_trees import near_links, near_pairs, shared_masks
 from tests.llm.corpus import ODD_ROWS, documents, numbered, prose
 from tests.support import rows_of
 
@@ -58,6 +59,14 @@ def test_a_tree_yields_every_pair_within_the_radius_once():
     assert sorted(found) == all_near(values.tolist(), 4)
 
 
+@pytest.mark.parametrize(("bits", "count"), [(1, 5), (20, 15), (27, 35)])
+def test_some_mask_avoids_any_four_differing_bits(bits, count):
+    masks = shared_masks(4, bits)
+    assert len(masks) == count and min(mask.bit_count() for mask in masks) >= bits
+    differences = np.array(list(map(sum, combinations([1 << bit for bit in range(64)], 4))), np.uint64)
+    assert np.logical_or.reduce([differences & np.uint64(mask) == 0 for mask in masks]).all()
+
+
 def test_overlapping_shards_lose_no_link_even_in_a_crowd(spark):
     crowd = [1 << a | 1 << b | 1 << c for a in range(12) for b in range(a) for c in range(b)]
     values = drifting_fingerprints(40, 15) + crowd
