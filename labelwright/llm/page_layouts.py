@@ -11,6 +11,8 @@ from collections.abc import Collection, Sequence
 
 from labelwright.llm.html_blocks import ARTICLE_WORDS, FURNITURE_WORDS
 
+PARAGRAPH_CHARACTERS = 1000
+
 # Stock wording of page furniture.
 STOCK_LINES = (
     "We use cookies to improve your experience. By continuing you accept our cookie policy.",
@@ -27,11 +29,12 @@ COMMENT_HEADINGS = ("Comments", "3 comments", "Reader comments", "Leave a reply"
 
 
 class LayoutMaker:
-    """Makes one page at a time from ``paragraphs``."""
+    """Makes one page at a time from excerpts of ``paragraphs``, so that pages are small whatever the corpus."""
 
     def __init__(self, paragraphs: Sequence[str], rng: random.Random) -> None:
         self.rng, self.style, self.hint_share = rng, "", 0.0
-        self.paragraphs = paragraphs or [" ".join(self._name() for _ in range(count)) for count in range(5, 90)]
+        excerpts = [paragraph[:PARAGRAPH_CHARACTERS] for paragraph in paragraphs]
+        self.paragraphs = excerpts or [" ".join(self._name() for _ in range(count)) for count in range(5, 90)]
 
     def page(self) -> tuple[str, set[str]]:
         """A page, and the texts of the blocks of its article."""

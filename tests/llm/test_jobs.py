@@ -44,7 +44,9 @@ def data_dir(data_root, tmp_path_factory):
     docs = pa.concat_tables([docs, pa.Table.from_pylist(extra, DOCUMENT_SCHEMA)])
     for name in CLASHING_NAMES:
         docs = docs.append_column(name, pa.repeat(name, len(docs)))
-    for name, table in (tables | {"documents": docs}).items():
+    odd_pages = [{"page_id": key, "url": url, "html": text and f"<article>{text}"} for key, text, url in ODD_ROWS]
+    pages = pa.concat_tables([tables["pages"], pa.Table.from_pylist(odd_pages, tables["pages"].schema)])
+    for name, table in (tables | {"documents": docs, "pages": pages}).items():
         pq.write_table(table, folder / f"{name}.parquet")
     return str(folder)
 
