@@ -22,7 +22,7 @@ KEYS_PER_TILE = 4096
 LONGEST_PLACED_KEY = 40
 LONG_KEY_PIECE = 3
 
-# Up to this length it is cheaper to count a pair's intact pieces at every hit than to shuffle the hit.
+# Up to this length it is cheaper to look for a key's other pieces at every hit than to shuffle the hit.
 LONGEST_KEY_SCREENED_IN_JOIN = 128
 
 SCOPE = ["scope_id"]
@@ -121,6 +121,9 @@ def _profile(keys: DataFrame, within: Sequence[str]) -> DataFrame:
 def _links(filed: DataFrame, sought: DataFrame, within: Sequence[str], sizes: DataFrame | None = None) -> DataFrame:
     """Each near-identical filed ``key`` and sought ``other_key`` once, the first greater by (length, text)."""
     others = sought.withColumnsRenamed({name: f"other_{name}" for name in ("key", "length", "mask")})
+    is_screened = F.col("length").between(LONGEST_PLACED_KEY + 1, LONGEST_KEY_SCREENED_IN_JOIN)
+    pieces = F.when(is_screened, F.regexp_extract_all("key", F.lit(f"(.{{{LONG_KEY_PIECE}}}).?"))).otherwise(F.array())
+    filed = filed.withColumn("pieces", pieces)
     tiles = tile(filed, others, [*within, "signature"], KEYS_PER_TILE, KEYS_PER_TILE, sizes)
     allowed, lost = _allowed_edits(F.col("length")), F.col("length") - F.col("other_length")
 
@@ -136,10 +139,10 @@ def _links(filed: DataFrame, sought: DataFrame, within: Sequence[str], sizes: Da
     )
     pair = [*within, "key", "other_key"]
     # One short piece says little about a long key, so it has to share many before it is measured.
+    missing = F.size(F.filter("pieces", lambda piece: ~F.contains("other_key", piece)))
+    hits = tiles.join().where(possible & (missing <= allowed))
     shares_enough = (F.col("length") <= LONGEST_PLACED_KEY) | (_keeps_enough_pieces(3) & _keeps_enough_pieces(2))
-    is_very_long = F.col("length") > LONGEST_KEY_SCREENED_IN_JOIN
-    hits = tiles.join().where(possible & (is_very_long | shares_enough))
-    distinct = hits.groupBy(*pair).agg(F.max("length").alias("length")).where(~is_very_long | shares_enough)
+    distinct = hits.groupBy(*pair).agg(F.max("length").alias("length")).where(shares_enough)
     candidates = spread(distinct.select(*pair), *pair)
     measured = candidates.withColumn("edit_distance", similarity.damerau_distance("key", "other_key"))
     return measured.where(F.col("edit_distance") <= _allowed_edits(F.length("key")))

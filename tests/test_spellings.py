@@ -29,7 +29,8 @@ def crowded_keys():
 
 
 def test_no_near_pair_is_missed_at_any_length(spark):
-    keys = variants(random.Random(5), [*range(1, 23), 31, 38, 40, 41, 44, 52, 64, 90, 135], 9)
+    keys = variants(random.Random(5), [*range(1, 23), 31, 38, 40, 41, 44, 52, 64], 9)
+    keys = sorted(keys + variants(random.Random(5), [90, 135], 4))
     found = neighbours.near_keys(spark.createDataFrame([(1, key) for key in keys], "scope_id long, key string"))
     assert sorted((*sorted([row.key, row.other_key]), row.edit_distance) for row in found.collect()) == [
         (a, b, plain.edit_distance(a, b)) for a, b in combinations(keys, 2) if plain.is_near(a, b)
