@@ -1,8 +1,9 @@
 """Benchmark decontamination: find the documents that hold an evaluation item, verbatim or lightly edited.
 
-Every item-sized window of every document gets a SimHash fingerprint of its word shingles. A multi-index table
-(Norouzi et al., 2012) finds all item fingerprints within a Hamming radius of it. Each candidate is then checked
-exactly: its similarity is the weighted share of the item's shingles that the window holds.
+Every item-sized window of every document gets a SimHash fingerprint of its word pairs, which an edit disturbs less
+than longer shingles. A multi-index table (Norouzi et al., 2012) finds all item fingerprints within a Hamming radius
+of it. Each candidate is then checked exactly: its similarity is the weighted share of the item's shingles that the
+window holds.
 
 Window lengths come from a ladder whose rungs are a quarter apart, so the work follows the logarithm of the range
 of item lengths. An item is indexed by each of its own windows of the longest rung that fits, which covers at
@@ -21,7 +22,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from labelwright.llm.arrays import bounds_of, expand
+from labelwright.llm.arrays import bounds_of, expand, scramble
 from labelwright.llm.batches import map_texts, text_or_empty, text_passes
 from labelwright.llm.simhash import BitCounts
 from labelwright.llm.words import ALPHANUMERIC, Words
@@ -40,6 +41,23 @@ class MatchSettings(NamedTuple):
     shingles_per_pass: int = 50_000
 
 
+class Shingles(NamedTuple):
+    """The case-folded shingles of some texts: a hash of each, one of its first two words, and its text."""
+
+    hashes: np.ndarray
+    pairs: np.ndarray
+    rows: np.ndarray
+    bounds: np.ndarray
+
+    @classmethod
+    def of(cls, texts: pa.Array, width: int) -> "Shingles":
+        """Text i gets the shingles from ``bounds[i]`` up to ``bounds[i + 1]``."""
+        words = Words(pc.replace_substring(pc.utf8_lower(texts), "ß", "ss"), ALPHANUMERIC)
+        hashes, firsts = words.shingles(width)
+        pairs = scramble(scramble(words.hashes[firsts]) + words.hashes[firsts + (width > 1)])
+        return cls(hashes, pairs, words.rows[firsts], np.searchsorted(firsts, words.bounds))
+
+
 class HammingIndex:
     """Finds all stored fingerprints within ``radius`` bits of a query.
 
@@ -83,7 +101,7 @@ class BenchmarkIndex:
         self.hashes = shingles["shingle"].to_numpy().view(np.uint64)
         self.weights = shingles["weight"].to_numpy()
         self.bounds = np.append(starts, len(shingles))
-        sizes, counts = np.diff(self.bounds), BitCounts(self.hashes)
+        sizes, counts = np.diff(self.bounds), BitCounts(shingles["pair"].to_numpy().view(np.uint64))
         rungs = np.array([window_length(size) for size in sizes])
         self.ladder = []
         for length in np.unique(rungs).tolist():
@@ -93,9 +111,9 @@ class BenchmarkIndex:
 
     def matches(self, texts: pa.Array) -> dict:
         """For each text and item that it holds: the first window of greatest similarity among the candidates."""
-        hashes, rows, bounds = _shingles(texts, self.settings.shingle_words)
+        hashes, pairs, rows, bounds = Shingles.of(texts, self.settings.shingle_words)
         best: dict[tuple[int, int], tuple[int, float]] = {}
-        for row, item, start in sorted(self._candidates(hashes, rows, bounds)):
+        for row, item, start in sorted(self._candidates(pairs, rows, bounds)):
             so_far = best.get((row, item), (0, 0.0))[1]
             if so_far < 1:
                 size = self.bounds[item + 1] - self.bounds[item]
@@ -114,9 +132,9 @@ class BenchmarkIndex:
         """Which texts hold none of the items."""
         return np.bincount(self.matches(texts)["row"], minlength=len(texts)) == 0
 
-    def _candidates(self, hashes: np.ndarray, rows: np.ndarray, bounds: np.ndarray) -> set[tuple[int, int, int]]:
+    def _candidates(self, pairs: np.ndarray, rows: np.ndarray, bounds: np.ndarray) -> set[tuple[int, int, int]]:
         """The text, the item and where the item would start, for every pair of fingerprints within the radius."""
-        counts, sizes, found = BitCounts(hashes), np.diff(bounds), set()
+        counts, sizes, found = BitCounts(pairs), np.diff(bounds), set()
         for length, index, items, offsets in self.ladder:
             # A text shorter than the window is its own only window.
             short = np.flatnonzero((sizes > 0) & (sizes < length))
@@ -190,23 +208,17 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, settings: MatchSett
     return docs
 
 
-def _shingles(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The hashes of the case-folded shingles, the text of each, and where each text's shingles start."""
-    words = Words(pc.replace_substring(pc.utf8_lower(texts), "ß", "ss"), ALPHANUMERIC)
-    hashes, firsts = words.shingles(width)
-    return hashes, words.rows[firsts], np.searchsorted(firsts, words.bounds)
-
-
 def _indexes(benchmark: DataFrame, settings: MatchSettings) -> Iterator[BenchmarkIndex]:
     """The benchmark in parts of at most ``shingles_per_pass`` shingles and one item. Weights span all parts."""
 
     def list_shingles(texts: pa.Array) -> dict:
-        hashes, rows, bounds = _shingles(texts, settings.shingle_words)
-        return {"row": rows, "position": np.arange(len(rows)) - bounds[rows], "shingle": hashes.view(np.int64)}
+        hashes, pairs, rows, bounds = Shingles.of(texts, settings.shingle_words)
+        positions = np.arange(len(rows)) - bounds[rows]
+        return {"row": rows, "position": positions, "shingle": hashes.view(np.int64), "pair": pairs.view(np.int64)}
 
     items = benchmark.select(F.col("item_id").cast("long"), "text").distinct()
     identity = ["item_id", F.xxhash64("item_id", "text").alias("item")]
-    shingles = materialize(map_texts(items, list_shingles, "position long, shingle long", keep=identity))
+    shingles = materialize(map_texts(items, list_shingles, "position long, shingle long, pair long", keep=identity))
     weights = shingles.groupBy("shingle").agg((1 / F.sqrt(F.count_distinct("item"))).alias("weight"))
     weighted, total = lookup(shingles, weights, "shingle"), shingles.count()
     if total <= settings.shingles_per_pass:

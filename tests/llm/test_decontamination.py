@@ -23,9 +23,9 @@ def benchmark(spark, rows):
     return documents(spark, rows).withColumnRenamed("doc_id", "item_id")
 
 
-def with_one_word_changed(text):
+def with_one_word_changed(text, place=40):
     words = text.split()
-    return " ".join([*words[:40], "CHANGED", *words[41:]])
+    return " ".join([*words[:place], "CHANGED", *words[place + 1 :]])
 
 
 @pytest.fixture(scope="module")
@@ -76,6 +76,12 @@ def test_every_row_gets_a_verdict_however_the_benchmark_is_cut(spark, items):
     assert rows_of(drop_contaminated(docs, items, settings)) == rows_of(documents(spark, CLEAN))
 
 
+def test_nearly_all_copies_with_a_changed_word_are_found(spark):
+    originals = [prose(30 + seed % 30, seed) for seed in range(200)]
+    copies = [f"{prose(20, 1000)} {with_one_word_changed(text, 15)} {prose(20, 1001)}" for text in originals]
+    assert drop_contaminated(documents(spark, numbered(copies)), benchmark(spark, numbered(originals))).count() <= 6
+
+
 def test_a_phrase_that_all_items_share_is_no_contamination(spark):
     preamble = prose(60, 1)
     questions = [f"{preamble} {prose(6, seed)}" for seed in range(2, 38)]
