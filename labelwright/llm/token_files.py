@@ -24,6 +24,7 @@ from labelwright.llm.batches import chunks, text_chunks, text_or_empty
 from labelwright.llm.files import create_folder, open_file, publishing, qualified
 from labelwright.llm.tokenizing import TextEncoder, with_end_ids
 from labelwright.operators.scaling import running_totals, spread
+from labelwright.session import default_settings
 
 MAGIC = b"S8B1"
 HEADER = "<4sIII"
@@ -31,7 +32,7 @@ HEADER_BYTES = struct.calcsize(HEADER)
 DOCUMENT = np.dtype([("doc_id", "<i8"), ("has_id", "<u4"), ("n_tokens", "<u4")])
 INDEX_SCHEMA = "shard int, offset long, length long, n_tokens long"
 
-_TEXT_BYTES_PER_LOOKUP = 8 << 20
+_BATCH_BYTES = 8 << 20
 
 
 def write_token_files(
@@ -50,8 +51,9 @@ def write_token_files(
         # A worker keeps a broadcast value between tasks, and with it the words that its encoder knows.
         if "encoder" not in shared.value:
             shared.value["encoder"] = TextEncoder(shared.value["definition"])
-        for batch in text_chunks(batches, _TEXT_BYTES_PER_LOOKUP):
+        for batch in text_chunks(batches, 2 * _BATCH_BYTES):
             encoded = shared.value["encoder"].encode(batch["text"])
+            pa.default_memory_pool().release_unused()
             for chunk in chunks(batch["text"], segment_text_bytes):
                 ids, counts = with_end_ids(encoded[chunk], end_id)
                 yield pack_segment(batch["doc_id"][chunk], counts, ids), len(ids)
@@ -70,7 +72,8 @@ def write_token_files(
     order = ["doc_id", F.xxhash64("text")]
     rows = docs.select(F.col("doc_id").cast("long"), text_or_empty().alias("text"))
     rows = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    rows.mapInArrow(write, INDEX_SCHEMA).write.parquet(f"{folder}/index")
+    with default_settings(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": str(_BATCH_BYTES)}):
+        rows.mapInArrow(write, INDEX_SCHEMA).write.parquet(f"{folder}/index")
     shared.unpersist()
 
 
