@@ -13,6 +13,9 @@ import numpy as np
 FULL_VOTE = 1 << 12
 TREES_PER_SEED = 50
 
+# The rows of both classes share one number, in which a row of class 1 counts this much.
+CLASS_ONE = 1 << 26
+
 
 class Examples:
     """Example ``holder[i]`` has flag ``flag[i]`` (ascending); ``numbers`` has one row per numeric feature."""
@@ -40,8 +43,11 @@ class Examples:
         """Trial, example and bin for the members of each trial's ``node``; for a flag, only its holders."""
         held = self.holder_count[feature]
         trial = np.repeat(np.arange(len(node)), held)
-        entry = (self.first_holder[feature] - _starts(held))[trial] + np.arange(len(trial))
-        bits = nodes.take((node * nodes.shape[1])[trial] + self.holder_byte[entry]) & self.holder_bit[entry]
+        entry = (self.first_holder.take(feature) - _starts(held)).take(trial)
+        entry += np.arange(len(trial))
+        byte = (node * nodes.shape[1]).take(trial)
+        byte += self.holder_byte.take(entry)
+        bits = nodes.take(byte) & self.holder_bit.take(entry)
         inside = np.flatnonzero(bits != 0)
         numeric = np.flatnonzero(feature >= self.flag_count)
         which, member = _members(nodes.take(node[numeric], axis=0))
@@ -76,8 +82,18 @@ def _members(sets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Row and place of each set bit; empty bytes are skipped without being unpacked."""
     filled = np.flatnonzero(sets != 0)
     bits = np.flatnonzero(np.unpackbits(sets.take(filled), bitorder="little").view(bool))
-    row, byte = np.divmod(filled, sets.shape[1])
-    return row[bits >> 3], (8 * byte)[bits >> 3] + (bits & 7)
+    row, which = filled // sets.shape[1], bits >> 3
+    return row.take(which), (8 * (filled - row * sets.shape[1] - np.arange(len(filled)))).take(which) + bits
+
+
+def _by_class(rows: np.ndarray) -> np.ndarray:
+    ones = np.floor(rows / CLASS_ONE)
+    return np.array([rows - ones * CLASS_ONE, ones])
+
+
+def _weigh(class_rows: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """Not a matrix product, whose rounding would depend on a node's place in its batch."""
+    return weights[0] * class_rows[0] + weights[1] * class_rows[1]
 
 
 def _trial_splits(examples: Examples, bag, nodes, tree, node, feature) -> tuple[np.ndarray, ...]:
@@ -89,12 +105,12 @@ def _trial_splits(examples: Examples, bag, nodes, tree, node, feature) -> tuple[
     # Deep nodes fill few of a feature's many bins, and then sorting is cheaper than visiting every bin.
     if slots.sum() > 8 * len(slot):
         filled, slot = np.unique(slot, return_inverse=True)
-        histogram = np.array([np.bincount(slot, rows.take(cell)) for rows in bag], float)
-        trial = first_slot.searchsorted(filled, "right") - 1
+        trial, rows = first_slot.searchsorted(filled, "right") - 1, np.bincount(slot, bag.take(cell))
     else:
-        histogram = np.array([np.bincount(slot, rows.take(cell)) for rows in bag])
-        filled = np.flatnonzero(histogram[0] + histogram[1] > 0)
-        trial, histogram = np.repeat(np.arange(len(node)), slots)[filled], histogram.take(filled, axis=1)
+        rows = np.bincount(slot, bag.take(cell))
+        filled = np.flatnonzero(rows > 0)
+        trial, rows = np.repeat(np.arange(len(node)), slots).take(filled), rows.take(filled)
+    histogram = _by_class(rows)
     running = histogram.cumsum(axis=1)
     trial_start = np.maximum.accumulate(_opens_run(trial) * np.arange(len(trial)))
     test = (_starts(examples.test_count)[feature] - first_slot)[trial] + filled
@@ -107,8 +123,11 @@ def _plant(class_rows: np.ndarray, numbers: range, seed: int) -> tuple[np.ndarra
     for first in numbers[::TREES_PER_SEED]:
         rng, count = np.random.default_rng([seed, 1, first]), min(TREES_PER_SEED, numbers.stop - first)
         lots.append(rng.bit_generator.random_raw(count))
-        bags.append(rng.poisson(class_rows[:, None], (2, count, class_rows.shape[1])))
-    return np.concatenate(bags, axis=1, dtype=float), np.concatenate(lots)
+        zeros, ones = rng.poisson(class_rows[:, None], (2, count, class_rows.shape[1]))
+        bags.append(zeros + ones * CLASS_ONE)
+    bag = np.concatenate(bags, dtype=float)
+    bag[~bag.any(axis=1)] = class_rows[0] + class_rows[1] * CLASS_ONE
+    return bag, np.concatenate(lots)
 
 
 def grow(
@@ -129,11 +148,10 @@ def grow(
     trials = round(len(features) ** 0.5)
     to_children, to_trials = np.split(np.random.default_rng(seed).bit_generator.random_raw(2 + trials) | 1, [2])
     bag, lots = _plant(class_rows, numbers, seed)
-    bag[:, ~bag.any(axis=(0, 2))] = class_rows[:, None]
-    nodes, tree, totals = _bit_sets(bag.any(axis=0)), np.arange(len(numbers)), bag.sum(axis=2)
+    nodes, tree, totals = _bit_sets(bag > 0), np.arange(len(numbers)), _by_class(bag.sum(axis=1))
     levels, gains = [], np.zeros(len(examples.tests))
     while len(nodes):
-        weight = class_weights @ totals
+        weight = _weigh(totals, class_weights)
         level = ~np.rint(FULL_VOTE * class_weights[1] * totals[1] / weight).astype(np.int32)
         mixed = np.flatnonzero(totals.all(axis=0))
         levels.append(level)
@@ -142,7 +160,7 @@ def grow(
         tried = features.take(((lots[mixed, None] * to_trials >> 32) * len(features) >> 32).view(np.int64).ravel())
         node, test, passing = _trial_splits(examples, bag, nodes, tree, np.repeat(mixed, trials), tried)
         failing = totals.take(node, axis=1) - passing
-        sides = np.maximum((class_weights @ passing) * (class_weights @ failing), 1e-12)
+        sides = np.maximum(_weigh(passing, class_weights) * _weigh(failing, class_weights), 1e-12)
         gain = (passing[0] * failing[1] - passing[1] * failing[0]) ** 2 / sides
         top = np.full(len(nodes), np.finfo(float).tiny)
         np.maximum.at(top, node, gain)

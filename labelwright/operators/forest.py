@@ -27,7 +27,7 @@ from labelwright.functions.draws import SEED
 from labelwright.operators.scaling import apply_per_block, blocks_for, every_block, lookup, materialize, own_block
 
 VECTORS_PER_SCORING_BLOCK = 16_384
-BOOTSTRAP_CELLS_PER_TASK = 500_000
+BOOTSTRAP_CELLS_PER_TASK = 250_000
 GROWING_TASKS_PER_CORE = 3
 
 BATCH = ["scope_id", "batch"]
@@ -55,6 +55,8 @@ class ForestSettings:
     def __post_init__(self):
         if self.trees < 1:
             raise ValueError("A forest needs at least one tree.")
+        if not 0 < self.max_rows <= trees.CLASS_ONE // 2:
+            raise ValueError(f"A forest learns from between 1 and {trees.CLASS_ONE // 2} rows.")
 
 
 def assemble_features(rows: DataFrame, numbers: Sequence[Column | str], flags: Column | str | None = None) -> DataFrame:

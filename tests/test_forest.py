@@ -91,7 +91,7 @@ def test_partitioning_and_other_scopes_change_nothing(spark, train, holdout, fit
 
 
 def test_the_size_of_tasks_changes_no_probability_in_a_large_scope(spark, holdout, monkeypatch):
-    large, settings = materialize(samples(spark, 5000, seed=4)), replace(SETTINGS, trees=151)
+    large, settings = materialize(samples(spark, 5000, seed=4)), replace(SETTINGS, trees=151, balanced=True)
     assert large.select("flags", "numbers").distinct().count() > 4096
     results = []
     for cells, batches in ((1, [1, 50, 50, 50]), (10**9, [151])):
