@@ -67,9 +67,9 @@ def _distinct_pieces(places: DataFrame, texts: DataFrame, window: int) -> DataFr
     first = F.min(F.struct(*_DOCUMENT, "start", "lead", "windows")).alias("first")
     firsts = places.groupBy(*_PIECE).agg(first, F.sum("repeats").alias("copies")).select(*_PIECE, "copies", "first.*")
     wanted = F.collect_list(F.struct(*_PIECE, "copies", "start", "lead", "windows")).alias("wanted")
-    found = lookup(texts, firsts.groupBy(*_DOCUMENT).agg(wanted), _DOCUMENT).select("text", F.inline("wanted"))
+    sources = texts.dropDuplicates(_DOCUMENT).join(firsts.groupBy(*_DOCUMENT).agg(wanted), _DOCUMENT)
     content = F.substring("text", F.col("start") + 1, F.col("windows") + window - 1).alias("content")
-    return found.select(*_PIECE, "lead", "copies", content).distinct()
+    return sources.select("text", F.inline("wanted")).select(*_PIECE, "lead", "copies", content)
 
 
 def _repeated_windows(pieces: DataFrame, window: int, lead_range: int, collection_size: int) -> DataFrame:
