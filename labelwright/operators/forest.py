@@ -30,9 +30,12 @@ VECTORS_PER_SCORING_BLOCK = 16_384
 BOOTSTRAP_CELLS_PER_TASK = 250_000
 GROWING_TASKS_PER_CORE = 3
 
+# Nodes are stored as bytes, which Spark copies whole, and not as an array that it would convert one by one.
+NODE_TYPE = "<i4"
+
 BATCH = ["scope_id", "batch"]
 BATCH_SCHEMA = (
-    "trees int, flag_names array<string>, cuts array<array<double>>, nodes array<int>,"
+    "trees int, flag_names array<string>, cuts array<array<double>>, nodes binary,"
     " flag_gains array<double>, number_gains array<double>"
 )
 
@@ -102,7 +105,7 @@ def predict(forests: DataFrame, vectors: DataFrame, identity: Sequence[str], pro
     def count_votes(block: pa.Table, stored: pa.Table) -> dict:
         examples = _examples(block, stored["flag_names"][0].values, stored["cuts"][0].as_py())
         voters = stored["trees"][0].as_py()
-        votes = trees.vote(examples, stored["nodes"][0].values.to_numpy(), voters)
+        votes = trees.vote(examples, np.frombuffer(stored["nodes"][0].as_py(), NODE_TYPE), voters)
         return {**{name: block[name] for name in identity}, "votes": votes, "trees": np.full(len(block), voters)}
 
     schema = f"{vectors.select(*identity).schema.toDDL()}, votes long, trees long"
@@ -177,7 +180,7 @@ def _grow_batch(table: pa.Table, settings: ForestSettings) -> dict:
         "trees": len(numbers),
         "flag_names": flag_names.to_pylist(),
         "cuts": cuts,
-        "nodes": nodes,
+        "nodes": nodes.astype(NODE_TYPE).tobytes(),
         "flag_gains": flag_gains,
         "number_gains": [gain.sum() for gain in cut_gains],
     }
