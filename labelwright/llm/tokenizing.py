@@ -1,5 +1,7 @@
 """Token ids from a ``tokenizers`` vocabulary, with each distinct word encoded only once."""
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -10,15 +12,20 @@ from labelwright.llm.arrays import as_lists, bounds_of
 REMEMBERED_BYTES = 48 << 20
 WORDS_PER_CALL = 512
 
+# Latin letters, which stay letters under Unicode normalisation, and the marks that commonly follow a word.
+PLAIN_WORD = "^[A-Za-zÀ-ÖØ-öø-ÿ]+$"
+TRAILING_MARKS = ".,;:!?#$%&*)"
+
 # Made-up text with every kind of blank, and the things that tokenizers tend to attach to one.
-_PROBE = " It's  a\ttest,\n\nof 12 34 (É́) ́x\r\n\x0b\x0c'll ΟΣ ... -- end "
+_PROBE = " It's  a\ttest,\n\nof 12 34 (É́) ́x\r\n\x0b\x0c'll ΟΣ ... -- End!! Élan.) Fine*# end "
 
 
 class TextEncoder:
     """Gives the ids of ``Tokenizer.encode(text, add_special_tokens=False)``.
 
-    If the vocabulary drops blanks and merges nothing across them, a text's ids are those of its words in turn.
-    They are then remembered in a table of bounded size, which changes the cost and never the ids.
+    If the vocabulary ignores case and blanks, and merges nothing across them or from letters to the marks after
+    them, a text's ids are those of its words and marks in turn. They are then remembered in a table of bounded size,
+    which changes the cost and never the ids.
     """
 
     def __init__(self, definition: str) -> None:
@@ -26,16 +33,17 @@ class TextEncoder:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.words, self.word_ids = pa.array([], pa.string()), pa.array([], pa.list_(pa.uint32()))
-        self.by_word = self._encode_words(_PROBE.split()).values == self._encode_texts([_PROBE]).values
+        suffix, vocabulary = getattr(self.tokenizer.model, "end_of_word_suffix", None), self.tokenizer.get_vocab()
+        self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.ends_word[[number for token, number in vocabulary.items() if suffix and token.endswith(suffix)]] = True
+        self.by_word = self._encode_by_word(pa.array([_PROBE])).values == self._encode_texts([_PROBE]).values
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text."""
-        if not self.by_word:
-            return self._encode_texts(texts.to_pylist())
-        split = pc.ascii_split_whitespace(texts.cast(pa.string()))
-        words = split.values.dictionary_encode()
-        ids = self._look_up(words.dictionary).take(words.indices)
-        return pa.ListArray.from_arrays(ids.offsets.take(split.offsets), ids.values)
+        return self._encode_by_word(texts) if self.by_word else self._encode_texts(texts.to_pylist())
+
+    def _encode_by_word(self, texts: pa.Array) -> pa.ListArray:
+        return _word_by_word(texts, lambda words: _word_by_word(_simplified(words), self._look_up))
 
     def _look_up(self, words: pa.Array) -> pa.ListArray:
         if self.words.nbytes + self.word_ids.nbytes > REMEMBERED_BYTES:
@@ -45,6 +53,7 @@ class TextEncoder:
         places = np.full(len(words) + 1, -1)
         places[found] = np.arange(len(found))
         unknown = np.flatnonzero(places[:-1] < 0)
+        unknown = unknown[pc.sort_indices(pc.utf8_is_alpha(words.take(unknown))).to_numpy()]
         places[unknown] = len(self.words) + np.arange(len(unknown))
         new = words.take(unknown)
         parts = (new[start : start + WORDS_PER_CALL].to_pylist() for start in range(0, len(new), WORDS_PER_CALL))
@@ -53,6 +62,12 @@ class TextEncoder:
         return word_ids.take(places[:-1])
 
     def _encode_words(self, words: list[str]) -> pa.ListArray:
+        # Offsets are costly, and not needed where the ids themselves show that each word has exactly one end.
+        if all(map(str.isalpha, words)):
+            (encoding,) = self.tokenizer.encode_batch_fast([" ".join(words)], add_special_tokens=False)
+            ids = np.array(encoding.ids, np.uint32)
+            if len(ends := np.flatnonzero(self.ends_word[ids])) == len(words):
+                return as_lists(ids, np.diff(ends, prepend=-1))
         encoding = self.tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
         counts = np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(words))
         return as_lists(np.array(encoding.ids, np.uint32), counts)
@@ -62,6 +77,24 @@ class TextEncoder:
         return pa.array(ids, pa.list_(pa.uint32()))
 
 
+def _word_by_word(texts: pa.Array, encode: Callable[[pa.Array], pa.ListArray]) -> pa.ListArray:
+    """Each text's ids, put together from what ``encode`` gives for the distinct words."""
+    split = pc.ascii_split_whitespace(texts.cast(pa.string()))
+    words = split.values.dictionary_encode()
+    ids = encode(words.dictionary).take(words.indices)
+    return pa.ListArray.from_arrays(ids.offsets.take(split.offsets), ids.values)
+
+
+def _simplified(words: pa.Array) -> pa.Array:
+    """Lower-case the words that are just plain letters and trailing marks, and put a space before the marks."""
+    stems = pc.ascii_rtrim(words, TRAILING_MARKS)
+    is_plain = pc.match_substring_regex(stems, PLAIN_WORD)
+    has_marks = pc.and_not(is_plain, pc.equal(stems, words))
+    lowered = pc.if_else(is_plain, pc.ascii_lower(words), words)
+    spaced = pc.replace_substring_regex(lowered.filter(has_marks), f"[{TRAILING_MARKS}]+", r" \0")
+    return pc.replace_with_mask(lowered, has_marks, spaced)
+
+
 def with_end_ids(ids: pa.ListArray, end_id: int) -> tuple[np.ndarray, np.ndarray]:
     """All ids in one array, with ``end_id`` after each text, and the number that each text has there."""
     counts = ids.value_lengths().to_numpy()

@@ -8,7 +8,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
@@ -41,7 +41,8 @@ def test_each_word_takes_as_many_codes_as_fit():
 
 
 @settings(deadline=None)
-@given(st.lists(st.text() | st.text(" \t\n\x0b\x1c\x85\xa0'sΣİé.1<|>"), max_size=6))
+@given(st.lists(st.text() | st.text(" \t\n\x0b\x1c\x85\xa0'sΣİé.1<|>") | st.text("aZÉİßᄀ ᅡ.!#"), max_size=6))
+@example(["\u095d!.", "<|ENDOFTEXT|>. It'S, É."])
 def test_remembered_words_give_the_ids_of_whole_texts(encoder, texts):
     expected = [encoder.tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
     assert encoder.by_word and encoder.encode(pa.array(texts, pa.string())).to_pylist() == expected
