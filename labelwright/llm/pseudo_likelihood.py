@@ -3,10 +3,12 @@
 A window network sees the two tokens on either side of a position, never the token itself, and predicts it.
 A document's score is the sum of these conditional log-probabilities (Besag, 1975; Salazar et al., 2020).
 
-A token is a blank-separated word, hashed into a table of fixed size, so no word is out of vocabulary and the
-model's size does not depend on the corpus. The softmax is factored (Goodman, 2001): the network predicts a
-token's class, and corpus counts give the token's share of that class. The commonest tokens are classes of
-their own, and the others are classed by how they end.
+A token is a blank-separated word. The softmax is factored (Goodman, 2001): the network predicts a token's class,
+and corpus counts give the token's share of that class. The commonest tokens are classes of their own, and the
+others are classed by how they end.
+
+Every distinct token has its own count, in a table that grows with the corpus and stays on the cluster. Tasks carry
+the counts of a bounded number of common tokens. The rare ones meet theirs in a join, which thus has no hot key.
 """
 
 from collections.abc import Iterator
@@ -14,23 +16,27 @@ from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from labelwright.llm.arrays import at_every_byte, bounds_of, scramble
+from labelwright.llm.arrays import as_lists, at_every_byte, bounds_of, scramble
 from labelwright.llm.batches import map_texts, text_chunks, text_or_empty
+from labelwright.llm.frames import settle
 from labelwright.llm.learning import Adam, Weights, random_weights
 from labelwright.llm.words import Words
+from labelwright.operators.scaling import lookup
 
 ENDINGS = 32
-TOKENS_PER_ENDING = 1 << 16
-TOKENS = ENDINGS * TOKENS_PER_ENDING
 OWN_CLASSES = 32
 OWN_VECTORS = 1024
 CLASSES = ENDINGS + OWN_CLASSES
 BOUNDARY = ENDINGS + OWN_VECTORS
 
+# Each class sets one count aside for tokens that the corpus lacks, and gives any of them this much of it.
+UNSEEN_COUNT = 0.001
+
 REACH = 2
 CONTEXT = [place for place in range(2 * REACH + 1) if place != REACH]
 VECTOR_SIZE = 16
@@ -41,85 +47,129 @@ STRIPS_PER_BATCH = 32
 # An epoch visits the documents in these shares of 16. The small first ones give all tasks a common start.
 SHARE_BOUNDS = (0, 1, 4, 16)
 
+_TOKENS_COUNTED_AT_ONCE = 1 << 22
+# Logarithms are added as whole numbers of this unit, so that their order cannot change a sum.
+_LOG_UNIT = 2.0**-24
+
 
 class Vocabulary(NamedTuple):
-    """For every token: its input vector, its class and the logarithm of its share of that class."""
+    """What tasks know of the corpus: its ``common`` tokens, the commonest first, and logarithms of counts."""
+
+    common: pd.Index
+    log_counts: np.ndarray
+    log_class_counts: np.ndarray
 
+    def encode(self, words: Words) -> "Tokens":
+        values = tokens_of(words)
+        ranks, endings = self.common.get_indexer(values), values & (ENDINGS - 1)
+        vectors = np.where(ranks.view(np.uint64) < OWN_VECTORS, ranks + ENDINGS, endings)
+        return Tokens(values, ranks, vectors, np.where(vectors < CLASSES, vectors, endings))
+
+
+class Tokens(NamedTuple):
+    """For each word: its token, its rank among the common ones or -1, its input vector and its class."""
+
+    values: np.ndarray
+    ranks: np.ndarray
     vectors: np.ndarray
     classes: np.ndarray
-    log_shares: np.ndarray
 
 
 class WindowModel(NamedTuple):
-    """A trained model. It takes 15 MB whatever the corpus."""
+    """A trained model. ``counts`` has the ``occurrences`` of every ``token`` of the corpus."""
 
+    counts: DataFrame
     vocabulary: Vocabulary
     weights: Weights
 
 
 def tokens_of(words: Words) -> np.ndarray:
-    """Each word's token: a hash of its last two bytes, and then one of the whole word."""
+    """Each word's 64-bit token: a hash of the whole word, with one of its last two bytes in the lowest bits."""
     endings = at_every_byte(words.data, "<u2")[words.ends - 2].astype(np.uint64)
     endings[words.ends - words.starts == 1] >>= 8
-    return (scramble(endings) % ENDINGS * TOKENS_PER_ENDING + words.hashes % TOKENS_PER_ENDING).view(np.int64)
+    return (words.hashes * ENDINGS + (scramble(endings) & (ENDINGS - 1))).view(np.int64)
 
 
 def count_tokens(docs: DataFrame) -> DataFrame:
     """How often each ``token`` occurs in all the texts. Tasks add up their own counts before the shuffle."""
 
+    def tally(parts: list[np.ndarray]) -> pa.RecordBatch:
+        return pa.record_batch(list(np.unique(np.concatenate(parts), return_counts=True)), ["token", "occurrences"])
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(TOKENS, np.int64)
+        parts = []
         for chunk in text_chunks(batches):
-            np.add.at(counts, tokens_of(Words(chunk[0])), 1)
-        seen = np.flatnonzero(counts)
-        yield pa.record_batch({"token": seen, "occurrences": counts[seen]})
+            parts.append(tokens_of(Words(chunk[0])))
+            if sum(map(len, parts)) >= _TOKENS_COUNTED_AT_ONCE:
+                yield tally(parts)
+                parts = []
+        if parts:
+            yield tally(parts)
 
     partial = docs.select(text_or_empty().alias("text")).mapInArrow(count, "token long, occurrences long")
     return partial.groupBy("token").agg(F.sum("occurrences").alias("occurrences"))
 
 
-def fit_window_model(docs: DataFrame, epochs: int = 1, rate: float = 0.005, seed: int = 0) -> WindowModel:
+def fit_window_model(
+    docs: DataFrame, epochs: int = 1, rate: float = 0.005, seed: int = 0, common_tokens: int = 1 << 19
+) -> WindowModel:
     """Count the tokens of every ``text``, and train the network on all of them ``epochs`` times.
 
     Each task descends from the current weights on its own documents, and Spark averages the results, so the
     weights repeat for the same input files but depend on how those are split. With no epochs, or no words, the
-    model is the smoothed unigram distribution.
+    model is the smoothed unigram distribution. Tasks carry at most ``common_tokens`` counts, besides those of the
+    tokens with vectors of their own; that number changes the cost and not the scores.
     """
-    model = _unigram_model(count_tokens(docs).toArrow(), np.random.default_rng(seed))
+    counts = settle(count_tokens(docs))
+    vocabulary = _vocabulary(counts, common_tokens)
+    weights = _unigram_weights(vocabulary, np.random.default_rng(seed))
     texts = docs.select(text_or_empty().alias("text"))
     for epoch in range(epochs):
         share = F.pmod(F.xxhash64("text", F.lit(seed + epoch)), SHARE_BOUNDS[-1])
         for low, high in pairwise(SHARE_BOUNDS):
-            model = _average_descents(texts.where(share.between(low, high - 1)), model, rate, seed + epoch)
-    return model
+            visited = texts.where(share.between(low, high - 1))
+            weights = _average_descents(visited, vocabulary, weights, rate, seed + epoch)
+    return WindowModel(counts, vocabulary, weights)
 
 
 def score_documents(docs: DataFrame, model: WindowModel) -> DataFrame:
     """``doc_id``, ``n_tokens``, ``log_pseudo_likelihood`` (in nats) and ``pseudo_perplexity`` of every row.
 
-    Texts of any length are scored whole, and repeated rows and null ids are scored like any other. A text
-    without words has the sum 0 and a null perplexity. An empty table gives no rows.
+    Texts of any length are scored whole, and repeated rows and null ids are scored like any other. A token that
+    the model's corpus lacks has the ``UNSEEN_COUNT``. A text without words, null included, has the sum 0 and a
+    null perplexity. An empty table gives no rows.
     """
+    counts, vocabulary, weights = model
 
     def score(texts: pa.Array) -> dict:
         words = Words(texts)
-        sums = np.bincount(words.rows, log_probabilities(model, words), len(texts)).astype(float)
-        return {"n_tokens": words.counts, "log_pseudo_likelihood": sums}
-
-    scored = map_texts(docs, score, "n_tokens long, log_pseudo_likelihood double")
-    return scored.withColumn("pseudo_perplexity", F.exp(-F.try_divide("log_pseudo_likelihood", "n_tokens")))
-
-
-def log_probabilities(model: WindowModel, words: Words) -> np.ndarray:
-    """The log-probability of each word given its neighbours on both sides."""
-    tokens = tokens_of(words)
-    inputs, targets, places = _strips(model.vocabulary, words, tokens)
+        tokens = vocabulary.encode(words)
+        sums = np.bincount(words.rows, log_probabilities(vocabulary, weights, words, tokens), len(texts))
+        rare = np.flatnonzero(tokens.ranks < 0)
+        rare_tokens = as_lists(tokens.values[rare], np.diff(rare.searchsorted(words.bounds)))
+        return {"n_tokens": words.counts, "partial_sum": sums.astype(float), "rare_tokens": rare_tokens}
+
+    scored = map_texts(docs, score, "n_tokens long, partial_sum double, rare_tokens array<long>")
+    # The row numbers tell repeated rows apart. They are stored at once, so they cannot change on a retry.
+    scored = settle(scored.withColumn("row", F.monotonically_increasing_id()))
+    rare = lookup(scored.select("row", F.explode("rare_tokens").alias("token")), counts.hint("merge"), "token", "left")
+    units = (F.log(F.coalesce("occurrences", F.lit(UNSEEN_COUNT))) / _LOG_UNIT).cast("long")
+    rest = rare.groupBy("row").agg((F.sum(units) * _LOG_UNIT).alias("rest"))
+    total = (F.col("partial_sum") + F.zeroifnull("rest")).alias("log_pseudo_likelihood")
+    totals = scored.join(rest, "row", "left").select("doc_id", "n_tokens", total)
+    return totals.withColumn("pseudo_perplexity", F.exp(-F.try_divide("log_pseudo_likelihood", "n_tokens")))
+
+
+def log_probabilities(vocabulary: Vocabulary, weights: Weights, words: Words, tokens: Tokens) -> np.ndarray:
+    """The log-probability of each word given its neighbours on both sides, if every rare token had a count of 1."""
+    inputs, targets, places = _strips(words, tokens)
     chances = np.empty(targets.shape, np.float32)
     for start in range(0, len(inputs), STRIPS_PER_BATCH):
         batch = slice(start, start + STRIPS_PER_BATCH)
-        *_, odds, totals = forward(model.weights, inputs[batch])
+        *_, odds, totals = forward(weights, inputs[batch])
         chances[batch] = (odds[np.arange(len(odds)), targets[batch].ravel()] / totals).reshape(-1, STRIP_LENGTH)
-    return np.log(chances.ravel()[places]) + model.vocabulary.log_shares[tokens]
+    log_shares = vocabulary.log_counts[tokens.ranks] - vocabulary.log_class_counts[tokens.classes]
+    return np.log(chances.ravel()[places]) + log_shares
 
 
 def forward(weights: Weights, inputs: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -156,49 +206,58 @@ def gradients(weights: Weights, inputs: np.ndarray, targets: np.ndarray) -> Weig
     }
 
 
-def _unigram_model(token_counts: pa.Table, rng: np.random.Generator) -> WindowModel:
-    counts = np.full(TOKENS, 0.001)
-    counts[token_counts["token"].to_numpy()] += token_counts["occurrences"].to_numpy()
-    commonest = np.argsort(-counts, kind="stable")[:OWN_VECTORS]
-    vectors = np.repeat(np.arange(ENDINGS, dtype=np.int16), TOKENS_PER_ENDING)
-    classes = vectors.astype(np.int8)
-    vectors[commonest] = ENDINGS + np.arange(OWN_VECTORS)
-    classes[commonest[:OWN_CLASSES]] = ENDINGS + np.arange(OWN_CLASSES)
-    class_counts = np.bincount(classes, counts)
-    weights = {
+def _vocabulary(counts: DataFrame, common_tokens: int) -> Vocabulary:
+    """The common tokens reach a power of two in count: the least power that ``common_tokens`` or fewer do."""
+    ending, level = F.pmod("token", ENDINGS).alias("ending"), (F.length(F.bin("occurrences")) - 1).alias("level")
+    cells = counts.groupBy(ending, level).agg(F.count("*"), F.sum("occurrences")).toArrow()
+    endings, levels, distinct, totals = (column.to_numpy() for column in cells.columns)
+    least = 2 ** int(np.count_nonzero(np.bincount(levels, distinct)[::-1].cumsum() > common_tokens))
+    own = counts.orderBy(F.desc("occurrences"), "token").limit(OWN_VECTORS)
+    common = counts.where(F.col("occurrences") >= least).union(own.where(F.col("occurrences") < least)).toArrow()
+    common = common.sort_by([("occurrences", "descending"), ("token", "ascending")])
+    tokens, occurrences = (column.to_numpy() for column in common.columns)
+
+    class_counts, own_counts = np.bincount(endings, totals, CLASSES) + 1.0, occurrences[:OWN_CLASSES]
+    np.subtract.at(class_counts, tokens[:OWN_CLASSES] % ENDINGS, own_counts)
+    class_counts[ENDINGS : ENDINGS + len(own_counts)] += own_counts
+    # The count after the last serves the rank -1.
+    return Vocabulary(pd.Index(tokens), np.log(np.append(occurrences, 1)), np.log(class_counts))
+
+
+def _unigram_weights(vocabulary: Vocabulary, rng: np.random.Generator) -> Weights:
+    log_priors = vocabulary.log_class_counts - np.logaddexp.reduce(vocabulary.log_class_counts)
+    return {
         "vectors": random_weights(rng, 0.3, BOUNDARY + 1, VECTOR_SIZE),
         "hidden": random_weights(rng, 0.1, len(CONTEXT) * VECTOR_SIZE, HIDDEN_SIZE),
         "hidden_bias": np.zeros(HIDDEN_SIZE, np.float32),
         "output": np.zeros((HIDDEN_SIZE, CLASSES), np.float32),
-        "output_bias": np.log(class_counts / class_counts.sum()).astype(np.float32),
+        "output_bias": log_priors.astype(np.float32),
     }
-    log_shares = np.log(counts / class_counts[classes]).astype(np.float32)
-    return WindowModel(Vocabulary(vectors, classes, log_shares), weights)
 
 
-def _strips(vocabulary: Vocabulary, words: Words, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _strips(words: Words, tokens: Tokens) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Lay the texts end to end, with boundary marks between them, and cut the line into strips of equal length.
 
     Returns the strips' inputs with a margin on both sides, their target classes, and each word's place in the line.
     """
-    places = np.arange(len(tokens)) + REACH * words.rows
+    places = np.arange(len(words.rows)) + REACH * words.rows
     length = (places.max(initial=0) // STRIP_LENGTH + 1) * STRIP_LENGTH
     line, targets = np.full(length + 2 * REACH, BOUNDARY), np.full(length, -1)
-    line[places + REACH] = vocabulary.vectors[tokens]
-    targets[places] = vocabulary.classes[tokens]
+    line[places + REACH] = tokens.vectors
+    targets[places] = tokens.classes
     inputs = np.lib.stride_tricks.sliding_window_view(line, STRIP_LENGTH + 2 * REACH)[::STRIP_LENGTH]
     return inputs, targets.reshape(-1, STRIP_LENGTH), places
 
 
-def _average_descents(texts: DataFrame, model: WindowModel, rate: float, seed: int) -> WindowModel:
+def _average_descents(texts: DataFrame, vocabulary: Vocabulary, start: Weights, rate: float, seed: int) -> Weights:
     """One pass over ``texts``. The new weights are the tasks' weights, averaged by their numbers of tokens."""
 
     def descend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        weights = {name: values.copy() for name, values in model.weights.items()}
+        weights = {name: values.copy() for name, values in start.items()}
         optimiser, rng, seen = Adam(weights, rate), np.random.default_rng(seed), 0
         for chunk in text_chunks(batches):
             words = Words(chunk[0])
-            inputs, targets, places = _strips(model.vocabulary, words, tokens_of(words))
+            inputs, targets, places = _strips(words, vocabulary.encode(words))
             seen += len(places)
             for batch in np.array_split(rng.permutation(len(inputs)), -(-len(inputs) // STRIPS_PER_BATCH)):
                 optimiser.step(gradients(weights, inputs[batch], targets[batch]))
@@ -211,8 +270,7 @@ def _average_descents(texts: DataFrame, model: WindowModel, rate: float, seed: i
     descents = texts.mapInArrow(descend, "place long, value double, seen long")
     means = descents.groupBy("place").agg((weighted / F.sum("seen")).alias("value")).toArrow().sort_by("place")
     if not len(means):
-        return model
-    cuts = bounds_of([values.size for values in model.weights.values()])[1:-1]
+        return start
+    cuts = bounds_of([values.size for values in start.values()])[1:-1]
     parts = np.split(means["value"].to_numpy().astype(np.float32), cuts)
-    weights = {name: part.reshape(old.shape) for (name, old), part in zip(model.weights.items(), parts)}
-    return WindowModel(model.vocabulary, weights)
+    return {name: part.reshape(old.shape) for (name, old), part in zip(start.items(), parts)}
