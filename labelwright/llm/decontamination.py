@@ -7,10 +7,11 @@ window holds.
 
 Window lengths come from a ladder whose rungs are a quarter apart, so the work follows the logarithm of the range
 of item lengths. An item is indexed by each of its own windows of the longest rung that fits, which covers at
-least four fifths of it. A verbatim copy therefore has distance zero and is always found; an edited copy is
-found if one of its fingerprints stays within the radius.
+least four fifths of it, and by enough shorter ones that every long excerpt holds one. Verbatim copies and excerpts
+therefore have distance zero and are always found; an edited copy is found if a fingerprint stays within the radius.
 """
 
+import math
 from collections import Counter
 from collections.abc import Iterator
 from functools import reduce
@@ -102,10 +103,11 @@ class BenchmarkIndex:
         self.weights = shingles["weight"].to_numpy()
         self.bounds = np.append(starts, len(shingles))
         sizes, counts = np.diff(self.bounds), BitCounts(shingles["pair"].to_numpy().view(np.uint64))
-        rungs = np.array([window_length(size) for size in sizes])
+        per_item = (item_windows(size, settings.min_similarity) for size in sizes.tolist())
+        windows = np.array([(item, *window) for item, own in enumerate(per_item) for window in own], int).reshape(-1, 3)
         self.ladder = []
-        for length in np.unique(rungs).tolist():
-            items, offsets = expand(np.where(rungs == length, sizes - length + 1, 0))
+        for length in np.unique(windows[:, 1]).tolist():
+            items, _, offsets = windows[windows[:, 1] == length].T
             fingerprints = counts.of_windows(length)[starts[items] + offsets]
             self.ladder.append((length, HammingIndex(fingerprints, settings.max_distance), items, offsets))
 
@@ -167,6 +169,15 @@ def window_length(shingles: int) -> int:
     return length
 
 
+def item_windows(shingles: int, share: float) -> list[tuple[int, int]]:
+    """The lengths and offsets of the windows that index an item. Any unbroken ``share`` of it holds one whole."""
+    excerpt = min(max(math.ceil(round(share * shingles, 9)), 1), shingles)
+    longest, shorter = window_length(shingles), window_length(excerpt)
+    slack = excerpt - shorter
+    in_excerpts = {(shorter, offset) for offset in range(slack, shingles - shorter + 1, slack + 1)}
+    return sorted(in_excerpts | {(longest, offset) for offset in range(shingles - longest + 1)})
+
+
 def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, settings: MatchSettings = MatchSettings()) -> DataFrame:
     """``doc_id``, ``text_hash``, ``item_id``, ``first_word`` and ``similarity`` for each row and item that it holds.
 

@@ -11,6 +11,7 @@ from labelwright.llm.decontamination import (
     drop_contaminated,
     find_benchmark_items,
     flag_contamination,
+    item_windows,
     window_length,
 )
 from tests.llm.corpus import ODD_ROWS, documents, numbered, prose
@@ -62,6 +63,28 @@ def test_windows_cover_four_fifths_of_an_item():
     assert all(0.8 * size <= window_length(size) <= size for size in range(1, 3000))
 
 
+def test_every_excerpt_of_four_fifths_holds_a_window():
+    for size in range(1, 300):
+        windows, excerpt = item_windows(size, 0.8), -(-4 * size // 5)
+        assert all(offset + length <= size for length, offset in windows)
+        for start in range(size - excerpt + 1):
+            assert any(start <= offset <= start + excerpt - length for length, offset in windows)
+
+
+def test_excerpts_are_found_exactly_when_they_reach_the_threshold(spark):
+    originals = [prose(14 + seed, seed) for seed in range(60)]
+
+    def excerpts(missing):
+        for words in map(str.split, originals):
+            length = -(-4 * (len(words) - 4) // 5) + 4 - missing
+            for start in range(len(words) - length + 1):
+                yield " ".join([*map(str, range(30)), *words[start : start + length], *map(str, range(30, 60))])
+
+    long_enough, too_short = numbered(excerpts(0)), numbered(excerpts(1))
+    kept = drop_contaminated(documents(spark, long_enough + too_short), benchmark(spark, numbered(originals)))
+    assert rows_of(kept) == rows_of(documents(spark, too_short))
+
+
 def test_planted_items_are_found_where_they_stand(spark, items):
     found = find_benchmark_items(documents(spark, ROWS), items)
     expected = Counter((doc_id, *match) for (doc_id, _), match in PLANTED.items())
