@@ -62,12 +62,12 @@ def map_texts(
     return source.mapInArrow(run, output)
 
 
-def text_passes(test: Callable[[pa.Array], np.ndarray]) -> Column:
+def text_passes(test: Callable[[pa.Array], np.ndarray], chunk_bytes: int = CHUNK_BYTES) -> Column:
     """A condition on the column ``text``, which ``test`` decides for a chunk of texts at a time."""
 
     def run(texts: pa.Array) -> pa.Array:
         passed = np.empty(len(texts), bool)
-        for chunk in chunks(texts):
+        for chunk in chunks(texts, chunk_bytes):
             passed[chunk] = test(texts[chunk])
         return pa.array(passed)
 

@@ -9,37 +9,46 @@ Window lengths come from a ladder whose rungs are a quarter apart, so the work f
 of item lengths. An item is indexed by each of its own windows of the longest rung that fits, which covers at
 least four fifths of it, and by enough shorter ones that every long excerpt holds one. Verbatim copies and excerpts
 therefore have distance zero and are always found; an edited copy is found if a fingerprint stays within the radius.
+
+The corpus is read once and never shuffled. The benchmark lies in the shared folder in bounded parts, and a task
+searches each batch of its texts for one part after another.
 """
 
 import math
 from collections import Counter
 from collections.abc import Iterator
-from functools import reduce
+from functools import cached_property
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import pyarrow.parquet as pq
+from pyarrow.fs import FileSelector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from labelwright.llm.arrays import bounds_of, expand, scramble
-from labelwright.llm.batches import map_texts, text_or_empty, text_passes
+from labelwright.llm.batches import chunks, map_texts, text_or_empty, text_passes
+from labelwright.llm.files import locate, qualified
 from labelwright.llm.simhash import BitCounts
 from labelwright.llm.words import ALPHANUMERIC, Words
-from labelwright.operators.scaling import lookup, materialize, running_totals
+from labelwright.operators.scaling import lookup, materialize
+from labelwright.session import step_folder
 
-_MATCH_COLUMNS = "item_id long, first_word long, similarity double"
+_MATCHES = pa.list_(pa.struct({"item_id": pa.int64(), "first_word": pa.int64(), "similarity": pa.float64()}))
+_MATCHES_COLUMN = "matches array<struct<item_id: long, first_word: long, similarity: double>>"
+_TEXT_BYTES_AT_ONCE = 8 << 20
 _CANDIDATES_AT_ONCE = 1 << 18
 
 
 class MatchSettings(NamedTuple):
-    """What counts as a copy of an item. ``shingles_per_pass`` bounds the part of the benchmark that tasks hold."""
+    """What counts as a copy of an item. ``shingles_per_part`` sizes the part of the benchmark that tasks hold."""
 
     shingle_words: int = 5
     min_similarity: float = 0.8
     max_distance: int = 11
-    shingles_per_pass: int = 50_000
+    shingles_per_part: int = 50_000
 
 
 class Shingles(NamedTuple):
@@ -111,9 +120,9 @@ class BenchmarkIndex:
             fingerprints = counts.of_windows(length)[starts[items] + offsets]
             self.ladder.append((length, HammingIndex(fingerprints, settings.max_distance), items, offsets))
 
-    def matches(self, texts: pa.Array) -> dict:
+    def matches(self, shingles: Shingles) -> list[tuple[int, tuple]]:
         """For each text and item that it holds: the first window of greatest similarity among the candidates."""
-        hashes, pairs, rows, bounds = Shingles.of(texts, self.settings.shingle_words)
+        hashes, pairs, rows, bounds = shingles
         best: dict[tuple[int, int], tuple[int, float]] = {}
         for row, item, start in sorted(self._candidates(pairs, rows, bounds)):
             so_far = best.get((row, item), (0, 0.0))[1]
@@ -123,16 +132,7 @@ class BenchmarkIndex:
                 similarity = self._similarity(item, hashes[low:high])
                 if similarity >= self.settings.min_similarity and similarity > so_far:
                     best[row, item] = low - bounds[row], similarity
-        return {
-            "row": np.array([row for row, _ in best], np.int64),
-            "item_id": [self.item_ids[item] for _, item in best],
-            "first_word": [first for first, _ in best.values()],
-            "similarity": [similarity for _, similarity in best.values()],
-        }
-
-    def is_clean(self, texts: pa.Array) -> np.ndarray:
-        """Which texts hold none of the items."""
-        return np.bincount(self.matches(texts)["row"], minlength=len(texts)) == 0
+        return [(row, (self.item_ids[item], *window)) for (row, item), window in best.items()]
 
     def _candidates(self, pairs: np.ndarray, rows: np.ndarray, bounds: np.ndarray) -> set[tuple[int, int, int]]:
         """The text, the item and where the item would start, for every pair of fingerprints within the radius."""
@@ -161,6 +161,41 @@ class BenchmarkIndex:
         return round(float(np.average(is_held, weights=self.weights[own])), 9)
 
 
+class StoredBenchmark:
+    """A benchmark of any size in the shared folder. A task holds the index of one part at a time."""
+
+    def __init__(self, folder: str, settings: MatchSettings) -> None:
+        self.folder, self.settings = folder, settings
+        self._held: dict[str, BenchmarkIndex] = {}
+
+    def matches(self, texts: pa.Array) -> dict:
+        """The list of ``matches`` of each text."""
+        shingled = {chunk.start: Shingles.of(texts[chunk], self.settings.shingle_words) for chunk in chunks(texts)}
+        found: list[list[tuple]] = [[] for _ in range(len(texts))]
+        for index in map(self._index, self._parts):
+            for start, shingles in shingled.items():
+                for row, match in index.matches(shingles):
+                    found[start + row].append(match)
+        return {"matches": pa.array(found, _MATCHES)}
+
+    def is_clean(self, texts: pa.Array) -> np.ndarray:
+        """Which texts hold none of the items."""
+        return self.matches(texts)["matches"].value_lengths().to_numpy() == 0
+
+    @cached_property
+    def _parts(self) -> list[str]:
+        files, base = locate(self.folder)
+        listed = files.get_file_info(FileSelector(base))
+        return sorted(entry.base_name for entry in listed if entry.base_name.startswith("part="))
+
+    def _index(self, part: str) -> BenchmarkIndex:
+        if part not in self._held:
+            files, base = locate(self.folder)
+            shingles = pq.read_table(f"{base}/{part}", filesystem=files, partitioning=None, use_threads=False)
+            self._held = {part: BenchmarkIndex(shingles, self.settings)}
+        return self._held[part]
+
+
 def window_length(shingles: int) -> int:
     """The longest rung of the ladder that an item of this many shingles fills."""
     length = 1
@@ -187,11 +222,7 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, settings: MatchS
     repeated documents are reported each time, and null ids are carried along. Empty tables give no rows.
     """
     identity = ["doc_id", F.xxhash64(text_or_empty()).alias("text_hash")]
-    passes = [
-        materialize(map_texts(docs, index.matches, _MATCH_COLUMNS, keep=identity))
-        for index in _indexes(benchmark, settings)
-    ]
-    return reduce(DataFrame.unionByName, passes)
+    return _with_matches(docs, identity, benchmark, settings).select("doc_id", "text_hash", F.inline("matches"))
 
 
 def flag_contamination(docs: DataFrame, benchmark: DataFrame, settings: MatchSettings = MatchSettings()) -> DataFrame:
@@ -199,28 +230,29 @@ def flag_contamination(docs: DataFrame, benchmark: DataFrame, settings: MatchSet
 
     See ``find_benchmark_items``. Of equally similar items the least id is shown. A clean row has similarity 0.
     """
-    identity = ["id_hash", "text_hash"]
-    matches = find_benchmark_items(docs, benchmark, settings).withColumn("id_hash", F.xxhash64("doc_id"))
-    items = matches.groupBy(*identity, "item_id").agg(F.max("similarity").alias("similarity"))
-    found = items.groupBy(*identity).agg(
-        F.count("*").alias("n_items"),
-        F.min_by("item_id", F.struct(-F.col("similarity"), "item_id")).alias("item_id"),
-        F.max("similarity").alias("similarity"),
+    n_items = F.size(F.array_distinct("matches.item_id")).cast("long")
+    ranked = F.transform("matches", lambda match: F.struct(-match.similarity, match.item_id.alias("item_id")))
+    return _with_matches(docs, ["doc_id"], benchmark, settings).select(
+        "doc_id",
+        (n_items > 0).alias("contaminated"),
+        n_items.alias("n_items"),
+        F.array_min(ranked)["item_id"].alias("item_id"),
+        F.coalesce(F.array_max("matches.similarity"), F.lit(0.0)).alias("similarity"),
     )
-    rows = docs.select("doc_id", F.xxhash64("doc_id").alias("id_hash"), F.xxhash64(text_or_empty()).alias("text_hash"))
-    flagged = lookup(rows, found, identity, "left").fillna(0, ["n_items", "similarity"])
-    return flagged.select("doc_id", (F.col("n_items") > 0).alias("contaminated"), "n_items", "item_id", "similarity")
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, settings: MatchSettings = MatchSettings()) -> DataFrame:
     """The rows in which ``find_benchmark_items`` finds nothing, with all their columns. No text is shuffled."""
-    for number, index in enumerate(_indexes(benchmark, settings)):
-        docs = (materialize(docs) if number else docs).where(text_passes(index.is_clean))
-    return docs
+    return docs.where(text_passes(_store(benchmark, settings).is_clean, _TEXT_BYTES_AT_ONCE))
+
+
+def _with_matches(docs: DataFrame, keep: list, benchmark: DataFrame, settings: MatchSettings) -> DataFrame:
+    search = _store(benchmark, settings).matches
+    return map_texts(docs, search, _MATCHES_COLUMN, keep, chunk_bytes=_TEXT_BYTES_AT_ONCE)
 
 
-def _indexes(benchmark: DataFrame, settings: MatchSettings) -> Iterator[BenchmarkIndex]:
-    """The benchmark in parts of at most ``shingles_per_pass`` shingles and one item. Weights span all parts."""
+def _store(benchmark: DataFrame, settings: MatchSettings) -> StoredBenchmark:
+    """Deal whole items to parts of about ``shingles_per_part`` shingles in a new folder. Weights span all parts."""
 
     def list_shingles(texts: pa.Array) -> dict:
         hashes, pairs, rows, bounds = Shingles.of(texts, settings.shingle_words)
@@ -231,12 +263,8 @@ def _indexes(benchmark: DataFrame, settings: MatchSettings) -> Iterator[Benchmar
     identity = ["item_id", F.xxhash64("item_id", "text").alias("item")]
     shingles = materialize(map_texts(items, list_shingles, "position long, shingle long, pair long", keep=identity))
     weights = shingles.groupBy("shingle").agg((1 / F.sqrt(F.count_distinct("item"))).alias("weight"))
-    weighted, total = lookup(shingles, weights, "shingle"), shingles.count()
-    if total <= settings.shingles_per_pass:
-        yield BenchmarkIndex(weighted.toArrow(), settings)
-        return
-    starts = running_totals(shingles.groupBy("item").count(), [], ["item"], start=F.col("count"))
-    placed = materialize(lookup(weighted, starts, "item"))
-    for low in range(0, total, settings.shingles_per_pass):
-        part = placed.where(F.col("start").between(low, low + settings.shingles_per_pass - 1))
-        yield BenchmarkIndex(part.toArrow(), settings)
+    part = F.pmod("item", F.lit(shingles.count() // settings.shingles_per_part + 1))
+    dealt = lookup(shingles, weights, "shingle").withColumn("part", part).repartition("part")
+    folder = qualified(benchmark.sparkSession, step_folder(benchmark.sparkSession))
+    dealt.write.partitionBy("part").parquet(folder)
+    return StoredBenchmark(folder, settings)

@@ -91,14 +91,33 @@ def test_planted_items_are_found_where_they_stand(spark, items):
     assert rows_of(found, "doc_id", "item_id", "first_word", "similarity") == expected
 
 
-def test_every_row_gets_a_verdict_however_the_benchmark_is_cut(spark, items):
-    docs, settings = documents(spark, ROWS + ROWS[:1]), MatchSettings(shingles_per_pass=500)
+@pytest.mark.parametrize("part_size", [20, 500])
+def test_every_row_gets_a_verdict_however_the_benchmark_is_cut(spark, items, part_size):
+    docs, settings = documents(spark, ROWS + ROWS[:1]), MatchSettings(shingles_per_part=part_size)
     expected = [(doc_id, True, 1, match[0]) for (doc_id, _), match in PLANTED.items()]
     expected += expected[:1] + [(doc_id, False, 0, None) for doc_id, *_ in CLEAN]
     assert rows_of(flag_contamination(docs, items, settings).drop("similarity")) == Counter(expected)
     assert rows_of(drop_contaminated(docs, items, settings)) == rows_of(documents(spark, CLEAN))
 
 
+@pytest.mark.parametrize("operator", [find_benchmark_items, flag_contamination, drop_contaminated])
+def test_the_corpus_is_read_once_however_many_parts_the_benchmark_has(spark, items, operator):
+    docs, rows_read = documents(spark, ROWS), spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    operator(docs.mapInArrow(counted, docs.schema), items, MatchSettings(shingles_per_part=20)).collect()
+    assert rows_read.value == len(ROWS)
+
+
+def test_the_most_similar_item_is_shown_and_of_equals_the_least(spark):
+    listed = benchmark(spark, [(1, with_one_word_changed(ITEMS[4]), ""), (3, ITEMS[4], ""), (2, ITEMS[4], "")])
+    assert set(rows_of(flag_contamination(documents(spark, numbered([ITEMS[4]])), listed))) == {(0, True, 3, 2, 1.0)}
+
+
 def test_nearly_all_copies_with_a_changed_word_are_found(spark):
     originals = [prose(30 + seed % 30, seed) for seed in range(200)]
     copies = [f"{prose(20, 1000)} {with_one_word_changed(text, 15)} {prose(20, 1001)}" for text in originals]
