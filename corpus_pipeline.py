@@ -4,13 +4,18 @@ Each stage takes the session, the documents that the stage before it kept, and t
 return rows of their input unchanged, extra columns included, and all give an empty table for an empty one.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from labelwright.llm.decontamination import drop_contaminated
-from labelwright.llm.frames import settle
-from labelwright.llm.jobs import read_table, standard_mix, tokenize_to_files
+from labelwright.llm.frames import freeing_shuffles
+from labelwright.llm.jobs import read_table, standard_mix, write_standard_tokens
 from labelwright.llm.near_duplicates import drop_near_duplicates
 from labelwright.llm.quality import fit_quality_model, keep_good_documents
+from labelwright.llm.token_files import read_token_files
+from labelwright.session import discarding_steps, new_folder
+from labelwright.sources.stored import StoredTable, replace_in_place
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -33,9 +38,13 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return standard_mix(docs).whole_documents(docs)
 
 
-def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Write token files and return each row's place, length and checksum in them. A null text is just the end id."""
-    return tokenize_to_files(docs)
+def encode(spark: SparkSession, docs: DataFrame, sf_dir: str, token_dir: str | None = None) -> DataFrame:
+    """Write token files and return each row's place, length and checksum in them. A null text is just the end id.
+
+    The files appear in ``<token_dir>/current`` once they are complete. By default that is a new shared folder.
+    """
+    folder = replace_in_place(spark, token_dir or new_folder(spark, "tokens"), partial(write_standard_tokens, docs))
+    return read_token_files(spark, folder, with_ids=False)
 
 
 STAGES = [
@@ -47,9 +56,22 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents. Each result is stored as Parquet and read again for the next."""
+def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Apply the stages to the folder's documents. Each result is stored as Parquet and read again for the next.
+
+    ``output_dir`` gets a ``StoredTable`` for each stage, and the token files under ``tokens``. Given the folder of a
+    stopped run on the same input, it goes on after the last finished stage. A stage's own intermediate tables are
+    removed when it ends.
+    """
+    output_dir = output_dir or new_folder(spark, "corpus")
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = settle(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        table = StoredTable(spark, f"{output_dir}/{name}")
+        if not table.exists():
+            folders = {"token_dir": f"{output_dir}/tokens"} if stage is encode else {}
+            with discarding_steps(spark):
+                result = stage(spark, docs, sf_dir, **folders)
+                with freeing_shuffles(spark):
+                    table.replace(result)
+        docs = table.read()
     return docs

@@ -1,7 +1,9 @@
 """DataFrame steps that several corpus operators share. None of them runs Python on the executors."""
 
+from contextlib import AbstractContextManager
+
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from labelwright.llm.batches import text_or_empty
@@ -9,9 +11,14 @@ from labelwright.operators.scaling import materialize
 from labelwright.session import default_settings
 
 
+def freeing_shuffles(spark: SparkSession) -> AbstractContextManager:
+    """Within the block, Spark frees a query's shuffle files as soon as it ends."""
+    return default_settings(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"})
+
+
 def settle(frame: DataFrame) -> DataFrame:
     """Store ``frame`` in the shared folder, and have Spark free the shuffle files that made it right away."""
-    with default_settings(frame.sparkSession, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
+    with freeing_shuffles(frame.sparkSession):
         return materialize(frame)
 
 

@@ -36,12 +36,9 @@ def standard_mix(docs: DataFrame) -> Mix:
     return mix_sources(docs, cycling_weights(docs, MIX_WEIGHTS), MIX_SCALE, MIX_MAX_EPOCHS)
 
 
-def tokenize_to_files(docs: DataFrame, output_dir: str | None = None, tokenizer_dir: str | None = None) -> DataFrame:
-    """Write token files, by default to a new shared folder, and return what reading them back finds."""
-    spark = docs.sparkSession
-    folder = output_dir or new_folder(spark, "tokens")
+def write_standard_tokens(docs: DataFrame, folder: str, tokenizer_dir: str | None = None) -> None:
+    """Write token files to the new ``folder``. The vocabulary is looked for in ``TOKENIZER_DIR`` by default."""
     write_token_files(docs, folder, os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE), END_ID)
-    return read_token_files(spark, folder, with_ids=False)
 
 
 def pseudo_likelihood_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,7 +83,9 @@ def token_id_files(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, tokenizer_dir: str | None = None
 ) -> DataFrame:
     """Write all documents as token files, and read back each one's place, length and checksum."""
-    return tokenize_to_files(read_table(spark, data_dir, "documents"), output_dir, tokenizer_dir)
+    folder = output_dir or new_folder(spark, "tokens")
+    write_standard_tokens(read_table(spark, data_dir, "documents"), folder, tokenizer_dir)
+    return read_token_files(spark, folder, with_ids=False)
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

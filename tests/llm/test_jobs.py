@@ -1,6 +1,7 @@
 """The ready-made jobs and the pipeline, on a small data folder with odd rows and planted cases."""
 
 from collections import Counter
+from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -8,6 +9,9 @@ import pytest
 
 import corpus_pipeline
 from labelwright.llm import jobs
+from labelwright.llm.token_files import read_token_files
+from labelwright.session import shared_folder
+from labelwright.sources.stored import StoredTable
 from tests.llm.corpus import CLASHING_NAMES, DOCUMENT_SCHEMA, ODD_ROWS
 from tests.support import rows_of
 
@@ -81,6 +85,27 @@ def test_each_stage_works_on_what_the_last_one_kept(spark, data_dir, monkeypatch
     assert encoded == {(doc_id,): times for doc_id, times in mixed.items()}
 
 
+def test_a_stopped_run_goes_on_after_its_last_finished_stage(spark, data_dir, tmp_path, monkeypatch):
+    def stop(*arguments, **options):
+        raise InterruptedError
+
+    def steps():
+        return set(Path(shared_folder(spark)).glob("*/step-*"))
+
+    first, *_, last = corpus_pipeline.STAGES
+    earlier_steps = steps()
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(corpus_pipeline, "STAGES", [first, last])
+        patch.setattr(corpus_pipeline, "read_token_files", stop)
+        corpus_pipeline.run(spark, data_dir, str(tmp_path))
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("quality", stop), last])
+    encoded = corpus_pipeline.run(spark, data_dir, str(tmp_path))
+    assert steps() == earlier_steps
+    assert rows_of(encoded, "doc_id") == rows_of(StoredTable(spark, tmp_path / "quality").read(), "doc_id")
+    assert rows_of(encoded) == rows_of(read_token_files(spark, f"{tmp_path}/tokens/current", with_ids=False))
+
+
 def test_every_stage_takes_an_empty_table(spark, data_dir, background):
     nothing = jobs.read_table(spark, data_dir, "documents").limit(0)
     stages = [stage for _, stage in corpus_pipeline.STAGES]
