@@ -19,6 +19,8 @@ from labelwright.session import file_system
 REPLACE, APPEND, UPSERT = "replace", "append", "upsert"
 NO_BATCH = -1
 MAX_PARTS = 16
+ROWS_PER_BUCKET = 250_000
+MAX_BUCKETS = 16_384
 
 
 def no_rows(spark: SparkSession, schema: str) -> DataFrame:
@@ -42,6 +44,11 @@ def replace_in_place(spark: SparkSession, path: str, write: Callable[[str], None
     return f"{path}/current"
 
 
+def _bucket(key: Sequence[str], buckets: int) -> Column:
+    """Keys are hashed as text, so that a number has the same bucket whatever its width."""
+    return F.pmod(F.xxhash64(*(F.col(name).cast("string") for name in key)), F.lit(buckets))
+
+
 class Part(NamedTuple):
     """A subfolder that holds the rows of one or more ``writes``."""
 
@@ -76,17 +83,26 @@ class VersionedFolder:
         return self._manifest()["batch"] >= batch
 
     def publish(
-        self, write: Callable[[str], None], kind: str = REPLACE, batch: int = NO_BATCH, merges: int = 0
+        self,
+        write: Callable[[str], None],
+        kind: str = REPLACE,
+        batch: int = NO_BATCH,
+        merges: int = 0,
+        layout: dict | None = None,
     ) -> None:
-        """Let ``write`` fill a new subfolder, then list it. It stands in for the last ``merges`` parts."""
+        """Let ``write`` fill a new subfolder, then list it. It stands in for the last ``merges`` parts.
+
+        A replacing write may describe its ``layout``, which the manifests keep until the next one.
+        """
         manifest = self._manifest()
         number, parts = self._number + 1, [] if kind == REPLACE else manifest["parts"]
         name, kept = f"{number:08d}_{kind}_{uuid.uuid4().hex[:12]}", len(parts) - merges
         write(f"{self.path}/{name}")
         parts[kept:] = [(kind, sum(writes for _, writes, _ in parts[kept:]) or 1, name)]
         draft = self._root.suffix(f"/_manifests/_{name}")
+        layout = layout if kind == REPLACE else manifest.get("layout")
         stream = self._files.create(draft, False)
-        stream.write(json.dumps({"batch": max(batch, manifest["batch"]), "parts": parts}).encode())
+        stream.write(json.dumps({"batch": max(batch, manifest["batch"]), "parts": parts, "layout": layout}).encode())
         stream.close()
         if not self._files.rename(draft, self._manifest_path(number)):
             raise OSError(f"Could not publish {self.path}/{name}.")
@@ -132,6 +148,17 @@ class StoredTable(VersionedFolder):
         self.publish(rows.write.parquet)
         return self
 
+    def replace_in_buckets(self, rows: DataFrame) -> "StoredTable":
+        """``replace``, with the rows dealt to buckets by key for ``read_around``. They are counted first."""
+        if not self.key:
+            raise ValueError("A table without a key has no buckets.")
+        layout = {"key": self.key, "buckets": min(rows.count() // ROWS_PER_BUCKET + 1, MAX_BUCKETS)}
+        if layout["buckets"] == 1:
+            return self.replace(rows)
+        dealt = rows.withColumn("_bucket", _bucket(**layout)).hint("rebalance", "_bucket")
+        self.publish(dealt.write.partitionBy("_bucket").parquet, REPLACE, NO_BATCH, 0, layout)
+        return self
+
     def start_with(self, rows: Callable[[], DataFrame]) -> "StoredTable":
         """Store ``rows()`` unless the table already exists."""
         return self if self.exists() else self.replace(rows())
@@ -165,13 +192,32 @@ class StoredTable(VersionedFolder):
         first, *later = self.current()
         if all(part.kind == APPEND for part in later):
             return self._combine([first, *later])
-        base, upserts = self._combine([first]), self._combine(later)
+        return self._overlay(self._combine([first]), later)
+
+    def read_around(self, rows: DataFrame) -> DataFrame:
+        """A part of the table with every stored row whose key occurs in ``rows``.
+
+        Only the buckets of those keys are opened, so a small batch does not pay for a large table.
+        """
+        if not (layout := self._manifest().get("layout")):
+            return self.read()
+        first, *later = self.current()
+        touched = rows.select(_bucket(**layout)).distinct().collect()
+        folders = (f"{first.path}/_bucket={bucket}" for (bucket,) in touched)
+        filled = [folder for folder in folders if self._files.exists(file_system(self.spark, folder)[1])]
+        return self._overlay(self.spark.read.parquet(*filled) if filled else self._combine([first]).limit(0), later)
+
+    def _overlay(self, base: DataFrame, later: list[Part]) -> DataFrame:
+        """``base`` after the upserts of the ``later`` parts."""
+        if not later:
+            return base
+        upserts = self._combine(later)
         key = upserts.schema["_live"].metadata["key"]
         return upserts.where("_live").select(*base.columns).unionByName(base.join(upserts, key, "left_anti"))
 
     def _combine(self, parts: list[Part]) -> DataFrame:
         """The rows of consecutive parts of one kind; of upserts, the last for each key."""
-        rows = self.spark.read.parquet(*(part.path for part in parts))
+        rows = self.spark.read.parquet(*(part.path for part in parts), recursiveFileLookup=True)
         if parts[-1].kind != UPSERT or len(parts) == 1:
             return rows
         dated = rows.withColumn("_written", F.col("_metadata.file_path"))

@@ -12,13 +12,14 @@ from labelwright.streaming.sinks import add_counts, once_per_batch
 def apply_reviews(reviews: DataFrame, labels: StoredTable, class_counts: StoredTable) -> DataStreamWriter:
     """Upsert reviews into ``labels`` (see ``reviewable_labels``) and keep each scope's ``class_counts`` current.
 
-    A batch writes only the rows and counts that it changes. The counts go first: if the stream
-    stops between the two writes, the repeated batch finds the same changes and skips the counts.
+    A batch reads only the buckets of its rows, and writes only the rows and counts that it changes.
+    The counts go first: if the stream stops between the two writes, the repeated batch finds the same
+    changes and skips the counts.
     """
     class_counts.start_with(lambda: edits.count_classes(labels.read()))
 
     def store(rows: DataFrame, batch: int) -> None:
-        upserts = materialize(edits.review_upserts(labels.read(), rows))
+        upserts = materialize(edits.review_upserts(labels.read_around(rows), rows))
         if not class_counts.has_batch(batch):
             add_counts(class_counts, edits.class_count_changes(upserts), edits.CLASS_COUNTS, batch)
         labels.upsert(upserts.drop("stored"), batch)

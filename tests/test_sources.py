@@ -70,6 +70,21 @@ def test_upserts_win_by_key_and_are_folded_in_eventually(spark, tmp_path, monkey
     assert table.has_batch(7) and not table.has_batch(8)
 
 
+def test_a_batch_opens_only_the_buckets_of_its_keys(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(stored, "ROWS_PER_BUCKET", 1)
+    rows = {number: f"value {number}" for number in range(20)}
+    table = StoredTable(spark, tmp_path, ["id"], live=F.col("value").isNotNull())
+    table.replace_in_buckets(pairs(spark, *rows.items())).upsert(pairs(spark, (1, "new"), (2, None), (50, "added")))
+    current = {pair for pair in (rows | {1: "new", 50: "added"}).items() if pair[0] != 2}
+    assert sorted(rows_of(StoredTable(spark, tmp_path).read()).elements()) == sorted(current)
+
+    for keys in ([1, 2, 3, 50], [], range(10, 60)):
+        around = table.read_around(spark.createDataFrame([(key,) for key in keys], "id int").coalesce(1))
+        assert {pair for pair in current if pair[0] in keys} <= set(rows_of(around)) <= current
+        assert len({Path(name).parent for name in around.inputFiles() if "_bucket=" in name}) <= len(keys)
+    assert set(rows_of(table.replace(pairs(spark, (3, "plain"))).read_around(pairs(spark, (3, ""))))) == {(3, "plain")}
+
+
 def test_the_folders_that_a_reader_opens_do_not_grow_with_the_batches(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(stored, "MAX_PARTS", 4)
     for batch in range(14):
