@@ -88,7 +88,6 @@ _ALL = (
     mappers.retrain_changed_scopes,
     mappers.map_incoming_labels,
     mappers.map_holdout_rows,
-    mappers.map_csv_files,
     mappers.auto_accept_mappings,
     mappers.rank_feature_importance,
     streams.stream_map_labels,

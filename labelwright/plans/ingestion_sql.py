@@ -5,7 +5,8 @@ from labelwright.plans.common_sql import key, query
 _FIELD = '("(?:[^"]|"")*"|[^,"][^,]*|)'
 
 
-def _parsed(kind: str, table: str, required: list[str]) -> str:
+def parsed_lines(kind: str, table: str, required: list[str]) -> str:
+    """Table expressions that end in ``<kind>_lines``: each line of ``table`` with its fields and what it is."""
     return f"""
 {kind}_fields AS (
     SELECT *, CASE WHEN regexp_full_match(line_text || ',', '(?:{_FIELD},)*') THEN [
@@ -30,8 +31,8 @@ def _parsed(kind: str, table: str, required: list[str]) -> str:
 )"""
 
 
-_LABEL_LINES = _parsed("labels", "label_csv_lines", ["inputLabel", "bfmMappedLabel", "manualMappedLabel"])
-_TARGET_LINES = _parsed("targets", "target_csv_lines", ["targetLevel"])
+_LABEL_LINES = parsed_lines("labels", "label_csv_lines", ["inputLabel", "bfmMappedLabel", "manualMappedLabel"])
+_TARGET_LINES = parsed_lines("targets", "target_csv_lines", ["targetLevel"])
 _ALL_LINES = "all_lines AS (FROM labels_lines UNION ALL FROM targets_lines)"
 
 LABEL_RECORDS = query(
@@ -71,18 +72,3 @@ REJECTED_LINES = query(
     """SELECT scope_id, file_kind, line_id, line_text, kind AS reason
     FROM all_lines WHERE kind NOT IN ('empty', 'header', 'data')""",
 )
-
-_FILE_LINES = """(
-    SELECT scope_id, row_number() OVER (PARTITION BY scope_id ORDER BY line_id) AS line_id,
-        translate(line_text, chr(13) || chr(10), '  ') AS line_text
-    FROM label_csv_lines
-)"""
-
-# The lines that mapping the label files has to account for, with the manual label where a file has one.
-LINES_TO_MAP = query(
-    _parsed("labels", _FILE_LINES, ["inputLabel"]),
-    """SELECT scope_id, line_id AS line_number, line_text, kind,
-        CASE WHEN kind = 'data' THEN fields[list_position(header, 'inputLabel')] END AS input_label,
-        fields[list_position(header, 'manualMappedLabel')] AS manual_label
-    FROM labels_lines WHERE kind NOT IN ('empty', 'header')""",
-)
