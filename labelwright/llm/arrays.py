@@ -15,6 +15,13 @@ def expand(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return runs, np.arange(len(runs)) - bounds_of(counts)[runs]
 
 
+def changes(*columns: np.ndarray) -> np.ndarray:
+    """Which rows differ from the row before them in some column. The first one does."""
+    changed = np.ones(len(columns[0]), bool)
+    changed[1:] = np.logical_or.reduce([values[1:] != values[:-1] for values in columns])
+    return changed
+
+
 def as_lists(values: np.ndarray | pa.Array, counts: np.ndarray) -> pa.ListArray:
     """Consecutive runs of ``values`` as an Arrow column of lists."""
     return pa.ListArray.from_arrays(bounds_of(counts).astype(np.int32), values)

@@ -10,9 +10,12 @@ from labelwright.llm.licenses import scan_licenses
 from labelwright.llm.main_text import extract_main_text, fit_block_labeller
 from labelwright.llm.mixing import Mix, cycling_weights, mix_sources
 from labelwright.llm.near_duplicates import near_duplicate_groups
+from labelwright.llm.periodic_runs import find_periodic_runs
 from labelwright.llm.pseudo_likelihood import fit_window_model, score_documents
 from labelwright.llm.quality import fit_quality_model, judge_quality
+from labelwright.llm.repeated_lines import LineRules, remove_repeated_lines
 from labelwright.llm.repeated_passages import remove_repeated_passages
+from labelwright.llm.spelling_variants import group_spelling_variants, words_of
 from labelwright.llm.token_files import read_token_files, write_token_files
 from labelwright.llm.warc import read_pages, write_archives
 from labelwright.session import new_folder
@@ -24,6 +27,7 @@ MIX_SCALE = 1.5
 MIX_MAX_EPOCHS = 2
 TOKENIZER_FILE = "word_bpe_49k.json"
 END_ID = 2
+BOILERPLATE_LINES = LineRules(min_characters=40, min_documents=5, keep_last=True)
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -117,3 +121,19 @@ def page_archives(spark: SparkSession, data_dir: str, output_dir: str | None = N
     write_archives(read_table(spark, data_dir, "pages"), folder)
     pages = read_pages(spark, folder, with_payloads=False)
     return pages.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The corpus's vocabulary, with the commoner spelling that each word leads to."""
+    return group_spelling_variants(words_of(read_table(spark, data_dir, "documents")))
+
+
+def repeated_line_removal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many boilerplate lines each document loses to a later one, and a digest of the rest."""
+    cleaned = remove_repeated_lines(read_table(spark, data_dir, "documents"), BOILERPLATE_LINES)
+    return cleaned.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def periodic_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stretches in which each document repeats itself, and its text with those cut to one period."""
+    return find_periodic_runs(read_table(spark, data_dir, "documents"))
