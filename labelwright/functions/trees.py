@@ -117,7 +117,7 @@ def _trial_splits(examples: Examples, bag, nodes, tree, node, feature) -> tuple[
     return node[trial], test, running - (running - histogram).take(trial_start, axis=1)
 
 
-def _plant(class_rows: np.ndarray, numbers: range, seed: int) -> tuple[np.ndarray, np.ndarray]:
+def plant(class_rows: np.ndarray, numbers: range, seed: int) -> tuple[np.ndarray, np.ndarray]:
     """Each tree's bootstrap counts, and the lot from which its root draws features."""
     bags, lots = [], []
     for first in numbers[::TREES_PER_SEED]:
@@ -147,7 +147,7 @@ def grow(
     features = examples.varying_features()
     trials = round(len(features) ** 0.5)
     to_children, to_trials = np.split(np.random.default_rng(seed).bit_generator.random_raw(2 + trials) | 1, [2])
-    bag, lots = _plant(class_rows, numbers, seed)
+    bag, lots = plant(class_rows, numbers, seed)
     nodes, tree, totals = _bit_sets(bag > 0), np.arange(len(numbers)), _by_class(bag.sum(axis=1))
     levels, gains = [], np.zeros(len(examples.tests))
     while len(nodes):

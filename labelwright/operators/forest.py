@@ -8,13 +8,14 @@ A feature vector is two columns: ``flags``, the names of the sparse 0/1 features
 ``numbers``, an array of at least one numeric feature.
 
 The learner is the same at every size. ``ForestSettings.max_rows`` bounds the labelled rows that one
-forest learns from, and with them a task's memory. The constants below only shape the tasks and change
+tree learns from, and with them a task's memory. The constants below only shape the tasks and change
 no probability. Scoring has no bound: it covers every vector, in blocks.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -45,8 +46,12 @@ class ForestSettings:
     """How a forest is grown.
 
     ``balanced`` gives both classes the same total weight. Trees have no depth limit unless
-    ``max_depth`` is set, and try every threshold of a numeric feature. A scope with more than
-    ``max_rows`` labelled rows is learnt from a seeded random sample of that expected size.
+    ``max_depth`` is set, and try every threshold of a numeric feature.
+
+    In a scope with more than ``max_rows`` labelled rows, every 50 trees get a seeded sample of that expected
+    size, stratified by class. A class stays whole while it fits in half of it, and the other has the rest.
+    A drawn row weighs as much as the rows that it stands for, so the classes weigh as they do among all rows.
+    Successive samples take turns through a class, so that the forest sees as much of it as it can.
     """
 
     trees: int
@@ -62,6 +67,17 @@ class ForestSettings:
             raise ValueError(f"A forest learns from between 1 and {trees.CLASS_ONE // 2} rows.")
 
 
+class GrownTrees(NamedTuple):
+    """A batch as it is ``stored``, and what it grew from. A row of class c stands for ``rows_per_draw[c]`` rows."""
+
+    stored: dict
+    nodes: np.ndarray
+    numbers: range
+    examples: trees.Examples
+    class_rows: np.ndarray
+    rows_per_draw: np.ndarray
+
+
 def assemble_features(rows: DataFrame, numbers: Sequence[Column | str], flags: Column | str | None = None) -> DataFrame:
     """Add the ``flags`` and ``numbers`` of a feature vector. Columns that are not named here play no part."""
     flags = F.array() if flags is None else F.sort_array(flags)
@@ -75,14 +91,25 @@ def fit_forests(rows: DataFrame, label: str, settings: ForestSettings, row_count
     """
     counts = F.sum(row_count or F.lit(1)).alias("rows"), F.sum(label).alias("positives")
     vectors = materialize(rows.groupBy("scope_id", "flags", "numbers").agg(*counts))
+    return per_batch(vectors.withColumn("order", F.xxhash64("flags", "numbers")), settings, _grow_batch, BATCH_SCHEMA)
 
-    totals = vectors.groupBy("scope_id").agg(F.sum("rows").alias("all_rows"), F.count("*").alias("vectors"))
-    cells_per_seed = F.least("vectors", F.lit(settings.max_rows)) * trees.TREES_PER_SEED
-    batch_size = F.ceil(BOOTSTRAP_CELLS_PER_TASK / cells_per_seed) * trees.TREES_PER_SEED
-    sample = _sample_rows(lookup(vectors, totals.withColumn("batch_size", batch_size), "scope_id"), settings)
-    dealt = sample.withColumn("batch", every_block(F.ceil(settings.trees / F.col("batch_size")).cast("int")))
-    grow = partial(_grow_batch, settings=settings)
-    return materialize(apply_per_block([dealt], BATCH, grow, BATCH_SCHEMA, GROWING_TASKS_PER_CORE))
+
+def per_batch(
+    vectors: DataFrame, settings: ForestSettings, work: Callable[[pa.Table, ForestSettings], dict], schema: str
+) -> DataFrame:
+    """Run ``work`` on the sample of each batch of trees, and store its results.
+
+    A vector stands for some ``rows``, with some ``positives`` among them, and has a hash that gives its ``order``.
+    """
+    totals = vectors.groupBy("scope_id").agg(
+        F.sum("rows").alias("all_rows"), F.sum("positives").alias("all_positives"), F.count("*").alias("vectors")
+    )
+    seeds = F.ceil(BOOTSTRAP_CELLS_PER_TASK / (F.col("vectors") * trees.TREES_PER_SEED))
+    batch_size = F.when(F.col("all_rows") <= settings.max_rows, seeds).otherwise(1) * trees.TREES_PER_SEED
+    sized = lookup(vectors, totals.withColumn("batch_size", batch_size).drop("vectors"), "scope_id")
+    dealt = sized.withColumn("batch", every_block(F.ceil(settings.trees / F.col("batch_size")).cast("int")))
+    sample, run = _sample_rows(dealt, settings), partial(work, settings=settings)
+    return materialize(apply_per_block([sample], BATCH, run, schema, GROWING_TASKS_PER_CORE))
 
 
 def predict(forests: DataFrame, vectors: DataFrame, identity: Sequence[str], probability: str) -> DataFrame:
@@ -129,16 +156,19 @@ def feature_importances(forests: DataFrame, number_names: Sequence[str]) -> Data
     return lookup(gains, totals, "scope_id").select("scope_id", "feature_name", share.alias("importance"))
 
 
-def _sample_rows(vectors: DataFrame, settings: ForestSettings) -> DataFrame:
-    """Scale the row counts of each class down to the scope's ``max_rows``, rounding up or down by a seeded lot."""
-    rate, order = F.least(settings.max_rows / F.col("all_rows"), F.lit(1.0)), F.xxhash64("flags", "numbers")
+def _sample_rows(dealt: DataFrame, settings: ForestSettings) -> DataFrame:
+    """Thin each class at its own rate. A batch takes the draws that fall due after those of the batches before it."""
 
-    def drawn(count: Column, label: int) -> Column:
-        return F.floor(count * rate + F.pmod(F.xxhash64(order, F.lit(settings.seed), F.lit(label)), 2**32) / 2**32)
+    def drawn(count: Column, class_rows: Column, label: int) -> Column:
+        room = F.greatest(F.lit(settings.max_rows / 2), settings.max_rows - (F.col("all_rows") - class_rows))
+        due = count * room / class_rows
+        lot = F.pmod(F.xxhash64("order", F.lit(settings.seed), F.lit(label)), 2**32) / 2**32
+        thinned = F.floor(due * (F.col("batch") + 1) + lot) - F.floor(due * F.col("batch") + lot)
+        return F.when(class_rows <= room, count).otherwise(thinned)
 
-    positives, negatives = drawn(F.col("positives"), 1), drawn(F.col("rows") - F.col("positives"), 0)
-    sample = vectors.withColumns({"order": order, "rows": positives + negatives, "positives": positives})
-    return sample.where("rows > 0").drop("all_rows", "vectors")
+    positives = drawn(F.col("positives"), F.col("all_positives"), 1)
+    negatives = drawn(F.col("rows") - F.col("positives"), F.col("all_rows") - F.col("all_positives"), 0)
+    return dealt.withColumns({"rows": positives + negatives, "positives": positives}).where("rows > 0")
 
 
 def _numbers(table: pa.Table) -> np.ndarray:
@@ -159,22 +189,22 @@ def _cut_points(values: np.ndarray) -> np.ndarray:
 
 
 def _grow_batch(table: pa.Table, settings: ForestSettings) -> dict:
-    """Sorting and seeding make the trees the same whenever and wherever the task runs."""
-    table = table.sort_by("order")
+    return grow_trees(table.sort_by("order"), settings).stored
+
+
+def grow_trees(table: pa.Table, settings: ForestSettings) -> GrownTrees:
+    """Grow one batch from its sample. In a fixed order, that gives the same trees whenever and wherever it runs."""
     (layout,) = table.slice(0, 1).to_pylist()
     flag_names = pc.unique(pc.list_flatten(table["flags"])).sort()
     cuts = [_cut_points(values) for values in _numbers(table)]
     rows, positives = table["rows"].to_numpy(), table["positives"].to_numpy()
-    share = positives.sum() / rows.sum()
+    class_rows = np.array([rows - positives, positives])
+    drawn = np.maximum(class_rows.sum(axis=1), 1)
+    in_scope = np.maximum([layout["all_rows"] - layout["all_positives"], layout["all_positives"]], 1)
+    class_weights = (0.5 if settings.balanced else in_scope / in_scope.sum()) / (drawn / drawn.sum())
     numbers = range(layout["batch"] * layout["batch_size"], settings.trees)[: layout["batch_size"]]
-    nodes, gains = trees.grow(
-        _examples(table, flag_names, cuts),
-        class_rows=np.array([rows - positives, positives]),
-        class_weights=0.5 / np.array([1 - share, share]) if settings.balanced and 0 < share < 1 else np.ones(2),
-        numbers=numbers,
-        max_depth=settings.max_depth,
-        seed=settings.seed,
-    )
+    examples = _examples(table, flag_names, cuts)
+    nodes, gains = trees.grow(examples, class_rows, class_weights, numbers, settings.max_depth, settings.seed)
     flag_gains, *cut_gains, _ = np.split(gains, np.cumsum([len(flag_names), *map(len, cuts)]))
     batch = {
         "trees": len(numbers),
@@ -184,4 +214,5 @@ def _grow_batch(table: pa.Table, settings: ForestSettings) -> dict:
         "flag_gains": flag_gains,
         "number_gains": [gain.sum() for gain in cut_gains],
     }
-    return {name: [value] for name, value in batch.items()}
+    stored = {name: [value] for name, value in batch.items()}
+    return GrownTrees(stored, nodes, numbers, examples, class_rows, in_scope / drawn)

@@ -11,10 +11,10 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
 from labelwright.functions import trees
-from labelwright.operators import forest
+from labelwright.operators import forest, gate
 from labelwright.operators.forest import ForestSettings
 from labelwright.operators.scaling import materialize
-from tests.support import area_under_roc, rows_of
+from tests.support import area_under_roc, label_frame, rows_of
 
 SETTINGS = ForestSettings(trees=60)
 SCHEMA = "scope_id long, id long, words array<string>, size double, noise double, label long"
@@ -113,6 +113,35 @@ def test_the_bound_on_labelled_rows_bounds_every_task(train, holdout, monkeypatc
     assert holdout_area(forest.fit_forests(train, "label", replace(SETTINGS, max_rows=400)), holdout) > 0.9
 
 
+def test_a_few_catch_all_rows_among_two_million_are_learnt(spark):
+    is_rare = F.col("id") < 26
+    label = F.concat_ws(" ", F.when(is_rare, "ASSORTED MIX").otherwise("BRAND"), F.col("id") % 300).alias("input_label")
+    truth = F.when(is_rare, "ALL OTHER").otherwise("BRAND").alias("manual_label")
+    rows = spark.range(2_000_000).select(F.lit(1).alias("scope_id"), label, truth)
+    unseen = label_frame(spark, ["ASSORTED MIX 77", "BRAND 777"]).select(*rows.columns)
+    _, scored = gate.fit_and_predict_gate(rows, rows.limit(400).union(unseen), replace(SETTINGS, balanced=True))
+    assert all((row.catch_all_prob > 0.5) == row.input_label.startswith("ASSORTED") for row in scored.collect())
+
+
+def test_samples_keep_the_rare_class_whole_and_take_turns_through_the_other(spark):
+    ones = {"scope_id": F.lit(1), "rows": F.lit(1), "positives": (F.col("id") < 30).cast("int"), "order": F.col("id")}
+
+    def listed(table, settings):
+        return {"id": table["id"]}
+
+    settings = ForestSettings(trees=500, max_rows=230)
+    drawn = forest.per_batch(spark.range(2030).withColumns(ones), settings, listed, "id long")
+    assert rows_of(drawn, "id") == {(number,): 10 if number < 30 else 1 for number in range(2030)}
+
+
+@pytest.mark.parametrize(("balanced", "share"), [(False, 0.01), (True, 0.5)])
+def test_sampled_classes_weigh_as_they_do_among_all_rows(spark, balanced, share):
+    alike = spark.createDataFrame([(1, 1_000_000, 10_000)], "scope_id long, rows long, label long")
+    alike = forest.assemble_features(alike, [F.lit(0)])
+    forests = forest.fit_forests(alike, "label", replace(SETTINGS, balanced=balanced, max_rows=4000), "rows")
+    assert forest.predict(forests, alike, ["rows"], "p").first().p == pytest.approx(share, rel=0.05)
+
+
 def test_a_feature_with_many_values_is_learnt_exactly(spark):
     rows = spark.range(2000).select(F.lit(1).alias("scope_id"), "id", (F.col("id") % 2).alias("label"))
     rows = materialize(forest.assemble_features(rows, [F.col("id") % 200]))
