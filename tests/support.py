@@ -1,6 +1,8 @@
 """Helpers for building small tables and comparing results."""
 
+import uuid
 from collections import Counter
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
@@ -88,3 +90,19 @@ def area_under_roc(truth: pd.Series, score: pd.Series) -> float:
 def final_plan(table) -> str:
     table.toArrow()
     return table._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+@contextmanager
+def spark_work(spark):
+    """Yield a dict that, after the block, has the number of its Spark ``jobs`` and their ``shuffled_bytes``."""
+    context, group, work = spark.sparkContext, uuid.uuid4().hex, {}
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield work
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    jobs = tracker.getJobIdsForGroup(group)
+    stages = {stage for job in jobs for stage in tracker.getJobInfo(job).stageIds if tracker.getStageInfo(stage)}
+    work.update(jobs=len(jobs), shuffled_bytes=sum(store.lastStageAttempt(one).shuffleWriteBytes() for one in stages))
