@@ -1,9 +1,7 @@
 """Exact joins of near-identical keys: at most one edit per five characters of the longer key.
 
-A key that allows ``k`` edits is cut into ``k + 1`` pieces with a spare character between them. No
-edit, not even a swap, can damage two pieces, so a near-identical key holds one of them intact and
-close to its place (after Li et al., "Pass-Join", VLDB 2011). That turns the search into an
-equi-join on pieces; cheap bounds discard most of its hits before any distance is computed.
+The search is an equi-join on ``signatures``, and cheap bounds discard most of its hits before any distance
+is computed.
 """
 
 from collections.abc import Sequence
@@ -12,16 +10,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from labelwright.functions import similarity, text
-from labelwright.operators.scaling import group_sizes, lookup, materialize, rank_within, spread, tile, top_rows
+from labelwright.operators.scaling import lookup, materialize, rank_within, spread, tile, top_rows
+from labelwright.operators.signatures import CHARACTERS_PER_EDIT, LONGEST_PLACED_KEY, allowed_edits, div, plan_meetings
 
-CHARACTERS_PER_EDIT = 5
 KEYS_PER_TILE = 4096
 
-# Longer keys have too many possible piece positions to list, and are filed under fixed-size pieces
-# with a band of similar lengths and one of similar positions instead.
-LONGEST_PLACED_KEY = 40
-LONG_KEY_PIECE = 3
-
 # Up to this length it is cheaper to look for a key's other pieces at every hit than to shuffle the hit.
 LONGEST_KEY_SCREENED_IN_JOIN = 128
 
@@ -30,87 +23,18 @@ NODE = ["scope_id", "key"]
 PIECE = ["scope_id", "signature"]
 
 
-def _div(numerator: Column, denominator: Column | int) -> Column:
-    return F.call_function("div", numerator, F.lit(denominator)).cast("int")
-
-
-def _span(first: Column | int, last: Column) -> Column:
-    """One row per whole number from ``first`` to ``last``, and none if there is no such number."""
-    return F.explode(F.when(last >= first, F.sequence(F.lit(first), last)))
-
-
-def _allowed_edits(length: Column) -> Column:
-    return _div(length, CHARACTERS_PER_EDIT)
-
-
-def _piece_start(length: Column, piece: Column) -> Column:
-    return _div((length + 1) * piece, _allowed_edits(length) + 1)
-
-
-def _placed_piece(length: Column, piece: Column, shift: Column | int) -> Column:
-    start = _piece_start(length, piece)
-    return F.xxhash64(length, piece, F.substr("key", start + shift + 1, _piece_start(length, piece + 1) - start - 1))
-
-
-def _length_band(length: Column) -> Column:
-    return F.floor(F.log(1.25, length))
-
-
-def _band_edits(band: Column) -> Column:
-    """More edits than any key of a length band allows; also the width of its position bands."""
-    return F.floor(F.pow(1.25, band + 1) / CHARACTERS_PER_EDIT) + 1
-
-
 def _keeps_enough_pieces(size: int) -> Column:
     """Whether ``other_key`` holds, near their places, all but one per edit of the key's pieces of this size."""
     key, other = F.col("key").cast("binary"), F.col("other_key").cast("binary")
-    allowed, lost = _allowed_edits(F.col("length")), F.col("length") - F.length(other)
+    allowed, lost = allowed_edits(F.col("length")), F.col("length") - F.length(other)
 
     def is_missing(start: Column) -> Column:
-        earliest, latest = F.greatest(start - _div(allowed + lost, 2), F.lit(1)), start + _div(allowed - lost, 2)
+        earliest, latest = F.greatest(start - div(allowed + lost, 2), F.lit(1)), start + div(allowed - lost, 2)
         return ~F.contains(F.substring(other, earliest, latest - earliest + size), F.substring(key, start, size))
 
     return F.size(F.filter(F.sequence(F.lit(1), F.col("length") - size + 1, F.lit(size + 1)), is_missing)) <= allowed
 
 
-def _filed_pieces(keys: DataFrame) -> DataFrame:
-    """Each key under the ``signature`` of each of its pieces."""
-    length, piece = F.col("length"), F.col("piece")
-    band, start = _length_band(length), piece * (LONG_KEY_PIECE + 1)
-    long_piece = F.xxhash64(band, _div(start, _band_edits(band)), F.substr("key", start + 1, F.lit(LONG_KEY_PIECE)))
-    signature = F.when(length <= LONGEST_PLACED_KEY, _placed_piece(length, piece, 0)).otherwise(long_piece)
-    pieces = keys.where(length >= CHARACTERS_PER_EDIT).withColumn("piece", _span(0, _allowed_edits(length)))
-    return pieces.select(*keys.columns, signature.alias("signature"))
-
-
-def _sought_pieces(keys: DataFrame) -> DataFrame:
-    """Each key under every ``signature`` by which a neighbour of at least its length could be filed."""
-    length, longer, piece = F.col("length"), F.col("longer"), F.col("piece")
-    longest = length + _div(length, CHARACTERS_PER_EDIT - 1)
-    lost, later_edits = longer - length, _allowed_edits(longer) - piece
-    # Some intact piece has at most ``piece`` edits before it and ``later_edits`` after, which bounds its shift.
-    placed = (
-        keys.withColumn("longer", _span(length, F.least(longest, F.lit(LONGEST_PLACED_KEY))))
-        .withColumn("piece", _span(0, _allowed_edits(longer)))
-        .withColumn("shift", _span(F.greatest(-piece, -lost - later_edits), F.least(piece, later_edits - lost)))
-        .select(*keys.columns, _placed_piece(longer, piece, F.col("shift")).alias("signature"))
-    )
-    width = _band_edits(F.col("band"))
-
-    def signatures(gram: Column, start: Column) -> Column:
-        # Deletions move a piece forward, and at most half of the edits can be insertions that move it back.
-        positions = F.sequence(_div(start - _div(width, 2), width), _div(start + width, width))
-        return F.transform(positions, lambda position: F.xxhash64("band", position, gram))
-
-    sought = F.array_distinct(F.flatten(F.transform(text.grams("key", LONG_KEY_PIECE), signatures)))
-    unplaced = (
-        keys.where(longest > LONGEST_PLACED_KEY)
-        .withColumn("band", _span(_length_band(length), _length_band(longest)))
-        .select(*keys.columns, F.explode(sought).alias("signature"))
-    )
-    return placed.unionByName(unplaced)
-
-
 def _profile(keys: DataFrame, within: Sequence[str]) -> DataFrame:
     """The keys that are long enough to have a neighbour, with their ``length`` and character ``mask``."""
     keys = spread(keys.where(F.length("key") >= CHARACTERS_PER_EDIT - 1), *within, "key")
@@ -118,14 +42,14 @@ def _profile(keys: DataFrame, within: Sequence[str]) -> DataFrame:
     return materialize(keys.select(*within, "key", *summary))
 
 
-def _links(filed: DataFrame, sought: DataFrame, within: Sequence[str], sizes: DataFrame | None = None) -> DataFrame:
+def _links(filed: DataFrame, sought: DataFrame, sizes: DataFrame | None, within: Sequence[str] = SCOPE) -> DataFrame:
     """Each near-identical filed ``key`` and sought ``other_key`` once, the first greater by (length, text)."""
     others = sought.withColumnsRenamed({name: f"other_{name}" for name in ("key", "length", "mask")})
     is_screened = F.col("length").between(LONGEST_PLACED_KEY + 1, LONGEST_KEY_SCREENED_IN_JOIN)
-    pieces = F.when(is_screened, F.regexp_extract_all("key", F.lit(f"(.{{{LONG_KEY_PIECE}}}).?"))).otherwise(F.array())
+    pieces = F.when(is_screened, F.regexp_extract_all("key", F.lit("(...).?"))).otherwise(F.array())
     filed = filed.withColumn("pieces", pieces)
     tiles = tile(filed, others, [*within, "signature"], KEYS_PER_TILE, KEYS_PER_TILE, sizes)
-    allowed, lost = _allowed_edits(F.col("length")), F.col("length") - F.col("other_length")
+    allowed, lost = allowed_edits(F.col("length")), F.col("length") - F.col("other_length")
 
     def lacking(mask: str, other: str) -> Column:
         return F.bit_count(F.col(mask).bitwiseAND(F.bitwise_not(other)))
@@ -145,13 +69,13 @@ def _links(filed: DataFrame, sought: DataFrame, within: Sequence[str], sizes: Da
     distinct = hits.groupBy(*pair).agg(F.max("length").alias("length")).where(shares_enough)
     candidates = spread(distinct.select(*pair), *pair)
     measured = candidates.withColumn("edit_distance", similarity.damerau_distance("key", "other_key"))
-    return measured.where(F.col("edit_distance") <= _allowed_edits(F.length("key")))
+    return measured.where(F.col("edit_distance") <= allowed_edits(F.length("key")))
 
 
 def near_keys(keys: DataFrame) -> DataFrame:
     """Each near-identical pair among distinct ``scope_id, key`` rows once, as ``key, other_key, edit_distance``."""
     profiled = _profile(keys, SCOPE)
-    return materialize(_links(_filed_pieces(profiled), _sought_pieces(profiled), SCOPE))
+    return materialize(_links(*plan_meetings(profiled, profiled, SCOPE)))
 
 
 class LinkFinder:
@@ -164,14 +88,13 @@ class LinkFinder:
 
     def __init__(self, keys: DataFrame, crowd: int):
         profiled = _profile(keys, SCOPE)
-        self._sides = _filed_pieces(profiled), _sought_pieces(profiled)
-        sizes = materialize(group_sizes(*self._sides, PIECE).where(F.col("rights") > 1))
+        *self._sides, sizes = plan_meetings(profiled, profiled, SCOPE)
         crowded = F.least("lefts", "rights") > crowd
         self._quiet, self.crowds = sizes.where(~crowded), sizes.where(crowded)
 
     def links_outside_crowds(self) -> DataFrame:
         """``scope_id, key, other_key`` for the near-identical keys that share a piece which is not crowded."""
-        return _links(*self._sides, SCOPE, self._quiet).drop("edit_distance")
+        return _links(*self._sides, self._quiet).drop("edit_distance")
 
     def improving_links(self, offers: DataFrame, standings: DataFrame, leagues: int | None) -> DataFrame:
         """Links in crowds that include each one where a key's ``offer`` is less than the other's ``standing``.
@@ -197,7 +120,7 @@ class LinkFinder:
 
         meetings = materialize(in_league(ranked, F.col("filed")).union(in_league(seeking, ~F.col("filed"))))
         sides = (meetings.where(F.col("filed") == value).drop("filed") for value in (True, False))
-        return _links(*sides, SCOPE).drop("edit_distance")
+        return _links(*sides, None).drop("edit_distance")
 
 
 def match_any_dictionary(keys: DataFrame, dictionary: DataFrame) -> DataFrame:
@@ -209,13 +132,15 @@ def match_any_dictionary(keys: DataFrame, dictionary: DataFrame) -> DataFrame:
         F.min_by("target_label", "target_ord").alias("mapped_label")
     )
     wanted = keys.select(F.col("input_key").alias("key"))
-    listed, unlisted = _profile(entries, []), _profile(wanted.join(entries, "key", "left_anti"), [])
-    to_shorter = _links(_filed_pieces(unlisted), _sought_pieces(listed), [])
-    to_longer = _links(_filed_pieces(listed), _sought_pieces(unlisted), [])
+    unlisted = wanted.join(entries, "key", "left_anti").withColumn("is_entry", F.lit(False))
+    both = _profile(unlisted.union(entries.select("key", F.lit(True))), ["is_entry"])
+    # Each key seeks among the longer keys of the other kind.
+    meetings = plan_meetings(both, both.withColumn("is_entry", ~F.col("is_entry")), ["is_entry"])
+    near = _links(*meetings, ["is_entry"])
+    input_then_entry = F.when(F.col("is_entry"), F.array("other_key", "key")).otherwise(F.array("key", "other_key"))
     links = (
         wanted.select(F.col("key").alias("input_key"), "key", F.lit(0).alias("edit_distance"))
-        .unionByName(to_shorter.toDF("input_key", "key", "edit_distance"))
-        .unionByName(to_longer.toDF("key", "input_key", "edit_distance"))
+        .union(near.select(input_then_entry[0], input_then_entry[1], "edit_distance"))
         .join(entries, "key")
         .withColumn("score", similarity.edit_similarity("edit_distance", "input_key", "key"))
     )

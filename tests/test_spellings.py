@@ -1,18 +1,25 @@
 """Near-identical keys, their families and label propagation against measuring all pairs."""
 
 import random
-from itertools import combinations
+from itertools import combinations, pairwise
 
+import duckdb
 import pytest
+from pyspark.sql import functions as F
 
-from labelwright.operators import families, neighbours
+from labelwright.operators import families, neighbours, signatures
 from labelwright.operators.families import GraphLimits
-from labelwright.operators.scaling import materialize
+from labelwright.operators.scaling import Tiles
 from tests import plain
 from tests.support import dictionary_frame, label_frame, rows_of
 
 LIMITS = {"one block": GraphLimits(), "many blocks": GraphLimits(links_per_block=150), "crowds": GraphLimits(crowd=8)}
 
+NEAR_PAIRS = """
+SELECT a, b FROM unnest($1) AS longer(a), unnest($1) AS shorter(b)
+WHERE (length(a), a) > (length(b), b) AND 5 * damerau_levenshtein(a, b) <= length(a)
+"""
+
 
 def variants(rng, lengths, copies, alphabet="ABCDEFG"):
     """Keys in clusters whose edit counts straddle the limit for their length."""
@@ -48,20 +55,38 @@ def test_edits_that_shift_a_long_key_as_far_as_allowed_are_found(spark):
     assert pairs <= set(rows_of(neighbours.near_keys(keys), "key", "other_key"))
 
 
-def test_long_keys_from_one_word_list_are_seldom_measured(spark, monkeypatch):
-    rng, measured, spread = random.Random(8), {}, neighbours.spread
+def test_the_rows_that_meet_in_the_join_grow_far_slower_than_the_pairs(spark, monkeypatch):
+    rng, sizes, met, join = random.Random(8), (1000, 2000, 4000, 8000), {}, Tiles.join
     words = ["".join(rng.choices("ABCDEFGHIJKLMNOPQRSTUVWXYZ", k=6)) for _ in range(300)]
-    keys = [(count, "".join(rng.choices(words, k=8))) for count in (1000, 2000, 4000) for _ in range(count)]
+    keys = [(size, "".join(rng.choices(words, k=8))) for size in sizes for _ in range(size)]
 
-    def counting(frame, *identity):
-        if "other_key" in identity:
-            frame = materialize(frame)
-            measured.update(frame.groupBy("scope_id").count().collect())
-        return spread(frame, *identity)
+    def counting(tiles):
+        met.update(join(tiles).groupBy("scope_id").count().collect())
+        return join(tiles).limit(0)
 
-    monkeypatch.setattr(neighbours, "spread", counting)
+    monkeypatch.setattr(Tiles, "join", counting)
     neighbours.near_keys(spark.createDataFrame(keys, "scope_id long, key string"))
-    assert all(measured.get(count, 0) < count for count in (1000, 2000, 4000))
+    print(met)
+    assert all(met[larger] < 2.5 * met[smaller] for smaller, larger in pairwise(sizes))
+    assert met[8000] < 100 * 8000
+
+
+@pytest.mark.parametrize("depth", [1, 2, 3])
+def test_chains_of_every_depth_bring_all_near_pairs_together(spark, monkeypatch, depth):
+    alphabet, choose = "ABCDEFGHIJKLMNOP", signatures._choose_depths
+    keys = variants(random.Random(depth), [*range(4, 22), 25, 30, 39, 40, 41, 45, 50], 14, alphabet)
+
+    def forced(*arguments):
+        crowds, sizes = choose(*arguments)
+        return crowds.withColumn("depth", F.lit(depth)), {depth: sizes[depth]}
+
+    monkeypatch.setattr(signatures, "_is_worth_trying", lambda tried: F.lit(tried <= depth))
+    monkeypatch.setattr(signatures, "_choose_depths", forced)
+    table = spark.createDataFrame([(1, key, len(key)) for key in keys], "scope_id long, key string, length int")
+    filed, sought, sizes = signatures.plan_meetings(table, table, ["scope_id"])
+    met = filed.join(sizes, "signature").join(sought.withColumnRenamed("key", "other_key"), "signature")
+    near = duckdb.execute(NEAR_PAIRS, [keys]).fetchall()
+    assert len(near) > 300 and set(near) <= set(rows_of(met.select("key", "other_key").distinct()))
 
 
 @pytest.mark.parametrize("limits", LIMITS)
