@@ -1,23 +1,37 @@
 """Mapping by precedent: a label takes the manual label of the most similar spelling that people have mapped.
 
-Similarity is the cosine of the keys' q-gram counts. Keys and examples are salted into bounded tiles. A tile
-multiplies only the counts of grams that both sides have, and returns only its winners.
+Similarity is the cosine of the keys' q-gram counts, and the search is an equi-join with an inverted index of the
+examples' grams. Each key's grams are put in one order, the rarest first. If a gram is the first that two keys share,
+their cosine cannot exceed what the *rests* of both, that gram and all commoner ones, allow (Bayardo et al., 2007;
+Anastasiu and Karypis, 2014). So:
+
+1. Each gram names a few *champions*, and a key's score with the most promising of those is its *floor*.
+2. A key then looks up only the grams whose rest can reach that floor, which seldom includes a common one.
+3. The postings of a common gram lie in *tiers* by their own rest, and the key meets only the tiers that can reach
+   the floor too. A tier that is still large is salted into tiles.
+
+Only numbers move through the joins, and only the pairs whose ceiling reaches the floor are scored. The result is exact.
 """
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from labelwright.functions import text
 from labelwright.functions.measures import SCORE_DECIMALS
+from labelwright.operators.containment import GRAM
 from labelwright.operators.labels import KEY, consensus_labels, distinct_keys, normalize_labels
-from labelwright.operators.scaling import apply_per_block, lookup, tile, top_rows
+from labelwright.operators.scaling import Tiles, blocks_for, lookup, materialize, tile, top_rows
 
 GRAM_LENGTH = 3
+CHAMPIONS = 3
+POSTINGS_PER_TIER = 64
+MAX_TIERS = 32
 KEYS_PER_TILE = 4096
-PRODUCTS_PER_STEP = 1 << 21
+
+# A score this much below a floor may still tie with it after rounding.
+TIE_SLACK = 2 * 10.0**-SCORE_DECIMALS
+
+TERM = ["key_id", "squares", "rest", "mask"]
 
 
 def map_by_nearest_example(
@@ -28,49 +42,97 @@ def map_by_nearest_example(
     A key shorter than a gram is its own only gram. The least key wins a tie. All three are null if no example
     of the scope shares a gram with the row.
     """
+    index = GramIndex(distinct_keys(rows), consensus_labels(known_rows), gram_length)
+    rivals = index.meetings(keys_per_tile).join().where(_ceiling() >= F.col("floor"))
+    scored = index.score(rivals.select("key_id", "example_key_id").distinct())
+    order = [F.rint(F.col("score") * 10**SCORE_DECIMALS).desc(), "example_key"]
+    best = top_rows(scored, ["key_id"], order, 1, "place").select(*KEY, "example_key", "mapped_label", "score")
+    return lookup(normalize_labels(rows), best, KEY, "left")
+
+
+class GramIndex:
+    """The grams of distinct ``keys`` and of distinct ``examples``, which also have a ``mapped_label``."""
+
+    def __init__(self, keys: DataFrame, examples: DataFrame, gram_length: int = GRAM_LENGTH):
+        both = keys.withColumn("is_wanted", F.lit(True)).join(examples, KEY, "full").where(F.col("input_key") != "")
+        both = materialize(both.withColumn("key_id", F.monotonically_increasing_id()))
+        terms = materialize(_terms(both, gram_length))
+        self._probes = terms.where("is_wanted").select(*GRAM, "tiers", "is_example", *TERM)
+        postings = terms.where("is_example").select(*GRAM, _tier(_share()).alias("tier"), *TERM)
+        self._postings = postings.withColumnsRenamed({name: f"example_{name}" for name in TERM})
+        counts = F.map_from_entries(F.collect_list(F.struct("gram", "count"))).alias("counts")
+        self._vectors = materialize(both.join(terms.groupBy("key_id", "squares").agg(counts), "key_id"))
+
+    def score(self, pairs: DataFrame) -> DataFrame:
+        """Add the key, its ``example_key``, that one's ``mapped_label`` and their ``score`` to pairs of ids."""
+        keys = self._vectors.where("is_wanted").select("key_id", *KEY, "counts", "squares")
+        examples = self._vectors.where(F.col("mapped_label").isNotNull()).select(
+            *(F.col(name).alias(f"example_{name}") for name in ("key_id", "counts", "squares")),
+            F.col("input_key").alias("example_key"),
+            "mapped_label",
+        )
+        own, other = F.col("counts"), F.col("example_counts")
+        shared = F.array_intersect(F.map_keys(own), F.map_keys(other))
+        dot = F.aggregate(shared, F.lit(0).cast("long"), lambda total, gram: total + own[gram] * other[gram])
+        joined = lookup(lookup(pairs, examples, "example_key_id"), keys, "key_id")
+        return joined.withColumn("score", dot / F.sqrt(F.col("squares") * F.col("example_squares")))
+
+    def floors(self) -> DataFrame:
+        """``key_id, floor``: a score that the best example reaches, for each key that shares a gram with any."""
+        merit = [F.desc(F.col("example_rest") / F.col("example_squares")), F.xxhash64("gram", "example_mask")]
+        champions = top_rows(self._postings, GRAM, merit, CHAMPIONS, "place")
+        met = lookup(self._probes.where("NOT is_example"), champions, GRAM)
+        favourites = met.groupBy("key_id").agg(F.max_by("example_key_id", _ceiling()).alias("example_key_id"))
+        known = self._vectors.where(F.col("is_wanted") & F.col("mapped_label").isNotNull())
+        scores = self.score(favourites).select("key_id", "score").union(known.select("key_id", F.lit(1.0)))
+        return scores.select("key_id", (F.col("score") - TIE_SLACK).alias("floor"))
+
+    def meetings(self, keys_per_tile: int = KEYS_PER_TILE) -> Tiles:
+        """The keys and the examples that have to meet, in tiles of one gram and tier each."""
+        needed = F.pow("floor", 2) / _share()
+        probes = materialize(self._probes.join(self.floors(), "key_id").where(needed <= 1))
+        probes = probes.select(*GRAM, *TERM, "floor", F.explode(F.sequence(_tier(needed), _tier(1))).alias("tier"))
+        return tile(probes, self._postings, [*GRAM, "tier"], keys_per_tile, keys_per_tile)
+
+
+def _terms(keys: DataFrame, gram_length: int) -> DataFrame:
+    """A row for each key and each of its grams that some example has.
+
+    ``squares`` is the key's squared norm, ``rest`` that of this gram and the commoner ones, and ``mask`` has a
+    hashed bit for each of those.
+    """
     key = F.col("input_key")
     grams = F.when(F.length(key) < gram_length, F.array(key)).otherwise(text.grams(key, gram_length))
-    keys, examples = distinct_keys(rows).where(key != ""), consensus_labels(known_rows).where(key != "")
-    tiles = tile(keys, examples, ["scope_id"], keys_per_tile, keys_per_tile)
-    sides = [side.withColumn("grams", grams) for side in (tiles.left, tiles.right)]
-    schema = "input_key string, example_key string, mapped_label string, score double"
-    winners = apply_per_block(sides, tiles.keys, _nearest_in_tile, schema).drop("left_block", "right_block")
-    best = top_rows(winners, KEY, [F.rint(F.col("score") * 10**SCORE_DECIMALS).desc(), "example_key"], 1, "place")
-    return lookup(normalize_labels(rows), best.drop("place"), KEY, "left")
-
-
-def _gram_counts(table: pa.Table, known: pa.Array) -> tuple[np.ndarray, ...]:
-    """Gram, row and count of each distinct gram of each row, sorted by gram; and each row's squared norm."""
-    gram = pc.index_in(pc.list_flatten(table["grams"]), known).to_numpy().astype(int)
-    row = np.repeat(np.arange(len(table)), pc.list_value_length(table["grams"]).to_numpy())
-    cells, count = np.unique(gram * len(table) + row, return_counts=True)
-    gram, row = np.divmod(cells, len(table))
-    return gram, row, count, np.bincount(row, count**2)
-
-
-def _nearest_in_tile(keys: pa.Table, examples: pa.Table) -> dict:
-    examples = examples.sort_by("input_key")
-    known = pc.unique(pc.list_flatten(pa.chunked_array(keys["grams"].chunks + examples["grams"].chunks)))
-    gram, key, count, key_norms = _gram_counts(keys, known)
-    posted_gram, example, posted_count, example_norms = _gram_counts(examples, known)
-    first, end = posted_gram.searchsorted(gram), posted_gram.searchsorted(gram, "right")
-
-    nearest, score = np.zeros(len(keys), int), np.zeros(len(keys))
-    steps = np.cumsum(np.bincount(key, end - first) + len(examples)) // PRODUCTS_PER_STEP
-    for batch in np.split(np.arange(len(keys)), np.flatnonzero(np.diff(steps)) + 1):
-        own = np.flatnonzero((key >= batch[0]) & (key <= batch[-1]))
-        hits = end[own] - first[own]
-        posting = np.repeat(end[own] - np.cumsum(hits), hits) + np.arange(hits.sum())
-        cells = np.repeat((key[own] - batch[0]) * len(examples), hits) + example[posting]
-        dots = np.bincount(cells, np.repeat(count[own], hits) * posted_count[posting], len(batch) * len(examples))
-        cosines = dots.reshape(len(batch), -1) / np.sqrt(np.outer(key_norms[batch], example_norms))
-        nearest[batch] = np.rint(cosines * 10**SCORE_DECIMALS).argmax(axis=1)
-        score[batch] = cosines[np.arange(len(batch)), nearest[batch]]
-    found = np.flatnonzero(score)
-    winners = examples.take(nearest[found])
-    return {
-        "input_key": keys["input_key"].take(found),
-        "example_key": winners["input_key"],
-        "mapped_label": winners["mapped_label"],
-        "score": score[found],
+    roles = "is_wanted", F.col("mapped_label").isNotNull().alias("is_example")
+    exploded = keys.select("scope_id", "key_id", *roles, F.explode(grams).alias("gram"))
+    counts = exploded.groupBy(*exploded.columns).count()
+    postings = counts.groupBy(*GRAM).agg(F.count_if("is_example").alias("postings"))
+
+    commoner = Window.partitionBy("key_id").orderBy(F.desc("postings"), "gram")
+    whole_key = commoner.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(F.hash("gram"), 64))
+    summaries = {
+        "squares": F.sum(F.pow("count", 2)).over(whole_key),
+        "rest": F.sum(F.pow("count", 2)).over(commoner),
+        "mask": F.bit_or(bit).over(commoner),
+        "tiers": F.least(blocks_for("postings", POSTINGS_PER_TIER), F.lit(MAX_TIERS)),
     }
+    return lookup(counts, postings, GRAM).withColumns(summaries).where("postings > 0").drop("postings")
+
+
+def _share() -> Column:
+    return F.col("rest") / F.col("squares")
+
+
+def _tier(share: Column | int) -> Column:
+    return F.least(F.floor(F.col("tiers") * share), F.col("tiers") - 1)
+
+
+def _ceiling() -> Column:
+    """No less than the cosine of a pair that meets at its first shared gram. A bit in one mask only is a lost gram."""
+
+    def shareable(own: str, other: str) -> Column:
+        lost = F.bit_count(F.col(f"{own}mask").bitwiseAND(F.bitwise_not(f"{other}mask")))
+        return (F.col(f"{own}rest") - lost) / F.col(f"{own}squares")
+
+    return F.sqrt(shareable("", "example_") * shareable("example_", ""))
