@@ -2,10 +2,12 @@
 
 Matching works on distinct keys. Each scope's keys and entries are salted into bounded tiles, a tile
 returns only its own winners, and a shuffle reduces those to the scope's. No dictionary is broadcast,
-no table of pairs is ever made, and a large scope simply has more tiles.
+no table of pairs is ever made, and a large scope simply has more tiles. A dictionary that outgrows one
+tile is sorted into ``shelves``, and each key visits only those that could hold a winner.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -25,15 +27,17 @@ from labelwright.functions.measures import (
     Keys,
     best_entries,
 )
+from labelwright.operators import shelves
 from labelwright.operators.dictionary import restore_target_labels
 from labelwright.operators.labels import KEY, consensus_labels, distinct_keys, normalize_labels
-from labelwright.operators.scaling import apply_per_block, lookup, materialize, tile, top_rows
+from labelwright.operators.scaling import apply_per_block, blocks_for, lookup, materialize, only_scopes, tile, top_rows
 
 # The measures that nominate candidates, and the prefix of their columns in wide tables.
 NOMINATING_MEASURES = {JARO_WINKLER: "jaro_winkler", DAMERAU: "damerau", JACCARD: "jaccard"}
 
 KEYS_PER_TILE = 1024
 ENTRIES_PER_TILE = 32_768
+SHELVES_PER_TILE = 16
 PAIRS_PER_STEP = 1 << 22
 
 
@@ -53,6 +57,48 @@ def top_entries(
     unknown = set(measures) - set(MEASURES)
     if unknown:
         raise ValueError(f"Unknown measure(s) {sorted(unknown)}; choose from {sorted(MEASURES)}.")
+    search = partial(_search_tiles, count=count, keys_per_tile=keys_per_tile, entries_per_tile=entries_per_tile)
+    keys = keys.select(*KEY)
+    entries = dictionary.select("scope_id", "target_label", "target_key", F.col("target_ord").cast("long"))
+    if shelves.CEILINGS.keys().isdisjoint(measures) or entries.select().offset(entries_per_tile).isEmpty():
+        return search(keys, entries, ["scope_id"], measures)
+
+    per_shelf = -(-entries_per_tile // SHELVES_PER_TILE)
+    large = entries.groupBy("scope_id").count().where(F.col("count") > entries_per_tile)
+    large = materialize(large.select("scope_id", blocks_for("count", per_shelf).alias("shelves")))
+    if large.isEmpty():
+        return search(keys, entries, ["scope_id"], measures)
+    sides = materialize(keys), materialize(entries)
+    winners = search(*(lookup(side, large, "scope_id", "left_anti") for side in sides), ["scope_id"], measures)
+    keys, entries = (only_scopes(side, large) for side in sides)
+    for measure in measures:
+        winners = winners.unionByName(_search_shelves(keys, entries, large, measure, count, per_shelf, search))
+    return winners
+
+
+def _search_shelves(
+    keys: DataFrame, entries: DataFrame, sizes: DataFrame, measure: str, count: int, per_shelf: int, search: Callable
+) -> DataFrame:
+    """The winners by one measure in large dictionaries. A key's floor is the worst of its first ``count`` finds."""
+    if measure not in shelves.CEILINGS:
+        return search(keys, entries, ["scope_id"], [measure])
+    alike = shelves.by_opening(keys, "input_key", sizes), shelves.by_opening(entries, "target_key", sizes)
+    finds = search(*alike, shelves.SHELF, [measure]).where(F.col("match_rank") == count)
+    floors = keys.join(finds, KEY, "left").select(*KEY, F.zeroifnull("score").alias("floor"))
+    shelved = shelves.shelve(entries, measure, per_shelf)
+    return search(shelves.visits(floors, shelved, measure), shelved.drop("mask"), shelves.SHELF, [measure])
+
+
+def _search_tiles(
+    keys: DataFrame,
+    entries: DataFrame,
+    on: Sequence[str],
+    measures: Sequence[str],
+    count: int,
+    keys_per_tile: int,
+    entries_per_tile: int,
+) -> DataFrame:
+    """Each key's winners among all the entries that it shares a group of ``on`` with."""
 
     def tile_winners(key_rows: pa.Table, entry_rows: pa.Table) -> dict:
         entry_rows = entry_rows.sort_by("target_ord")
@@ -72,11 +118,10 @@ def top_entries(
             "score": score.ravel(),
         }
 
-    entries = dictionary.select("scope_id", "target_label", "target_key", F.col("target_ord").cast("long"))
-    tiles = tile(keys.select(*KEY), entries, ["scope_id"], keys_per_tile, entries_per_tile)
+    tiles = tile(keys, entries, on, keys_per_tile, entries_per_tile)
     schema = "input_key string, measure string, mapped_label string, mapped_key string, target_ord long, score double"
     winners = apply_per_block([tiles.left, tiles.right], tiles.keys, tile_winners, schema)
-    return top_candidates(winners.drop("left_block", "right_block"), count)
+    return top_candidates(winners.drop(*tiles.keys[1:]), count)
 
 
 def top_candidates(scores: DataFrame, count: int = 1) -> DataFrame:
