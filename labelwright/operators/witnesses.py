@@ -2,7 +2,7 @@
 
 A key mines a token as soon as one other key, a *witness*, shares nothing better with it. So:
 
-1. Sorting all suffixes gives the substrings that can be tokens at all.
+1. Ranking all suffixes gives the ``repeats``, the substrings that can be tokens at all.
 2. The holders of such a substring fall into *contexts* by the characters just before and after it,
    at most 63 * 63 of them. A witness differs on both sides, or the match would be longer.
 3. Each holder tries a few random keys from such contexts, which settles nearly all of them. The
@@ -18,8 +18,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from labelwright.functions import text
-from labelwright.operators.containment import KEY_TOKEN, MIN_TOKEN_LENGTH, TOKEN, key_slice, token_occurrences
-from labelwright.operators.scaling import lookup, materialize, only_scopes, rank_within, spread, tile
+from labelwright.operators.containment import KEY_TOKEN, TOKEN
+from labelwright.operators.repeats import repeat_holders
+from labelwright.operators.scaling import lookup, materialize, only_scopes, spread, tile
 
 FIRST_SAMPLE = 2
 SAMPLE_GROWTH = 16
@@ -37,7 +38,7 @@ def search(keys: DataFrame, goal: Sequence[str] = tuple(PER_KEY)) -> DataFrame:
 
     With ``goal=TOKEN`` the search for a token ends once any key has mined it.
     """
-    holders = materialize(_holders(keys))
+    holders = materialize(repeat_holders(keys))
     contexts = materialize(_contexts(holders))
     undecided = lookup(holders.drop("lot"), contexts.drop("holders"), CONTEXT).withColumn("cover", F.lit(""))
     findings, tried, sample = [], 0, FIRST_SAMPLE
@@ -58,7 +59,7 @@ def sample_tokens(keys: DataFrame, found: DataFrame, may_miss_percent: int) -> D
     Only a small random panel of each possible token's holders is compared, however many it has. The
     panels of those that are neither found nor exhausted grow while their scope has too many of them.
     """
-    holders = materialize(_holders(keys))
+    holders = materialize(repeat_holders(keys))
     undecided, panel = materialize(_possible_tokens(holders)), FIRST_PANEL
     while not undecided.isEmpty():
         drawn = materialize(lookup(holders, undecided, TOKEN).where(F.col("lot") * F.col("holders") < panel))
@@ -71,39 +72,6 @@ def sample_tokens(keys: DataFrame, found: DataFrame, may_miss_percent: int) -> D
     return found
 
 
-def _branching_repeats(keys: DataFrame) -> DataFrame:
-    """``scope_id, token`` for each substring that occurs twice with different continuations.
-
-    They are the common prefixes of neighbours in the sorted list of all suffixes. That list is
-    range-partitioned, so a frequent substring overloads no task.
-    """
-    suffixes = materialize(
-        keys.withColumn("start", F.explode(text.gram_starts("input_key", MIN_TOKEN_LENGTH)))
-        .groupBy("scope_id", key_slice("start", F.octet_length("input_key")).alias("suffix"))
-        .count()
-    )
-    ranked = rank_within(suffixes.drop("count"), ["scope_id"], ["suffix"], "place")
-    following = ranked.select("scope_id", (F.col("place") - 1).alias("place"), F.col("suffix").alias("next_suffix"))
-    prefixes = (
-        ranked.join(following, ["scope_id", "place"])
-        .where(F.startswith("next_suffix", F.substring("suffix", 1, MIN_TOKEN_LENGTH)))
-        .select("scope_id", text.common_prefix("suffix", "next_suffix").alias("token"))
-    )
-    shared_endings = suffixes.where(F.col("count") > 1).select("scope_id", F.col("suffix").alias("token"))
-    return materialize(prefixes.unionByName(shared_endings).distinct())
-
-
-def _holders(keys: DataFrame) -> DataFrame:
-    """Each occurrence of a possible token, with its context ('' at the key's edge) and a ``lot`` in [0, 1)."""
-    start = F.col("start")
-    return token_occurrences(keys, _branching_repeats(keys)).select(
-        *PER_KEY,
-        F.when(start > 1, key_slice(start - 1, 1)).otherwise("").alias("before"),
-        key_slice(start + F.octet_length("token"), 1).alias("after"),
-        (F.shiftrightunsigned(F.xxhash64("input_key", "token"), 16) / 2.0**48).alias("lot"),
-    ).distinct()
-
-
 def _contexts(holders: DataFrame) -> DataFrame:
     """The contexts that have ``partners``, holders that differ on both sides, with all their token's ``holders``."""
 

@@ -1,17 +1,18 @@
 """Token mining, by each of its strategies, against comparing all pairs."""
 
 import random
+import string
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from labelwright.functions import substrings
-from labelwright.operators import mining, vocabulary, witnesses
+from labelwright.operators import mining, repeats, vocabulary, witnesses
 from labelwright.operators.mining import MiningLimits
 from labelwright.plans import tokens
 from tests import awkward, plain
-from tests.support import label_frame, rows_of, write_tables
+from tests.support import label_frame, rows_of, spark_work, write_tables
 
 WITNESS_SEARCH = MiningLimits(blocks=0)
 STRATEGIES = {
@@ -74,6 +75,44 @@ def test_every_strategy_is_exact(spark, texts, pairs, strategy):
     assert mined == {(1, plain.key(label), token): 1 for label, _, token in pairs}
 
 
+def numbered_keys(spark, keys):
+    return spark.createDataFrame([(1, *key) for key in enumerate(keys)], "scope_id long, key_id long, input_key string")
+
+
+def test_doubling_finds_every_occurrence_of_every_token_over_several_rounds(spark, texts):
+    keys = sorted({plain.key(text)[:70] for text in texts})
+    holders = repeats.repeat_holders(numbered_keys(spark, keys), first_stretch=5)
+    found = rows_of(holders, "token", "key_id", "before", "after")
+    possible = {token for token, *_ in found}
+    assert possible >= {token for *_, token in plain.shared_substrings(keys)}
+    assert found == {
+        (token, key_id, key[:start][-1:], key[start + len(token) :][:1]): 1
+        for key_id, key in enumerate(keys)
+        for start in range(len(key))
+        for token in possible
+        if key.startswith(token, start)
+    }
+
+
+def test_the_bytes_shuffled_for_suffixes_follow_the_length_of_the_keys_and_not_its_square(spark):
+    session, shuffled = spark.newSession(), []
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    for length in (2000, 16_000):
+        rng = random.Random(length)
+        keys = ["".join(rng.choices(string.ascii_letters, k=length)) for _ in range(4)]
+        with spark_work(session) as work:
+            assert repeats.repeat_holders(numbered_keys(session, [*keys, keys[0][100:150]])).count() > 0
+        shuffled.append(work["shuffled_bytes"])
+    assert 0 < shuffled[1] < 10 * shuffled[0]
+
+
+def test_only_the_first_suffix_of_a_shared_passage_is_compared_further(spark, monkeypatch):
+    passage, compared, ties = "".join(random.Random(0).choices("ABCDEFGH", k=120)), [], repeats._ties
+    monkeypatch.setattr(repeats, "_ties", lambda suffixes: compared.append(suffixes.count()) or ties(suffixes))
+    holders = repeats.repeat_holders(numbered_keys(spark, [f"{edge}{passage}{edge}" for edge in "xyz"]))
+    assert holders.where(holders.token == passage).count() == 3 and compared == [3 * 119, 3, 3]
+
+
 def test_a_searched_vocabulary_is_exact(spark, texts, pairs):
     found = mining.mine_vocabulary(label_frame(spark, texts), WITNESS_SEARCH)
     assert rows_of(found, "token") == {(token,): 1 for *_, token in pairs}
