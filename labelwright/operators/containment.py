@@ -19,20 +19,20 @@ def key_slice(start: Column | str, length: Column | str | int) -> Column:
     return F.substring(F.col("input_key").cast("binary"), start, length).cast("string")
 
 
-def token_occurrences(keys: DataFrame, vocabulary: DataFrame) -> DataFrame:
+def token_occurrences(keys: DataFrame, vocabulary: DataFrame, gram_length: int = MIN_TOKEN_LENGTH) -> DataFrame:
     """Add ``token`` and ``start`` to distinct keys, once for each place where a vocabulary token occurs.
 
     Each gram of a key looks up how long the tokens are that start with it, and only those
-    substrings are then looked up in the vocabulary.
+    substrings are then looked up in the vocabulary. Tokens shorter than a gram are never found.
     """
     vocabulary = vocabulary.select(*TOKEN)
-    lengths = vocabulary.groupBy("scope_id", F.substring("token", 1, MIN_TOKEN_LENGTH).alias("gram")).agg(
+    lengths = vocabulary.groupBy("scope_id", F.substring("token", 1, gram_length).alias("gram")).agg(
         F.collect_set(F.length("token")).alias("lengths")
     )
     grams = (
         spread(keys, "scope_id", "input_key")
-        .withColumn("start", F.explode(text.gram_starts("input_key", MIN_TOKEN_LENGTH)))
-        .withColumn("gram", key_slice("start", MIN_TOKEN_LENGTH))
+        .withColumn("start", F.explode(text.gram_starts("input_key", gram_length)))
+        .withColumn("gram", key_slice("start", gram_length))
     )
     substrings = (
         lookup(grams, lengths, GRAM)

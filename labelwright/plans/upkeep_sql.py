@@ -1,6 +1,6 @@
 """The results of the upkeep jobs, stated in DuckDB SQL by recomputing them from scratch."""
 
-from labelwright.plans.common_sql import ARRIVALS, ENTRIES, ROWS, key, query, ranking
+from labelwright.plans.common_sql import ARRIVALS, ENTRIES, ROWS, key, mining, query, ranking
 
 REVIEWED = """
 latest_reviews AS (
@@ -79,3 +79,34 @@ in_the_end AS (
     target_label AS mapped_label, coalesce(votes, 0) AS votes, still_listed
 FROM arrivals LEFT JOIN elected USING (arrival_id) LEFT JOIN in_the_end USING (scope_id, target_label)""",
 )
+
+PROPOSED_TARGETS = query(
+    ROWS,
+    ARRIVALS,
+    ENTRIES,
+    """
+unmatched AS (
+    FROM arrivals a ANTI JOIN entries e
+        ON a.scope_id = e.scope_id AND target_key <> '' AND contains(input_key, target_key)
+)""",
+    mining("unmatched"),
+    """
+known AS (SELECT scope_id, input_key FROM label_rows UNION SELECT scope_id, target_key FROM entries),
+holdings AS (
+    SELECT DISTINCT scope_id, token, input_key
+    FROM (FROM mined_vocabulary v ANTI JOIN known k ON v.scope_id = k.scope_id AND contains(input_key, token))
+    JOIN unmatched USING (scope_id) WHERE contains(input_key, token)
+),
+turns(scope_id, proposal_rank, token, claims, claimed) AS (
+    SELECT DISTINCT scope_id, 0::BIGINT, NULL::VARCHAR, []::VARCHAR[], []::VARCHAR[] FROM holdings
+    UNION ALL
+    SELECT scope_id, proposal_rank + 1, h.token, list(input_key), claimed || list(input_key)
+    FROM turns JOIN holdings h USING (scope_id) WHERE NOT list_contains(claimed, input_key)
+    GROUP BY scope_id, proposal_rank, claimed, h.token HAVING count(*) >= 2
+    QUALIFY row_number() OVER (PARTITION BY scope_id ORDER BY length(h.token) * count(*) DESC, h.token) = 1
+)""",
+    """SELECT scope_id, token, proposal_rank, count(DISTINCT input_key) AS key_count, count(*) AS arrivals,
+        arg_min(label, arrival_id) AS example_label
+    FROM (SELECT *, unnest(claims) AS input_key FROM turns) JOIN unmatched USING (scope_id, input_key)
+    GROUP BY scope_id, token, proposal_rank""",
+)
