@@ -8,9 +8,11 @@ from labelwright.mapping import map_files
 from labelwright.ml import LabelMapper, LabelMapperModel
 from labelwright.operators.forest import ForestSettings
 from labelwright.operators.mapper import Mapper, TrainingSettings, train_mapper, training_status
+from labelwright.releases import Releases
 from labelwright.session import build_session
 from labelwright.sources.bundles import BundleStore
 from labelwright.sources.csv_files import read_labels, read_targets
+from labelwright.sources.multiline_csv import ingest_records
 from labelwright.sources.stored import StoredTable
 from labelwright.training import single_scope, train_from_files
 
@@ -20,9 +22,11 @@ __all__ = [
     "LabelMapper",
     "LabelMapperModel",
     "Mapper",
+    "Releases",
     "StoredTable",
     "TrainingSettings",
     "build_session",
+    "ingest_records",
     "map_files",
     "read_labels",
     "read_targets",

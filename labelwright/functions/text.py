@@ -65,6 +65,11 @@ def same_label(left: Column | str, right: Column | str) -> Column:
     return without_spaces(left) == without_spaces(right)
 
 
+def is_right(mapped: Column | str, truth: Column | str) -> Column:
+    """Whether a final label is the manual one, not counting spaces or catch-all spellings; null if either is."""
+    return same_label(unify_catch_all(mapped), unify_catch_all(truth))
+
+
 def gram_starts(key: Column | str, size: int) -> Column:
     """The positions, from 1, at which ``key`` has a substring of ``size`` characters; null if it is too short."""
     return F.when(F.length(key) >= size, F.sequence(F.lit(1), F.length(key) - (size - 1)))

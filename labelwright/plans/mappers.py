@@ -23,7 +23,8 @@ from labelwright.operators.mapper import (
 )
 from labelwright.operators.scaling import lookup, materialize
 from labelwright.plans import upkeep
-from labelwright.session import discarding_steps, new_folder
+from labelwright.releases import Releases, count_right
+from labelwright.session import concurrently, discarding_steps, new_folder, step_folder
 from labelwright.sources import tables
 from labelwright.sources.bundles import NAME, BundleStore, bundle_names
 from labelwright.sources.stored import StoredTable
@@ -61,7 +62,7 @@ def _holdout_rows(labels: DataFrame) -> DataFrame:
 
 
 def _is_right() -> Column:
-    return text.same_label(text.unify_catch_all("mapped_label"), text.unify_catch_all("manual_label")).alias("is_right")
+    return text.is_right("mapped_label", "manual_label").alias("is_right")
 
 
 def trained_models(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> str:
@@ -199,6 +200,41 @@ def auto_accept_mappings(
     return decided
 
 
+def promote_better_models(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+    """Retrain on the reviewed labels and edited dictionaries, and serve the new model only where it is better.
+
+    Both models map the same holdout rows. ``model_dir`` is a ``Releases`` folder, and also gets the table
+    ``comparison``. If it serves nothing yet, the models of the unreviewed tables are put in service first.
+    """
+    releases = Releases(spark, model_dir or new_folder(spark, "releases"))
+    with discarding_steps(spark):
+        reviewed = upkeep.merge_label_reviews(spark, data_dir, step_folder(spark))
+        holdout = _holdout_rows(reviewed).select("row_id", "scope_id", "input_label", "manual_label")
+
+        def mapped(mapper: Mapper, name: str) -> DataFrame:
+            return materialize(mapper.map_labels(holdout).select("row_id", F.col("mapped_label").alias(name)))
+
+        def map_as_served() -> DataFrame:
+            if not releases.exists():
+                releases.serve(releases.add(train_mapper(*_inputs(spark, data_dir), HOLDOUT_TRAINING)))
+            return mapped(releases.in_service(), "old_label")
+
+        def retrain() -> tuple[Mapper, DataFrame]:
+            edited = upkeep.apply_target_changes(spark, data_dir, step_folder(spark))
+            mapper = train_mapper(reviewed, edited.withColumnRenamed("target_rank", "target_ord"), HOLDOUT_TRAINING)
+            return mapper, mapped(mapper, "new_label")
+
+        old, (challenger, new) = concurrently(spark, map_as_served, retrain)
+        compared = materialize(holdout.drop("input_label").join(old, "row_id").join(new, "row_id"))
+        version = releases.add(challenger)
+        releases.promote(version, count_right(compared))
+
+        promoted = releases.ledger().select("scope_id", F.col("version").eqNullSafe(version).alias("is_promoted"))
+        served = lookup(compared, promoted, "scope_id").join(mapped(releases.in_service(), "served_label"), "row_id")
+        comparison = served.select(*compared.columns, "is_promoted", "served_label")
+        return StoredTable(spark, f"{releases.path}/comparison").replace(comparison).read()
+
+
 def rank_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank each scope's tokens, shape features and matcher features by their share of the forest's Gini gain."""
     ranked = train_mapper(*_inputs(spark, data_dir)).ranked_importances()
