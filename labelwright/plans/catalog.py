@@ -69,12 +69,14 @@ _ALL = (
     upkeep.apply_target_changes,
     upkeep.refresh_nominations,
     upkeep.replay_arrivals_as_of,
+    upkeep.propose_new_targets,
     gates.train_and_score_gate,
     gates.gate_confusion_matrix,
     gates.gate_cross_validation,
     gates.gate_downsampled,
     gates.gate_forest_size_sweep,
     gates.train_shared_gate,
+    gates.prune_gate_features,
     matchers.train_matcher,
     matchers.matcher_with_score,
     matchers.matcher_on_selected_features,
@@ -89,6 +91,7 @@ _ALL = (
     mappers.map_incoming_labels,
     mappers.map_holdout_rows,
     mappers.auto_accept_mappings,
+    mappers.promote_better_models,
     mappers.rank_feature_importance,
     streams.stream_map_labels,
     streams.stream_nominate_candidates,
