@@ -99,13 +99,18 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_passage_removal(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of each document lies in passages that occur twice, and a digest of the rest."""
+    """How much of each document lies in passages that occur twice, and the rest: its digest and its text.
+
+    In the text, a character that a cut went through is U+FFFD.
+    """
     return remove_repeated_passages(read_table(spark, data_dir, "documents")).select(
         "doc_id",
         "n_bytes",
         (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
         F.size("spans").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
+        (F.size("spans") > 0).alias("has_repeats"),
+        F.make_valid_utf8(F.col("kept").cast("string")).alias("kept_text"),
     )
 
 

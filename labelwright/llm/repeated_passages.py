@@ -41,7 +41,8 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW_BYTES, collec
     document. All occurrences go, overlapping ones too, and repeats never cross documents. So repeated rows lose
     everything unless they are shorter than a window. A cut may fall inside a character, which is why ``kept`` is
     binary. A null text is empty, long texts count whole, null and shared ids are carried along, and an empty table
-    gives no rows. ``collection_size``, the pieces per transform, changes the cost and not the result.
+    gives no rows. Other columns are ignored whatever their names. ``collection_size``, the pieces per transform,
+    changes the cost and not the result.
     """
     if not 0 < window < 1 << 15:
         raise ValueError("window must lie between 1 and 32,767 bytes")
