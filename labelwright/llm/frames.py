@@ -1,15 +1,20 @@
 """DataFrame steps that several corpus operators share. None of them runs Python on the executors."""
 
+from collections.abc import Sequence
 from contextlib import AbstractContextManager
+from functools import reduce
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from labelwright.llm.batches import text_or_empty
-from labelwright.operators.scaling import materialize
+from labelwright.operators.scaling import lookup, materialize, top_rows
 from labelwright.session import default_settings
 
+# A text that would take more than this share of a sample's bytes gets only what the shorter ones leave.
+LONG_TEXT_SHARE = 1 / 16
+
 
 def freeing_shuffles(spark: SparkSession) -> AbstractContextManager:
     """Within the block, Spark frees a query's shuffle files as soon as it ends."""
@@ -22,17 +27,42 @@ def settle(frame: DataFrame) -> DataFrame:
         return materialize(frame)
 
 
-def training_sample(frame: DataFrame, key: str, text: str, rows: int, text_bytes: int, among: DataFrame) -> pa.Table:
+def one_of_each(rows: DataFrame, identity: list[str], repeated: DataFrame) -> DataFrame:
+    """One ``row`` struct per ``identity``, the same on every run. Only the ``repeated`` identities are compared."""
+    if repeated.isEmpty():
+        return rows
+    copies, others = (lookup(rows, repeated.select(*identity), identity, how) for how in ("left_semi", "left_anti"))
+    return others.union(top_rows(copies, identity, [F.to_json("row")], 1, "copy").drop("copy"))
+
+
+def training_sample(
+    frame: DataFrame,
+    key: str,
+    text: str,
+    rows: int,
+    text_bytes: int,
+    among: DataFrame,
+    classes: Sequence[Column | str] = ("true",),
+) -> pa.Table:
     """Collect a repeatable sample of at most ``rows`` whole texts and ``text_bytes`` bytes.
 
     ``among`` has the values of ``key`` that may be drawn; its other columns are returned with their texts.
+    ``classes`` are conditions on it, and take turns, so a rare class is never crowded out. A text that does not fit
+    what is left is skipped, and drawing goes on.
     """
-    draw = [F.xxhash64(key), *among.columns]
-    drawn = among.distinct().orderBy(*draw).limit(rows)
+    draw = F.xxhash64(*among.columns).alias("_draw")
+    per_class = (among.where(one).distinct().select("*", draw).orderBy("_draw").limit(rows) for one in classes)
+    drawn = reduce(DataFrame.union, (own.withColumn("_class", F.lit(number)) for number, own in enumerate(per_class)))
     texts = frame.select(key, text_or_empty(text).alias(text)).where(F.octet_length(text) <= text_bytes)
     found = materialize(texts.join(F.broadcast(drawn), key))
-    sizes = found.groupBy(key).agg(F.count("*").alias("_rows"), F.sum(F.octet_length(text)).alias("_bytes"))
-    so_far = Window.orderBy(F.xxhash64(key), key)
-    fits = (F.sum("_rows").over(so_far) <= rows) & (F.sum("_bytes").over(so_far) <= text_bytes)
-    chosen = sizes.withColumn("_fits", fits).where("_fits").select(key)
-    return found.join(F.broadcast(chosen), key).toArrow().sort_by([(name, "ascending") for name in found.columns])
+
+    sizes = found.groupBy("_class", "_draw").agg(F.count("*").alias("rows"), F.sum(F.octet_length(text)).alias("size"))
+    turns = sizes.withColumn("turn", F.row_number().over(Window.partitionBy("_class").orderBy("_draw"))).collect()
+    long_text, chosen = LONG_TEXT_SHARE * text_bytes, []
+    for one in sorted(turns, key=lambda one: (one.size > long_text, one.turn, one["_class"])):
+        if one.rows <= rows and one.size <= text_bytes:
+            rows, text_bytes = rows - one.rows, text_bytes - one.size
+            chosen.append(one["_draw"])
+    chosen = frame.sparkSession.createDataFrame(pa.table({"_draw": pa.array(chosen, pa.int64())}))
+    sample = found.join(F.broadcast(chosen), "_draw").drop("_class", "_draw")
+    return sample.toArrow().sort_by([(name, "ascending") for name in sample.columns])

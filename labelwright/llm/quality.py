@@ -5,6 +5,7 @@ of fixed size. The model is fitted on a bounded sample of labelled rows and trav
 is one scan with no shuffle.
 """
 
+import logging
 from typing import NamedTuple
 
 import numpy as np
@@ -66,13 +67,15 @@ def fit_quality_model(
 ) -> QualityModel:
     """Fit the classifier on documents that ``labels`` (``doc_id``, ``quality`` 0 or 1) covers.
 
-    At most ``sample_rows`` whole texts and ``sample_bytes`` bytes are drawn. Rows with a null id or label are
-    not learnt from, nor are those that the fixed rules reject anyway. The scores that each third of the sample
-    gets from the other two are calibrated by Platt scaling. Without both classes the model gives every text
-    the smoothed share of good rows, which is one half if there are none at all.
+    At most ``sample_rows`` whole texts and ``sample_bytes`` bytes are drawn, from both classes in turn. Rows with a
+    null id or label are not learnt from, nor are those that the fixed rules reject anyway. The scores that each
+    third of the sample gets from the other two are calibrated by Platt scaling, and shifted to the classes' odds
+    among all labels. Without both classes there is nothing to learn: that is logged as a warning, and the model
+    gives every text one half, which leaves the verdict to the fixed rules.
     """
-    labelled = labels.select("doc_id", F.col("quality").cast("int")).dropna()
-    sample = training_sample(docs, "doc_id", "text", sample_rows, sample_bytes, among=labelled)
+    labelled = labels.select("doc_id", (F.col("quality").cast("int") > 0).cast("int").alias("quality")).dropna()
+    classes = ["quality = 0", "quality = 1"]
+    sample = training_sample(docs, "doc_id", "text", sample_rows, sample_bytes, labelled, classes)
     sample = sample.take(np.random.default_rng(0).permutation(len(sample)))
     batches = []
     for rows in sample.to_batches(ROWS_PER_STEP):
@@ -81,7 +84,8 @@ def fit_quality_model(
             batches.append((ngram_features(Words(rows["text"])), rows["quality"].to_numpy() > 0))
     good, bad = sum(truth.sum() for _, truth in batches), sum((~truth).sum() for _, truth in batches)
     if not good or not bad:
-        return QualityModel(np.zeros(1 << FEATURE_BITS, np.float32), 0.0, float(np.log((good + 1) / (bad + 1))))
+        logging.getLogger(__name__).warning("No quality model can be learnt from %d good and %d bad texts.", good, bad)
+        return QualityModel(np.zeros(1 << FEATURE_BITS, np.float32), 0.0, 0.0)
 
     fits, margins, truths = [], [], []
     for fold in range(min(CALIBRATION_FOLDS, len(batches))):
@@ -93,7 +97,9 @@ def fit_quality_model(
             truths.append(truth)
     slope, intercept = platt_scaling(np.concatenate(margins), np.concatenate(truths))
     weights, bias = (np.mean(values, axis=0) for values in zip(*fits))
-    return QualityModel(weights, slope, intercept + slope * float(bias))
+    in_labels = [count for _, count in sorted(labelled.groupBy("quality").count().collect())]
+    bad_rate, good_rate = np.bincount(sample["quality"].to_numpy()) / in_labels
+    return QualityModel(weights, slope, intercept + slope * float(bias) + float(np.log(bad_rate / good_rate)))
 
 
 def judge_quality(docs: DataFrame, model: QualityModel, min_probability: float = MIN_PROBABILITY) -> DataFrame:
@@ -101,7 +107,7 @@ def judge_quality(docs: DataFrame, model: QualityModel, min_probability: float =
 
     A text is kept if it passes the fixed rules and its probability reaches ``min_probability``. Null and empty
     texts have no words and fail. Long texts are judged whole; repeated rows and null ids are judged like any
-    other; an empty table gives no rows.
+    other; other columns are ignored whatever their names; an empty table gives no rows.
     """
     return map_texts(docs, lambda texts: _verdicts(texts, model, min_probability), _COLUMNS)
 

@@ -3,12 +3,14 @@
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from labelwright.llm.jobs import read_table
 from labelwright.llm.learning import sigmoid
-from labelwright.llm.quality import fit_quality_model, judge_quality, keep_good_documents, platt_scaling
+from labelwright.llm.quality import FEATURE_BITS, fit_quality_model, judge_quality, keep_good_documents, platt_scaling
+from labelwright.llm.words import Words
 from tests.llm.corpus import ODD_ROWS, blank_separated, documents, numbered, prose
 from tests.support import rows_of
 
@@ -53,6 +55,31 @@ def test_held_out_labels_are_predicted_with_calibrated_probabilities(spark, samp
     assert ((held_out.quality_probability - held_out.quality) ** 2).mean() < 0.02
 
 
+def test_two_huge_texts_drawn_first_do_not_crowd_out_the_sample(spark, sample_dir, labels):
+    docs = read_table(spark, sample_dir, "documents")
+    first = labels.orderBy(F.xxhash64("doc_id", F.col("quality").cast("int"))).limit(2).collect()
+    is_huge = F.col("doc_id").isin([row.doc_id for row in first])
+    swollen = docs.withColumn("text", F.when(is_huge, F.repeat(F.lit("a word "), 1 << 20)).otherwise(F.col("text")))
+    judged = judge_quality(docs, fit_quality_model(swollen, labels)).join(labels, "doc_id").where("NOT base_failed")
+    assert judged.groupBy("quality").agg(F.avg(F.col("kept").cast("int"))).orderBy("quality").collect() == [
+        (0, pytest.approx(0, abs=0.1)),
+        (1, pytest.approx(1, abs=0.01)),
+    ]
+
+
+def test_probabilities_equal_those_of_counting_each_text_on_its_own(model):
+    def plain_probability(text):
+        framed, words = f"\n{text}\n".encode(), Words(pa.array([text]))
+        grams = (int.from_bytes(framed[start : start + 3], "little") for start in range(len(framed) - 2))
+        counts = Counter(gram * 0x9E3779B1 % 2**32 >> 32 - FEATURE_BITS for gram in grams)
+        counts.update(value >> 64 - FEATURE_BITS for width in (1, 2) for value in words.shingles(width)[0].tolist())
+        margin = sum(float(model.weights[cell]) * (count / counts.total()) ** 0.5 for cell, count in counts.items())
+        return 1 / (1 + np.exp(-model.slope * margin - model.intercept))
+
+    texts = ["", *TEXTS]
+    assert model.probabilities(Words(pa.array(texts))) == pytest.approx(list(map(plain_probability, texts)), abs=1e-5)
+
+
 def test_platt_scaling_recovers_the_true_odds():
     rng = np.random.default_rng(0)
     margins = 8 * rng.standard_normal(20_000)
@@ -69,8 +96,9 @@ def test_rules_and_verdicts_of_odd_rows(spark, model):
     assert kept and rows_of(keep_good_documents(docs, model)) == rows_of(documents(spark, kept))
 
 
-def test_without_labels_only_the_rules_decide(spark, labels):
+def test_without_labels_only_the_rules_decide(spark, labels, caplog):
     docs = documents(spark, ROWS)
     untrained = fit_quality_model(docs, labels.limit(0))
+    assert "No quality model" in caplog.text
     assert all(row.kept != row.base_failed for row in judge_quality(docs, untrained).collect())
     assert judge_quality(documents(spark, []), untrained).isEmpty()
