@@ -10,8 +10,11 @@ of item lengths. An item is indexed by each of its own windows of the longest ru
 least four fifths of it, and by enough shorter ones that every long excerpt holds one. Verbatim copies and excerpts
 therefore have distance zero and are always found; an edited copy is found if a fingerprint stays within the radius.
 
-The corpus is read once and never shuffled. The benchmark lies in the shared folder in bounded parts, and a task
-searches each batch of its texts for one part after another.
+A window can pass the exact check only if most of its shingles occur somewhere in the benchmark. The others get no
+fingerprint, which loses no match and makes the cost of a clean text independent of the number of items.
+
+The corpus is read once and never shuffled. The benchmark lies in the shared folder in parts of about 25,000 typical
+items. A task indexes a single part once. Of several, it holds one at a time, and goes through them for each batch.
 """
 
 import math
@@ -41,6 +44,10 @@ _MATCHES_COLUMN = "matches array<struct<item_id: long, first_word: long, similar
 _TEXT_BYTES_AT_ONCE = 8 << 20
 _CANDIDATES_AT_ONCE = 1 << 18
 
+# Scripts that are written without spaces, whose characters each count as a word, and punctuation beyond ASCII.
+_UNSPACED = r"[\p{Han}\p{Hiragana}\p{Katakana}ー\p{Thai}\p{Lao}\p{Tibetan}\p{Myanmar}\p{Khmer}]"
+_PUNCTUATION = r"[\x{2000}-\x{206F}\x{3000}-\x{3004}\x{3008}-\x{3020}\x{FF01}-\x{FF0F}\x{FF1A}-\x{FF20}]"
+
 
 class MatchSettings(NamedTuple):
     """What counts as a copy of an item. ``shingles_per_part`` sizes the part of the benchmark that tasks hold."""
@@ -48,7 +55,16 @@ class MatchSettings(NamedTuple):
     shingle_words: int = 5
     min_similarity: float = 0.8
     max_distance: int = 11
-    shingles_per_part: int = 50_000
+    shingles_per_part: int = 1_000_000
+
+
+def folded_words(texts: pa.Array) -> Words:
+    """The words that are compared: case-folded runs of letters and digits, or single characters of unspaced scripts."""
+    texts = pc.replace_substring(pc.utf8_lower(texts), "ß", "ss")
+    # All of these take three bytes or more in UTF-8.
+    if np.frombuffer(texts.buffers()[-1], np.uint8).max(initial=0) >= 0xE0:
+        texts = pc.replace_substring_regex(texts, f"({_UNSPACED})|{_PUNCTUATION}", r" \1 ")
+    return Words(texts, ALPHANUMERIC)
 
 
 class Shingles(NamedTuple):
@@ -60,9 +76,8 @@ class Shingles(NamedTuple):
     bounds: np.ndarray
 
     @classmethod
-    def of(cls, texts: pa.Array, width: int) -> "Shingles":
+    def of(cls, words: Words, width: int) -> "Shingles":
         """Text i gets the shingles from ``bounds[i]`` up to ``bounds[i + 1]``."""
-        words = Words(pc.replace_substring(pc.utf8_lower(texts), "ß", "ss"), ALPHANUMERIC)
         hashes, firsts = words.shingles(width)
         pairs = scramble(scramble(words.hashes[firsts]) + words.hashes[firsts + (width > 1)])
         return cls(hashes, pairs, words.rows[firsts], np.searchsorted(firsts, words.bounds))
@@ -72,36 +87,45 @@ class HammingIndex:
     """Finds all stored fingerprints within ``radius`` bits of a query.
 
     One of the four 16-bit blocks of such a pair differs in at most a quarter of the radius. So each fingerprint
-    is listed under all values that near to each of its blocks, and a query looks up only its own four.
+    is listed under its four blocks, and a query looks up all values that near to each of its own.
     """
 
     def __init__(self, fingerprints: np.ndarray, radius: int) -> None:
-        self.fingerprints, self.radius, self.tables = fingerprints, radius, []
-        values = np.arange(1 << 16, dtype=np.uint16)
-        flips = values[np.bitwise_count(values) <= radius // 4]
+        self.fingerprints, self.radius, values = fingerprints, radius, np.arange(1 << 16)
+        self.flips = values[np.bitwise_count(values) <= radius // 4]
+        self.tables = []
         for block in fingerprints.view(np.uint16).reshape(-1, 4).T:
-            keys = (block[:, None] ^ flips).ravel()
-            counts = np.bincount(keys, minlength=len(values))
-            entries = (np.argsort(keys, kind="stable") // len(flips)).astype(np.int32)
-            self.tables.append((counts > 0, bounds_of(counts).astype(np.int32), entries))
+            counts = np.bincount(block, minlength=len(values))
+            self.tables.append((counts > 0, bounds_of(counts).astype(np.int32), np.argsort(block).astype(np.int32)))
 
     def search(self, queries: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Batches of places in ``queries`` and in the stored fingerprints. A pair may come up to four times."""
+        step = _CANDIDATES_AT_ONCE // len(self.flips)
         for block, (is_listed, bounds, entries) in zip(queries.view(np.uint16).reshape(-1, 4).T, self.tables):
-            block = block.astype(np.intp)
-            hits = np.flatnonzero(is_listed.take(block))
-            starts = bounds.take(block[hits])
-            counts = bounds.take(block[hits] + 1) - starts
-            parts = counts.sum() // _CANDIDATES_AT_ONCE + 1
-            for asked, first, count in zip(*(np.array_split(values, parts) for values in (hits, starts, counts))):
-                owners, places = expand(count)
-                asked, stored = asked[owners], entries.take(first[owners] + places)
-                near = np.bitwise_count(queries[asked] ^ self.fingerprints.take(stored)) <= self.radius
-                yield asked[near], stored[near]
+            for low in range(0, len(queries), step):
+                probes = (block[low : low + step, None] ^ self.flips).ravel()
+                hits = np.flatnonzero(is_listed.take(probes))
+                starts = bounds.take(probes[hits])
+                counts = bounds.take(probes[hits] + 1) - starts
+                for part in np.array_split(np.arange(len(hits)), counts.sum() // _CANDIDATES_AT_ONCE + 1):
+                    owners, places = expand(counts[part])
+                    asked, stored = low + hits[part][owners] // len(self.flips), entries[starts[part][owners] + places]
+                    near = np.bitwise_count(queries[asked] ^ self.fingerprints.take(stored)) <= self.radius
+                    yield asked[near], stored[near]
+
+
+class Rung(NamedTuple):
+    """The items' windows of one ``length``. A text's window needs ``min_known`` shingles that the benchmark has."""
+
+    length: int
+    min_known: int
+    index: HammingIndex
+    items: np.ndarray
+    offsets: np.ndarray
 
 
 class BenchmarkIndex:
-    """A bounded part of a benchmark, ready to be searched for in texts."""
+    """Items of a bounded part of a benchmark whose shingles are equally wide, ready to be searched for in texts."""
 
     def __init__(self, shingles: pa.Table, settings: MatchSettings) -> None:
         shingles = shingles.sort_by([("item", "ascending"), ("position", "ascending")])
@@ -114,17 +138,19 @@ class BenchmarkIndex:
         sizes, counts = np.diff(self.bounds), BitCounts(shingles["pair"].to_numpy().view(np.uint64))
         per_item = (item_windows(size, settings.min_similarity) for size in sizes.tolist())
         windows = np.array([(item, *window) for item, own in enumerate(per_item) for window in own], int).reshape(-1, 3)
-        self.ladder = []
+        self.known, self.ladder, spare = np.unique(self.hashes), [], self._spare_shingles()
+        self.may_be_known = np.zeros(1 << max(len(self.known).bit_length() + 4, 18), bool)
+        self.may_be_known[self.known.view(np.int64) & (len(self.may_be_known) - 1)] = True
         for length in np.unique(windows[:, 1]).tolist():
-            items, _, offsets = windows[windows[:, 1] == length].T
-            fingerprints = counts.of_windows(length)[starts[items] + offsets]
-            self.ladder.append((length, HammingIndex(fingerprints, settings.max_distance), items, offsets))
+            items, lengths, offsets = windows[windows[:, 1] == length].T
+            index = HammingIndex(counts.of_stretches(starts[items] + offsets, lengths), settings.max_distance)
+            self.ladder.append(Rung(length, length - spare[items].max(), index, items, offsets))
 
     def matches(self, shingles: Shingles) -> list[tuple[int, tuple]]:
         """For each text and item that it holds: the first window of greatest similarity among the candidates."""
-        hashes, pairs, rows, bounds = shingles
+        hashes, _, _, bounds = shingles
         best: dict[tuple[int, int], tuple[int, float]] = {}
-        for row, item, start in sorted(self._candidates(pairs, rows, bounds)):
+        for row, item, start in sorted(self._candidates(shingles)):
             so_far = best.get((row, item), (0, 0.0))[1]
             if so_far < 1:
                 size = self.bounds[item + 1] - self.bounds[item]
@@ -134,21 +160,39 @@ class BenchmarkIndex:
                     best[row, item] = low - bounds[row], similarity
         return [(row, (self.item_ids[item], *window)) for (row, item), window in best.items()]
 
-    def _candidates(self, pairs: np.ndarray, rows: np.ndarray, bounds: np.ndarray) -> set[tuple[int, int, int]]:
-        """The text, the item and where the item would start, for every pair of fingerprints within the radius."""
-        counts, sizes, found = BitCounts(pairs), np.diff(bounds), set()
-        for length, index, items, offsets in self.ladder:
+    def _spare_shingles(self) -> np.ndarray:
+        """The most shingles, its lightest, that a copy of each item can lack and still reach the threshold."""
+        items, _ = expand(np.diff(self.bounds))
+        so_far = np.append(0, np.cumsum(self.weights[np.lexsort((self.weights, items))]))
+        limits = so_far[self.bounds[:-1]] + np.diff(so_far[self.bounds]) * (1 - self.settings.min_similarity + 1e-6)
+        return np.bincount(items, so_far[1:] <= limits[items]).astype(int)
+
+    def _windows(self, shingles: Shingles) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For each rung, the starts and lengths of the windows that have enough known shingles."""
+        hashes, _, rows, bounds = shingles
+        is_known = self.may_be_known.take(hashes.view(np.int64) & (len(self.may_be_known) - 1))
+        doubtful = hashes[is_known]
+        is_known[is_known] = self.known.take(self.known.searchsorted(doubtful), mode="clip") == doubtful
+        known, sizes = bounds_of(is_known), np.diff(bounds)
+        for length, min_known, *_ in self.ladder:
+            starts = np.flatnonzero(known[length:] - known[:-length] >= min_known)
+            starts = starts[rows[starts] == rows[starts + length - 1]]
             # A text shorter than the window is its own only window.
-            short = np.flatnonzero((sizes > 0) & (sizes < length))
-            hits = [
-                (bounds[short[asked]], stored)
-                for asked, stored in index.search(counts.of_stretches(bounds[short], sizes[short]))
-            ]
-            for starts, stored in index.search(counts.of_windows(length)):
-                inside = rows[starts] == rows[starts + length - 1]
-                hits.append((starts[inside], stored[inside]))
-            for starts, stored in hits:
-                found.update(zip(rows[starts].tolist(), items[stored].tolist(), (starts - offsets[stored]).tolist()))
+            short = np.flatnonzero((sizes > 0) & (sizes < length) & (np.diff(known[bounds]) >= min_known))
+            yield np.append(starts, bounds[short]), np.append(np.full(len(starts), length), sizes[short])
+
+    def _candidates(self, shingles: Shingles) -> set[tuple[int, int, int]]:
+        """The text, the item and where the item would start, for every pair of fingerprints within the radius."""
+        windows, found = list(self._windows(shingles)), set()
+        reach = np.zeros(len(shingles.pairs), int)
+        for starts, lengths in windows:
+            reach[starts] = np.maximum(reach[starts], starts + lengths)
+        covered = np.flatnonzero(np.maximum.accumulate(reach) > np.arange(len(reach)))
+        counts = BitCounts(shingles.pairs[covered])
+        for rung, (starts, lengths) in zip(self.ladder, windows):
+            for asked, stored in rung.index.search(counts.of_stretches(covered.searchsorted(starts), lengths)):
+                rows, item_starts = shingles.rows[starts[asked]], starts[asked] - rung.offsets[stored]
+                found.update(zip(rows.tolist(), rung.items[stored].tolist(), item_starts.tolist()))
         return found
 
     def _similarity(self, item: int, window: np.ndarray) -> float:
@@ -166,15 +210,15 @@ class StoredBenchmark:
 
     def __init__(self, folder: str, settings: MatchSettings) -> None:
         self.folder, self.settings = folder, settings
-        self._held: dict[str, BenchmarkIndex] = {}
+        self._held: dict[str, dict[int, BenchmarkIndex]] = {}
 
     def matches(self, texts: pa.Array) -> dict:
         """The list of ``matches`` of each text."""
-        shingled = {chunk.start: Shingles.of(texts[chunk], self.settings.shingle_words) for chunk in chunks(texts)}
+        worded = {chunk.start: folded_words(texts[chunk]) for chunk in chunks(texts)}
         found: list[list[tuple]] = [[] for _ in range(len(texts))]
-        for index in map(self._index, self._parts):
-            for start, shingles in shingled.items():
-                for row, match in index.matches(shingles):
+        for width, index in (entry for part in self._parts for entry in self._indexes(part).items()):
+            for start, words in worded.items():
+                for row, match in index.matches(Shingles.of(words, width)):
                     found[start + row].append(match)
         return {"matches": pa.array(found, _MATCHES)}
 
@@ -188,11 +232,13 @@ class StoredBenchmark:
         listed = files.get_file_info(FileSelector(base))
         return sorted(entry.base_name for entry in listed if entry.base_name.startswith("part="))
 
-    def _index(self, part: str) -> BenchmarkIndex:
+    def _indexes(self, part: str) -> dict[int, BenchmarkIndex]:
         if part not in self._held:
             files, base = locate(self.folder)
             shingles = pq.read_table(f"{base}/{part}", filesystem=files, partitioning=None, use_threads=False)
-            self._held = {part: BenchmarkIndex(shingles, self.settings)}
+            widths = sorted(pc.unique(shingles["width"]).to_pylist())
+            tables = {width: shingles.filter(pc.equal(shingles["width"], width)) for width in widths}
+            self._held = {part: {width: BenchmarkIndex(table, self.settings) for width, table in tables.items()}}
         return self._held[part]
 
 
@@ -216,10 +262,11 @@ def item_windows(shingles: int, share: float) -> list[tuple[int, int]]:
 def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, settings: MatchSettings = MatchSettings()) -> DataFrame:
     """``doc_id``, ``text_hash``, ``item_id``, ``first_word`` and ``similarity`` for each row and item that it holds.
 
-    ``benchmark`` has ``item_id`` and ``text``. Case and ASCII punctuation are ignored. A shingle that n items
-    share weighs 1/sqrt(n), so a stock phrase of the benchmark counts for little. Null texts and those shorter
-    than one shingle match nothing, on either side. Long texts are searched whole. Repeated items count once,
-    repeated documents are reported each time, and null ids are carried along. Empty tables give no rows.
+    ``benchmark`` has ``item_id`` and ``text``. Texts are compared as their ``folded_words``. A shingle that n items
+    share weighs 1/sqrt(n), so a stock phrase of the benchmark counts for little. An item that is shorter than a
+    shingle is found wherever all its words stand in a row. Null texts and those without words match nothing. Long
+    texts are searched whole. Repeated items count once, repeated documents are reported each time, and null ids are
+    carried along. Other columns are ignored whatever their names, and empty tables give no rows.
     """
     identity = ["doc_id", F.xxhash64(text_or_empty()).alias("text_hash")]
     return _with_matches(docs, identity, benchmark, settings).select("doc_id", "text_hash", F.inline("matches"))
@@ -255,13 +302,18 @@ def _store(benchmark: DataFrame, settings: MatchSettings) -> StoredBenchmark:
     """Deal whole items to parts of about ``shingles_per_part`` shingles in a new folder. Weights span all parts."""
 
     def list_shingles(texts: pa.Array) -> dict:
-        hashes, pairs, rows, bounds = Shingles.of(texts, settings.shingle_words)
-        positions = np.arange(len(rows)) - bounds[rows]
-        return {"row": rows, "position": positions, "shingle": hashes.view(np.int64), "pair": pairs.view(np.int64)}
+        words, parts = folded_words(texts), []
+        for width in range(1, settings.shingle_words + 1):
+            hashes, pairs, rows, bounds = Shingles.of(words, width)
+            widths, positions = np.minimum(words.counts, settings.shingle_words), np.arange(len(rows)) - bounds[rows]
+            columns = np.array([rows, widths[rows], positions, hashes.view(np.int64), pairs.view(np.int64)])
+            parts.append(columns[:, widths[rows] == width])
+        return dict(zip(("row", "width", "position", "shingle", "pair"), np.concatenate(parts, axis=1)))
 
     items = benchmark.select(F.col("item_id").cast("long"), "text").distinct()
     identity = ["item_id", F.xxhash64("item_id", "text").alias("item")]
-    shingles = materialize(map_texts(items, list_shingles, "position long, shingle long, pair long", keep=identity))
+    schema = "width long, position long, shingle long, pair long"
+    shingles = materialize(map_texts(items, list_shingles, schema, keep=identity))
     weights = shingles.groupBy("shingle").agg((1 / F.sqrt(F.count_distinct("item"))).alias("weight"))
     part = F.pmod("item", F.lit(shingles.count() // settings.shingles_per_part + 1))
     dealt = lookup(shingles, weights, "shingle").withColumn("part", part).repartition("part")

@@ -1,5 +1,6 @@
 """The Hamming index against comparing everything, and benchmark items planted in made-up documents."""
 
+import random
 from collections import Counter
 
 import numpy as np
@@ -31,7 +32,7 @@ def with_one_word_changed(text, place=40):
 
 @pytest.fixture(scope="module")
 def items(spark):
-    odd = [(7, None, ""), (8, "", ""), (9, "One", ""), (2, ITEMS[2], ""), (None, prose(20, 77), "")]
+    odd = [(7, None, ""), (8, "", ""), (9, "?!", ""), (2, ITEMS[2], ""), (None, prose(20, 77), "")]
     return benchmark(spark, numbered(ITEMS) + odd)
 
 
@@ -124,6 +125,37 @@ def test_nearly_all_copies_with_a_changed_word_are_found(spark):
     assert drop_contaminated(documents(spark, numbered(copies)), benchmark(spark, numbered(originals))).count() <= 6
 
 
+def test_short_items_and_unspaced_scripts_are_found_verbatim(spark):
+    # Made-up questions.
+    chinese = "下列哪一条河流是世界上最长的河流，它流经多少个国家和地区？"
+    short = ["Zugzwang", "Define entropy.", "Who wrote Emma?", "What is the capital?", chinese, "แม่น้ำสายใดยาวที่สุด"]
+    leaks = [f"{prose(9, 1)} {item} {prose(9, 2)}" for item in short[:4]] + [f"今天{item}答案" for item in short[4:]]
+    others = ["zugzwangs define the entropy", "who wrote it? What is the", "capital", chinese[:15], chinese[::-1]]
+    found = find_benchmark_items(documents(spark, numbered(leaks + others)), benchmark(spark, numbered(short)))
+    assert rows_of(found, "doc_id", "item_id", "similarity") == {(place, place, 1.0): 1 for place in range(len(short))}
+
+
+def test_recall_against_sliding_every_item_over_every_text(spark):
+    rng, originals, texts = random.Random(0), [prose(20 + seed, seed).split() for seed in range(60)], []
+    for words in map(list, originals * 3):
+        for place in rng.sample(range(len(words) - 3), rng.randint(1, 3)):
+            words[place : place + 1] = rng.choice([[], ["changed"], ["added", words[place]]])
+        texts.append([*prose(10, 100).split(), *words, *prose(10, 101).split()])
+
+    def shingles(words):
+        return [tuple(words[start : start + 5]) for start in range(len(words) - 4)]
+
+    def similarity(item, text):
+        windows = (text[start : start + len(item)] for start in range(len(text)) if not set(item).isdisjoint(text))
+        return max(((Counter(item) & Counter(window)).total() / len(item) for window in windows), default=0)
+
+    pairs = ((doc, item) for doc in enumerate(map(shingles, texts)) for item in enumerate(map(shingles, originals)))
+    expected = {(doc[0], item[0]) for doc, item in pairs if similarity(item[1], doc[1]) >= 0.8}
+    docs, items = (numbered(map(" ".join, side)) for side in (texts, originals))
+    found = set(rows_of(find_benchmark_items(documents(spark, docs), benchmark(spark, items)), "doc_id", "item_id"))
+    assert found <= expected and len(found) >= 0.9 * len(expected) > 50
+
+
 def test_a_phrase_that_all_items_share_is_no_contamination(spark):
     preamble = prose(60, 1)
     questions = [f"{preamble} {prose(6, seed)}" for seed in range(2, 38)]
