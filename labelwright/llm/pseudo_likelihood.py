@@ -3,16 +3,15 @@
 A window network sees the two tokens on either side of a position, never the token itself, and predicts it.
 A document's score is the sum of these conditional log-probabilities (Besag, 1975; Salazar et al., 2020).
 
-A token is a blank-separated word. The softmax is factored (Goodman, 2001): the network predicts a token's class,
-and corpus counts give the token's share of that class. The commonest tokens are classes of their own, and the
-others are classed by how they end.
+A token is a blank-separated word. The ``window_network`` predicts its class, and corpus counts give the token's share
+of that class. Common words have vectors and classes of their own. A rarer word has a vector for how it begins and
+ends, and a class for that and for its band of frequency.
 
 Every distinct token has its own count, in a table that grows with the corpus and stays on the cluster. Tasks carry
 the counts of a bounded number of common tokens. The rare ones meet theirs in a join, which thus has no hot key.
 """
 
 from collections.abc import Iterator
-from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -21,49 +20,85 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from labelwright.llm.arrays import as_lists, at_every_byte, bounds_of, scramble
+from labelwright.llm.arrays import as_lists, at_every_byte, bounds_of, expand, scramble
 from labelwright.llm.batches import map_texts, text_chunks, text_or_empty
-from labelwright.llm.frames import settle
-from labelwright.llm.learning import Adam, Weights, random_weights
+from labelwright.llm.frames import freeing_shuffles, settle
+from labelwright.llm.learning import Weights
+from labelwright.llm.window_network import BOUNDARY, Descent, as_strips, first_weights, log_chances
 from labelwright.llm.words import Words
 from labelwright.operators.scaling import lookup
+from labelwright.session import discarding_steps, step_folder
 
-ENDINGS = 32
-OWN_CLASSES = 32
-OWN_VECTORS = 1024
-CLASSES = ENDINGS + OWN_CLASSES
-BOUNDARY = ENDINGS + OWN_VECTORS
+# A token's lowest bits hold one of this many hashes of the word's last two bytes, and one of its first two.
+AFFIX_HASHES = 64
+SUBWORDS = AFFIX_HASHES**2
 
 # Each class sets one count aside for tokens that the corpus lacks, and gives any of them this much of it.
 UNSEEN_COUNT = 0.001
 
-REACH = 2
-CONTEXT = [place for place in range(2 * REACH + 1) if place != REACH]
-VECTOR_SIZE = 16
-HIDDEN_SIZE = 32
-STRIP_LENGTH = 32
-STRIPS_PER_BATCH = 32
-
-# An epoch visits the documents in these shares of 16. The small first ones give all tasks a common start.
-SHARE_BOUNDS = (0, 1, 4, 16)
+# Each round of an epoch has 2 to this power times the shards of the one before.
+ROUND_GROWTH_BITS = 3
 
+_CODE = np.dtype([("vector", "<u2"), ("class", "<u2")])
 _TOKENS_COUNTED_AT_ONCE = 1 << 22
 # Logarithms are added as whole numbers of this unit, so that their order cannot change a sum.
 _LOG_UNIT = 2.0**-24
 
 
+class ModelSizes(NamedTuple):
+    """How large the model is.
+
+    The ``word_vectors`` commonest tokens have input vectors of their own. ``word_groups`` groups of classes are
+    single tokens, by default 2,048 in all. All other tokens fall into ``endings`` further groups, whose members are
+    ``beginnings`` times the bands of frequency. A band ends at each of ``band_ranks``, and the last holds the tokens
+    beyond the ``common_tokens`` whose counts the tasks carry.
+    """
+
+    word_vectors: int = 8192
+    word_groups: int = 32
+    endings: int = 32
+    beginnings: int = 16
+    band_ranks: tuple[int, ...] = (8192, 65_536)
+    common_tokens: int = 1 << 19
+    vector_size: int = 16
+    hidden_size: int = 32
+
+    @property
+    def members(self) -> int:
+        return self.beginnings * (len(self.band_ranks) + 2)
+
+    @property
+    def classes(self) -> int:
+        return (self.word_groups + self.endings) * self.members
+
+    @property
+    def inputs(self) -> int:
+        return BOUNDARY + 1 + SUBWORDS + self.word_vectors
+
+    def classes_of(self, values: np.ndarray, ranks: np.ndarray) -> np.ndarray:
+        """The class of each token. The rank of one that is not common is -1."""
+        beginnings, endings = np.divmod(np.arange(SUBWORDS), AFFIX_HASHES)
+        by_subword = (self.word_groups + endings % self.endings) * self.members + beginnings % self.beginnings
+        bands = sum(ranks.view(np.uint64) >= rank for rank in (*self.band_ranks, 1 << 63))
+        classes = by_subword[values & (SUBWORDS - 1)] + bands * self.beginnings
+        own = np.flatnonzero(ranks.view(np.uint64) < self.word_groups * self.members)
+        classes[own] = np.arange(self.word_groups * self.members).reshape(-1, self.members).T.ravel()[ranks[own]]
+        return classes
+
+
 class Vocabulary(NamedTuple):
     """What tasks know of the corpus: its ``common`` tokens, the commonest first, and logarithms of counts."""
 
+    sizes: ModelSizes
     common: pd.Index
     log_counts: np.ndarray
     log_class_counts: np.ndarray
 
     def encode(self, words: Words) -> "Tokens":
         values = tokens_of(words)
-        ranks, endings = self.common.get_indexer(values), values & (ENDINGS - 1)
-        vectors = np.where(ranks.view(np.uint64) < OWN_VECTORS, ranks + ENDINGS, endings)
-        return Tokens(values, ranks, vectors, np.where(vectors < CLASSES, vectors, endings))
+        ranks = self.common.get_indexer(values)
+        vectors = np.where(ranks.view(np.uint64) < self.sizes.word_vectors, ranks + SUBWORDS, values & (SUBWORDS - 1))
+        return Tokens(values, ranks, BOUNDARY + 1 + vectors, self.sizes.classes_of(values, ranks))
 
 
 class Tokens(NamedTuple):
@@ -84,10 +119,12 @@ class WindowModel(NamedTuple):
 
 
 def tokens_of(words: Words) -> np.ndarray:
-    """Each word's 64-bit token: a hash of the whole word, with one of its last two bytes in the lowest bits."""
-    endings = at_every_byte(words.data, "<u2")[words.ends - 2].astype(np.uint64)
-    endings[words.ends - words.starts == 1] >>= 8
-    return (words.hashes * ENDINGS + (scramble(endings) & (ENDINGS - 1))).view(np.int64)
+    """Each word's 64-bit token: a hash of the whole word, with those of its beginning and ending in the lowest bits."""
+    pairs, is_single = at_every_byte(words.data, "<u2"), words.ends - words.starts == 1
+    beginnings, endings = pairs[words.starts].astype(np.uint64), pairs[words.ends - 2].astype(np.uint64)
+    beginnings[is_single] = endings[is_single] = endings[is_single] >> 8
+    beginnings, endings = (scramble(affixes) & (AFFIX_HASHES - 1) for affixes in (beginnings, endings))
+    return (words.hashes * SUBWORDS + beginnings * AFFIX_HASHES + endings).view(np.int64)
 
 
 def count_tokens(docs: DataFrame) -> DataFrame:
@@ -111,24 +148,31 @@ def count_tokens(docs: DataFrame) -> DataFrame:
 
 
 def fit_window_model(
-    docs: DataFrame, epochs: int = 1, rate: float = 0.005, seed: int = 0, common_tokens: int = 1 << 19
+    docs: DataFrame,
+    epochs: int = 1,
+    rate: float = 0.005,
+    seed: int = 0,
+    sizes: ModelSizes = ModelSizes(),
+    tokens_per_shard: int = 2_000_000,
 ) -> WindowModel:
     """Count the tokens of every ``text``, and train the network on all of them ``epochs`` times.
 
-    Each task descends from the current weights on its own documents, and Spark averages the results, so the
-    weights repeat for the same input files but depend on how those are split. With no epochs, or no words, the
-    model is the smoothed unigram distribution. Tasks carry at most ``common_tokens`` counts, besides those of the
-    tokens with vectors of their own; that number changes the cost and not the scores.
+    The documents are encoded once, and dealt by a hash of ``doc_id`` and text to shards of about
+    ``tokens_per_shard``. In a round, each of its shards descends from the current weights, and Spark averages the
+    results. The first round is one shard, which gives the many later ones a common start. So the weights depend on
+    the rows and not on how they are stored. With no epochs, or no words, the model is the smoothed unigram one.
     """
+    if max(sizes.inputs, sizes.classes) > 1 << 16:
+        raise ValueError("a model may have 65,536 input vectors and as many classes at most")
     counts = settle(count_tokens(docs))
-    vocabulary = _vocabulary(counts, common_tokens)
-    weights = _unigram_weights(vocabulary, np.random.default_rng(seed))
-    texts = docs.select(text_or_empty().alias("text"))
-    for epoch in range(epochs):
-        share = F.pmod(F.xxhash64("text", F.lit(seed + epoch)), SHARE_BOUNDS[-1])
-        for low, high in pairwise(SHARE_BOUNDS):
-            visited = texts.where(share.between(low, high - 1))
-            weights = _average_descents(visited, vocabulary, weights, rate, seed + epoch)
+    vocabulary = _vocabulary(counts, sizes)
+    by_group = vocabulary.log_class_counts.reshape(-1, sizes.members)
+    weights = first_weights(by_group, sizes.inputs, sizes.vector_size, sizes.hidden_size, seed)
+    shards = int(np.exp(by_group).sum()) // tokens_per_shard + 1
+    with discarding_steps(docs.sparkSession), freeing_shuffles(docs.sparkSession):
+        rounds = _encoded_rounds(docs, vocabulary, shards, seed) if epochs else []
+        for number, encoded in enumerate(rounds * epochs):
+            weights = _average_descents(encoded, weights, rate, seed + number, tokens_per_shard)
     return WindowModel(counts, vocabulary, weights)
 
 
@@ -137,7 +181,7 @@ def score_documents(docs: DataFrame, model: WindowModel) -> DataFrame:
 
     Texts of any length are scored whole, and repeated rows and null ids are scored like any other. A token that
     the model's corpus lacks has the ``UNSEEN_COUNT``. A text without words, null included, has the sum 0 and a
-    null perplexity. An empty table gives no rows.
+    null perplexity. Other columns are ignored whatever their names, and an empty table gives no rows.
     """
     counts, vocabulary, weights = model
 
@@ -162,115 +206,71 @@ def score_documents(docs: DataFrame, model: WindowModel) -> DataFrame:
 
 def log_probabilities(vocabulary: Vocabulary, weights: Weights, words: Words, tokens: Tokens) -> np.ndarray:
     """The log-probability of each word given its neighbours on both sides, if every rare token had a count of 1."""
-    inputs, targets, places = _strips(words, tokens)
-    chances = np.empty(targets.shape, np.float32)
-    for start in range(0, len(inputs), STRIPS_PER_BATCH):
-        batch = slice(start, start + STRIPS_PER_BATCH)
-        *_, odds, totals = forward(weights, inputs[batch])
-        chances[batch] = (odds[np.arange(len(odds)), targets[batch].ravel()] / totals).reshape(-1, STRIP_LENGTH)
+    inputs, targets, places = as_strips(words.rows, tokens.vectors, tokens.classes)
     log_shares = vocabulary.log_counts[tokens.ranks] - vocabulary.log_class_counts[tokens.classes]
-    return np.log(chances.ravel()[places]) + log_shares
-
-
-def forward(weights: Weights, inputs: np.ndarray) -> tuple[np.ndarray, ...]:
-    """For each position of some strips: its context, hidden layer, unnormalised class odds and their sum."""
-    vectors = weights["vectors"].take(inputs, axis=0)
-    context = np.concatenate([vectors[:, place : place + STRIP_LENGTH] for place in CONTEXT], axis=2)
-    context = context.reshape(-1, len(CONTEXT) * VECTOR_SIZE)
-    hidden = np.tanh(context @ weights["hidden"] + weights["hidden_bias"])
-    odds = hidden @ weights["output"]
-    odds += weights["output_bias"]
-    np.exp(np.clip(odds, -40, 40, out=odds), out=odds)
-    return context, hidden, odds, odds @ np.ones(CLASSES, odds.dtype)
-
-
-def gradients(weights: Weights, inputs: np.ndarray, targets: np.ndarray) -> Weights:
-    """The gradient of the mean cross-entropy over some strips. Negative targets mark padding."""
-    context, hidden, error, totals = forward(weights, inputs)
-    targets = targets.ravel()
-    shares = (targets >= 0).astype(error.dtype) / max(int(np.count_nonzero(targets >= 0)), 1)
-    error *= (shares / totals)[:, None]
-    error[np.arange(len(error)), targets] -= shares
-    hidden_error = (error @ weights["output"].T) * (1 - hidden * hidden)
-    vector_error = np.zeros((*inputs.shape, VECTOR_SIZE), error.dtype)
-    for place, part in zip(CONTEXT, np.split(weights["hidden"], len(CONTEXT))):
-        vector_error[:, place : place + STRIP_LENGTH] += (hidden_error @ part.T).reshape(len(inputs), -1, VECTOR_SIZE)
-    cells = (inputs.reshape(-1, 1) * VECTOR_SIZE + np.arange(VECTOR_SIZE)).ravel()
-    by_vector = np.bincount(cells, vector_error.ravel(), weights["vectors"].size).astype(error.dtype)
-    return {
-        "vectors": by_vector.reshape(-1, VECTOR_SIZE),
-        "hidden": context.T @ hidden_error,
-        "hidden_bias": hidden_error.sum(axis=0),
-        "output": hidden.T @ error,
-        "output_bias": error.sum(axis=0),
-    }
-
-
-def _vocabulary(counts: DataFrame, common_tokens: int) -> Vocabulary:
+    return log_chances(weights, inputs, targets).ravel()[places] + log_shares
+
+
+def _vocabulary(counts: DataFrame, sizes: ModelSizes) -> Vocabulary:
     """The common tokens reach a power of two in count: the least power that ``common_tokens`` or fewer do."""
-    ending, level = F.pmod("token", ENDINGS).alias("ending"), (F.length(F.bin("occurrences")) - 1).alias("level")
-    cells = counts.groupBy(ending, level).agg(F.count("*"), F.sum("occurrences")).toArrow()
-    endings, levels, distinct, totals = (column.to_numpy() for column in cells.columns)
-    least = 2 ** int(np.count_nonzero(np.bincount(levels, distinct)[::-1].cumsum() > common_tokens))
-    own = counts.orderBy(F.desc("occurrences"), "token").limit(OWN_VECTORS)
-    common = counts.where(F.col("occurrences") >= least).union(own.where(F.col("occurrences") < least)).toArrow()
+    subword, level = F.pmod("token", SUBWORDS).alias("subword"), (F.length(F.bin("occurrences")) - 1).alias("level")
+    cells = counts.groupBy(subword, level).agg(F.count("*"), F.sum("occurrences")).toArrow()
+    subwords, levels, distinct, totals = (column.to_numpy() for column in cells.columns)
+    least = 2 ** int(np.count_nonzero(np.bincount(levels, distinct)[::-1].cumsum() > sizes.common_tokens))
+    common = counts.where(F.col("occurrences") >= least).toArrow()
     common = common.sort_by([("occurrences", "descending"), ("token", "ascending")])
     tokens, occurrences = (column.to_numpy() for column in common.columns)
 
-    class_counts, own_counts = np.bincount(endings, totals, CLASSES) + 1.0, occurrences[:OWN_CLASSES]
-    np.subtract.at(class_counts, tokens[:OWN_CLASSES] % ENDINGS, own_counts)
-    class_counts[ENDINGS : ENDINGS + len(own_counts)] += own_counts
-    # The count after the last serves the rank -1.
-    return Vocabulary(pd.Index(tokens), np.log(np.append(occurrences, 1)), np.log(class_counts))
-
-
-def _unigram_weights(vocabulary: Vocabulary, rng: np.random.Generator) -> Weights:
-    log_priors = vocabulary.log_class_counts - np.logaddexp.reduce(vocabulary.log_class_counts)
-    return {
-        "vectors": random_weights(rng, 0.3, BOUNDARY + 1, VECTOR_SIZE),
-        "hidden": random_weights(rng, 0.1, len(CONTEXT) * VECTOR_SIZE, HIDDEN_SIZE),
-        "hidden_bias": np.zeros(HIDDEN_SIZE, np.float32),
-        "output": np.zeros((HIDDEN_SIZE, CLASSES), np.float32),
-        "output_bias": log_priors.astype(np.float32),
-    }
-
+    def by_class(values: np.ndarray, ranks: np.ndarray | int, amounts: np.ndarray) -> np.ndarray:
+        return np.bincount(sizes.classes_of(values, np.zeros_like(values) + ranks), amounts, sizes.classes)
 
-def _strips(words: Words, tokens: Tokens) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Lay the texts end to end, with boundary marks between them, and cut the line into strips of equal length.
+    rare_counts = by_class(subwords, -1, totals) - by_class(tokens, -1, occurrences)
+    class_counts = rare_counts + by_class(tokens, np.arange(len(tokens)), occurrences) + 1.0
+    # The count after the last serves the rank -1.
+    return Vocabulary(sizes, pd.Index(tokens), np.log(np.append(occurrences, 1)), np.log(class_counts))
 
-    Returns the strips' inputs with a margin on both sides, their target classes, and each word's place in the line.
-    """
-    places = np.arange(len(words.rows)) + REACH * words.rows
-    length = (places.max(initial=0) // STRIP_LENGTH + 1) * STRIP_LENGTH
-    line, targets = np.full(length + 2 * REACH, BOUNDARY), np.full(length, -1)
-    line[places + REACH] = tokens.vectors
-    targets[places] = tokens.classes
-    inputs = np.lib.stride_tricks.sliding_window_view(line, STRIP_LENGTH + 2 * REACH)[::STRIP_LENGTH]
-    return inputs, targets.reshape(-1, STRIP_LENGTH), places
 
+def _encoded_rounds(docs: DataFrame, vocabulary: Vocabulary, shards: int, seed: int) -> list[DataFrame]:
+    """Store every document's ``codes`` by round. A round's table has one partition per shard, in a fixed order."""
 
-def _average_descents(texts: DataFrame, vocabulary: Vocabulary, start: Weights, rate: float, seed: int) -> Weights:
-    """One pass over ``texts``. The new weights are the tasks' weights, averaged by their numbers of tokens."""
+    def encode(texts: pa.Array) -> dict:
+        words = Words(texts)
+        tokens, codes = vocabulary.encode(words), np.empty(len(words.rows), _CODE)
+        codes["vector"], codes["class"] = tokens.vectors, tokens.classes
+        return {"codes": [own.tobytes() for own in np.split(codes, words.bounds[1:-1])]}
+
+    draw, shard = F.xxhash64(F.lit(seed), "doc_id", text_or_empty()).alias("draw"), F.pmod("draw", F.lit(shards))
+    encoded = map_texts(docs, encode, "codes binary", keep=[draw])
+    encoded = encoded.withColumn("round", F.ceil(F.length(F.ltrim(F.bin(shard), F.lit("0"))) / ROUND_GROWTH_BITS))
+    folder, rounds, first = step_folder(docs.sparkSession), [], 0
+    encoded.write.partitionBy("round").parquet(folder)
+    stored = docs.sparkSession.read.schema(encoded.schema).parquet(folder)
+    while first < shards:
+        end = min(max(first << ROUND_GROWTH_BITS, 1), shards)
+        dealt = stored.where(F.col("round") == len(rounds)).repartitionById(end - first, (shard - first).cast("int"))
+        rounds, first = [*rounds, dealt.sortWithinPartitions("draw").select("codes")], end
+    return rounds
+
+
+def _average_descents(shards: DataFrame, start: Weights, rate: float, seed: int, tokens_per_shard: int) -> Weights:
+    """One round. The new weights are those of the shards, averaged by their numbers of tokens."""
 
     def descend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        weights = {name: values.copy() for name, values in start.items()}
-        optimiser, rng, seen = Adam(weights, rate), np.random.default_rng(seed), 0
-        for chunk in text_chunks(batches):
-            words = Words(chunk[0])
-            inputs, targets, places = _strips(words, vocabulary.encode(words))
-            seen += len(places)
-            for batch in np.array_split(rng.permutation(len(inputs)), -(-len(inputs) // STRIPS_PER_BATCH)):
-                optimiser.step(gradients(weights, inputs[batch], targets[batch]))
-        if seen:
-            flat = np.concatenate([values.ravel() for values in weights.values()]).astype(float)
-            yield pa.record_batch({"place": np.arange(len(flat)), "value": flat, "seen": np.full(len(flat), seen)})
-
-    # Decimal sums do not depend on the order in which tasks finish.
-    weighted = F.sum((F.col("value") * F.col("seen")).cast("decimal(28, 8)")).cast("double")
-    descents = texts.mapInArrow(descend, "place long, value double, seen long")
-    means = descents.groupBy("place").agg((weighted / F.sum("seen")).alias("value")).toArrow().sort_by("place")
-    if not len(means):
+        descent, seen = Descent(start, rate, seed), 0
+        for chunk in text_chunks(batches, 1 << 20):
+            documents = chunk["codes"].to_pylist()
+            codes = np.frombuffer(b"".join(documents), _CODE)
+            rows, _ = expand(np.array(list(map(len, documents))) // _CODE.itemsize)
+            descent.learn(*as_strips(rows, codes["vector"], codes["class"])[:2])
+            seen += len(codes)
+        # Whole numbers add up alike in whichever order tasks finish. The last one is the shard's own weight.
+        flat = np.concatenate([*(values.ravel() for values in descent.weights.values()), [1.0]])
+        units = np.rint(flat * (seen / tokens_per_shard * 2**32)).astype(np.int64)
+        yield pa.record_batch({"place": np.arange(len(units)), "units": units})
+
+    sums = shards.mapInArrow(descend, "place long, units long").groupBy("place").agg(F.sum("units").alias("units"))
+    units = sums.toArrow().sort_by("place")["units"].to_numpy()
+    if not len(units) or not units[-1]:
         return start
-    cuts = bounds_of([values.size for values in start.values()])[1:-1]
-    parts = np.split(means["value"].to_numpy().astype(np.float32), cuts)
+    parts = np.split((units / units[-1]).astype(np.float32), bounds_of([old.size for old in start.values()])[1:])
     return {name: part.reshape(old.shape) for (name, old), part in zip(start.items(), parts)}
