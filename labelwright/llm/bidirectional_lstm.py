@@ -10,7 +10,7 @@ from labelwright.llm.arrays import expand
 from labelwright.llm.learning import Weights, random_weights, sigmoid
 
 DENSE_SIZE = 32
-STATE_SIZE = 16
+STATE_SIZE = 24
 
 
 def initial_weights(features: int, rng: np.random.Generator) -> Weights:
@@ -51,8 +51,8 @@ class Reading:
         self.logits = self.summary @ weights["output"] + weights["output_bias"]
 
     def gradients(self, labels: np.ndarray) -> Weights:
-        """The gradient of the mean cross-entropy against 0/1 ``labels``, by back-propagation through time."""
-        weights, error = self.weights, (sigmoid(self.logits) - labels) / len(labels)
+        """The gradient of the mean cross-entropy against 0/1 ``labels``, NaN where unknown, back through time."""
+        weights, error = self.weights, np.nan_to_num(sigmoid(self.logits) - labels) / len(labels)
         summary_error = error[:, None] * weights["output"]
         from_output = np.zeros_like(self.states[1:])
         from_output[self.slots] = np.split(summary_error[:, DENSE_SIZE:], 2, axis=1)

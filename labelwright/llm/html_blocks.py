@@ -4,10 +4,9 @@ import html
 import re
 import zlib
 from collections import defaultdict
-from enum import IntEnum
 from typing import NamedTuple
 
-PATH_BITS = 256
+PATH_BITS = 512
 
 # Elements of the HTML standard, by what they mean for the text in them.
 INLINE = frozenset(
@@ -16,54 +15,61 @@ INLINE = frozenset(
 )
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 NOT_PROSE = frozenset("iframe noembed noframes noscript script select style svg template textarea title".split())
-HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+LANDMARKS = ("main", "article")
 ENDS_SIBLINGS = {"li": "li", "dt": "dt dd", "dd": "dt dd", "td": "td th", "th": "td th", "tr": "td th tr"}
 
-# Elements, and words in class, id and role attributes, by which authors mark the article and what surrounds it.
-ARTICLE_WORDS = frozenset("article content entry main post story".split())
-FURNITURE_TAGS = frozenset("aside button dialog footer form header label menu nav".split())
-FURNITURE_WORDS = frozenset(
-    "ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments complementary consent "
-    "contentinfo cookie cookies copyright dialog discussion foot footer header login masthead menu modal nav navbar "
-    "navigation newsletter notice pagination popup promo related replies reply search share side sidebar signup social "
-    "sponsor sponsored subscribe toolbar topbar widget".split()
-)
-
 _MARKUP = re.compile(
     r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>?|<(/?)([a-zA-Z][^\s/>]*)((?:[^>=]+|=\s*"[^"]*"|=\s*'[^']*'|=)*+)>?""", re.DOTALL
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
-_MODIFIER = re.compile(r"(?:has|with|no|tag|category)[-_]")
 
 
-class Zone(IntEnum):
-    """What the markup around a block says about it. It is only a hint, and often there is none."""
+class TagPath(NamedTuple):
+    """The elements from the root down to one, as sets of hashed bits for their tags and attribute words.
+
+    The path is cut at its last ``landmark``, a ``<main>`` or ``<article>``, so that a word around the article reads
+    differently from the same word inside it: ``outer`` is the part above, and ``inner`` the ``steps`` elements below.
+    ``own`` is the last element, and ``near`` the last two.
+    """
 
-    UNMARKED = 0
-    FURNITURE = 1
-    NAMED_ARTICLE = 2
-    MAIN = 3
-    ARTICLE = 4
-    ARTICLE_HEADER = 5
+    landmark: str = ""
+    articles: int = 0
+    steps: int = 0
+    outer: int = 0
+    inner: int = 0
+    near: int = 0
+    own: int = 0
+
+    def down_to(self, tag: str, words: int) -> "TagPath":
+        own = path_bit(f"<{tag}>") | words
+        if tag in LANDMARKS:
+            return TagPath(tag, self.articles + (tag == "article"), 0, self.outer | self.inner | words)
+        return TagPath(self.landmark, self.articles, self.steps + 1, self.outer, self.inner | own, self.own | own, own)
 
 
 class Element(NamedTuple):
-    """An open element. ``path`` has a hashed bit for each tag and attribute word from the root down to it."""
+    """An open element, and the tag, depth and path of the nearest one that is not inline."""
 
     tag: str
     block_tag: str
     depth: int
-    path: int
-    zone: int
+    path: TagPath
+    inline_words: int
     in_link: bool
 
 
 class Block(NamedTuple):
-    """A run of text, with references decoded and white space collapsed, and the share of it that is in links."""
+    """A run of text, with references decoded and white space collapsed, and the share of it that is in links.
+
+    ``closed`` and ``opened`` count the elements that ended and began since the block before it.
+    """
 
     text: str
-    element: Element
+    tag: str
+    path: TagPath
     link_share: float
+    closed: int
+    opened: int
 
 
 def path_bit(name: str) -> int:
@@ -98,20 +104,28 @@ class _Walk:
 
     def __init__(self) -> None:
         self.blocks: list[Block] = []
-        self.stack = [Element("", "", 0, 0, Zone.UNMARKED, False)]
+        self.stack = [Element("", "", 0, TagPath(), 0, False)]
         self.places: dict[str, list[int]] = defaultdict(list)
         self.parts: list[str] = []
-        self.linked, self.after_break = 0, False
+        self.linked, self.after_break, self.inline_words = 0, False, -1
+        self.last_depth = self.least_depth = 0
 
     def add_text(self, text: str) -> None:
         self.parts.append(text := html.unescape(text))
         self.linked += len(text) * self.stack[-1].in_link
-        self.after_break = self.after_break and text.isspace()
+        if text and not text.isspace():
+            self.after_break, self.inline_words = False, self.inline_words & self.stack[-1].inline_words
 
     def end_block(self) -> None:
         if self.parts and (text := " ".join("".join(self.parts).split())):
-            self.blocks.append(Block(text, self.stack[-1], min(self.linked / len(text), 1.0)))
-        self.parts, self.linked, self.after_break = [], 0, False
+            _, tag, depth, path, *_ = self.stack[-1]
+            # The words of an inline element count only if it holds the whole block.
+            if self.inline_words:
+                path = path._replace(inner=path.inner | self.inline_words, near=path.near | self.inline_words)
+            moves = self.last_depth - self.least_depth, depth - self.least_depth
+            self.blocks.append(Block(text, tag, path, min(self.linked / len(text), 1.0), *moves))
+            self.last_depth = self.least_depth = depth
+        self.parts, self.linked, self.after_break, self.inline_words = [], 0, False, -1
 
     def open(self, tag: str, attributes: str) -> None:
         # One line break is white space within a block, and two in a row end it.
@@ -119,22 +133,21 @@ class _Walk:
             self.add_text(" ")
             self.after_break = True
             return
-        words = _attribute_words(attributes) if attributes and tag not in ("html", "body") else set()
-        is_block = tag not in INLINE or (tag not in VOID and not FURNITURE_WORDS.isdisjoint(words))
-        if is_block:
+        words = _attribute_words(attributes) if attributes and tag not in ("html", "body") else 0
+        if tag not in INLINE:
             self.end_block()
             ended = ["p", "head", *ENDS_SIBLINGS.get(tag, "").split()]
-            while tag not in VOID and tag not in INLINE and self.stack[-1].block_tag in ended:
+            while tag not in VOID and self.stack[-1].block_tag in ended:
                 self.close(self.stack[-1].block_tag)
         if tag in VOID:
             return
-        _, block_tag, depth, path, zone, in_link = self.stack[-1]
-        if is_block:
-            block_tag, depth, zone = tag, depth + 1, _zone(zone, tag, words)
-            for name in (tag, *words):
-                path |= path_bit(name)
+        _, block_tag, depth, path, inline_words, in_link = self.stack[-1]
+        if tag in INLINE:
+            inline_words |= words
+        else:
+            block_tag, depth, path, inline_words = tag, depth + 1, path.down_to(tag, words), 0
         self.places[tag].append(len(self.stack))
-        self.stack.append(Element(tag, block_tag, depth, path, zone, in_link or tag == "a"))
+        self.stack.append(Element(tag, block_tag, depth, path, inline_words, in_link or tag == "a"))
 
     def close(self, tag: str) -> None:
         if not self.places[tag]:
@@ -146,31 +159,17 @@ class _Walk:
             return
         while len(self.stack) > place:
             self.places[self.stack.pop().tag].pop()
+        self.least_depth = min(self.least_depth, self.stack[-1].depth)
 
 
-def _attribute_words(attributes: str) -> set[str]:
-    """The words of an element's class, id and role. One that is hidden counts as a dialog that is not showing."""
-    words = set()
+def _attribute_words(attributes: str) -> int:
+    """The bits of the words in an element's class, id and role, and of 'hidden' if it is not showing."""
+    bits = 0
     for name, *values in _ATTRIBUTE.findall(attributes):
         name, value = name.lower(), "".join(values)
         if name in ("class", "id", "role"):
-            names = " ".join(part for part in value.split() if not _MODIFIER.match(part))
-            words.update(word.lower() for word in re.findall("[A-Z]?[a-z]+|[A-Z]+", names))
+            for word in re.findall("[A-Z]?[a-z]+|[A-Z]+", value):
+                bits |= path_bit(word.lower())
         elif name == "hidden" or (name == "style" and "display:none" in value.replace(" ", "")):
-            words.add("dialog")
-    return words
-
-
-def _zone(outer: int, tag: str, words: set[str]) -> int:
-    cues = FURNITURE_TAGS.intersection([tag]) | (FURNITURE_WORDS & words)
-    if tag == "main":
-        return Zone.ARTICLE if outer == Zone.ARTICLE else Zone.MAIN
-    if outer == Zone.ARTICLE_HEADER and tag in HEADINGS:
-        return Zone.ARTICLE
-    if outer == Zone.ARTICLE and cues == {"header"}:
-        return Zone.ARTICLE if tag in HEADINGS else Zone.ARTICLE_HEADER
-    if cues or outer == Zone.FURNITURE:
-        return Zone.FURNITURE
-    if tag == "article":
-        return Zone.ARTICLE
-    return Zone.NAMED_ARTICLE if outer == Zone.UNMARKED and ARTICLE_WORDS & words else outer
+            bits |= path_bit("hidden")
+    return bits

@@ -1,14 +1,15 @@
 """Main-text extraction with a recurrent block labeller (after Leonhardt et al., 2020).
 
 A page is a sequence of leaf blocks, each a vector of its tag path and hashed words. A bidirectional LSTM reads the
-whole sequence and says for each block whether it belongs to the article. No hand-made labels are needed: a sample of
-pages that have an ``<article>`` or ``<main>`` element labels itself, and its text is also set in other layouts.
+whole sequence and alone says for each block whether it belongs to the article. No hand-made labels are needed: a sample
+of pages with a single ``<article>`` labels itself as far as that is sure, and its text is also set in other layouts.
 """
 
 import random
 import zlib
 from collections.abc import Sequence
 from itertools import chain, compress
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -18,26 +19,37 @@ from labelwright.llm.arrays import bounds_of
 from labelwright.llm.batches import map_texts
 from labelwright.llm.bidirectional_lstm import Reading, initial_weights
 from labelwright.llm.frames import training_sample
-from labelwright.llm.html_blocks import PATH_BITS, Block, Zone, leaf_blocks
+from labelwright.llm.html_blocks import LANDMARKS, PATH_BITS, Block, leaf_blocks
 from labelwright.llm.learning import Adam, Weights
 from labelwright.llm.page_layouts import LayoutMaker
 from labelwright.llm.words import Words
 
 LEAF_BUCKETS = 32
 WORD_BUCKETS = 128
-FEATURES = PATH_BITS + WORD_BUCKETS + LEAF_BUCKETS + len(Zone) + 3
+MOST_COUNTED = 4
 
 PAGES_PER_STEP = 16
 TRAINING_BLOCKS = 96
-DROPOUT = 0.3
+WORD_DROPOUT = 0.3
+
+
+class PackedBlocks(NamedTuple):
+    """A row per block: the bytes of its tag ``paths``, its hashed ``words``, and its place and ``shape``."""
+
+    paths: np.ndarray
+    words: np.ndarray
+    shape: np.ndarray
+
+    def vectors(self) -> np.ndarray:
+        return np.concatenate([self.words, self.shape, np.unpackbits(self.paths, axis=1)], axis=1, dtype=np.float32)
 
 
 def fit_block_labeller(
     pages: DataFrame,
     sample_pages: int = 256,
     sample_bytes: int = 16 << 20,
-    layouts: int = 2048,
-    epochs: int = 5,
+    layouts: int = 4096,
+    epochs: int = 4,
     seed: int = 0,
 ) -> Weights:
     """Train the labeller on at most ``sample_pages`` rows (``page_id``, ``html``) and ``sample_bytes`` bytes.
@@ -47,13 +59,11 @@ def fit_block_labeller(
     ids = pages.select("page_id").dropna()
     sample = training_sample(pages, "page_id", "html", sample_pages, sample_bytes, among=ids)
     examples, paragraphs = [], []
-    for blocks in map(leaf_blocks, sample["html"].to_pylist()):
-        zones = [block.element.zone for block in blocks]
-        narrowest = Zone.ARTICLE if Zone.ARTICLE in zones else Zone.MAIN
-        labels = [zone == narrowest for zone in zones]
-        paragraphs += [block.text for block in compress(blocks, labels)]
-        if any(labels):
-            examples.append((blocks, labels))
+    for page in sample["html"].to_pylist():
+        if page.lower().count("<article") == 1:
+            blocks = leaf_blocks(page)
+            examples.append((blocks, labels := list(map(_sure_label, blocks))))
+            paragraphs += [block.text for block, label in zip(blocks, labels) if label != 0]
     maker = LayoutMaker(paragraphs, random.Random(seed))
     for page, article in (maker.page() for _ in range(layouts)):
         blocks = leaf_blocks(page)
@@ -61,7 +71,14 @@ def fit_block_labeller(
     return train_labeller(examples, epochs, seed)
 
 
-def train_labeller(examples: Sequence[tuple[list[Block], list[bool]]], epochs: int, seed: int = 0) -> Weights:
+def _sure_label(block: Block) -> float:
+    """0 outside a page's only article, 1 for its own paragraphs and headings, and NaN for what lies deeper in it."""
+    if not block.path.articles:
+        return 0.0
+    return 1.0 if block.path.steps == 1 and block.tag in ("p", "h1", "h2", "h3") else np.nan
+
+
+def train_labeller(examples: Sequence[tuple[list[Block], list[float]]], epochs: int, seed: int = 0) -> Weights:
     """Fit the network to pages' blocks and their labels. Long pages are learnt in stretches."""
     rng = np.random.default_rng(seed)
     stretches = [
@@ -73,15 +90,15 @@ def train_labeller(examples: Sequence[tuple[list[Block], list[bool]]], epochs: i
     batches = []
     for start in range(0, len(stretches), PAGES_PER_STEP):
         pages, labels = zip(*stretches[start : start + PAGES_PER_STEP])
-        batches.append((block_vectors(pages).astype(np.float16), _lengths(pages), np.concatenate(labels)))
+        batches.append((pack_blocks(pages), _lengths(pages), np.concatenate(labels).astype(np.float32)))
 
-    optimiser, hashed = Adam(initial_weights(FEATURES, rng), 0.0), PATH_BITS + WORD_BUCKETS
+    optimiser = Adam(initial_weights(pack_blocks([]).vectors().shape[1], rng), 0.0)
     for _ in range(epochs):
         for number in rng.permutation(len(batches)):
-            vectors, lengths, labels = batches[number]
-            vectors = vectors.astype(np.float32)
-            vectors[:, :hashed] *= (rng.random(hashed) > DROPOUT) / np.float32(1 - DROPOUT)
-            optimiser.rate = 0.02 * (1 - optimiser.steps / (epochs * len(batches)))
+            packed, lengths, labels = batches[number]
+            vectors = packed.vectors()
+            vectors[:, :WORD_BUCKETS] *= (rng.random(WORD_BUCKETS) > WORD_DROPOUT) / np.float32(1 - WORD_DROPOUT)
+            optimiser.rate = 0.015 * (1 - optimiser.steps / (epochs * len(batches)))
             optimiser.step(Reading(optimiser.weights, vectors, lengths).gradients(labels))
     return optimiser.weights
 
@@ -91,7 +108,7 @@ def extract_main_text(pages: DataFrame, labeller: Weights) -> DataFrame:
 
     The text is the kept blocks in page order, one per line. Null or empty html, and a page without an article, give
     the empty text. A page of any length is read whole. Repeated rows and null ids or urls are treated like any
-    other, and an empty table gives no rows. The job is one scan with no shuffle.
+    other, other columns are ignored whatever their names, and an empty table gives no rows. The job is one scan.
     """
 
     def extract(chunk: pa.Array) -> dict:
@@ -110,30 +127,37 @@ def label_blocks(labeller: Weights, pages: Sequence[list[Block]]) -> list[np.nda
     sizes = np.frexp(lengths)[1]
     for size in np.unique(sizes):
         chosen = np.flatnonzero(sizes == size)
-        logits = Reading(labeller, block_vectors([pages[page] for page in chosen]), lengths[chosen]).logits
+        logits = Reading(labeller, pack_blocks([pages[page] for page in chosen]).vectors(), lengths[chosen]).logits
         labels.update(zip(chosen.tolist(), np.split(logits > 0, bounds_of(lengths[chosen])[1:-1])))
     return [labels[page] for page in range(len(pages))]
 
 
-def block_vectors(pages: Sequence[list[Block]]) -> np.ndarray:
-    """A row per block: its tag path, hashed words, innermost tag, markup hint, length, link share and depth."""
+def pack_blocks(pages: Sequence[list[Block]]) -> PackedBlocks:
+    """The network's inputs for all blocks. No list of class names or other rule about the markup goes into them."""
     blocks = list(chain.from_iterable(pages))
-    if not blocks:
-        return np.empty((0, FEATURES), np.float32)
-    texts, elements, link_shares = zip(*blocks)
-    _, tags, depths, paths, zones, _ = zip(*elements)
-    path_bytes = np.frombuffer(b"".join(path.to_bytes(PATH_BITS // 8) for path in paths), np.uint8)
-    words = Words(pa.array([text.lower() for text in texts]))
+    paths = [block.path for block in blocks]
+    packed = b"".join(bits.to_bytes(PATH_BITS // 8) for path in paths for bits in (path.outer, path.inner, path.near))
+    words = Words(pa.array([block.text.lower() for block in blocks], pa.string()))
     cells = words.rows * WORD_BUCKETS + (words.hashes % WORD_BUCKETS).view(np.int64)
-    word_counts = np.bincount(cells, minlength=len(blocks) * WORD_BUCKETS).reshape(len(blocks), -1)
-    parts = [
-        np.unpackbits(path_bytes).reshape(len(blocks), -1),
-        word_counts.astype(np.float32) / (words.counts[:, None] + 4).astype(np.float32),
-        np.eye(LEAF_BUCKETS, dtype=np.float32)[[zlib.crc32(tag.encode()) % LEAF_BUCKETS for tag in tags]],
-        3 * np.eye(len(Zone))[list(zones)],
-        np.column_stack([np.log1p(words.counts) - 2, 3 * np.array(link_shares), np.log1p(depths) - 1]),
+    word_counts = np.bincount(cells, minlength=len(blocks) * WORD_BUCKETS).reshape(-1, WORD_BUCKETS)
+
+    def one_hot(values: list[int], size: int = MOST_COUNTED + 1) -> np.ndarray:
+        return np.eye(size, dtype=np.float16)[np.minimum(np.array(values, int), size - 1)]
+
+    shape = [
+        one_hot([zlib.crc32(block.tag.encode()) % LEAF_BUCKETS for block in blocks], LEAF_BUCKETS),
+        2 * one_hot([("", *LANDMARKS).index(path.landmark) for path in paths], len(LANDMARKS) + 1),
+        2 * one_hot([path.articles for path in paths], 3),
+        one_hot([path.steps for path in paths]),
+        one_hot([block.closed for block in blocks]),
+        one_hot([block.opened for block in blocks]),
+        np.column_stack([np.log1p(words.counts).clip(0, 5) - 2, [3 * block.link_share for block in blocks]]),
     ]
-    return np.concatenate(parts, axis=1, dtype=np.float32)
+    return PackedBlocks(
+        np.frombuffer(packed, np.uint8).reshape(-1, 3 * PATH_BITS // 8),
+        (word_counts / (words.counts[:, None] + 4)).astype(np.float16),
+        np.concatenate(shape, axis=1, dtype=np.float16),
+    )
 
 
 def _lengths(pages: Sequence[list[Block]]) -> np.ndarray:

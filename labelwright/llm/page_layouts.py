@@ -1,18 +1,28 @@
 """Training augmentation for the block labeller: a corpus's own paragraphs, set in random page layouts.
 
 Pages that mark their article teach little about those that do not. These layouts put menus, notices, adverts, forms,
-sidebars and comments around known article text, with semantic tags, telling class names or no hints at all.
+sidebars and comments around known article text, with semantic tags, telling class names or no hints at all. Real
+markup also misleads, so the same names turn up on wrappers around the article and on its own sections.
 """
 
 import html
 import random
 import string
-from collections.abc import Collection, Sequence
-
-from labelwright.llm.html_blocks import ARTICLE_WORDS, FURNITURE_WORDS
+from collections.abc import Sequence
 
 PARAGRAPH_CHARACTERS = 1000
 
+# Words in class, id and role attributes by which authors mark the article and what surrounds it.
+ARTICLE_WORDS = "article content entry main post story".split()
+FURNITURE_WORDS = (
+    "ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments complementary consent "
+    "contentinfo cookie cookies copyright dialog discussion foot footer header login masthead menu modal nav navbar "
+    "navigation newsletter notice pagination popup promo related replies reply search share side sidebar signup social "
+    "sponsor sponsored subscribe toolbar topbar widget"
+).split()
+ADVERT_WORDS = "ad ads advert advertisement promo sponsored".split()
+COMMENT_WORDS = "comment comments discussion replies reply".split()
+
 # Stock wording of page furniture.
 STOCK_LINES = (
     "We use cookies to improve your experience. By continuing you accept our cookie policy.",
@@ -39,27 +49,41 @@ class LayoutMaker:
     def page(self) -> tuple[str, set[str]]:
         """A page, and the texts of the blocks of its article."""
         rng = self.rng
-        self.style = rng.choices(["article", "main", "names", "bare"], [3, 1, 2, 3])[0]
+        self.style = rng.choices(["article", "main", "names", "bare"], [4, 2, 3, 2])[0]
         self.hint_share = {"article": rng.choice([0.3, 1.0]), "bare": 0.0}.get(self.style, 1.0)
         article, texts = self._article()
         body = article + self._some(self._comments, self._form, self._advert, self._sidebar, self._menu)
         if self.style in ("article", "names") and rng.random() < 0.5:
             body = self._holder("main", body)
-        before = self._some(self._notice, self._masthead, self._menu, self._advert, self._sidebar)
-        body = f"{before}{body}{self._some(self._footer, self._notice)}"
-        for _ in range(rng.randrange(3)):
-            body = f'<div class="{self._name()}">{body}</div>'
+        before = self._some(self._notice, self._masthead, self._menu, self._advert, self._sidebar, self._stray_text)
+        body = self._wrapped(f"{before}{self._wrapped(body)}{self._some(self._stray_text, self._footer, self._notice)}")
         return rng.choice([body, f"<html><body>{body}</body></html>"]), texts
 
+    def _wrapped(self, inner: str) -> str:
+        """Wrappers that say nothing, however they are named."""
+        for _ in range(self.rng.choice([0, 0, 1, 1, 2])):
+            tag = self.rng.choices(["div", "section", "form"], [8, 1, 1])[0]
+            inner = f'<{tag} class="{self._some(self._name, self._misleading_name)}">{inner}</{tag}>'
+        return inner
+
+    def _misleading_name(self, words: Sequence[str] = FURNITURE_WORDS) -> str:
+        return f" {self.rng.choice(words)}-{self.rng.choice([self._name(), self._name(), *ARTICLE_WORDS[1:3]])}"
+
     def _article(self) -> tuple[str, set[str]]:
         rng, texts = self.rng, set()
 
         def block(tag: str, words: int | None = None) -> str:
             texts.add(text := self._text(words))
             first, space, rest = html.escape(text).partition(" ")
-            first = f'<a href="/">{first}</a>' if rng.random() < 0.15 else first
+            first = f'<a href="/">{first}</a>' if rest and rng.random() < 0.15 else first
             return f"<{tag}>{first}{space}{rest}</{tag}>"
 
+        def section() -> str:
+            topics = sorted(set(FURNITURE_WORDS) - {*ADVERT_WORDS, *COMMENT_WORDS})
+            name = self._some(self._name, lambda: self._misleading_name(topics))
+            heading = block(rng.choice(["h2", "h3"]), 7) if rng.random() < 0.6 else ""
+            return f'<section id="{name}">{heading}{"".join(block("p") for _ in range(rng.randint(1, 3)))}</section>'
+
         paragraph = rng.choice(["p", "p", "p", "div"])
         makers = [
             lambda: block(paragraph),
@@ -67,13 +91,26 @@ class LayoutMaker:
             lambda: block(rng.choice(["blockquote", "pre", "figcaption", "dd"])),
             lambda: "<{0}>{1}{2}</{0}>".format(rng.choice(["ul", "ol"]), block("li", 15), block("li", 15)),
             lambda: f"<table><tr>{block('th', 3)}{block('td', 6)}</tr></table>",
-            lambda: f'<section class="{self._name()}">{block(paragraph)}</section>',
-            lambda: "" if self.hint_share < 1 else rng.choice([self._advert, self._sidebar, self._comments])(),
+            section,
+            lambda: "" if self.hint_share < 1 else rng.choice(inserts)(),
         ]
-        parts = [block("h1", 10)] if rng.random() < 0.85 else []
-        parts += [block(paragraph)] * (rng.random() < 0.95)
-        parts += [make() for make in rng.choices(makers, [12, 4, 1, 2, 2, 1, 2], k=int(rng.expovariate(1 / 6)))]
-        return self._holder(self.style, "".join(parts)), texts
+        inserts = [self._advert, self._advert, self._sidebar, self._form, self._menu, self._notice, self._hidden]
+        title = block("h1", 10) if rng.random() < 0.85 else ""
+        title = f"<header>{title}</header>" if self.style == "article" and rng.random() < 0.25 else title
+        body = block(paragraph) if rng.random() < 0.95 else ""
+        body += "".join(make() for make in rng.choices(makers, [12, 3, 1, 2, 1, 3, 3], k=int(rng.expovariate(1 / 5))))
+        if rng.random() < 0.2:
+            body = f'<div class="{self._name()} {self._some(lambda: rng.choice(ARTICLE_WORDS))}">{body}</div>'
+        comments = self._comments() if self.style != "bare" and rng.random() < 0.45 else ""
+        holder = self._holder(self.style, title + body + comments)
+        return (holder if rng.random() < 0.7 else self._wrapped(holder)), texts
+
+    def _stray_text(self) -> str:
+        """Text that only its place outside a marked article gives away."""
+        return self._some(lambda: self._line("p")) if self.style in ("article", "main") else ""
+
+    def _hidden(self) -> str:
+        return f"<div hidden>{self._line('p')}</div>"
 
     def _menu(self) -> str:
         return self._box("nav", ["menu", "nav", "navigation", "breadcrumb"], self._links(2))
@@ -84,23 +121,37 @@ class LayoutMaker:
         return self._box("header", ["header", "masthead", "banner"], title + menu)
 
     def _notice(self) -> str:
-        return self._box(None, FURNITURE_WORDS, self._stock())
+        hint = self.rng.choice(FURNITURE_WORDS) if self.rng.random() < self.hint_share else ""
+        return f'<div class="{hint} {self._some(self._name)}">{self._stock()}</div>'
 
     def _advert(self) -> str:
-        return self._box(None, ["ad", "advert", "promo", "sponsored"], self._line("span", 15, self.style == "bare"))
+        return self._box(None, ADVERT_WORDS, self._line(self.rng.choice(["span", "p"]), 40, self.style == "bare"))
 
     def _sidebar(self) -> str:
         inner = self._links(8) if self.style == "bare" else self._line("p") + self._some(lambda: self._links(8))
-        return self._box("aside", ["sidebar", "related", "widget"], self._line("h3", 3) + inner)
+        return self._box("aside", ["sidebar", "related", "widget"], self._some(lambda: self._line("h3", 3)) + inner)
 
     def _form(self) -> str:
-        return f"<form>{self._line('label', 4)}<input>{self._line('button', 2)}</form>"
+        prompt = self._some(lambda: self._line("p", 40), lambda: self._line("label", 4))
+        return f"<form>{prompt}<input>{self._line('button', 2)}</form>"
 
     def _comments(self) -> str:
+        """A thread that its names, its heading, its authors or just its shape tell from the article."""
         rng = self.rng
-        posts = (self._line("div", 2, linked=True) + self._line("p", 60) for _ in range(rng.randint(1, 5)))
-        thread = "".join(self._box(None, ["comment", "reply"], post) for post in posts)
-        return self._box(None, ["comments", "discussion"], f"<h3>{rng.choice(COMMENT_HEADINGS)}</h3>{thread}")
+        shape = rng.choices(["div", "div div", "div article", "section article", "ol li"], [4, 3, 1, 1, 1])[0]
+        outer, _, inner = shape.partition(" ")
+        names = [rng.choice(COMMENT_WORDS) if rng.random() < 0.5 * self.hint_share else self._name() for _ in range(2)]
+        author, is_linked = rng.choice(["div", "p", "h4", "footer", "b", "", "", ""]), rng.random() < 0.5
+        thread = ""
+        for _ in range(rng.randint(1, 4)):
+            post = (self._line(author, 2, is_linked) if author else "") + self._line("p", 60)
+            thread += f'<{inner} class="{names[1] * is_linked}">{post}</{inner}>' if inner else post
+        has_heading = self.style == "bare" or rng.random() < 0.5
+        heading = "<{0}>{1}</{0}>".format(rng.choice(["h2", "h3"]), rng.choice(COMMENT_HEADINGS)) * has_heading
+        if inner == "article" and self.style == "article" and rng.random() < 0.4:
+            return thread
+        outer = "section" if names[0] in COMMENT_WORDS and outer == "div" and rng.random() < 0.4 else outer
+        return f'<{outer} id="{names[0]}">{heading}{thread}</{outer}>'
 
     def _footer(self) -> str:
         links = self._some(lambda: self._links(2))
@@ -109,16 +160,16 @@ class LayoutMaker:
     def _holder(self, tag: str, inner: str) -> str:
         """The element around an article."""
         if self.style in ("article", "main"):
-            return f"<{tag}>{inner}</{tag}>"
-        return self._named(self.rng.choice(sorted(ARTICLE_WORDS)) if self.style == "names" else "", inner)
+            return f'<{tag} class="{self._some(self._name, self._misleading_name)}">{inner}</{tag}>'
+        return self._named(self.rng.choice(ARTICLE_WORDS) if self.style == "names" else "", inner)
 
-    def _box(self, tag: str | None, names: Collection[str], inner: str) -> str:
+    def _box(self, tag: str | None, names: Sequence[str], inner: str) -> str:
         """The element around a piece of furniture, which may give it away by its ``tag`` or one of ``names``."""
         if self.rng.random() >= self.hint_share:
             return self._named("", inner)
         if tag and self.style != "names" and self.rng.random() < 0.8:
             return f"<{tag}>{inner}</{tag}>"
-        return self._named(self.rng.choice(sorted(names)), inner)
+        return self._named(self.rng.choice(names), inner)
 
     def _named(self, hint: str, inner: str) -> str:
         tag = self.rng.choice(["div", "div", "div", "section", "td"])

@@ -16,6 +16,12 @@ from tests.llm.gradients import assert_gradients_match
 TITLE, FIRST, SECOND, OTHER = prose(6, 1), prose(60, 2), prose(45, 3), prose(35, 4)
 BODY = f"<h1>{TITLE}</h1><p>{FIRST}</p><p>{SECOND}</p>"
 LINKS = "<ul>" + "".join(f"<li><a href='/'>{prose(2, seed)}</a>" for seed in range(5)) + "</ul>"
+
+
+def framed(inner):
+    return f"<nav>{LINKS}</nav>{inner}<footer><p>{OTHER}</p></footer>"
+
+
 LAYOUTS = {
     "semantic": (
         f"<header><h1>Site</h1><nav>{LINKS}</nav></header><main><article>{BODY}<aside>{OTHER}</aside></article>"
@@ -29,6 +35,18 @@ LAYOUTS = {
     "only an article": f"<p>{OTHER}<main><article>{BODY}</article><div><h3>Re</h3><p>{OTHER}</div></main><p>{OTHER}",
     "no hints": f"<div>{LINKS}</div><div>{BODY}</div><div>{LINKS}</div><div>© Copyright. All rights reserved.</div>",
     "fragment": BODY,
+    "a wrapper named for its sidebar": framed(f"<div class='content-sidebar-wrap'><article>{BODY}</article></div>"),
+    "a layout named for its sidebar": framed(f"<div class='layout right-sidebar'><article>{BODY}</article></div>"),
+    "an article open for comments": framed(f"<article class='post comments-open'>{BODY}</article>"),
+    "a page inside a form": f"<form>{framed(f'<article>{BODY}</article>')}</form>",
+    "comments as nested articles": framed(f"<article>{BODY}{f'<article><p>{OTHER}</p></article>' * 2}</article>"),
+    "comments under an unknown name": framed(f"<main>{BODY}<div id='disqus_thread'>{f'<p>{OTHER}' * 2}</div></main>"),
+    "a section named like furniture": framed(
+        f"<article><h1>{TITLE}</h1><p>{FIRST}</p><section id='social-history'><p>{SECOND}</p></section></article>"
+    ),
+    "a link named like furniture": framed(
+        "<article>{}</article>".format(BODY.replace(SECOND[20:40], f"<a class='related'>{SECOND[20:40]}</a>"))
+    ),
 }
 
 
@@ -65,6 +83,26 @@ def test_gradients_match_finite_differences():
     assert_gradients_match(loss, weights, lstm.Reading(weights, items, lengths).gradients(labels))
 
 
+def test_the_batched_pass_equals_a_plain_loop_over_each_sequence():
+    rng = np.random.default_rng(0)
+    weights, items, lengths = lstm.initial_weights(6, rng), 5 * rng.standard_normal((12, 6)), np.array([7, 0, 1, 4])
+
+    def states(inputs, direction):
+        state = cell = np.zeros(lstm.STATE_SIZE)
+        for item in inputs:
+            gates = item @ weights["gates"][direction] + state @ weights["recurrent"][direction]
+            *gates, candidate = np.split(gates + weights["gate_bias"][direction, 0], 4)
+            admit, keep, show = 1 / (1 + np.exp(-np.array(gates)))
+            cell = keep * cell + admit * np.tanh(candidate)
+            yield (state := show * np.tanh(cell))
+
+    expected = []
+    for dense in np.split(np.tanh(items @ weights["dense"] + weights["dense_bias"]), np.cumsum(lengths)[:-1]):
+        for parts in zip(dense, states(dense, 0), list(states(dense[::-1], 1))[::-1]):
+            expected.append(np.concatenate(parts) @ weights["output"] + weights["output_bias"][0])
+    assert lstm.Reading(weights, items, lengths).logits == pytest.approx(expected)
+
+
 def test_a_block_influences_its_whole_page_and_no_other():
     rng = np.random.default_rng(0)
     weights, items, lengths = lstm.initial_weights(6, rng), rng.standard_normal((12, 6)), np.array([3, 7, 2])
