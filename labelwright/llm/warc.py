@@ -58,7 +58,8 @@ def write_archives(
     Of pages with equal payloads of at least ``min_revisit_bytes``, the least ``page_id`` is a response, and the
     others are revisits that refer to it. Rows that tie for that id are all responses, and a null id loses to any
     other. Null html is an empty payload, a null url or id leaves its field out, and blanks and control characters
-    in a url are percent-encoded. A payload may have any length. An empty table gives an empty folder.
+    in a url are percent-encoded. Urls and payloads may have any length. Other columns are ignored whatever their
+    names, and an empty table gives an empty folder.
     """
     spark = pages.sparkSession
     folder = create_folder(spark, folder)

@@ -7,11 +7,13 @@ from typing import NamedTuple
 
 import pyarrow as pa
 
-MAX_HEADER_BYTES = 1 << 20
+READ_AHEAD_BYTES = 1 << 20
+FIRST_HEADER_READ = 1 << 10
 
 _BLANK_LINE = b"\r\n\r\n"
 _PLAIN_MAGIC, _GZIP_MAGIC = b"WARC/1.", b"\x1f\x8b\x08"
 _HEADER = re.compile(rb"WARC/1\.[01]\r\n((?:[\w-]+:[^\r\n]*\r\n(?:[ \t][^\r\n]*\r\n)*+)++)\r\n")
+_UNFINISHED_HEADER = re.compile(rb"WARC/1\.[01]\r\n(?:(?:[\w-]+:|[ \t])[^\r\n]*+\r\n)*+[^\r\n]*+\r?")
 _LENGTH = re.compile(rb"(?im)^Content-Length:[ \t]*(\d{1,18})[ \t]*\r$")
 _GZIP = 16 + zlib.MAX_WBITS
 
@@ -27,19 +29,22 @@ def format_record(fields: Mapping[str, object], block: bytes, compress: bool = F
     """A record with the ``fields`` that are not None. Their values must be free of line breaks."""
     lines = "".join(f"{name}: {value}\r\n" for name, value in fields.items() if value is not None)
     header = f"WARC/1.1\r\n{lines}Content-Length: {len(block)}\r\n\r\n".encode()
-    if len(header) > MAX_HEADER_BYTES:
-        raise ValueError(f"a WARC header may take {MAX_HEADER_BYTES} bytes at most")
     record = b"".join([header, block, _BLANK_LINE])
     return zlib.compress(record, 1, _GZIP) if compress else record
 
 
+def _is_unfinished(raw: bytes) -> bool:
+    """Whether these bytes are the start of a header that goes on."""
+    return _UNFINISHED_HEADER.fullmatch(raw) is not None
+
+
 class Stretch:
     """The bytes from ``start`` up to ``end`` of an archive. Records that start here may end anywhere in the file."""
 
     def __init__(self, file: pa.NativeFile, start: int, end: int, compressed: bool) -> None:
         self.file, self.start, self.end, self.compressed = file, start, end, compressed
         self.size = file.size()
-        self.data = file.read_at(min(end + MAX_HEADER_BYTES, self.size) - start, start)
+        self.data = file.read_at(min(end + READ_AHEAD_BYTES, self.size) - start, start)
 
     def magic_offsets(self) -> Iterator[int]:
         """Every offset that looks like the start of a record. Some may lie inside payloads."""
@@ -51,10 +56,12 @@ class Stretch:
         """Where the next record starts, if a well-formed one starts at ``offset``."""
         if self.compressed:
             return self._inflate(offset, keep=False)[1]
-        header = _HEADER.match(self.data, offset - self.start, offset - self.start + MAX_HEADER_BYTES)
+        raw = self._read(offset, FIRST_HEADER_READ)
+        while not (header := _HEADER.match(raw)) and offset + len(raw) < self.size and _is_unfinished(raw):
+            raw = self._read(offset, 4 * len(raw))
         if not (length := header and _LENGTH.search(header[1])):
             return None
-        end = self.start + header.end() + int(length[1])
+        end = offset + header.end() + int(length[1])
         return end + len(_BLANK_LINE) if self._read(end, len(_BLANK_LINE)) == _BLANK_LINE else None
 
     def record(self, offset: int, successor: int) -> Record:
@@ -72,15 +79,17 @@ class Stretch:
 
     def _inflate(self, offset: int, keep: bool) -> tuple[bytes, int | None]:
         """The gzip member at ``offset`` and its end, if it is exactly one record. Unless kept, only its beginning."""
-        inflater, parts, size = zlib.decompressobj(_GZIP), [], 0
+        inflater, parts, size, room = zlib.decompressobj(_GZIP), [], 0, FIRST_HEADER_READ
         while not inflater.eof and (packed := self._read(offset, 1 << 12)):
             offset += len(packed)
             try:
                 part = inflater.decompress(packed)
             except zlib.error:
                 return b"", None
-            if keep or size < MAX_HEADER_BYTES:
+            if keep or size < room:
                 parts.append(part)
+            if not keep and size < room <= size + len(part) and _is_unfinished(b"".join(parts)):
+                room = 4 * (size + len(part))
             size += len(part)
         raw = b"".join(parts)
         length = inflater.eof and (header := _HEADER.match(raw)) and _LENGTH.search(header[1])

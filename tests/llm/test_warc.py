@@ -73,3 +73,11 @@ def test_the_job_equals_its_sql(spark, sample_dir):
 def test_an_empty_table_gives_no_records(spark, tmp_path):
     assert write_archives(pages(spark, []), f"{tmp_path}/none") == 0
     assert read_pages(spark, f"{tmp_path}/none").isEmpty()
+
+
+@pytest.mark.parametrize("compress", [False, True])
+def test_a_url_of_any_length_comes_back(spark, tmp_path, compress):
+    rows = [(1, "before", "u"), (2, "long", "data:" + prose(400_000, 0).replace(" ", "+")), (3, "after", "u")]
+    write_archives(pages(spark, rows).coalesce(1), f"{tmp_path}/long", compress)
+    read = read_pages(spark, f"{tmp_path}/long", 1 << 19).collect()
+    assert sorted((row.page_id, hash(row.url)) for row in read) == [(page_id, hash(url)) for page_id, _, url in rows]
