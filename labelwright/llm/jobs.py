@@ -40,9 +40,16 @@ def standard_mix(docs: DataFrame) -> Mix:
     return mix_sources(docs, cycling_weights(docs, MIX_WEIGHTS), MIX_SCALE, MIX_MAX_EPOCHS)
 
 
-def write_standard_tokens(docs: DataFrame, folder: str, tokenizer_dir: str | None = None) -> None:
-    """Write token files to the new ``folder``. The vocabulary is looked for in ``TOKENIZER_DIR`` by default."""
-    write_token_files(docs, folder, os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE), END_ID)
+def standard_tokenizer(tokenizer_dir: str | None = None) -> str:
+    """The path of the vocabulary, which is looked for in ``TOKENIZER_DIR`` by default."""
+    return os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
+
+
+def write_standard_tokens(
+    docs: DataFrame, folder: str, tokenizer_dir: str | None = None, order_by: str = "doc_id"
+) -> None:
+    """Write token files to the new ``folder``, with the ``standard_tokenizer``."""
+    write_token_files(docs, folder, standard_tokenizer(tokenizer_dir), END_ID, order_by=order_by)
 
 
 def pseudo_likelihood_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,7 +67,7 @@ def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many words the standard mix takes from each document, beside its source's size and target."""
+    """How many words the standard mix takes from each document and in which slots, beside its source's target."""
     return standard_mix(read_table(spark, data_dir, "documents")).usage()
 
 

@@ -80,7 +80,8 @@ def scan_licenses(
     ``score`` is the greatest containment among these, or 1 with a phrase, or else 0.
 
     A null or empty text has no words, no labels and null places. Equally close templates are all reported. Repeated
-    rows and rows that share an id, null included, each get their own result. An empty table gives no rows.
+    rows and rows that share an id, null included, each get their own result. Other columns are ignored whatever
+    their names, and an empty table gives no rows.
     """
     scan = _Scan(docs, phrases, templates, threshold)
     closest = scan.matches.groupBy("row", "family", "label").agg(F.max("containment").alias("containment"))

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from labelwright.llm.batches import text_or_empty
+from labelwright.llm.frames import one_of_each
 from labelwright.operators.scaling import lookup, materialize, running_totals
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -34,26 +35,34 @@ class Mix(NamedTuple):
     documents: DataFrame
     sources: DataFrame
     schedule: DataFrame
+    block_words: int
 
     def usage(self) -> DataFrame:
-        """For every input row: ``doc_id``, ``size``, ``source_size``, ``target``, words ``taken`` and ``source``."""
-        taken = self.schedule.groupBy(*_IDENTITY, "copy").agg(F.sum("n_words").alias("taken"))
+        """For every input row: ``doc_id``, ``size``, ``source_size``, ``target``, words ``taken`` and ``source``.
+
+        ``slots`` lists, in order, the slots of the schedule in which some of the row is read.
+        """
+        slots = F.sort_array(F.collect_set("slot")).alias("slots")
+        taken = self.schedule.groupBy(*_IDENTITY, "copy").agg(F.sum("n_words").alias("taken"), slots)
         rows = lookup(_each_row(self.documents), taken, [*_IDENTITY, "copy"], "left").fillna(0, "taken")
         rows = lookup(rows, self.sources.select("source_key", "source_size", "target"), "source_key")
-        return rows.select("doc_id", "size", "source_size", "target", "taken", "source")
+        rows = rows.withColumn("slots", F.coalesce("slots", F.array()))
+        return rows.select("doc_id", "size", "source_size", "target", "taken", "source", "slots")
 
-    def whole_documents(self, docs: DataFrame) -> DataFrame:
+    def whole_documents(self, docs: DataFrame, position: str | None = None) -> DataFrame:
         """The rows of the mixed table ``docs``, each as many times as the mix takes it, with all their columns.
 
-        The one document of a source in which its target ends counts if at least half of it is taken.
+        The one document of a source in which its target ends counts if at least half of it is taken. A column
+        named ``position`` is set to where each reading starts in the schedule, so sorting by it gives the mix.
         """
-        taken = self.schedule.groupBy(*_IDENTITY, "size").agg(F.sum("n_words").alias("taken"))
-        times = taken.select(*_IDENTITY, F.round(F.col("taken") / F.col("size")).cast("long").alias("times"))
-        times = materialize(times.where("times > 0"))
+        start = F.min(F.col("slot") * self.block_words + F.col("block_offset")).alias("start")
+        readings = self.schedule.groupBy(*_IDENTITY, "copy", "epoch", "size")
+        readings = readings.agg(F.sum("n_words").alias("taken"), start)
+        readings = materialize(readings.where("2 * taken >= size").select(*_IDENTITY, "start"))
         rows = docs.select(*_identity(), F.struct("*").alias("row"))
-        if not self.documents.where("rows > 1").isEmpty():
-            rows = rows.groupBy(*_IDENTITY).agg(F.min_by("row", F.to_json("row")).alias("row"))
-        return _numbered(lookup(rows, times, _IDENTITY), "times").select("row.*")
+        rows = lookup(one_of_each(rows, _IDENTITY, self.documents.where("rows > 1")), readings, _IDENTITY)
+        row = F.col("row").withField(position, F.col("start")) if position else F.col("row")
+        return rows.select(row.alias("row")).select("row.*")
 
 
 def cycling_weights(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:
@@ -73,7 +82,8 @@ def mix_sources(
     they can take it. Null is a source like any other. A source without a positive weight gives nothing, and
     neither does a null or blank text. A long text spans several blocks. Rows equal in id, source and text are
     interchangeable copies that each count, and null ids are carried along. An empty table gives an empty mix.
-    The result depends on ``seed`` and the rows, never on their order or partitioning.
+    Other columns are ignored whatever their names. The result depends on ``seed`` and the rows, never on their
+    order or partitioning.
     """
     size = F.regexp_count(text_or_empty(), F.lit(WORD)).cast("long").alias("size")
     measured = docs.select("doc_id", "source", _source_key(), *_identity(), size)
@@ -83,7 +93,8 @@ def mix_sources(
     quotas = quotas.where("quota > 0")
     slots = schedule_slots(quotas.select("source_key", _ceil_div("quota", block_words).alias("blocks")))
     pieces = _shuffled_blocks(documents, quotas, block_words, seed)
-    return Mix(documents, sources, lookup(pieces, slots, ["source_key", "block"]).drop("source_key", "block"))
+    schedule = lookup(pieces, slots, ["source_key", "block"]).drop("source_key", "block")
+    return Mix(documents, sources, schedule, block_words)
 
 
 def schedule_slots(sources: DataFrame) -> DataFrame:

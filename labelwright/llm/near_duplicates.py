@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 from labelwright.llm.arrays import bounds_of, expand
 from labelwright.llm.batches import map_texts, text_or_empty
 from labelwright.llm.components import least_connected
+from labelwright.llm.frames import one_of_each
 from labelwright.llm.simhash import BitCounts
 from labelwright.llm.vantage_trees import near_links
 from labelwright.llm.words import Words
-from labelwright.operators.scaling import lookup, materialize, top_rows
+from labelwright.operators.scaling import lookup, materialize
 
 SHINGLE_WORDS = 4
 MAX_DISTANCE = 4
@@ -46,7 +47,7 @@ def near_duplicate_groups(
     links reach, and that row represents the group. Equal fingerprints are merged before the search, so copies
     cost nothing extra. Null and blank texts have the fingerprint zero and link like any other. Long texts count
     whole. Repeated rows get equal results, and rows that share only an id are separate documents. A null id
-    comes after all others. An empty table gives no rows.
+    comes after all others. Other columns are ignored whatever their names. An empty table gives no rows.
     """
 
     def fingerprint(texts: pa.Array) -> dict:
@@ -80,6 +81,4 @@ def drop_near_duplicates(
         F.xxhash64(text_or_empty()).alias("text_hash"),
         F.struct("*").alias("row"),
     )
-    if not kept.where("count > 1").isEmpty():
-        rows = top_rows(rows, identity, [F.to_json("row")], 1, "copy")
-    return lookup(rows, kept, identity, "left_semi").select("row.*")
+    return lookup(one_of_each(rows, identity, kept.where("count > 1")), kept, identity, "left_semi").select("row.*")

@@ -1,4 +1,4 @@
-"""A corpus as binary files of Simple-8b token ids, in ascending ``doc_id`` order.
+"""A corpus as binary files of Simple-8b token ids, in the order of ``doc_id`` or of another column.
 
 A folder holds ``tokens-NNNNNN.s8b`` files and a Parquet ``index``. A file is a sequence of segments of whole
 documents. A segment has a 16-byte header (magic, number of documents, length and CRC-32 of the rest), one
@@ -36,12 +36,18 @@ _BATCH_BYTES = 8 << 20
 
 
 def write_token_files(
-    docs: DataFrame, folder: str, tokenizer_path: str, end_id: int, segment_text_bytes: int = 1 << 20
+    docs: DataFrame,
+    folder: str,
+    tokenizer_path: str,
+    end_id: int,
+    segment_text_bytes: int = 1 << 20,
+    order_by: str = "doc_id",
 ) -> None:
-    """Encode every whole ``text``, append ``end_id``, and write the ids to the new ``folder`` by ``doc_id``.
+    """Encode every whole ``text``, append ``end_id``, and write the ids to the new ``folder``, by ascending ``order_by``.
 
     A null or empty text is just the end id. A long text stays in one segment. Null ids come first, and rows that
-    share an id are all written, in the order of their texts' hashes. An empty table gives an empty index.
+    share an id are all written, in the order of their texts' hashes. Other columns are ignored whatever their
+    names, and an empty table gives an empty index.
     """
     spark = docs.sparkSession
     shared = spark.sparkContext.broadcast({"definition": Path(tokenizer_path).read_text(encoding="utf-8")})
@@ -69,9 +75,9 @@ def write_token_files(
         shards, *places = np.array(entries).T
         yield pa.record_batch([shards.astype(np.int32), *places], names=["shard", "offset", "length", "n_tokens"])
 
-    order = ["doc_id", F.xxhash64("text")]
-    rows = docs.select(F.col("doc_id").cast("long"), text_or_empty().alias("text"))
-    rows = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    order = ["place", F.xxhash64("text")]
+    rows = docs.select(F.col(order_by).alias("place"), F.col("doc_id").cast("long"), text_or_empty().alias("text"))
+    rows = rows.repartitionByRange(*order).sortWithinPartitions(*order).drop("place")
     with default_settings(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": str(_BATCH_BYTES)}):
         rows.mapInArrow(write, INDEX_SCHEMA).write.parquet(f"{folder}/index")
     shared.unpersist()

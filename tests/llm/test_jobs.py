@@ -1,7 +1,9 @@
 """The ready-made jobs and the pipeline, on a small data folder with odd rows and planted cases."""
 
 from collections import Counter
+from hashlib import sha256
 from pathlib import Path
+from shutil import copytree
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -9,10 +11,14 @@ import pytest
 
 import corpus_pipeline
 from labelwright.llm import jobs
+from labelwright.llm.license_templates import PHRASES
 from labelwright.llm.token_files import read_token_files
 from labelwright.session import shared_folder
 from labelwright.sources.stored import StoredTable
 from tests.llm.corpus import CLASHING_NAMES, DOCUMENT_SCHEMA, ODD_ROWS
+from tests.llm.test_licenses import words_of
+from tests.llm.test_near_duplicates import plain_fingerprint
+from tests.llm.test_repeated_passages import plain_removal
 from tests.support import rows_of
 
 COPY, NEAR_COPY, LEAK, JUNK = range(1001, 1005)
@@ -20,16 +26,18 @@ COPY, NEAR_COPY, LEAK, JUNK = range(1001, 1005)
 COLUMNS = {
     jobs.pseudo_likelihood_scores: "doc_id n_tokens log_pseudo_likelihood pseudo_perplexity",
     jobs.page_main_text: "page_id url text n_chars n_blocks n_kept_blocks",
-    jobs.source_mix: "doc_id size source_size target taken source",
+    jobs.source_mix: "doc_id size source_size target taken source slots",
     jobs.benchmark_contamination: "doc_id contaminated n_items item_id similarity",
     jobs.license_labels: "doc_id n_words n_base first_word last_word base_labels labels score",
     jobs.token_id_files: "doc_id start n_tokens ids_crc32",
     jobs.quality_verdicts: (
         "doc_id n_words word_chars n_symbols n_dup_lines n_repeat_words base_failed kept quality_probability"
     ),
-    jobs.repeated_passage_removal: "doc_id n_bytes n_removed n_spans kept_sha256",
+    jobs.repeated_passage_removal: "doc_id n_bytes n_removed n_spans kept_sha256 has_repeats kept_text",
     jobs.near_duplicate_components: "doc_id fingerprint component_id",
     jobs.page_archives: "page_id payload_bytes payload_digest record_type refers_to",
+    jobs.repeated_line_removal: "doc_id n_lines n_dropped kept_sha256",
+    jobs.periodic_runs: "doc_id n_words runs collapsed",
 }
 
 
@@ -68,6 +76,27 @@ def test_a_job_returns_one_row_for_each_row_of_its_table(job, results, data_dir)
     assert Counter(result[0].to_pylist()) == Counter(table[0].to_pylist())
 
 
+def test_the_digest_columns_equal_those_of_plain_loops(results, data_dir):
+    def found(job, *names):
+        table = results[job].result()
+        return Counter(zip(*(table.select(names) if names else table).to_pydict().values()))
+
+    def phrases(text):
+        line = f" {'  '.join(words_of(text))} "
+        counts = {label: line.count(f" {phrase.replace(' ', '  ')} ") for phrase, label in PHRASES.items()}
+        return sum(counts.values()), ",".join(sorted(label for label, count in counts.items() if count))
+
+    rows = list(zip(*pq.read_table(f"{data_dir}/documents.parquet").select(DOCUMENT_SCHEMA.names).to_pydict().values()))
+    assert found(jobs.repeated_passage_removal, *COLUMNS[jobs.repeated_passage_removal].split()[:-1]) == Counter(
+        (doc_id, size, size - len(kept), len(spans), sha256(kept).hexdigest(), bool(spans))
+        for doc_id, size, spans, kept in plain_removal(rows, 400).elements()
+    )
+    fingerprints = Counter((doc_id, f"{plain_fingerprint(text):016x}") for doc_id, text, _ in rows)
+    assert found(jobs.near_duplicate_components, "doc_id", "fingerprint") == fingerprints
+    labels = Counter((doc_id, *phrases(text)) for doc_id, text, _ in rows)
+    assert found(jobs.license_labels, "doc_id", "n_base", "base_labels") == labels
+
+
 def test_each_stage_works_on_what_the_last_one_kept(spark, data_dir, monkeypatch):
     inputs = []
 
@@ -75,7 +104,10 @@ def test_each_stage_works_on_what_the_last_one_kept(spark, data_dir, monkeypatch
         return lambda spark, docs, data_dir: inputs.append(rows_of(docs)) or stage(spark, docs, data_dir)
 
     monkeypatch.setattr(corpus_pipeline, "STAGES", [(name, watched(stage)) for name, stage in corpus_pipeline.STAGES])
-    encoded = rows_of(corpus_pipeline.run(spark, data_dir), "doc_id")
+    written = corpus_pipeline.run(spark, data_dir)
+    encoded, in_mix_order = rows_of(written, "doc_id"), sorted(inputs[-1], key=lambda row: row[-1])
+    assert [row.doc_id for row in written.orderBy("start").collect()] == [row[0] for row in in_mix_order]
+    inputs[-1] = Counter(row[:-1] for row in in_mix_order)
     assert all(set(later) <= set(earlier) for earlier, later in zip(inputs, inputs[1:]))
     raw, good, distinct, clean, mixed = (Counter(row[0] for row in rows.elements()) for rows in inputs)
     assert {JUNK, 901, 902} <= set(raw - good)
@@ -93,7 +125,7 @@ def test_a_stopped_run_goes_on_after_its_last_finished_stage(spark, data_dir, tm
         return set(Path(shared_folder(spark)).glob("*/step-*"))
 
     first, *_, last = corpus_pipeline.STAGES
-    earlier_steps = steps()
+    earlier_steps, data_dir = steps(), copytree(data_dir, f"{tmp_path}/input")
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(corpus_pipeline, "STAGES", [first, last])
         patch.setattr(corpus_pipeline, "read_token_files", stop)
@@ -105,6 +137,10 @@ def test_a_stopped_run_goes_on_after_its_last_finished_stage(spark, data_dir, tm
     assert rows_of(encoded, "doc_id") == rows_of(StoredTable(spark, tmp_path / "quality").read(), "doc_id")
     assert rows_of(encoded) == rows_of(read_token_files(spark, f"{tmp_path}/tokens/current", with_ids=False))
 
+    pq.write_table(pq.read_table(f"{data_dir}/documents.parquet")[1:], f"{data_dir}/documents.parquet")
+    with pytest.raises(InterruptedError):
+        corpus_pipeline.run(spark, data_dir, str(tmp_path))
+
 
 def test_every_stage_takes_an_empty_table(spark, data_dir, background):
     nothing = jobs.read_table(spark, data_dir, "documents").limit(0)

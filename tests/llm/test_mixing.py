@@ -80,6 +80,24 @@ def test_whole_documents_keep_their_columns_and_follow_the_mix(spark, mix, usage
     }
 
 
+def test_slots_follow_a_plain_van_der_corput_loop(mix, usage):
+    blocks = {source: -(-int(target + 0.5) // BLOCK_WORDS) for source, target in exact_targets(ROWS).items()}
+    owners = [source for source in sorted(blocks, key=lambda name: name or "") for _ in range(blocks[source])]
+    size, expected = 1 << (len(owners) - 1).bit_length(), {}
+    for slot in range(size):
+        point = sum(Fraction(slot >> bit & 1, 2 << bit) for bit in range(size.bit_length()))
+        if point * size < len(owners):
+            expected[slot] = owners[int(point * size)]
+    assert {(slot, row.source) for row in usage for slot in row.slots} == set(expected.items())
+
+
+def test_whole_documents_can_be_put_in_the_order_of_the_schedule(spark, mix, usage):
+    placed = mix.whole_documents(documents(spark, ROWS), "start").collect()
+    slots = {(row.doc_id, slot) for row in usage for slot in row.slots}
+    assert len({row.start for row in placed}) == len(placed)
+    assert {(row.doc_id, row.start // BLOCK_WORDS) for row in placed} <= slots
+
+
 def test_row_order_changes_nothing_and_no_python_runs_on_executors(spark, usage, monkeypatch):
     with recording(monkeypatch, mixing, "materialize") as steps, recording(monkeypatch, scaling, "materialize") as more:
         again = mixed(documents(spark, ROWS[::-1]).repartition(5)).usage()
