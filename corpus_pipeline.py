@@ -1,14 +1,17 @@
 """From raw documents to token files: filter, deduplicate, decontaminate, mix and encode.
 
 Each stage takes the session, the documents that the stage before it kept, and the data folder. All but the last
-return rows of their input unchanged, extra columns included, and all give an empty table for an empty one.
+return rows of their input, with any extra columns whatever their names. The mix sets one more, ``mix_position``.
+Every stage reads texts of any length whole, and gives an empty table for an empty one.
 """
 
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from labelwright.llm.decontamination import drop_contaminated
+from labelwright.llm import jobs, near_duplicates, quality
+from labelwright.llm.decontamination import MatchSettings, drop_contaminated
 from labelwright.llm.frames import freeing_shuffles
 from labelwright.llm.jobs import read_table, standard_mix, write_standard_tokens
 from labelwright.llm.near_duplicates import drop_near_duplicates
@@ -17,6 +20,9 @@ from labelwright.llm.token_files import read_token_files
 from labelwright.session import discarding_steps, new_folder
 from labelwright.sources.stored import StoredTable, replace_in_place
 
+MIX_POSITION = "mix_position"
+INPUT_TABLES = ("documents", "labels", "benchmark")
+
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what the rules or the classifier reject, which includes null and empty texts. Repeated rows fare alike."""
@@ -29,21 +35,26 @@ def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the rows that hold a benchmark item anywhere in their text. Null and empty texts stay."""
+    """Drop the rows that hold a benchmark item anywhere. Null and empty texts stay, and repeated rows fare alike."""
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each row as often as the mix takes it, at most twice. Null is a source; texts without words go."""
-    return standard_mix(docs).whole_documents(docs)
+    """Give each row as often as the mix takes it, at most twice, with its position in the schedule each time.
+
+    Null is a source, repeated rows each count, and texts without words go.
+    """
+    return standard_mix(docs).whole_documents(docs, MIX_POSITION)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str, token_dir: str | None = None) -> DataFrame:
     """Write token files and return each row's place, length and checksum in them. A null text is just the end id.
 
-    The files appear in ``<token_dir>/current`` once they are complete. By default that is a new shared folder.
+    Every row is written, repeated ones too, in the order of the mix, or by id if they were not mixed. The files
+    appear in ``<token_dir>/current`` once they are complete. By default that is a new shared folder.
     """
-    folder = replace_in_place(spark, token_dir or new_folder(spark, "tokens"), partial(write_standard_tokens, docs))
+    write = partial(write_standard_tokens, docs, order_by=MIX_POSITION if MIX_POSITION in docs.columns else "doc_id")
+    folder = replace_in_place(spark, token_dir or new_folder(spark, "tokens"), write)
     return read_token_files(spark, folder, with_ids=False)
 
 
@@ -60,18 +71,39 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
     """Apply the stages to the folder's documents. Each result is stored as Parquet and read again for the next.
 
     ``output_dir`` gets a ``StoredTable`` for each stage, and the token files under ``tokens``. Given the folder of a
-    stopped run on the same input, it goes on after the last finished stage. A stage's own intermediate tables are
-    removed when it ends.
+    stopped run, it goes on after the last finished stage, unless the input files or the settings have changed since.
+    A stage's own intermediate tables are removed when it ends.
     """
     output_dir = output_dir or new_folder(spark, "corpus")
-    docs = read_table(spark, sf_dir, "documents")
+    docs, origin = read_table(spark, sf_dir, "documents"), _describe_inputs(spark, sf_dir)
     for name, stage in STAGES:
-        table = StoredTable(spark, f"{output_dir}/{name}")
-        if not table.exists():
+        table, receipt = (StoredTable(spark, f"{output_dir}/{folder}") for folder in (name, f"receipts/{name}"))
+        if not (receipt.exists() and table.exists() and receipt.read().first() == (origin, _version(table))):
             folders = {"token_dir": f"{output_dir}/tokens"} if stage is encode else {}
             with discarding_steps(spark):
                 result = stage(spark, docs, sf_dir, **folders)
                 with freeing_shuffles(spark):
                     table.replace(result)
-        docs = table.read()
+            facts = F.lit(origin).alias("made_from"), F.lit(_version(table)).alias("version")
+            receipt.replace(spark.range(0, 1, 1, 1).select(*facts))
+        docs, origin = table.read(), _version(table)
     return docs
+
+
+def _version(table: StoredTable) -> str:
+    return table.current()[0].path.rpartition("/")[2]
+
+
+def _describe_inputs(spark: SparkSession, sf_dir: str) -> str:
+    """A checksum of the input files' names, sizes and times, and the settings of the stages."""
+    paths = [f"{sf_dir}/{name}.parquet" for name in INPUT_TABLES]
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(paths)
+    checksum = files.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0]
+    settings = [
+        (quality.MIN_WORDS, quality.REPEAT_WINDOW, quality.MAX_REPEAT_PERCENT, quality.MIN_PROBABILITY),
+        (near_duplicates.SHINGLE_WORDS, near_duplicates.MAX_DISTANCE),
+        MatchSettings(),
+        (jobs.MIX_WEIGHTS, jobs.MIX_SCALE, jobs.MIX_MAX_EPOCHS),
+        (jobs.standard_tokenizer(), jobs.END_ID),
+    ]
+    return f"{checksum} {settings}"
