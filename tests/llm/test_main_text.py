@@ -49,6 +49,35 @@ LAYOUTS = {
     ),
 }
 
+# Made-up pages after common publishing systems. The training layouts were never adjusted to these.
+BYLINE = "<a href='/u'>ann</a>"
+HELD_OUT = {
+    "blog": (
+        f"<div id=page class=site><header id=masthead><p><a href=/>Site</a><nav>{LINKS}</nav></header>"
+        f"<div id=primary><main class=site-main><article class='post hentry'><header class=entry-header><h1>{TITLE}"
+        f"</h1></header><div class=entry-content><p>{FIRST}<p>{SECOND}</div><footer>{BYLINE}</footer></article>"
+        f"<div class=comments-area><ol><li><article><footer>{BYLINE}</footer><div><p>{OTHER}</div></article></ol>"
+    ),
+    "encyclopedia": (
+        f"<div id=mw-head>{LINKS}</div><div id=content role=main><h1>{TITLE}</h1><div id=bodyContent>"
+        f"<div class=parser-output><p>{FIRST}<p>{SECOND}</div></div></div><div id=footer>{LINKS}</div>"
+    ),
+    "documentation": framed(
+        f"<div class=wrapper><aside class=toc>{LINKS}</aside><main><div class=container><div class=row>"
+        f"<div class=col>{BODY}</div></div></div></main></div>"
+    ),
+    "table": f"<table><tr><td colspan=2>{LINKS}<tr><td>{LINKS}<td>{BODY}<tr><td>{BYLINE} | {BYLINE}</table>",
+    "news": framed(
+        f"<main><article><h1>{TITLE}</h1><div class=share-tools>{LINKS}</div><div class=story-body><p>{FIRST}</p>"
+        f"<div class=ad-unit>{OTHER}</div><p>{SECOND}</p></div></article><aside><p>{OTHER}</aside></main>"
+    ),
+    "a box for each paragraph": framed(
+        f"<article><div><h1>{TITLE}</h1></div><div class=tx><p>{FIRST}</div><div class=tx><p>{SECOND}</div></article>"
+    ),
+    "teasers": framed(f"<article>{BODY}</article><section class=more><article><h3>{BYLINE}</h3><p>{OTHER}</section>"),
+    "overlay": f"<div role=dialog><p>{OTHER}<button>OK</button></div><div id=app>{framed(f'<div>{BODY}</div>')}</div>",
+}
+
 
 @pytest.fixture(scope="module")
 def labeller(spark, sample_dir):
@@ -125,6 +154,11 @@ def test_other_layouts_lose_their_furniture(spark, labeller):
     assert {row.url: row.text for row in extracted.collect()} == dict.fromkeys(LAYOUTS, f"{TITLE}\n{FIRST}\n{SECOND}")
 
 
+def test_most_layouts_that_were_never_tuned_for_give_exactly_their_article(spark, labeller):
+    extracted = extract_main_text(pages(spark, [(0, page, name) for name, page in HELD_OUT.items()]), labeller)
+    assert sum(row.text == f"{TITLE}\n{FIRST}\n{SECOND}" for row in extracted.collect()) >= 0.75 * len(HELD_OUT)
+
+
 def test_odd_rows(spark, labeller):
     paragraphs = [prose(12, seed) for seed in range(5000)]
     long_page = f"<nav>{LINKS}</nav><article><p>{'<p>'.join(paragraphs)}</article><footer>{OTHER}</footer>"
