@@ -27,6 +27,7 @@ MIX_SCALE = 1.5
 MIX_MAX_EPOCHS = 2
 TOKENIZER_FILE = "word_bpe_49k.json"
 END_ID = 2
+LONG_PASSAGE_WORDS = 51
 BOILERPLATE_LINES = LineRules(min_characters=40, min_documents=5, keep_last=True)
 
 
@@ -108,15 +109,17 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_passage_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each document lies in passages that occur twice, and the rest: its digest and its text.
 
-    In the text, a character that a cut went through is U+FFFD.
+    In the text, a character that a cut went through is U+FFFD. A document also ``has_repeats`` if a passage of
+    over 50 words occurs twice, even where that is too few bytes to be removed.
     """
-    return remove_repeated_passages(read_table(spark, data_dir, "documents")).select(
+    return remove_repeated_passages(read_table(spark, data_dir, "documents"), window_words=LONG_PASSAGE_WORDS).select(
         "doc_id",
         "n_bytes",
         (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
         F.size("spans").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
-        (F.size("spans") > 0).alias("has_repeats"),
+        "n_repeated_words",
+        (F.size("spans") + F.col("n_repeated_words") > 0).alias("has_repeats"),
         F.make_valid_utf8(F.col("kept").cast("string")).alias("kept_text"),
     )
 

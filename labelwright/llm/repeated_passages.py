@@ -8,6 +8,8 @@
 4. A task builds a collection's ``column_transform`` in sequential files. Neighbours in the suffix array whose
    common prefix is a whole window are repeats.
 5. The repeated windows go back to every place where their piece stands.
+
+The same steps find passages of some number of words, in texts whose words have each become a symbol of two bytes.
 """
 
 import uuid
@@ -23,10 +25,12 @@ from labelwright.llm.batches import map_texts, text_chunks, text_or_empty
 from labelwright.llm.column_transform import GAP, read_suffixes, write_transform
 from labelwright.llm.files import create_folder, locate
 from labelwright.llm.frames import settle
+from labelwright.llm.words import Words
 from labelwright.operators.scaling import apply_per_block, lookup
 from labelwright.session import step_folder
 
 WINDOW_BYTES = 400
+SYMBOL_BYTES = 2
 CUTS_PER_LEVEL = 8
 
 _DOCUMENT = ["id_hash", "text_hash"]
@@ -34,7 +38,9 @@ _PIECE = ["anchor", "digest"]
 _SPANS = pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()}))
 
 
-def remove_repeated_passages(docs: DataFrame, window: int = WINDOW_BYTES, collection_size: int = 8192) -> DataFrame:
+def remove_repeated_passages(
+    docs: DataFrame, window: int = WINDOW_BYTES, collection_size: int = 8192, window_words: int | None = None
+) -> DataFrame:
     """``doc_id``, ``n_bytes``, the maximal removed ``spans`` (start, end) and the ``kept`` bytes of every row.
 
     A byte of the UTF-8 text goes if it lies in a string of ``window`` bytes that also starts anywhere else, in any
@@ -43,13 +49,47 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW_BYTES, collec
     binary. A null text is empty, long texts count whole, null and shared ids are carried along, and an empty table
     gives no rows. Other columns are ignored whatever their names. ``collection_size``, the pieces per transform,
     changes the cost and not the result.
+
+    A passage of short words, or one that was wrapped differently, can escape a window of bytes. With
+    ``window_words``, ``n_repeated_words`` also counts the words in runs of that many blank-separated words that
+    occur twice. Each word of a run is compared by a hash of 14 bits, and nothing more is removed.
     """
-    if not 0 < window < 1 << 15:
-        raise ValueError("window must lie between 1 and 32,767 bytes")
+    if not all(0 < size < 1 << 15 for size in (window, SYMBOL_BYTES * (window_words or 1))):
+        raise ValueError("a window must lie between 1 and 32,767 bytes")
     identity = [F.xxhash64("doc_id").alias("id_hash"), F.xxhash64(text_or_empty()).alias("text_hash")]
     texts = docs.select("doc_id", *identity, text_or_empty().cast("binary").alias("text"))
+    spans = _repeated_spans(texts, window, collection_size)
+    if window_words:
+        symbols = settle(map_texts(docs, _word_symbols, "text binary", keep=identity))
+        by_word = _repeated_spans(symbols, SYMBOL_BYTES * window_words, collection_size)
+        spans = spans.join(by_word.select(*_DOCUMENT, _symbols_covered("spans").alias("words")), _DOCUMENT, "full")
+        spans = settle(spans)
+    extra = [F.zeroifnull("words").alias("n_repeated_words")] if window_words else []
+    marked = lookup(texts, spans, _DOCUMENT, "left").select("doc_id", *extra, "spans", "text")
+    schema = "n_bytes long, spans array<struct<start: long, end: long>>, kept binary"
+    return marked.mapInArrow(_cut_spans, f"{marked.drop('spans', 'text').schema.toNullable().toDDL()}, {schema}")
+
+
+def _word_symbols(texts: pa.Array) -> dict:
+    words = Words(texts)
+    symbols = words.hashes.astype(np.uint16) & 0x7F7F
+    return {"text": [own.tobytes() for own in np.split(symbols, words.bounds[1:-1])]}
+
 
-    places = settle(map_texts(docs, lambda chunk: cut_pieces(chunk, window), PIECE_COLUMNS, keep=identity))
+def _symbols_covered(spans: str) -> Column:
+    """How many whole symbols lie in any of some overlapping spans of bytes."""
+
+    def extend(so_far: Column, span: Column) -> Column:
+        start = F.greatest(F.ceil(span["start"] / SYMBOL_BYTES), so_far[1])
+        end = F.greatest(F.floor(span["end"] / SYMBOL_BYTES), start)
+        return F.array(so_far[0] + end - start, end)
+
+    return F.aggregate(F.sort_array(spans), F.lit([0, 0]).cast("array<long>"), extend)[0]
+
+
+def _repeated_spans(texts: DataFrame, window: int, collection_size: int) -> DataFrame:
+    """For each document that has any, the overlapping ``spans`` of its repeated windows."""
+    places = settle(map_texts(texts, lambda chunk: cut_pieces(chunk, window), PIECE_COLUMNS, keep=_DOCUMENT))
     anchors = places.groupBy("anchor").agg(F.sum("repeats").alias("uses")).where("uses > 1")
     places = settle(lookup(places, anchors, "anchor", "left_semi"))
     pieces = settle(_distinct_pieces(places, texts, window))
@@ -57,10 +97,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW_BYTES, collec
 
     start, extra = F.col("start"), (F.col("repeats") - 1) * F.col("windows")
     span = F.struct((start + F.col("low")).alias("start"), (start + F.col("high") + extra + window - 1).alias("end"))
-    spans = settle(lookup(places, repeats, _PIECE).groupBy(*_DOCUMENT).agg(F.collect_set(span).alias("spans")))
-    marked = lookup(texts, spans, _DOCUMENT, "left").select("doc_id", "spans", "text")
-    schema = "n_bytes long, spans array<struct<start: long, end: long>>, kept binary"
-    return marked.mapInArrow(_cut_spans, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, {schema}")
+    return settle(lookup(places, repeats, _PIECE).groupBy(*_DOCUMENT).agg(F.collect_set(span).alias("spans")))
 
 
 def _distinct_pieces(places: DataFrame, texts: DataFrame, window: int) -> DataFrame:
@@ -170,7 +207,7 @@ def _cut_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             kept.append(b"".join(text[start:end] for start, end in zip([0, *edges[1::2]], [*edges[::2], len(text)])))
         yield pa.record_batch(
             {
-                "doc_id": chunk["doc_id"],
+                **{name: chunk[name] for name in chunk.schema.names[:-2]},
                 "n_bytes": list(map(len, texts)),
                 "spans": pa.array(merged, _SPANS),
                 "kept": pa.array(kept, pa.binary()),

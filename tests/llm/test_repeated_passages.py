@@ -14,7 +14,7 @@ from labelwright.llm import repeated_passages
 from labelwright.llm.anchored_pieces import cut_pieces
 from labelwright.llm.column_transform import GAP, read_suffixes, write_transform
 from labelwright.llm.repeated_passages import remove_repeated_passages
-from tests.llm.corpus import ODD_ROWS, documents, numbered, prose, recording
+from tests.llm.corpus import ODD_ROWS, blank_separated, documents, numbered, prose, recording
 
 
 def plain_removal(rows, window) -> Counter:
@@ -93,3 +93,16 @@ def test_a_passage_in_countless_contexts_is_split_over_bounded_collections(spark
 
 def test_an_empty_table_gives_no_rows(spark):
     assert not removal(spark, [])
+
+
+def test_runs_of_words_are_counted_even_if_they_are_few_bytes_or_wrapped_differently(spark):
+    passages = [" ".join(map(str, range(first, first + count))) for first, count in ((0, 51), (100, 50), (200, 80))]
+    texts = [f"{prose(30, seed)} x{seed} {passages[seed % 3]} y{seed}" for seed in range(6)]
+    rows = [*numbered([*texts[:5], texts[5].replace(" ", "\n")]), *ODD_ROWS]
+    words = [blank_separated(text) for _, text, _ in rows]
+    windows = [[hash(tuple(own[start : start + 51])) for start in range(len(own) - 50)] for own in words]
+    seen = Counter(window for own in windows for window in own)
+    covered = [{at + step for at, run in enumerate(own) if seen[run] > 1 for step in range(51)} for own in windows]
+    found = remove_repeated_passages(documents(spark, rows), window_words=51).collect()
+    assert list(map(len, covered[:3])) == [51, 0, 80] and not any(row.spans for row in found if row.doc_id in range(6))
+    assert Counter(row[:2] for row in found) == Counter((row[0], len(own)) for row, own in zip(rows, covered))
