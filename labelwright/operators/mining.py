@@ -14,13 +14,13 @@ an index of their repeats. A larger scope is mined by the sorts and joins of
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from labelwright.functions import substrings, text
 from labelwright.operators import witnesses
 from labelwright.operators.containment import GRAM, MIN_TOKEN_LENGTH, TOKEN, key_slice
-from labelwright.operators.labels import distinct_labels
+from labelwright.operators.labels import distinct_labels, fill_labels, normalize_labels
 from labelwright.operators.scaling import (
     Tiles,
     apply_per_block,
@@ -29,6 +29,7 @@ from labelwright.operators.scaling import (
     group_sizes,
     lookup,
     materialize,
+    materialize_with,
     only_scopes,
     own_block,
     tile,
@@ -91,26 +92,30 @@ def mine_vocabulary(rows: DataFrame, limits: MiningLimits = MiningLimits()) -> D
 
 def sample_vocabulary(rows: DataFrame, may_miss_percent: int) -> DataFrame:
     """Rows of ``mine_vocabulary``: in every scope, provably all but ``may_miss_percent`` of them."""
-    keys = _keys(rows)
-    return witnesses.sample_tokens(keys.drop("spellings"), _respelled(keys).select(*TOKEN), may_miss_percent)
+    keys, _ = _keys(rows)
+    return witnesses.sample_tokens(keys.drop("is_respelled"), _respelled(keys).select(*TOKEN), may_miss_percent)
 
 
-def _keys(rows: DataFrame) -> DataFrame:
-    """The distinct keys that are long enough to hold a token, with their number of ``spellings`` and a ``key_id``."""
-    keys = distinct_labels(rows).groupBy("scope_id", "input_key").agg(F.count("*").alias("spellings"))
-    keys = materialize(keys.withColumn("key_id", F.monotonically_increasing_id()))
-    return keys.where(F.length("input_key") >= MIN_TOKEN_LENGTH)
+def _work() -> Column:
+    return F.sum(F.length("input_key") * F.ceil(F.length("input_key") / PLAIN_KEY_LENGTH))
+
+
+def _keys(rows: DataFrame) -> tuple[DataFrame, int]:
+    """The distinct keys that can hold a token, with a ``key_id`` and ``is_respelled``; and the work of all scopes."""
+    is_respelled = (F.min("input_label") != F.max("input_label")).alias("is_respelled")
+    keys = normalize_labels(fill_labels(rows)).groupBy("scope_id", "input_key").agg(is_respelled)
+    keys, work = materialize_with(keys.withColumn("key_id", F.monotonically_increasing_id()), _work())
+    return keys.where(F.length("input_key") >= MIN_TOKEN_LENGTH), work
 
 
 def _respelled(keys: DataFrame) -> DataFrame:
-    return keys.where(F.col("spellings") > 1).select("scope_id", "input_key", F.col("input_key").alias("token"))
+    return keys.where("is_respelled").select("scope_id", "input_key", F.col("input_key").alias("token"))
 
 
 def _mine_in_blocks(rows: DataFrame, limits: MiningLimits) -> tuple[DataFrame, DataFrame | None]:
     """The tokens of the scopes within the limits and of all respelled keys, and the keys of any other scopes."""
-    keys, length = _keys(rows), F.length("input_key")
-    work = F.sum(length * F.ceil(length / PLAIN_KEY_LENGTH))
-    blocks = F.greatest(blocks_for(work, limits.characters_per_block), F.lit(2))
+    keys, all_work = _keys(rows)
+    blocks = F.greatest(blocks_for(_work(), limits.characters_per_block), F.lit(2))
     sizes = keys.groupBy("scope_id").agg(blocks.alias("blocks"))
     fits = F.col("blocks") <= limits.blocks
     own = own_block("blocks", "input_key")
@@ -129,4 +134,5 @@ def _mine_in_blocks(rows: DataFrame, limits: MiningLimits) -> tuple[DataFrame, D
     places = apply_per_block([dealt], ["scope_id", "low", "high"], mine, "input_key string, start int, length int")
     mined = places.select("scope_id", "input_key", key_slice("start", "length").alias("token"))
     large = sizes.where(~fits)
-    return mined.unionByName(_respelled(keys)), None if large.isEmpty() else only_scopes(keys.drop("spellings"), large)
+    all_fit = max(all_work / limits.characters_per_block, 2) <= limits.blocks or large.isEmpty()
+    return mined.unionByName(_respelled(keys)), None if all_fit else only_scopes(keys.drop("is_respelled"), large)
