@@ -27,6 +27,7 @@ from labelwright.llm.words import Words
 LEAF_BUCKETS = 32
 WORD_BUCKETS = 128
 MOST_COUNTED = 4
+BLOCKS_AT_ONCE = 512
 
 PAGES_PER_STEP = 16
 TRAINING_BLOCKS = 96
@@ -43,6 +44,11 @@ class PackedBlocks(NamedTuple):
     def vectors(self) -> np.ndarray:
         return np.concatenate([self.words, self.shape, np.unpackbits(self.paths, axis=1)], axis=1, dtype=np.float32)
 
+    def __matmul__(self, weights: np.ndarray) -> np.ndarray:
+        """The vectors times a matrix. They are unpacked a few at a time, so a page of any length stays small."""
+        parts = (np.array_split(part, len(part) // BLOCKS_AT_ONCE + 1) for part in self)
+        return np.concatenate([PackedBlocks(*some).vectors() @ weights for some in zip(*parts)])
+
 
 def fit_block_labeller(
     pages: DataFrame,
@@ -127,7 +133,7 @@ def label_blocks(labeller: Weights, pages: Sequence[list[Block]]) -> list[np.nda
     sizes = np.frexp(lengths)[1]
     for size in np.unique(sizes):
         chosen = np.flatnonzero(sizes == size)
-        logits = Reading(labeller, pack_blocks([pages[page] for page in chosen]).vectors(), lengths[chosen]).logits
+        logits = Reading(labeller, pack_blocks([pages[page] for page in chosen]), lengths[chosen]).logits
         labels.update(zip(chosen.tolist(), np.split(logits > 0, bounds_of(lengths[chosen])[1:-1])))
     return [labels[page] for page in range(len(pages))]
 

@@ -266,11 +266,12 @@ def _average_descents(shards: DataFrame, start: Weights, rate: float, seed: int,
         # Whole numbers add up alike in whichever order tasks finish. The last one is the shard's own weight.
         flat = np.concatenate([*(values.ravel() for values in descent.weights.values()), [1.0]])
         units = np.rint(flat * (seen / tokens_per_shard * 2**32)).astype(np.int64)
-        yield pa.record_batch({"place": np.arange(len(units)), "units": units})
+        if seen:
+            yield pa.record_batch({"place": np.arange(len(units)), "units": units})
 
     sums = shards.mapInArrow(descend, "place long, units long").groupBy("place").agg(F.sum("units").alias("units"))
     units = sums.toArrow().sort_by("place")["units"].to_numpy()
-    if not len(units) or not units[-1]:
+    if not len(units):
         return start
     parts = np.split((units / units[-1]).astype(np.float32), bounds_of([old.size for old in start.values()])[1:])
     return {name: part.reshape(old.shape) for (name, old), part in zip(start.items(), parts)}

@@ -82,7 +82,7 @@ def test_whole_documents_keep_their_columns_and_follow_the_mix(spark, mix, usage
 
 def test_slots_follow_a_plain_van_der_corput_loop(mix, usage):
     blocks = {source: -(-int(target + 0.5) // BLOCK_WORDS) for source, target in exact_targets(ROWS).items()}
-    owners = [source for source in sorted(blocks, key=lambda name: name or "") for _ in range(blocks[source])]
+    owners = [source for source in [None, *sorted(blocks.keys() - {None})] for _ in range(blocks[source])]
     size, expected = 1 << (len(owners) - 1).bit_length(), {}
     for slot in range(size):
         point = sum(Fraction(slot >> bit & 1, 2 << bit) for bit in range(size.bit_length()))
