@@ -66,7 +66,6 @@ def test_the_rows_that_meet_in_the_join_grow_far_slower_than_the_pairs(spark, mo
 
     monkeypatch.setattr(Tiles, "join", counting)
     neighbours.near_keys(spark.createDataFrame(keys, "scope_id long, key string"))
-    print(met)
     assert all(met[larger] < 2.5 * met[smaller] for smaller, larger in pairwise(sizes))
     assert met[8000] < 100 * 8000
 
