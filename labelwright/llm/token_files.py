@@ -43,7 +43,7 @@ def write_token_files(
     segment_text_bytes: int = 1 << 20,
     order_by: str = "doc_id",
 ) -> None:
-    """Encode every whole ``text``, append ``end_id``, and write the ids to the new ``folder``, by ascending ``order_by``.
+    """Encode every whole ``text``, append ``end_id``, and write the ids to the new ``folder`` by ``order_by``.
 
     A null or empty text is just the end id. A long text stays in one segment. Null ids come first, and rows that
     share an id are all written, in the order of their texts' hashes. Other columns are ignored whatever their
