@@ -101,7 +101,7 @@ def test_whole_documents_can_be_put_in_the_order_of_the_schedule(spark, mix, usa
 def test_row_order_changes_nothing_and_no_python_runs_on_executors(spark, usage, monkeypatch):
     with recording(monkeypatch, mixing, "materialize") as steps, recording(monkeypatch, scaling, "materialize") as more:
         again = mixed(documents(spark, ROWS[::-1]).repartition(5)).usage()
-    assert rows_of(again) == Counter(map(tuple, usage))
+    assert sorted(map(repr, again.collect())) == sorted(map(repr, usage))
     plans = " ".join(step._jdf.queryExecution().optimizedPlan().toString() for step in [*steps, *more, again])
     assert not any(name in plans for name in ("Python", "Pandas", "Arrow"))
 
