@@ -4,7 +4,7 @@ from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -26,10 +26,13 @@ def materialize(frame: DataFrame, reader: SparkSession | None = None) -> DataFra
 
 
 def materialize_with(frame: DataFrame, figure: Column) -> tuple[DataFrame, int]:
-    """``materialize``, and a count or sum over all rows, or 0. The write adds it up on its way, which saves a job."""
-    observation = Observation()
-    stored = materialize(frame.observe(observation, figure.alias("figure")))
-    return stored, observation.get["figure"] or 0
+    """``materialize``, and a count or sum over all stored rows, or 0.
+
+    An ``Observation`` would save the second read. But in Spark 4.1 using one makes the session unserialisable,
+    and with it every MLlib model that the caller has fitted there.
+    """
+    stored = materialize(frame)
+    return stored, stored.agg(figure).first()[0] or 0
 
 
 def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str] | str, how: str = "inner") -> DataFrame:
