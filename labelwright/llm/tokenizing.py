@@ -1,5 +1,6 @@
 """Token ids from a ``tokenizers`` vocabulary, with each distinct word encoded only once."""
 
+import json
 from collections.abc import Callable
 
 import numpy as np
@@ -16,16 +17,25 @@ WORDS_PER_CALL = 512
 PLAIN_WORD = "^[A-Za-zÀ-ÖØ-öø-ÿ]+$"
 TRAILING_MARKS = ".,;:!?#$%&*)"
 
-# Made-up text with every kind of blank, and the things that tokenizers tend to attach to one.
-_PROBE = " It's  a\ttest,\n\nof 12 34 (É́) ́x\r\n\x0b\x0c'll ΟΣ ... -- End!! Élan.) Fine*# end "
+# Steps as a tokenizer file declares them. These normalizers change a word without regard to its neighbours.
+LOWER_CASE = {"type": "Lowercase"}
+LOCAL_NORMALIZERS = (LOWER_CASE, {"type": "NFC"}, {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "})
+# These pre-tokenizers drop all blanks, and part letters from the marks after them.
+WORDS_AND_MARKS = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+WORD_SPLITTERS = (
+    {"type": "Whitespace"},
+    {"type": "BertPreTokenizer"},
+    {"type": "Split", "pattern": {"Regex": WORDS_AND_MARKS}, "behavior": "Removed", "invert": True},
+)
+# These treat each piece of an earlier step alike, wherever it stands.
+PIECE_STEPS = ("ByteLevel", "Digits", "Punctuation", "Split")
 
 
 class TextEncoder:
     """Gives the ids of ``Tokenizer.encode(text, add_special_tokens=False)``.
 
-    If the vocabulary ignores case and blanks, and merges nothing across them or from letters to the marks after
-    them, a text's ids are those of its words and marks in turn. They are then remembered in a table of bounded size,
-    which changes the cost and never the ids.
+    Where the tokenizer ``encodes_words_apart``, a text's ids are those of its words and marks in turn. They are
+    then remembered in a table of bounded size, which changes the cost and never the ids.
     """
 
     def __init__(self, definition: str) -> None:
@@ -36,7 +46,7 @@ class TextEncoder:
         suffix, vocabulary = getattr(self.tokenizer.model, "end_of_word_suffix", None), self.tokenizer.get_vocab()
         self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
         self.ends_word[[number for token, number in vocabulary.items() if suffix and token.endswith(suffix)]] = True
-        self.by_word = self._encode_by_word(pa.array([_PROBE])).values == self._encode_texts([_PROBE]).values
+        self.by_word = encodes_words_apart(json.loads(definition))
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text."""
@@ -77,6 +87,36 @@ class TextEncoder:
         return pa.array(ids, pa.list_(pa.uint32()))
 
 
+def encodes_words_apart(declared: dict) -> bool:
+    """Whether a tokenizer file shows that case, blanks and neighbouring words play no part in a word's ids.
+
+    A step that is not known to be harmless makes the answer no, and whole texts are then encoded.
+    """
+    normalizers = _steps(declared.get("normalizer"), "normalizers")
+    splitter, *later = _steps(declared.get("pre_tokenizer"), "pretokenizers") or [None]
+    return (
+        LOWER_CASE in normalizers
+        and all(step in LOCAL_NORMALIZERS for step in normalizers)
+        and splitter in WORD_SPLITTERS
+        and all(step["type"] in PIECE_STEPS for step in later)
+        and not declared["model"].get("dropout")
+        and all(_survives_splitting(token["content"]) for token in declared.get("added_tokens", ()))
+    )
+
+
+def _steps(step: dict | None, members: str) -> list[dict]:
+    """A declared step as a flat list, with sequences replaced by their ``members``."""
+    if step and step["type"] == "Sequence":
+        return [inner for member in step[members] for inner in _steps(member, members)]
+    return [step] if step else []
+
+
+def _survives_splitting(added_token: str) -> bool:
+    """Added tokens are matched first, so one must neither span words nor fit in a word that gets ``_simplified``."""
+    others = [char for char in added_token if not char.isalpha() and char not in TRAILING_MARKS]
+    return bool(others) and not any(map(str.isspace, others))
+
+
 def _word_by_word(texts: pa.Array, encode: Callable[[pa.Array], pa.ListArray]) -> pa.ListArray:
     """Each text's ids, put together from what ``encode`` gives for the distinct words."""
     split = pc.ascii_split_whitespace(texts.cast(pa.string()))

@@ -10,7 +10,7 @@ import pyarrow as pa
 import pytest
 from hypothesis import example, given, settings
 from hypothesis import strategies as st
-from tokenizers import Tokenizer
+from tokenizers import AddedToken, Tokenizer, normalizers, pre_tokenizers
 
 from labelwright.llm import simple8b, tokenizing
 from labelwright.llm.token_files import pack_segment, read_token_files, unpack_segment, write_token_files
@@ -48,6 +48,30 @@ def test_remembered_words_give_the_ids_of_whole_texts(encoder, texts):
     assert encoder.by_word and encoder.encode(pa.array(texts, pa.string())).to_pylist() == expected
 
 
+@pytest.mark.parametrize(
+    ("steps", "added_tokens", "by_word"),
+    [
+        ({"pre_tokenizer": pre_tokenizers.Whitespace()}, [], True),
+        ({"pre_tokenizer": pre_tokenizers.BertPreTokenizer()}, ["[SEP]"], True),
+        ({"pre_tokenizer": pre_tokenizers.WhitespaceSplit()}, [], False),
+        ({"normalizer": normalizers.NFC()}, [], False),
+        ({"normalizer": normalizers.Sequence([normalizers.Lowercase(), normalizers.Replace("w y", "wy")])}, [], False),
+        ({}, ["new york"], False),
+        ({}, ["etc."], False),
+        ({}, [AddedToken("York", normalized=False)], False),
+    ],
+)
+def test_the_declared_steps_decide_whether_words_are_encoded_apart(encoder, steps, added_tokens, by_word):
+    tokenizer = Tokenizer.from_str(encoder.tokenizer.to_str())
+    for name, step in steps.items():
+        setattr(tokenizer, name, step)
+    tokenizer.add_tokens(added_tokens)
+    texts = ["In New York, etc. [SEP] it's", " a\ttest,\n\nof 12 34 (\u00c9\u0301) \u0301x\r\n\x0b\x0c End!! Fine*# ", ""]
+    changed = tokenizing.TextEncoder(tokenizer.to_str())
+    expected = [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+    assert changed.by_word == by_word and changed.encode(pa.array(texts)).to_pylist() == expected
+
+
 def test_forgetting_words_changes_no_ids(encoder, monkeypatch):
     monkeypatch.setattr(tokenizing, "REMEMBERED_BYTES", 2000)
     for text in (prose(400, seed) for seed in range(6)):
