@@ -15,6 +15,9 @@ REACH = 2
 CONTEXT = [place for place in range(2 * REACH + 1) if place != REACH]
 STRIP_LENGTH = 32
 STRIPS_PER_BATCH = 32
+# BLAS has faster routines for small matrices, so a batch is multiplied in this many slabs.
+SLABS_PER_BATCH = 4
+_NEIGHBOURS = np.add.outer(np.arange(STRIP_LENGTH), CONTEXT)
 
 # The input that stands beyond the ends of a text, and the target of a position that is only padding.
 BOUNDARY = 0
@@ -27,6 +30,7 @@ class Pass(NamedTuple):
     context: np.ndarray
     hidden: np.ndarray
     gates: np.ndarray
+    gated: np.ndarray
     odds: list[np.ndarray]
     totals: list[np.ndarray]
 
@@ -62,60 +66,81 @@ def as_strips(rows: np.ndarray, vectors: np.ndarray, classes: np.ndarray) -> tup
 
 def forward(weights: Weights, inputs: np.ndarray, groups: np.ndarray) -> Pass:
     """The odds of every group at each position, and of every member of the position's given group."""
-    vectors = weights["vectors"].take(inputs, axis=0)
-    context = np.concatenate([vectors[:, place : place + STRIP_LENGTH] for place in CONTEXT], axis=2)
-    context = context.reshape(len(groups), -1)
-    hidden, gates = np.tanh(context @ weights["hidden"] + weights["hidden_bias"]), weights["gates"].take(groups, axis=0)
-    odds = [hidden @ weights["group"], (hidden * gates) @ weights["member"]]
+    context = weights["vectors"].take(inputs.take(_NEIGHBOURS, axis=1), axis=0).reshape(len(groups), -1)
+    hidden, gates = _product(context, weights["hidden"]), weights["gates"].take(groups, axis=0)
+    hidden += weights["hidden_bias"]
+    gated = np.tanh(hidden, out=hidden) * gates
+    odds = [_product(hidden, weights["group"]), _product(gated, weights["member"])]
     for logits, bias in zip(odds, (weights["group_bias"], weights["member_bias"].take(groups, axis=0))):
         logits += bias
-        np.exp(np.clip(logits, -40, 40, out=logits), out=logits)
-    return Pass(context, hidden, gates, odds, [level @ np.ones(level.shape[1], level.dtype) for level in odds])
+        np.exp(logits.clip(-40, 40, out=logits), out=logits)
+    return Pass(context, hidden, gates, gated, odds, [level @ np.ones(level.shape[1], level.dtype) for level in odds])
 
 
 def log_chances(weights: Weights, inputs: np.ndarray, targets: np.ndarray) -> np.ndarray:
     """The log-probability of the target class at each position of any number of strips."""
-    logs = np.zeros(targets.shape)
+    choices = np.divmod(targets.ravel(), weights["member"].shape[1])
+    chances = np.ones(targets.size)
     for start in range(0, len(inputs), STRIPS_PER_BATCH):
-        batch = slice(start, start + STRIPS_PER_BATCH)
-        choices = np.divmod(targets[batch].ravel(), weights["member"].shape[1])
-        layers = forward(weights, inputs[batch], choices[0])
+        batch = slice(start * STRIP_LENGTH, (start + STRIPS_PER_BATCH) * STRIP_LENGTH)
+        layers = forward(weights, inputs[start : start + STRIPS_PER_BATCH], choices[0][batch])
         for odds, totals, chosen in zip(layers.odds, layers.totals, choices):
-            logs[batch] += np.log(odds[np.arange(len(odds)), chosen] / totals).reshape(-1, STRIP_LENGTH)
-    return logs
+            chances[batch] *= odds.take(_cells(odds, chosen[batch])) / totals
+    return np.log(chances).reshape(targets.shape)
 
 
 def gradients(weights: Weights, inputs: np.ndarray, targets: np.ndarray) -> Weights:
     """The gradient of the mean cross-entropy over some strips."""
     groups, members = np.divmod(targets.ravel(), weights["member"].shape[1])
-    context, hidden, gates, errors, sums = forward(weights, inputs, groups)
+    context, hidden, gates, gated, errors, sums = forward(weights, inputs, groups)
     shares = (groups >= 0).astype(hidden.dtype) / max(int(np.count_nonzero(groups >= 0)), 1)
     for error, totals, chosen in zip(errors, sums, (groups, members)):
         error *= (shares / totals)[:, None]
-        error[np.arange(len(error)), chosen] -= shares
+        error.ravel()[_cells(error, chosen)] -= shares
     (group_error, member_error), ones = errors, np.ones(len(groups), hidden.dtype)
-    gated_error = member_error @ weights["member"].T
-    hidden_error = (group_error @ weights["group"].T + gated_error * gates) * (1 - hidden * hidden)
+    gated_error, hidden_error = _product(member_error, weights["member"].T), _product(group_error, weights["group"].T)
+    hidden_error += gated_error * gates
+    hidden_error *= 1 - hidden * hidden
+    gated_error *= hidden
 
     size = weights["vectors"].shape[1]
     vector_error = np.zeros((*inputs.shape, size), hidden.dtype)
-    for place, part in zip(CONTEXT, np.split(weights["hidden"], len(CONTEXT))):
-        vector_error[:, place : place + STRIP_LENGTH] += (hidden_error @ part.T).reshape(len(inputs), -1, size)
-    cells = (inputs.reshape(-1, 1) * size + np.arange(size)).ravel()
+    for place, part in zip(CONTEXT, weights["hidden"].reshape(len(CONTEXT), size, -1)):
+        vector_error[:, place : place + STRIP_LENGTH] += _product(hidden_error, part.T).reshape(len(inputs), -1, size)
+    cells = np.arange(weights["vectors"].size).reshape(-1, size).take(inputs, axis=0).ravel()
     by_vector = np.bincount(cells, vector_error.ravel(), weights["vectors"].size).astype(hidden.dtype)
-    in_group = np.eye(len(weights["gates"]), dtype=hidden.dtype).take(groups, axis=0).T
+    in_group = np.eye(len(weights["gates"]), dtype=hidden.dtype).take(groups, axis=0)
     return {
         "vectors": by_vector.reshape(-1, size),
-        "hidden": context.T @ hidden_error,
+        "hidden": _outer_sum(context, hidden_error),
         "hidden_bias": ones @ hidden_error,
-        "group": hidden.T @ group_error,
+        "group": _outer_sum(hidden, group_error),
         "group_bias": ones @ group_error,
-        "gates": in_group @ (gated_error * hidden),
-        "member": (hidden * gates).T @ member_error,
-        "member_bias": in_group @ member_error,
+        "gates": _outer_sum(in_group, gated_error),
+        "member": _outer_sum(gated, member_error),
+        "member_bias": _outer_sum(in_group, member_error),
     }
 
 
+def _cells(table: np.ndarray, columns: np.ndarray) -> np.ndarray:
+    """The flat index of one column in each row."""
+    return np.arange(0, table.size, table.shape[1]) + columns
+
+
+def _slabs(rows: np.ndarray) -> np.ndarray:
+    return rows.reshape(SLABS_PER_BATCH, -1, rows.shape[1])
+
+
+def _product(rows: np.ndarray, matrix: np.ndarray) -> np.ndarray:
+    """``rows @ matrix``, slab by slab."""
+    return (_slabs(rows) @ np.ascontiguousarray(matrix)).reshape(len(rows), -1)
+
+
+def _outer_sum(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """``left.T @ right``, slab by slab."""
+    return (_slabs(left).swapaxes(1, 2) @ _slabs(right)).sum(axis=0)
+
+
 class Descent:
     """Training from a copy of some weights. A step moves only the vectors that its batch uses, by AdaGrad."""
 
@@ -127,10 +152,14 @@ class Descent:
     def learn(self, inputs: np.ndarray, targets: np.ndarray) -> None:
         """One pass over some strips, in random order."""
         table, rate = self.weights["vectors"], 20 * self._layers.rate
+        numbers = np.empty(len(table), np.intp)
         for batch in np.array_split(self._rng.permutation(len(inputs)), -(-len(inputs) // STRIPS_PER_BATCH)):
-            used, renumbered = np.unique(inputs[batch], return_inverse=True)
-            steps = gradients(self.weights | {"vectors": table[used]}, renumbered, targets[batch])
+            strips, is_used = inputs[batch], np.zeros(len(table), bool)
+            is_used[strips] = True
+            used = np.flatnonzero(is_used)
+            numbers[used], vectors = np.arange(len(used)), table.take(used, axis=0)
+            steps = gradients(self.weights | {"vectors": vectors}, numbers.take(strips), targets[batch])
             moves = steps.pop("vectors")
             self._layers.step(steps)
-            self._squares[used] += np.einsum("ij,ij->i", moves, moves) / moves.shape[1]
-            table[used] -= moves * (rate / np.sqrt(self._squares[used]))[:, None]
+            squares = self._squares.take(used) + np.einsum("ij,ij->i", moves, moves) / moves.shape[1]
+            self._squares[used], table[used] = squares, vectors - moves * (rate / np.sqrt(squares))[:, None]
