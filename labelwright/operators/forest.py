@@ -122,11 +122,14 @@ def predict(forests: DataFrame, vectors: DataFrame, identity: Sequence[str], pro
     counted = vectors.select("scope_id").unionByName(forests.select(*BATCH), allowMissingColumns=True)
     blocks = blocks_for(F.count_if(F.col("batch").isNull()), VECTORS_PER_SCORING_BLOCK).alias("blocks")
     grid = counted.groupBy("scope_id").agg(blocks, F.count("batch").cast("int").alias("batches")).where("batches > 0")
+    # As one column, the grid is the same table for both sides, so Spark ships it once.
+    grid = grid.select("scope_id", F.array("blocks", "batches").alias("_grid"))
+    block_count, batch_count = F.col("_grid")[0], F.col("_grid")[1]
     batches = forests.select(*BATCH, "trees", "flag_names", "cuts", "nodes")
-    placed = lookup(vectors, grid, "scope_id").withColumn("block", own_block("blocks", *identity))
+    placed = lookup(vectors, grid, "scope_id").withColumn("block", own_block(block_count, *identity))
     sides = [
-        placed.withColumn("batch", every_block("batches")),
-        lookup(batches, grid, "scope_id").withColumn("block", every_block("blocks")),
+        placed.withColumn("batch", every_block(batch_count)).drop("_grid"),
+        lookup(batches, grid, "scope_id").withColumn("block", every_block(block_count)).drop("_grid"),
     ]
 
     def count_votes(block: pa.Table, stored: pa.Table) -> dict:

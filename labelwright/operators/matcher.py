@@ -12,7 +12,7 @@ from labelwright.operators.dictionary import restore_target_labels
 from labelwright.operators.forest import ForestSettings
 from labelwright.operators.labels import KEY, distinct_keys, labelled, normalize_labels, truth_counts
 from labelwright.operators.matching import NOMINATING_MEASURES, attach_candidates, nominate, overlap_features
-from labelwright.operators.scaling import lookup, materialize, spread, top_rows
+from labelwright.operators.scaling import lookup, materialize, top_rows
 
 MATCHER_FOREST = ForestSettings(trees=500)
 MATCHER_FEATURES = ("lcs_len", "key_len", "lcs_ratio", "is_damerau", "is_jaccard", "is_jaro_winkler")
@@ -49,7 +49,7 @@ def label_matches(candidates: DataFrame) -> DataFrame:
 
 def featured_nominations(rows: DataFrame, dictionary: DataFrame, farthest_damerau: bool = False) -> DataFrame:
     """The nominations for the rows' distinct keys with the matcher's features, computed once and stored."""
-    nominations = spread(nominate(distinct_keys(rows), dictionary, farthest_damerau), *KEY)
+    nominations = nominate(distinct_keys(rows), dictionary, farthest_damerau)
     return materialize(encode_measure(overlap_features(nominations)))
 
 

@@ -30,7 +30,16 @@ from labelwright.functions.measures import (
 from labelwright.operators import shelves
 from labelwright.operators.dictionary import restore_target_labels
 from labelwright.operators.labels import KEY, consensus_labels, distinct_keys, normalize_labels
-from labelwright.operators.scaling import apply_per_block, blocks_for, lookup, materialize, only_scopes, tile, top_rows
+from labelwright.operators.scaling import (
+    apply_per_block,
+    blocks_for,
+    lookup,
+    materialize,
+    only_scopes,
+    spread_groups,
+    tile,
+    top_rows,
+)
 
 # The measures that nominate candidates, and the prefix of their columns in wide tables.
 NOMINATING_MEASURES = {JARO_WINKLER: "jaro_winkler", DAMERAU: "damerau", JACCARD: "jaccard"}
@@ -52,7 +61,8 @@ def top_entries(
     """The ``count`` best entries for each distinct ``scope_id, input_key`` and measure, even at score 0.
 
     ``dictionary`` is the result of ``distinct_targets``. Adds ``measure, mapped_label, mapped_key,
-    target_ord, score, match_rank``; keys of a scope without entries give no rows.
+    target_ord, score, match_rank``; keys of a scope without entries give no rows. The result is spread
+    over all cores, so costly expressions can follow without another shuffle.
     """
     unknown = set(measures) - set(MEASURES)
     if unknown:
@@ -121,7 +131,7 @@ def _search_tiles(
     tiles = tile(keys, entries, on, keys_per_tile, entries_per_tile)
     schema = "input_key string, measure string, mapped_label string, mapped_key string, target_ord long, score double"
     winners = apply_per_block([tiles.left, tiles.right], tiles.keys, tile_winners, schema)
-    return top_candidates(winners.drop(*tiles.keys[1:]), count)
+    return top_candidates(spread_groups(winners.drop(*tiles.keys[1:]), *KEY), count)
 
 
 def top_candidates(scores: DataFrame, count: int = 1) -> DataFrame:

@@ -77,6 +77,11 @@ def spread(frame: DataFrame, *identity: Column | str) -> DataFrame:
     return frame.repartition(_task_count(frame.sparkSession), F.xxhash64(*identity))
 
 
+def spread_groups(frame: DataFrame, *keys: str) -> DataFrame:
+    """Like ``spread``, for groups of bounded size. A window or join on ``keys`` then needs no shuffle of its own."""
+    return frame.repartition(_task_count(frame.sparkSession), *keys)
+
+
 def blocks_for(size: Column | str, block_size: int) -> Column:
     """How many blocks it takes to hold ``size`` items; at least one."""
     return F.greatest(F.ceil(column(size) / block_size), F.lit(1)).cast("int")
@@ -101,8 +106,7 @@ class Tiles(NamedTuple):
 
     def join(self) -> DataFrame:
         """Join within tiles, on all cores, by a merge join: it can spill, and trusts no size estimate."""
-        left = self.left.repartition(_task_count(self.left.sparkSession), *self.keys)
-        return left.join(self.right.hint("merge"), self.keys)
+        return spread_groups(self.left, *self.keys).join(self.right.hint("merge"), self.keys)
 
 
 def group_sizes(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
