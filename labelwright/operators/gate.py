@@ -95,13 +95,18 @@ def gate_readiness(train: DataFrame) -> DataFrame:
 
 
 def prepare_gate(
-    train: DataFrame, rows: DataFrame | None = None, mined_only: bool = False, needs_tokens: bool = False
+    train: DataFrame,
+    rows: DataFrame | None = None,
+    mined_only: bool = False,
+    needs_tokens: bool = False,
+    dictionary: DataFrame | None = None,
 ) -> GateData:
     """Mine the labelled rows of ``train``, and encode them together with any ``rows`` to be scored.
 
-    Scopes whose examples lack a class are left out. A token's flag is set if the key contains it. With
-    ``mined_only``, training sets it only if the label mined it, and skips labels that mine nothing. A scope
-    without any token then learns from shape alone, unless it ``needs_tokens``.
+    Scopes whose examples lack a class are left out, and so are those without an entry in ``dictionary``, if
+    one is given. A token's flag is set if the key contains it. With ``mined_only``, training sets it only if the
+    label mined it, and skips labels that mine nothing. A scope without any token then learns from shape alone,
+    unless it ``needs_tokens``.
     """
     labels, in_training = _count_labels(train, rows), F.col("train_rows") > 0
     if mined_only:
@@ -110,11 +115,11 @@ def prepare_gate(
         examples = with_vocabulary_size(attach_tokens(labels.where(in_training), mined), vocabulary)
         by_shape = (F.col("vocabulary_size") == 0) & F.lit(not needs_tokens)
         examples = materialize(_assemble(examples.where((F.size("tokens") > 0) | by_shape)))
-        scopes = _scopes_with_both_classes(examples)
+        scopes = _trainable_scopes(examples, dictionary)
         vocabulary, examples, labels = (only_scopes(table, scopes) for table in (vocabulary, examples, labels))
         to_score = materialize(_encode(labels.where("wanted"), vocabulary))
         return GateData(scopes.drop("catch_all_rows"), vocabulary, examples, to_score)
-    scopes = _scopes_with_both_classes(labels)
+    scopes = _trainable_scopes(labels, dictionary)
     labels = only_scopes(labels, scopes)
     return _encode_once(labels, scopes, materialize(mine_vocabulary(labels.where(in_training))))
 
@@ -236,12 +241,19 @@ def _count_labels(train: DataFrame, rows: DataFrame | None) -> DataFrame:
     return materialize(fill_labels(sightings).groupBy(*LABEL).agg(*counts))
 
 
-def _scope_sizes(labels: DataFrame) -> DataFrame:
-    return labels.groupBy("scope_id").agg(*(F.sum(name).alias(name) for name in ("train_rows", "catch_all_rows")))
+def _scope_sizes(labels: DataFrame, *figures: Column) -> DataFrame:
+    sizes = (F.sum(name).alias(name) for name in ("train_rows", "catch_all_rows"))
+    return labels.groupBy("scope_id").agg(*sizes, *figures)
 
 
-def _scopes_with_both_classes(labels: DataFrame) -> DataFrame:
-    return materialize(_scope_sizes(labels).where("catch_all_rows BETWEEN 1 AND train_rows - 1"))
+def _trainable_scopes(labels: DataFrame, dictionary: DataFrame | None) -> DataFrame:
+    """The sizes of the scopes with both classes. Any entries are counted in the same grouping, which saves a join."""
+    if dictionary is None:
+        sizes = _scope_sizes(labels)
+    else:
+        both = labels.unionByName(dictionary.select("scope_id", "target_label"), allowMissingColumns=True)
+        sizes = _scope_sizes(both, F.count("target_label").alias("entries")).where("entries > 0").drop("entries")
+    return materialize(sizes.where("catch_all_rows BETWEEN 1 AND train_rows - 1"))
 
 
 def _encode_once(labels: DataFrame, scopes: DataFrame, vocabulary: DataFrame) -> GateData:

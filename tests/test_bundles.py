@@ -20,7 +20,7 @@ from labelwright import (
     training,
 )
 from labelwright.functions import draws
-from labelwright.operators.gate import fit_gate, predict_gate
+from labelwright.operators.gate import fit_gate, predict_gate, prepare_gate
 from labelwright.operators.mapper import require_same_probabilities, run_training
 from labelwright.sources import bundles
 from tests import awkward
@@ -94,6 +94,15 @@ def test_a_gate_without_tokens_learns_from_shape(spark, mined_only):
     assert rows_of(predict_gate(gate, rows), "input_label", "pred_catch_all") == {("ABC", 0): 10, ("X-1!", 1): 10}
 
 
+@pytest.mark.parametrize("mined_only", [False, True])
+def test_a_scope_needs_labels_and_entries_for_a_gate(spark, labels, mined_only):
+    entries = frame(spark, "target_labels", [(1, 1, "AQUA PURA"), (2, 2, None), (3, 9, "WITHOUT LABELS")])
+    data = prepare_gate(labels, labels, mined_only, dictionary=entries)
+    assert data.scopes.columns == ["scope_id", "train_rows"]
+    for table in (data.scopes, data.vocabulary, data.examples, data.to_score):
+        assert set(rows_of(table, "scope_id")) == {(1,)}
+
+
 def test_storing_again_replaces_one_bundle_whole(spark, scopes, labels, mapper, tmp_path):
     store, first, second = BundleStore(spark, tmp_path), scopes.where("scope_id = 1"), scopes.where("scope_id = 2")
     store.save(mapper, scopes)
@@ -124,6 +133,26 @@ def test_saves_of_single_clients_are_merged(spark, scopes, mapper, tmp_path, mon
     assert sorted(store.load().gate.forests.select(*forests.columns).collect()) == sorted(forests.collect())
 
 
+def test_a_bundle_without_matcher_trees_is_loaded(spark, scopes, mapper, tmp_path):
+    store = BundleStore(spark, tmp_path)
+    store.save(replace(mapper, matcher=replace(mapper.matcher, forests=mapper.matcher.forests.limit(0))), scopes)
+    loaded = store.load()
+    assert loaded.matcher.forests.isEmpty()
+    assert rows_of(loaded.gate.vocabulary, "scope_id", "token") == rows_of(mapper.gate.vocabulary, "scope_id", "token")
+
+
+def test_tables_of_older_stores_are_found_under_their_bare_names(spark, scopes, mapper, tmp_path):
+    store = BundleStore(spark, tmp_path)
+    store.save(mapper, scopes.where("scope_id = 1"))
+    folders = list(tmp_path.glob("saves/*/table=*"))
+    assert len(folders) == len(bundles.TABLE_COLUMNS)
+    for folder in folders:
+        folder.rename(folder.with_name(folder.name.removeprefix("table=")))
+    store.save(mapper, scopes.where("scope_id = 2"))
+    entry = "scope_id", "target_label"
+    assert rows_of(store.load().dictionary, *entry) == rows_of(mapper.dictionary, *entry)
+
+
 def test_a_half_written_bundle_is_trained_again(spark, scopes, labels, targets, mapper, tmp_path, monkeypatch):
     store = BundleStore(spark, tmp_path)
     store.save(mapper, scopes.where("scope_id = 1"))

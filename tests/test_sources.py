@@ -52,6 +52,13 @@ def test_line_numbers_do_not_depend_on_how_a_file_is_split(spark, tmp_path):
     assert sorted(entries) == [(number, str(number)) for number in range(2, 3000)]
 
 
+def test_each_kind_of_training_file_is_judged_by_its_own_header(spark):
+    lines = frame(spark, "label_csv_lines", [(1, 1, ""), (2, 1, awkward.LABEL_HEADER), (3, 2, "targetLevel")])
+    labels, targets = csv_files.training_files(lines, lines.select(*reversed(lines.columns)))
+    assert set(rows_of(labels.headers, "scope_id", "accepted")) == {(1, True), (2, False)}
+    assert set(rows_of(targets.headers, "scope_id", "accepted")) == {(1, False), (2, True)}
+
+
 def test_very_long_lines_are_parsed_whole(spark):
     line = ",".join(['"' + 'a""' * 20_000 + '"', *["b"] * 20_000])
     (fields,) = spark.range(1).select(csv_files.split_fields(F.lit(line))).first()

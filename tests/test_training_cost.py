@@ -7,4 +7,4 @@ from tests.support import spark_work
 def test_training_from_files_takes_a_bounded_number_of_jobs(spark, data_root):
     with spark_work(spark) as work:
         mappers.train_from_csv(spark, str(data_root / "sf0.001"))
-    assert 0 < work["jobs"] <= 88
+    assert 0 < work["jobs"] <= 77
