@@ -20,14 +20,22 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from labelwright.llm.arrays import as_lists, at_every_byte, bounds_of, expand, scramble
+from labelwright.llm.arrays import as_lists, at_every_byte, expand, scramble
 from labelwright.llm.batches import map_texts, text_chunks, text_or_empty
 from labelwright.llm.frames import freeing_shuffles, settle
 from labelwright.llm.learning import Weights
-from labelwright.llm.window_network import BOUNDARY, Descent, as_strips, first_weights, log_chances
+from labelwright.llm.window_network import (
+    BOUNDARY,
+    Descent,
+    as_strips,
+    first_weights,
+    flattened,
+    log_chances,
+    shaped_like,
+)
 from labelwright.llm.words import Words
 from labelwright.operators.scaling import lookup
-from labelwright.session import discarding_steps, step_folder
+from labelwright.session import default_settings, discarding_steps, step_folder
 
 # A token's lowest bits hold one of this many hashes of the word's last two bytes, and one of its first two.
 AFFIX_HASHES = 64
@@ -39,6 +47,13 @@ UNSEEN_COUNT = 0.001
 # Each round of an epoch has 2 to this power times the shards of the one before.
 ROUND_GROWTH_BITS = 3
 
+# Buffers of this size are reused on both sides of a task, whereas larger ones are allocated anew for every batch.
+_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "1m"}
+# With a writer for every round, tasks need not sort their documents by round first.
+_WRITERS_FOR_ALL_ROUNDS = {"spark.sql.maxConcurrentOutputFileWriters": "12"}
+# Codes hardly compress.
+_PLAIN_PARQUET = {"compression": "none", "parquet.enable.dictionary": "false"}
+_AFFIX_OF_PAIR = (scramble(np.arange(1 << 16, dtype=np.uint64)) & (AFFIX_HASHES - 1)).astype(np.uint16)
 _CODE = np.dtype([("vector", "<u2"), ("class", "<u2")])
 _TOKENS_COUNTED_AT_ONCE = 1 << 22
 # Logarithms are added as whole numbers of this unit, so that their order cannot change a sum.
@@ -120,11 +135,11 @@ class WindowModel(NamedTuple):
 
 def tokens_of(words: Words) -> np.ndarray:
     """Each word's 64-bit token: a hash of the whole word, with those of its beginning and ending in the lowest bits."""
-    pairs, is_single = at_every_byte(words.data, "<u2"), words.ends - words.starts == 1
-    beginnings, endings = pairs[words.starts].astype(np.uint64), pairs[words.ends - 2].astype(np.uint64)
-    beginnings[is_single] = endings[is_single] = endings[is_single] >> 8
-    beginnings, endings = (scramble(affixes) & (AFFIX_HASHES - 1) for affixes in (beginnings, endings))
-    return (words.hashes * SUBWORDS + beginnings * AFFIX_HASHES + endings).view(np.int64)
+    pairs, singles = at_every_byte(words.data, "<u2"), np.flatnonzero(words.ends - words.starts == 1)
+    beginnings, endings = pairs[words.starts], pairs[words.ends - 2]
+    beginnings[singles] = endings[singles] = endings[singles] >> 8
+    subwords = _AFFIX_OF_PAIR.take(beginnings) * AFFIX_HASHES + _AFFIX_OF_PAIR.take(endings)
+    return (words.hashes * SUBWORDS + subwords).view(np.int64)
 
 
 def count_tokens(docs: DataFrame) -> DataFrame:
@@ -144,7 +159,7 @@ def count_tokens(docs: DataFrame) -> DataFrame:
             yield tally(parts)
 
     partial = docs.select(text_or_empty().alias("text")).mapInArrow(count, "token long, occurrences long")
-    return partial.groupBy("token").agg(F.sum("occurrences").alias("occurrences"))
+    return _add_up(partial, "token", "occurrences")
 
 
 def fit_window_model(
@@ -164,7 +179,8 @@ def fit_window_model(
     """
     if max(sizes.inputs, sizes.classes) > 1 << 16:
         raise ValueError("a model may have 65,536 input vectors and as many classes at most")
-    counts = settle(count_tokens(docs))
+    with default_settings(docs.sparkSession, _SMALL_BATCHES):
+        counts = settle(count_tokens(docs))
     vocabulary = _vocabulary(counts, sizes)
     by_group = vocabulary.log_class_counts.reshape(-1, sizes.members)
     weights = first_weights(by_group, sizes.inputs, sizes.vector_size, sizes.hidden_size, seed)
@@ -194,8 +210,9 @@ def score_documents(docs: DataFrame, model: WindowModel) -> DataFrame:
         return {"n_tokens": words.counts, "partial_sum": sums.astype(float), "rare_tokens": rare_tokens}
 
     scored = map_texts(docs, score, "n_tokens long, partial_sum double, rare_tokens array<long>")
-    # The row numbers tell repeated rows apart. They are stored at once, so they cannot change on a retry.
-    scored = settle(scored.withColumn("row", F.monotonically_increasing_id()))
+    with default_settings(docs.sparkSession, _SMALL_BATCHES):
+        # The row numbers tell repeated rows apart. They are stored at once, so they cannot change on a retry.
+        scored = settle(scored.withColumn("row", F.monotonically_increasing_id()))
     rare = lookup(scored.select("row", F.explode("rare_tokens").alias("token")), counts.hint("merge"), "token", "left")
     units = (F.log(F.coalesce("occurrences", F.lit(UNSEEN_COUNT))) / _LOG_UNIT).cast("long")
     rest = rare.groupBy("row").agg((F.sum(units) * _LOG_UNIT).alias("rest"))
@@ -211,6 +228,11 @@ def log_probabilities(vocabulary: Vocabulary, weights: Weights, words: Words, to
     return log_chances(weights, inputs, targets).ravel()[places] + log_shares
 
 
+def _add_up(sums: DataFrame, key: str, amount: str) -> DataFrame:
+    """Total the sums that tasks have made. They are shuffled as they are, since grouping them again gains little."""
+    return sums.repartition(key).groupBy(key).agg(F.sum(amount).alias(amount))
+
+
 def _vocabulary(counts: DataFrame, sizes: ModelSizes) -> Vocabulary:
     """The common tokens reach a power of two in count: the least power that ``common_tokens`` or fewer do."""
     subword, level = F.pmod("token", SUBWORDS).alias("subword"), (F.length(F.bin("occurrences")) - 1).alias("level")
@@ -237,13 +259,15 @@ def _encoded_rounds(docs: DataFrame, vocabulary: Vocabulary, shards: int, seed:
         words = Words(texts)
         tokens, codes = vocabulary.encode(words), np.empty(len(words.rows), _CODE)
         codes["vector"], codes["class"] = tokens.vectors, tokens.classes
-        return {"codes": [own.tobytes() for own in np.split(codes, words.bounds[1:-1])]}
+        offsets = pa.py_buffer(words.bounds * _CODE.itemsize)
+        return {"codes": pa.Array.from_buffers(pa.large_binary(), len(texts), [None, offsets, pa.py_buffer(codes)])}
 
     draw, shard = F.xxhash64(F.lit(seed), "doc_id", text_or_empty()).alias("draw"), F.pmod("draw", F.lit(shards))
     encoded = map_texts(docs, encode, "codes binary", keep=[draw])
     encoded = encoded.withColumn("round", F.ceil(F.length(F.ltrim(F.bin(shard), F.lit("0"))) / ROUND_GROWTH_BITS))
     folder, rounds, first = step_folder(docs.sparkSession), [], 0
-    encoded.write.partitionBy("round").parquet(folder)
+    with default_settings(docs.sparkSession, _SMALL_BATCHES | _WRITERS_FOR_ALL_ROUNDS):
+        encoded.write.options(**_PLAIN_PARQUET).partitionBy("round").parquet(folder)
     stored = docs.sparkSession.read.schema(encoded.schema).parquet(folder)
     while first < shards:
         end = min(max(first << ROUND_GROWTH_BITS, 1), shards)
@@ -264,14 +288,11 @@ def _average_descents(shards: DataFrame, start: Weights, rate: float, seed: int,
             descent.learn(*as_strips(rows, codes["vector"], codes["class"])[:2])
             seen += len(codes)
         # Whole numbers add up alike in whichever order tasks finish. The last one is the shard's own weight.
-        flat = np.concatenate([*(values.ravel() for values in descent.weights.values()), [1.0]])
+        flat = np.append(flattened(descent.weights), 1.0)
         units = np.rint(flat * (seen / tokens_per_shard * 2**32)).astype(np.int64)
         if seen:
             yield pa.record_batch({"place": np.arange(len(units)), "units": units})
 
-    sums = shards.mapInArrow(descend, "place long, units long").groupBy("place").agg(F.sum("units").alias("units"))
+    sums = _add_up(shards.mapInArrow(descend, "place long, units long"), "place", "units")
     units = sums.toArrow().sort_by("place")["units"].to_numpy()
-    if not len(units):
-        return start
-    parts = np.split((units / units[-1]).astype(np.float32), bounds_of([old.size for old in start.values()])[1:])
-    return {name: part.reshape(old.shape) for (name, old), part in zip(start.items(), parts)}
+    return shaped_like(start, (units / units[-1]).astype(np.float32)) if len(units) else start

@@ -9,6 +9,7 @@ from typing import NamedTuple
 
 import numpy as np
 
+from labelwright.llm.arrays import bounds_of
 from labelwright.llm.learning import Adam, Weights, random_weights
 
 REACH = 2
@@ -51,6 +52,17 @@ def first_weights(log_class_counts: np.ndarray, inputs: int, vector_size: int, h
     }
 
 
+def flattened(weights: Weights) -> np.ndarray:
+    """All values in one array."""
+    return np.concatenate([values.ravel() for values in weights.values()])
+
+
+def shaped_like(weights: Weights, flat: np.ndarray) -> Weights:
+    """The inverse of ``flattened``, as views of ``flat``."""
+    parts = np.split(flat, bounds_of([values.size for values in weights.values()])[1:])
+    return {name: part.reshape(values.shape) for (name, values), part in zip(weights.items(), parts)}
+
+
 def as_strips(rows: np.ndarray, vectors: np.ndarray, classes: np.ndarray) -> tuple[np.ndarray, ...]:
     """Lay texts end to end, with boundaries between them, and cut the line. Token k is of the text ``rows[k]``.
 
@@ -109,19 +121,29 @@ def gradients(weights: Weights, inputs: np.ndarray, targets: np.ndarray) -> Weig
         vector_error[:, place : place + STRIP_LENGTH] += _product(hidden_error, part.T).reshape(len(inputs), -1, size)
     cells = np.arange(weights["vectors"].size).reshape(-1, size).take(inputs, axis=0).ravel()
     by_vector = np.bincount(cells, vector_error.ravel(), weights["vectors"].size).astype(hidden.dtype)
-    in_group = np.eye(len(weights["gates"]), dtype=hidden.dtype).take(groups, axis=0)
+    by_gate, by_member = group_sums(np.maximum(groups, 0), len(weights["gates"]), gated_error, member_error)
     return {
         "vectors": by_vector.reshape(-1, size),
         "hidden": _outer_sum(context, hidden_error),
         "hidden_bias": ones @ hidden_error,
         "group": _outer_sum(hidden, group_error),
         "group_bias": ones @ group_error,
-        "gates": _outer_sum(in_group, gated_error),
+        "gates": by_gate,
         "member": _outer_sum(gated, member_error),
-        "member_bias": _outer_sum(in_group, member_error),
+        "member_bias": by_member,
     }
 
 
+def group_sums(groups: np.ndarray, count: int, *tables: np.ndarray) -> list[np.ndarray]:
+    """For each table, the sum of its rows in each of ``count`` groups."""
+    order, sizes = groups.astype(np.uint16).argsort(kind="stable"), np.bincount(groups, minlength=count)
+    present = np.flatnonzero(sizes)
+    starts, sums = (sizes.cumsum() - sizes)[present], [np.zeros((count, one.shape[1]), one.dtype) for one in tables]
+    for table, totals in zip(tables, sums):
+        totals[present] = np.add.reduceat(table.take(order, axis=0), starts)
+    return sums
+
+
 def _cells(table: np.ndarray, columns: np.ndarray) -> np.ndarray:
     """The flat index of one column in each row."""
     return np.arange(0, table.size, table.shape[1]) + columns
@@ -145,8 +167,10 @@ class Descent:
     """Training from a copy of some weights. A step moves only the vectors that its batch uses, by AdaGrad."""
 
     def __init__(self, start: Weights, rate: float, seed: int) -> None:
-        self.weights = {name: values.copy() for name, values in start.items()}
-        self._layers = Adam({name: values for name, values in self.weights.items() if name != "vectors"}, rate)
+        layers = {name: values for name, values in start.items() if name != "vectors"}
+        # The layers are views of one array, which the optimiser moves in a single pass.
+        self._names, self._layers = list(layers), Adam({"all": flattened(layers)}, rate)
+        self.weights = start | shaped_like(layers, self._layers.weights["all"]) | {"vectors": start["vectors"].copy()}
         self._squares, self._rng = np.full(len(start["vectors"]), 1e-8, np.float32), np.random.default_rng(seed)
 
     def learn(self, inputs: np.ndarray, targets: np.ndarray) -> None:
@@ -159,7 +183,7 @@ class Descent:
             used = np.flatnonzero(is_used)
             numbers[used], vectors = np.arange(len(used)), table.take(used, axis=0)
             steps = gradients(self.weights | {"vectors": vectors}, numbers.take(strips), targets[batch])
-            moves = steps.pop("vectors")
-            self._layers.step(steps)
+            moves = steps["vectors"]
+            self._layers.step({"all": flattened({name: steps[name] for name in self._names})})
             squares = self._squares.take(used) + np.einsum("ij,ij->i", moves, moves) / moves.shape[1]
             self._squares[used], table[used] = squares, vectors - moves * (rate / np.sqrt(squares))[:, None]
