@@ -44,3 +44,15 @@ def test_tallies_spare_most_visits_to_the_holders_of_flags(monkeypatch):
     monkeypatch.setattr(trees, "TALLY_CELLS", 0)
     grow(400, [30, 2, 1])
     assert with_tallies < (sum(visits) - with_tallies) / 3
+
+
+@pytest.mark.parametrize("cells", [500, 1 << 30])
+def test_the_size_of_a_step_changes_no_tree_on_numbers(monkeypatch, cells):
+    monkeypatch.setattr(trees, "CELLS_PER_STEP", cells)
+    assert zlib.crc32(grow(0, [20, 30, 100, 2, 2, 2, 5000])) == 4084924307
+
+
+def test_a_node_lists_its_members_once_for_all_its_numeric_trials(monkeypatch):
+    listed = count_results(monkeypatch, trees, "_members")
+    grow(0, [20, 30, 100, 2, 2, 2, 5000])
+    assert listed[0] <= 50 * 300
