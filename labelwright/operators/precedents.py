@@ -11,8 +11,15 @@ Anastasiu and Karypis, 2014). So:
    the floor too. A tier that is still large is salted into tiles.
 
 Only numbers move through the joins, and only the pairs whose ceiling reaches the floor are scored. The result is exact.
+
+The index shuffles several rows for every gram. A scope whose examples fit one tile has no need of it: its keys are
+salted into tiles, and each tile scores its keys against those examples.
 """
 
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -20,13 +27,17 @@ from labelwright.functions import text
 from labelwright.functions.measures import SCORE_DECIMALS
 from labelwright.operators.containment import GRAM
 from labelwright.operators.labels import KEY, consensus_labels, distinct_keys, normalize_labels
-from labelwright.operators.scaling import Tiles, blocks_for, lookup, materialize, tile, top_rows
+from labelwright.operators.scaling import Tiles, apply_per_block, blocks_for, lookup, materialize, tile, top_rows
 
 GRAM_LENGTH = 3
 CHAMPIONS = 3
 POSTINGS_PER_TIER = 64
 MAX_TIERS = 32
 KEYS_PER_TILE = 4096
+CELLS_PER_STEP = 1 << 20
+
+# An example counts once towards a tile for every so many characters that it begins.
+PLAIN_KEY_LENGTH = 64
 
 # A score this much below a floor may still tie with it after rounding.
 TIE_SLACK = 2 * 10.0**-SCORE_DECIMALS
@@ -42,14 +53,60 @@ def map_by_nearest_example(
     A key shorter than a gram is its own only gram. The least key wins a tie. All three are null if no example
     of the scope shares a gram with the row.
     """
-    index = GramIndex(distinct_keys(rows), consensus_labels(known_rows), gram_length)
-    rivals = index.meetings(keys_per_tile).join().where(_ceiling() >= F.col("floor"))
-    scored = index.score(rivals.select("key_id", "example_key_id").distinct())
-    order = [F.rint(F.col("score") * 10**SCORE_DECIMALS).desc(), "example_key"]
-    best = top_rows(scored, ["key_id"], order, 1, "place").select(*KEY, "example_key", "mapped_label", "score")
+    sides = _, examples = materialize(distinct_keys(rows)), materialize(consensus_labels(known_rows))
+    sizes = examples.groupBy("scope_id").agg(F.sum(blocks_for(F.length("input_key"), PLAIN_KEY_LENGTH)).alias("size"))
+    large = materialize(sizes.where(F.col("size") > keys_per_tile).select("scope_id"))
+
+    small = (lookup(side, large, "scope_id", "left_anti").where(F.col("input_key") != "") for side in sides)
+    tiles, nearest = tile(*small, ["scope_id"], keys_per_tile, keys_per_tile), partial(_nearest, size=gram_length)
+    schema = "input_key string, example_key string, mapped_label string, score double"
+    best = apply_per_block([tiles.left, tiles.right], tiles.keys, nearest, schema).drop(*tiles.keys[1:])
+    if not large.isEmpty():
+        index = GramIndex(*(lookup(side, large, "scope_id", "left_semi") for side in sides), gram_length)
+        rivals = index.meetings(keys_per_tile).join().where(_ceiling() >= F.col("floor"))
+        scored = index.score(rivals.select("key_id", "example_key_id").distinct())
+        order = [F.rint(F.col("score") * 10**SCORE_DECIMALS).desc(), "example_key"]
+        best = best.union(top_rows(scored, ["key_id"], order, 1, "place").select(*best.columns))
     return lookup(normalize_labels(rows), best, KEY, "left")
 
 
+def _nearest(keys: pa.Table, examples: pa.Table, size: int) -> dict:
+    """The best example for each key of one tile that shares a gram of this ``size`` with any."""
+    examples, width = examples.sort_by("input_key"), len(examples)
+    owner, gram, count = _gram_counts(examples["input_key"].to_pylist() + keys["input_key"].to_pylist(), size)
+    squares, first = np.bincount(owner, count**2), owner.searchsorted(np.arange(len(keys) + 1) + width)
+    postings = np.argsort(gram[: first[0]])
+    holders = np.bincount(gram[: first[0]], minlength=gram.max() + 1)
+    met, ends = holders[gram], holders.cumsum()[gram]
+    steps = (np.bincount(owner, met)[width:] + width).cumsum() // CELLS_PER_STEP
+    winners, scores = [], []
+    for step in np.split(np.arange(len(keys)), np.flatnonzero(np.diff(steps)) + 1):
+        terms = np.arange(first[step[0]], first[step[-1] + 1])
+        own = terms.repeat(met[terms])
+        other = postings[(ends[terms] - met[terms].cumsum()).repeat(met[terms]) + np.arange(len(own))]
+        cell = (owner[own] - width - step[0]) * width + owner[other]
+        dots = np.bincount(cell, count[own] * count[other], len(step) * width).reshape(-1, width)
+        cosines = dots / np.sqrt(squares[width + step, None] * squares[:width])
+        winners.append(np.where(dots > 0, np.rint(cosines * 10**SCORE_DECIMALS), -1).argmax(axis=1))
+        scores.append(cosines[step - step[0], winners[-1]])
+    score = np.concatenate(scores)
+    best = examples.take(np.concatenate(winners)[score > 0])
+    return {
+        "input_key": keys["input_key"].filter(score > 0),
+        "example_key": best["input_key"],
+        "mapped_label": best["mapped_label"],
+        "score": score[score > 0],
+    }
+
+
+def _gram_counts(keys: list[str], size: int) -> tuple[np.ndarray, ...]:
+    """Key number, gram number and count for the distinct grams of each non-empty key in turn."""
+    grams = pa.array([[key[at : at + size] for at in range(max(len(key) - size + 1, 1))] for key in keys])
+    owner, gram = grams.value_parent_indices().to_numpy(), grams.flatten().dictionary_encode().indices.to_numpy()
+    terms, count = np.unique(owner.astype(np.int64) << 32 | gram, return_counts=True)
+    return terms >> 32, terms & 0xFFFFFFFF, count
+
+
 class GramIndex:
     """The grams of distinct ``keys`` and of distinct ``examples``, which also have a ``mapped_label``."""
 
