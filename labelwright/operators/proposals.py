@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from labelwright.operators.containment import KEY_TOKEN, MIN_TOKEN_LENGTH, TOKEN, contained_tokens, token_occurrences
+from labelwright.operators.containment import KEY_TOKEN, MIN_TOKEN_LENGTH, TOKEN, contained_tokens
 from labelwright.operators.labels import KEY, LABEL, distinct_keys, fill_labels, normalize_labels
 from labelwright.operators.mining import mine_vocabulary
 from labelwright.operators.scaling import apply_per_block, lookup, materialize, materialize_with, rank_within
@@ -39,7 +39,7 @@ def propose_targets(
     unmatched = materialize(lookup(labels, matched, KEY, "left_anti"))
 
     mined = materialize(mine_vocabulary(unmatched))
-    known = token_occurrences(distinct_keys(known_rows).union(entries), mined).select(*TOKEN).distinct()
+    known = contained_tokens(distinct_keys(known_rows).union(entries), mined).select(*TOKEN).distinct()
     unknown = materialize(mined.join(known, TOKEN, "left_anti"))
     claims = greedy_cover(contained_tokens(distinct_keys(unmatched), unknown), pairs_per_task)
 
@@ -80,8 +80,8 @@ def greedy_cover(holdings: DataFrame, pairs_per_task: int = PAIRS_PER_TASK) -> D
 def _keys_with_any(keys: DataFrame, tokens: DataFrame) -> DataFrame:
     """The keys that contain a non-empty token. Short tokens are looked up by their first character."""
     is_short = F.length("token") < MIN_TOKEN_LENGTH
-    by_character = token_occurrences(keys, tokens.where(is_short), gram_length=1)
-    return token_occurrences(keys, tokens.where(~is_short)).union(by_character).select(*KEY).distinct()
+    by_character = contained_tokens(keys, tokens.where(is_short), gram_length=1)
+    return contained_tokens(keys, tokens.where(~is_short)).union(by_character).select(*KEY).distinct()
 
 
 def _cover_in_turn(holdings: pa.Table) -> dict:

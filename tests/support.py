@@ -106,3 +106,15 @@ def spark_work(spark):
     jobs = tracker.getJobIdsForGroup(group)
     stages = {stage for job in jobs for stage in tracker.getJobInfo(job).stageIds if tracker.getStageInfo(stage)}
     work.update(jobs=len(jobs), shuffled_bytes=sum(store.lastStageAttempt(one).shuffleWriteBytes() for one in stages))
+
+
+@contextmanager
+def without_broadcasts(spark):
+    """Within the block, small tables are joined as large ones would be."""
+    setting = "spark.sql.autoBroadcastJoinThreshold"
+    usual = spark.conf.get(setting)
+    spark.conf.set(setting, "-1")
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, usual)
