@@ -11,7 +11,15 @@ from pyspark.sql import functions as F
 
 from labelwright.functions import similarity, text
 from labelwright.operators.scaling import lookup, materialize, rank_within, spread, tile, top_rows
-from labelwright.operators.signatures import CHARACTERS_PER_EDIT, LONGEST_PLACED_KEY, allowed_edits, div, plan_meetings
+from labelwright.operators.signatures import (
+    CHARACTERS_PER_EDIT,
+    KEYS_PER_PLAIN_BAND,
+    LONGEST_PLACED_KEY,
+    allowed_edits,
+    div,
+    plan_meetings,
+    plan_scope_meetings,
+)
 
 KEYS_PER_TILE = 4096
 
@@ -45,9 +53,9 @@ def _profile(keys: DataFrame, within: Sequence[str]) -> DataFrame:
 def _links(filed: DataFrame, sought: DataFrame, sizes: DataFrame | None, within: Sequence[str] = SCOPE) -> DataFrame:
     """Each near-identical filed ``key`` and sought ``other_key`` once, the first greater by (length, text)."""
     others = sought.withColumnsRenamed({name: f"other_{name}" for name in ("key", "length", "mask")})
-    is_screened = F.col("length").between(LONGEST_PLACED_KEY + 1, LONGEST_KEY_SCREENED_IN_JOIN)
-    pieces = F.when(is_screened, F.regexp_extract_all("key", F.lit("(...).?"))).otherwise(F.array())
-    filed = filed.withColumn("pieces", pieces)
+    pattern = F.when(F.col("length") > LONGEST_PLACED_KEY, "(...).?").otherwise("(..).?")
+    pieces = F.when(F.col("length") <= LONGEST_KEY_SCREENED_IN_JOIN, F.regexp_extract_all("key", pattern))
+    filed = filed.withColumn("pieces", pieces.otherwise(F.array()))
     tiles = tile(filed, others, [*within, "signature"], KEYS_PER_TILE, KEYS_PER_TILE, sizes)
     allowed, lost = allowed_edits(F.col("length")), F.col("length") - F.col("other_length")
 
@@ -62,7 +70,7 @@ def _links(filed: DataFrame, sought: DataFrame, sizes: DataFrame | None, within:
         & ((lost > 0) | (F.col("key") > F.col("other_key")))
     )
     pair = [*within, "key", "other_key"]
-    # One short piece says little about a long key, so it has to share many before it is measured.
+    # A length or one short piece says little about a key, so it has to share many before it is measured.
     missing = F.size(F.filter("pieces", lambda piece: ~F.contains("other_key", piece)))
     hits = tiles.join().where(possible & (missing <= allowed))
     shares_enough = (F.col("length") <= LONGEST_PLACED_KEY) | (_keeps_enough_pieces(3) & _keeps_enough_pieces(2))
@@ -72,10 +80,9 @@ def _links(filed: DataFrame, sought: DataFrame, sizes: DataFrame | None, within:
     return measured.where(F.col("edit_distance") <= allowed_edits(F.length("key")))
 
 
-def near_keys(keys: DataFrame) -> DataFrame:
+def near_keys(keys: DataFrame, keys_per_band: int = KEYS_PER_PLAIN_BAND) -> DataFrame:
     """Each near-identical pair among distinct ``scope_id, key`` rows once, as ``key, other_key, edit_distance``."""
-    profiled = _profile(keys, SCOPE)
-    return materialize(_links(*plan_meetings(profiled, profiled, SCOPE)))
+    return materialize(_links(*plan_scope_meetings(_profile(keys, SCOPE), keys_per_band)))
 
 
 class LinkFinder:
@@ -87,8 +94,7 @@ class LinkFinder:
     """
 
     def __init__(self, keys: DataFrame, crowd: int):
-        profiled = _profile(keys, SCOPE)
-        *self._sides, sizes = plan_meetings(profiled, profiled, SCOPE)
+        *self._sides, sizes = plan_scope_meetings(_profile(keys, SCOPE), min(crowd, KEYS_PER_PLAIN_BAND))
         crowded = F.least("lefts", "rights") > crowd
         self._quiet, self.crowds = sizes.where(~crowded), sizes.where(crowded)
 

@@ -9,6 +9,8 @@ A single piece is the cheapest signature, but a common word makes a fixed share
 would bring more pairs together than it costs to avoid them, its keys are filed under *chains* of several pieces
 instead. A chain of ``depth`` further pieces leaves that many characters out in every possible way, so two keys with
 that many edits there still share one. Each crowded piece gets the depth at which the fewest pairs meet.
+
+A key has some sixty such signatures. In a scope with few keys of any one length, its band of lengths does instead.
 """
 
 from collections.abc import Sequence
@@ -29,6 +31,9 @@ LONGEST_PLACED_KEY = 40
 LONG_KEY_PIECES = (3, 4)
 AT_START = -1
 
+# So few keys of similar length are compared faster than their pieces are shuffled.
+KEYS_PER_PLAIN_BAND = 1024
+
 # The most signatures that stand in for one piece at each depth, and the characters that the deepest span.
 SIGNATURES_AT_DEPTH = (1, 5, 35, 285)
 CHAIN_LENGTH = CHARACTERS_PER_EDIT * len(SIGNATURES_AT_DEPTH) - 1
@@ -51,6 +56,23 @@ def allowed_edits(length: Column) -> Column:
     return div(length, CHARACTERS_PER_EDIT)
 
 
+def plan_scope_meetings(keys: DataFrame, keys_per_band: int = KEYS_PER_PLAIN_BAND) -> Meetings:
+    """``plan_meetings`` among each scope's own keys; by length alone where no band has more than ``keys_per_band``."""
+    length, scope, piece = F.col("length"), ["scope_id"], ["scope_id", "signature"]
+    band, last_band = _length_band(length), _length_band(length + div(length, CHARACTERS_PER_EDIT - 1))
+    full = keys.groupBy(*scope, band).count().where(F.col("count") > keys_per_band)
+    large = materialize(full.select(*scope).distinct())
+
+    plain = lookup(keys, large, scope, "left_anti")
+    filed = plain.where(length >= CHARACTERS_PER_EDIT).withColumn("signature", band)
+    sought = plain.withColumn("signature", _span(band, last_band))
+    by_length = Meetings(filed, sought, materialize(group_sizes(filed, sought, piece).where("rights > 1")))
+    if large.isEmpty():
+        return by_length
+    others = lookup(keys, large, scope, "left_semi")
+    return Meetings(*map(DataFrame.unionByName, by_length, plan_meetings(others, others, scope)))
+
+
 def plan_meetings(longer: DataFrame, shorter: DataFrame, within: Sequence[str]) -> Meetings:
     """File the ``longer`` keys so that each meets all ``shorter`` or equally long ones that are near-identical.
 

@@ -11,7 +11,7 @@ from labelwright.operators import families, neighbours, signatures
 from labelwright.operators.families import GraphLimits
 from labelwright.operators.scaling import Tiles
 from tests import plain
-from tests.support import dictionary_frame, label_frame, rows_of
+from tests.support import dictionary_frame, label_frame, rows_of, spark_work, without_broadcasts
 
 LIMITS = {"one block": GraphLimits(), "many blocks": GraphLimits(links_per_block=150), "crowds": GraphLimits(crowd=8)}
 
@@ -127,3 +127,28 @@ def test_matching_across_dictionaries_finds_the_best_score(spark):
     for key, label, score in matched:
         scores = {entry: 1 - plain.edit_ratio(key, entry) for entry in entries if plain.is_near(key, entry)}
         assert score == max(scores.values(), default=None) == scores.get(label)
+
+
+def test_scopes_joined_by_pieces_and_by_length_miss_no_pair(spark):
+    keys = variants(random.Random(5), [*range(1, 23), 31, 38, 40, 41, 44, 52, 64, 90, 135], 9)
+    for stem in ("".join(random.Random(length).choices("ABCDEFGHIJKLMNOP", k=length)) for length in (44, 55, 69, 135)):
+        edits = len(stem) // 5
+        spaced = "".join("x" if place % 4 == 1 and place < 4 * edits else letter for place, letter in enumerate(stem))
+        keys += [stem, stem[edits:], "x" * (edits // 2) + stem[: -(edits // 2)], spaced]
+    scopes = {1: keys, 2: [key for key in keys if len(key) in (5, 10, 20, 135)]}
+    table = spark.createDataFrame([(one, key) for one in scopes for key in scopes[one]], "scope_id long, key string")
+    assert rows_of(neighbours.near_keys(table, keys_per_band=20), "scope_id", "key", "other_key") == {
+        (one, *pair): 1 for one in scopes for pair in duckdb.execute(NEAR_PAIRS, [scopes[one]]).fetchall()
+    }
+
+
+def small_scopes(spark):
+    """4,000 different labels of 24 characters, 200 to a scope."""
+    label = F.left(F.base64(F.unhex(F.sha2(F.col("id").cast("string"), 256))), F.lit(24))
+    return spark.range(4000).withColumns({"scope_id": F.col("id") % 20, "input_label": label, "manual_label": label})
+
+
+def test_spreading_labels_in_small_scopes_shuffles_no_row_per_piece(spark):
+    with without_broadcasts(spark), spark_work(spark) as work:
+        spread = families.propagate_labels(small_scopes(spark), small_scopes(spark)).toArrow()
+    assert len(spread) == 4000 and work["shuffled_bytes"] < 1200 * 4000
