@@ -1,7 +1,10 @@
 """What forests cost to move and to store."""
 
+import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
+from labelwright.functions import trees
 from labelwright.operators import forest
 from labelwright.operators.forest import ForestSettings
 from labelwright.operators.scaling import materialize
@@ -20,3 +23,14 @@ def test_a_vector_is_shuffled_once_however_many_batches_score_it(spark, monkeypa
     with spark_work(spark) as work:
         scored = forest.predict(forests, rows, ["name"], "p").toArrow()
     assert forests.count() == 20 and len(scored) == 5000 and work["shuffled_bytes"] < 200 * 5000
+
+
+def test_a_stored_node_takes_about_one_byte(spark):
+    stored = forest.fit_forests(vectors(spark, 200), "label", ForestSettings(trees=100)).first().nodes
+    assert len(stored) < len(forest.unpack_nodes(bytes(stored)))
+
+
+@pytest.mark.parametrize("store", [forest.pack_nodes, lambda nodes: nodes.astype("<i4").tobytes()])
+def test_compressed_and_plain_nodes_are_read_back_exactly(store):
+    nodes = np.r_[np.arange(~trees.FULL_VOTE, 70_000), 2**24, 2**31 - 1]
+    assert np.array_equal(forest.unpack_nodes(store(nodes)), nodes)
