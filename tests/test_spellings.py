@@ -152,3 +152,9 @@ def test_spreading_labels_in_small_scopes_shuffles_no_row_per_piece(spark):
     with without_broadcasts(spark), spark_work(spark) as work:
         spread = families.propagate_labels(small_scopes(spark), small_scopes(spark)).toArrow()
     assert len(spread) == 4000 and work["shuffled_bytes"] < 1200 * 4000
+
+
+def test_families_in_small_scopes_shuffle_no_row_per_piece(spark):
+    with without_broadcasts(spark), spark_work(spark) as work:
+        found = families.spelling_families(small_scopes(spark)).toArrow()
+    assert len(found) == 4000 and work["shuffled_bytes"] < 1200 * 4000
