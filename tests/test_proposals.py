@@ -1,12 +1,13 @@
 """Proposed dictionary entries, and the greedy cover behind them against choosing one token at a time."""
 
 import random
+import string
 
 import pytest
 from pyspark.sql import functions as F
 
 from labelwright.operators.proposals import greedy_cover, propose_targets
-from tests.support import dictionary_frame, label_frame, rows_of
+from tests.support import dictionary_frame, label_frame, rows_of, spark_work, without_broadcasts
 
 
 def plain_cover(holders):
@@ -35,3 +36,12 @@ def test_only_unknown_names_of_unmatched_arrivals_are_proposed(spark):
         (1, "NOVAFIZZ", 1, 2, 3, "NOVA FIZZ 1L"),
         (1, "ZING", 2, 2, 2, "ZING 500ML"),
     }
+
+
+def test_known_labels_are_searched_without_a_shuffled_row_per_gram(spark):
+    rng = random.Random(0)
+    known = label_frame(spark, ["".join(rng.choices(string.ascii_lowercase, k=1000)) for _ in range(100)])
+    arrivals = label_frame(spark, ["NOVABRAND 1", "NOVABRAND 2"]).withColumnRenamed("row_id", "arrival_id")
+    with without_broadcasts(spark), spark_work(spark) as work:
+        proposed = rows_of(propose_targets(arrivals, known, dictionary_frame(spark, ["AQUA"])), "token")
+    assert proposed == {("NOVABRAND",): 1} and work["shuffled_bytes"] < 5 * 100 * 1000
