@@ -1,32 +1,46 @@
 """Exact joins of near-identical keys: at most one edit per five characters of the longer key.
 
 The search is an equi-join on ``signatures``, and cheap bounds discard most of its hits before any distance
-is computed.
+is computed. Where only a key's nearest entry is wanted, the signatures are made inside bounded tiles of similar
+lengths and are never shuffled.
 """
 
-from collections.abc import Sequence
-
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from labelwright.functions import similarity, text
-from labelwright.operators.scaling import lookup, materialize, rank_within, spread, tile, top_rows
+from labelwright.functions.near_entries import nearest_entries
+from labelwright.operators.scaling import (
+    apply_per_block,
+    group_sizes,
+    lookup,
+    materialize,
+    rank_within,
+    spread,
+    tile,
+    top_rows,
+)
 from labelwright.operators.signatures import (
     CHARACTERS_PER_EDIT,
     KEYS_PER_PLAIN_BAND,
     LONGEST_PLACED_KEY,
     allowed_edits,
     div,
-    plan_meetings,
+    length_class,
+    near_length_classes,
     plan_scope_meetings,
 )
 
 KEYS_PER_TILE = 4096
 
+# A tile that is searched through an index holds about this many characters of keys, and as many of entries.
+CHARACTERS_PER_INDEXED_TILE = 6_000_000
+SEARCHING_TASKS_PER_CORE = 3
+
 # Up to this length it is cheaper to look for a key's other pieces at every hit than to shuffle the hit.
 LONGEST_KEY_SCREENED_IN_JOIN = 128
 
-SCOPE = ["scope_id"]
 NODE = ["scope_id", "key"]
 PIECE = ["scope_id", "signature"]
 
@@ -43,20 +57,20 @@ def _keeps_enough_pieces(size: int) -> Column:
     return F.size(F.filter(F.sequence(F.lit(1), F.col("length") - size + 1, F.lit(size + 1)), is_missing)) <= allowed
 
 
-def _profile(keys: DataFrame, within: Sequence[str]) -> DataFrame:
+def _profile(keys: DataFrame) -> DataFrame:
     """The keys that are long enough to have a neighbour, with their ``length`` and character ``mask``."""
-    keys = spread(keys.where(F.length("key") >= CHARACTERS_PER_EDIT - 1), *within, "key")
+    keys = spread(keys.where(F.length("key") >= CHARACTERS_PER_EDIT - 1), *NODE)
     summary = F.length("key").alias("length"), text.character_mask("key").alias("mask")
-    return materialize(keys.select(*within, "key", *summary))
+    return materialize(keys.select(*NODE, *summary))
 
 
-def _links(filed: DataFrame, sought: DataFrame, sizes: DataFrame | None, within: Sequence[str] = SCOPE) -> DataFrame:
+def _links(filed: DataFrame, sought: DataFrame, sizes: DataFrame | None) -> DataFrame:
     """Each near-identical filed ``key`` and sought ``other_key`` once, the first greater by (length, text)."""
     others = sought.withColumnsRenamed({name: f"other_{name}" for name in ("key", "length", "mask")})
     pattern = F.when(F.col("length") > LONGEST_PLACED_KEY, "(...).?").otherwise("(..).?")
     pieces = F.when(F.col("length") <= LONGEST_KEY_SCREENED_IN_JOIN, F.regexp_extract_all("key", pattern))
     filed = filed.withColumn("pieces", pieces.otherwise(F.array()))
-    tiles = tile(filed, others, [*within, "signature"], KEYS_PER_TILE, KEYS_PER_TILE, sizes)
+    tiles = tile(filed, others, PIECE, KEYS_PER_TILE, KEYS_PER_TILE, sizes)
     allowed, lost = allowed_edits(F.col("length")), F.col("length") - F.col("other_length")
 
     def lacking(mask: str, other: str) -> Column:
@@ -69,7 +83,7 @@ def _links(filed: DataFrame, sought: DataFrame, sizes: DataFrame | None, within:
         & (lacking("other_mask", "mask") <= allowed - lost)
         & ((lost > 0) | (F.col("key") > F.col("other_key")))
     )
-    pair = [*within, "key", "other_key"]
+    pair = [*NODE, "other_key"]
     # A length or one short piece says little about a key, so it has to share many before it is measured.
     missing = F.size(F.filter("pieces", lambda piece: ~F.contains("other_key", piece)))
     hits = tiles.join().where(possible & (missing <= allowed))
@@ -82,7 +96,7 @@ def _links(filed: DataFrame, sought: DataFrame, sizes: DataFrame | None, within:
 
 def near_keys(keys: DataFrame, keys_per_band: int = KEYS_PER_PLAIN_BAND) -> DataFrame:
     """Each near-identical pair among distinct ``scope_id, key`` rows once, as ``key, other_key, edit_distance``."""
-    return materialize(_links(*plan_scope_meetings(_profile(keys, SCOPE), keys_per_band)))
+    return materialize(_links(*plan_scope_meetings(_profile(keys), keys_per_band)))
 
 
 class LinkFinder:
@@ -94,7 +108,7 @@ class LinkFinder:
     """
 
     def __init__(self, keys: DataFrame, crowd: int):
-        *self._sides, sizes = plan_scope_meetings(_profile(keys, SCOPE), min(crowd, KEYS_PER_PLAIN_BAND))
+        *self._sides, sizes = plan_scope_meetings(_profile(keys), min(crowd, KEYS_PER_PLAIN_BAND))
         crowded = F.least("lefts", "rights") > crowd
         self._quiet, self.crowds = sizes.where(~crowded), sizes.where(crowded)
 
@@ -129,26 +143,38 @@ class LinkFinder:
         return _links(*sides, None).drop("edit_distance")
 
 
-def match_any_dictionary(keys: DataFrame, dictionary: DataFrame) -> DataFrame:
+def match_any_dictionary(
+    keys: DataFrame, dictionary: DataFrame, characters_per_tile: int = CHARACTERS_PER_INDEXED_TILE
+) -> DataFrame:
     """Give each distinct ``input_key`` its nearest entry across all scopes, if that is near-identical.
 
     Adds ``mapped_label`` and the Damerau ``score``, which is 0.8 or more; both are null otherwise.
     """
-    entries = dictionary.groupBy(F.col("target_key").alias("key")).agg(
-        F.min_by("target_label", "target_ord").alias("mapped_label")
-    )
+    first_label = F.min_by("target_label", "target_ord").alias("mapped_label")
+    entries = materialize(dictionary.groupBy(F.col("target_key").alias("key")).agg(first_label))
+    keys = materialize(keys)
+    may_differ = F.length("key") >= CHARACTERS_PER_EDIT - 1
     wanted = keys.select(F.col("input_key").alias("key"))
-    unlisted = wanted.join(entries, "key", "left_anti").withColumn("is_entry", F.lit(False))
-    both = _profile(unlisted.union(entries.select("key", F.lit(True))), ["is_entry"])
-    # Each key seeks among the longer keys of the other kind.
-    meetings = plan_meetings(both, both.withColumn("is_entry", ~F.col("is_entry")), ["is_entry"])
-    near = _links(*meetings, ["is_entry"])
-    input_then_entry = F.when(F.col("is_entry"), F.array("other_key", "key")).otherwise(F.array("key", "other_key"))
-    links = (
-        wanted.select(F.col("key").alias("input_key"), "key", F.lit(0).alias("edit_distance"))
-        .union(near.select(input_then_entry[0], input_then_entry[1], "edit_distance"))
-        .join(entries, "key")
-        .withColumn("score", similarity.edit_similarity("edit_distance", "input_key", "key"))
-    )
-    best = top_rows(links, ["input_key"], [F.desc("score"), "key"], 1, "place")
+    near = _nearest_per_tile(wanted.where(may_differ), entries.select("key").where(may_differ), characters_per_tile)
+    links = near.union(wanted.where(~may_differ).select("key", "key", F.lit(0)))
+    links = links.withColumn("score", similarity.edit_similarity("edit_distance", "input_key", "key"))
+    best = lookup(top_rows(links, ["input_key"], [F.desc("score"), "key"], 1, "place"), entries, "key")
     return keys.join(best.select("input_key", "mapped_label", "score"), "input_key", "left")
+
+
+def _nearest_per_tile(keys: DataFrame, entries: DataFrame, characters_per_tile: int) -> DataFrame:
+    """``input_key, key, edit_distance``: a key's nearest near-identical entry in each tile that has one."""
+
+    def search(key_rows: pa.Table, entry_rows: pa.Table) -> dict:
+        sought, filed = key_rows["key"], entry_rows["key"].sort()
+        key, entry, distance = nearest_entries(sought.to_numpy(), filed.to_numpy())
+        return {"input_key": sought.take(key), "key": filed.take(entry), "edit_distance": distance}
+
+    length, on = F.length("key"), ["length_class"]
+    keys, entries = keys.withColumn(*on, near_length_classes(length)), entries.withColumn(*on, length_class(length))
+    # There are only about a hundred classes of lengths, whatever the size of the tables.
+    sizes = F.broadcast(materialize(group_sizes(keys, entries, on, length)))
+    tiles = tile(keys, entries, on, characters_per_tile, characters_per_tile, sizes)
+    schema = "input_key string, key string, edit_distance long"
+    found = apply_per_block([tiles.left, tiles.right], tiles.keys, search, schema, SEARCHING_TASKS_PER_CORE)
+    return found.drop(*tiles.keys)

@@ -21,10 +21,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from labelwright.functions import text
+from labelwright.functions.near_entries import CHARACTERS_PER_EDIT
 from labelwright.operators.scaling import group_sizes, lookup, materialize, materialize_with
 
-CHARACTERS_PER_EDIT = 5
-
 # Longer keys have too many possible piece positions to list, and are filed under a band of similar
 # lengths and one of similar positions instead. Their pieces have one of two sizes.
 LONGEST_PLACED_KEY = 40
@@ -56,6 +55,18 @@ def allowed_edits(length: Column) -> Column:
     return div(length, CHARACTERS_PER_EDIT)
 
 
+def length_class(length: Column) -> Column:
+    """A number that rises in steps of one: with every length of short keys, and with every band of longer ones."""
+    bands = _length_band(length) - _length_band(F.lit(LONGEST_PLACED_KEY))
+    return F.when(length <= LONGEST_PLACED_KEY, length).otherwise(LONGEST_PLACED_KEY + bands).cast("int")
+
+
+def near_length_classes(length: Column) -> Column:
+    """One row for each ``length_class`` that can hold a near-identical key."""
+    shortest, longest = length - allowed_edits(length), length + div(length, CHARACTERS_PER_EDIT - 1)
+    return _span(length_class(shortest), length_class(longest))
+
+
 def plan_scope_meetings(keys: DataFrame, keys_per_band: int = KEYS_PER_PLAIN_BAND) -> Meetings:
     """``plan_meetings`` among each scope's own keys; by length alone where no band has more than ``keys_per_band``."""
     length, scope, piece = F.col("length"), ["scope_id"], ["scope_id", "signature"]
