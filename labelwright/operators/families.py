@@ -16,7 +16,15 @@ from pyspark.sql import functions as F
 
 from labelwright.operators.labels import consensus_labels, distinct_keys, normalize_labels
 from labelwright.operators.neighbours import NODE, LinkFinder
-from labelwright.operators.scaling import apply_per_block, blocks_for, lookup, materialize, only_scopes, own_block
+from labelwright.operators.scaling import (
+    apply_per_block,
+    blocks_for,
+    lookup,
+    materialize,
+    only_scopes,
+    own_block,
+    with_block_count,
+)
 
 UNREACHED = 2**62
 LEAGUES_PER_STEP = 2
@@ -104,7 +112,7 @@ def _follow_links(
 
 def _nearest_sources(nodes: DataFrame, links: DataFrame, links_per_block: int) -> DataFrame:
     """Breadth-first search from all keys with an ``origin``. Only scopes of several blocks need a second pass."""
-    links = _in_blocks(links, links_per_block)
+    links = _in_blocks(_count_blocks(links, links_per_block))
     unsettled = links.where(F.col("block") > 0).select("scope_id").distinct()
     while True:
         earlier, nodes = nodes, materialize(_cheapest(nodes.unionByName(_flood(lookup(links, nodes, NODE), 1))))
@@ -120,17 +128,25 @@ def _components(nodes: DataFrame, links: DataFrame, links_per_block: int) -> Dat
 
     Each pass merges every key into the luckiest key it can see, by a fresh lot, which shrinks the
     graph by a constant factor (Lacki et al., "Connected components at scale via local contractions").
+    Keys start as their own origin, and only those with a link go through the passes.
     """
+    linked = None
     for attempt in count():
         if links.isEmpty():
             break
         lots = {"cost": F.xxhash64(F.lit(attempt), "key"), "origin": F.col("key")}
-        merged = materialize(_cheapest(_flood(_in_blocks(links, links_per_block).withColumns(lots), 0)))
-        nodes = _renamed(nodes, "origin", merged)
+        links = _count_blocks(links, links_per_block)
+        merged = materialize(_cheapest(_flood(_in_blocks(links).withColumns(lots), 0)))
+        linked = merged if linked is None else _renamed(linked, "origin", merged)
+        # In a scope of one block, all connected keys have now been merged.
+        links = links.where("blocks > 1")
         links = _renamed(_renamed(links, "key", merged), "other_key", merged).where(F.col("key") != F.col("other_key"))
         links = materialize(links.select(*NODE, "other_key").distinct())
-    least = nodes.groupBy("scope_id", "origin").agg(F.min("key").alias("least"))
-    return materialize(lookup(nodes, least, ["scope_id", "origin"]).drop("origin").withColumnRenamed("least", "origin"))
+    if linked is None:
+        return nodes
+    least = linked.groupBy("scope_id", "origin").agg(F.min("key").alias("least"))
+    moves = lookup(linked, least, ["scope_id", "origin"]).select(*NODE, F.col("least").alias("origin"))
+    return materialize(_renamed(nodes, "origin", moves))
 
 
 def _renamed(frame: DataFrame, name: str, merged: DataFrame) -> DataFrame:
@@ -139,12 +155,14 @@ def _renamed(frame: DataFrame, name: str, merged: DataFrame) -> DataFrame:
     return lookup(frame, moves, ["scope_id", name], "left").withColumn(name, F.coalesce("into", name)).drop("into")
 
 
-def _in_blocks(links: DataFrame, links_per_block: int) -> DataFrame:
-    """Each link in both directions, in a ``block`` of its scope."""
-    sizes = links.groupBy("scope_id").agg(blocks_for(F.count("*"), links_per_block).alias("blocks"))
+def _count_blocks(links: DataFrame, links_per_block: int) -> DataFrame:
+    return with_block_count(links, ["scope_id"], blocks_for(F.count("*"), links_per_block))
+
+
+def _in_blocks(links: DataFrame) -> DataFrame:
+    """Each link in both directions, in a ``block`` of its scope's ``blocks``."""
     both_ways = F.stack(F.lit(2), "key", "other_key", "other_key", "key").alias("key", "other_key")
-    block = own_block("blocks", "key", "other_key").alias("block")
-    return lookup(links, sizes, "scope_id").select("scope_id", block, both_ways)
+    return links.select("scope_id", own_block("blocks", "key", "other_key").alias("block"), both_ways)
 
 
 def _flood(links: DataFrame, step: int) -> DataFrame:

@@ -69,8 +69,8 @@ def _links(filed: DataFrame, sought: DataFrame, sizes: DataFrame | None) -> Data
     others = sought.withColumnsRenamed({name: f"other_{name}" for name in ("key", "length", "mask")})
     pattern = F.when(F.col("length") > LONGEST_PLACED_KEY, "(...).?").otherwise("(..).?")
     pieces = F.when(F.col("length") <= LONGEST_KEY_SCREENED_IN_JOIN, F.regexp_extract_all("key", pattern))
-    filed = filed.withColumn("pieces", pieces.otherwise(F.array()))
     tiles = tile(filed, others, PIECE, KEYS_PER_TILE, KEYS_PER_TILE, sizes)
+    tiles = tiles._replace(left=tiles.left.withColumn("pieces", pieces.otherwise(F.array())))
     allowed, lost = allowed_edits(F.col("length")), F.col("length") - F.col("other_length")
 
     def lacking(mask: str, other: str) -> Column:
