@@ -16,3 +16,8 @@ def run_counting(spark, folder, monkeypatch, job):
 def test_matchers_with_and_without_the_score_share_their_counts(spark, tmp_path, monkeypatch):
     scored, counts = run_counting(spark, tmp_path, monkeypatch, matchers.matcher_with_score)
     assert counts == 1 and rows_of(scored, "prob_without_score", "prob_with_score") == {(1.0, 1.0): 60}
+
+
+def test_ranking_features_and_learning_from_the_best_share_their_counts(spark, tmp_path, monkeypatch):
+    scored, counts = run_counting(spark, tmp_path, monkeypatch, matchers.matcher_on_selected_features)
+    assert counts == 1 and rows_of(scored, "match_prob") == {(1.0,): 60}
